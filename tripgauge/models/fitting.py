@@ -1,0 +1,135 @@
+"""Fitting tree models with MLlib.
+
+MLlib's trees take no missing values. So each feature goes in twice, its missing values once far below and once far
+above all others. By choosing between the two copies, a node learns which side missing values go to (Twala, Jones and
+Hand, "Good methods for coping with missing data in decision trees", 2008).
+"""
+
+from __future__ import annotations
+
+import math
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import IndexToString, SQLTransformer, VectorAssembler
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripgauge.columns import TRIP_KEYS
+from tripgauge.models.ensemble import TreeEnsemble
+from tripgauge.models.registry import ModelError
+from tripgauge.operators.ranking import POSITION, with_position
+from tripgauge.settings import Boosting
+from tripgauge.sources.storage import materialize, scratch_root
+
+# MLlib starts from one tree at full weight rather than from a constant. The boosting rounds come after it.
+STARTING_TREES = 1
+
+_FAR = 1e30
+_ROWS_PER_PARTITION = 250_000
+_CONCURRENT_FITS = 6
+
+Case = TypeVar("Case")
+
+
+def _two_sided_stages(features: Sequence[str]) -> list:
+    """Stages that build the ``inputs`` vector: entry 2i is feature i with missing values low, entry 2i + 1 high."""
+    copies = {
+        f"{name}_{side}": f"coalesce(nullif(`{name}`, 0), {fill}D)"
+        for name in features
+        for side, fill in (("low", -_FAR), ("high", _FAR))
+    }
+    added = ", ".join(f"{value} AS `{name}`" for name, value in copies.items())
+    return [
+        SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__"),
+        VectorAssembler(inputCols=list(copies), outputCol="inputs"),
+    ]
+
+
+def _laid_out(train: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Store the training rows in even partitions and an order that depend on the rows alone.
+
+    MLlib draws its row samples by partition and position, so this is what makes a seed repeat a fit.
+    """
+    rows = train.select(*TRIP_KEYS, "label", *features)
+    placed = with_position(rows, rows.columns)
+    n_rows = placed.count()
+    if not n_rows:
+        raise ModelError("There are no rows to train on")
+    # Every level of every tree is a Spark job, so small tables are quicker in few tasks.
+    partitions = max(min(math.ceil(n_rows / 4000) + 1, 8), math.ceil(n_rows / _ROWS_PER_PARTITION))
+    return materialize(placed.repartition(partitions, POSITION).sortWithinPartitions(POSITION).select("label", *features))
+
+
+def fit_boosted_trees(train: DataFrame, features: Sequence[str], boosting: Boosting) -> TreeEnsemble:
+    """Fit gradient-boosted regression trees to the ``label`` of the given rows, under squared error."""
+    regressor = GBTRegressor(
+        featuresCol="inputs",
+        lossType="squared",
+        maxIter=STARTING_TREES + boosting.rounds,
+        # MLlib fits each tree to twice the residual.
+        stepSize=boosting.learning_rate / 2,
+        maxDepth=boosting.max_depth,
+        minInstancesPerNode=boosting.min_leaf_rows,
+        subsamplingRate=boosting.row_share,
+        featureSubsetStrategy=str(float(boosting.feature_share)),
+        maxBins=boosting.max_bins,
+        seed=boosting.seed,
+    )
+    fitted = Pipeline(stages=[*_two_sided_stages(features), regressor]).fit(_laid_out(train, features))
+    return _as_ensemble(train.sparkSession, fitted.stages[-1], features)
+
+
+def _as_ensemble(spark: SparkSession, fitted: GBTRegressionModel, features: Sequence[str]) -> TreeEnsemble:
+    """Bring a fitted model into the registry's layout, by way of the table of nodes that MLlib saves."""
+    path = f"{scratch_root(spark)}/fitted-{uuid.uuid4().hex}"
+    fitted.save(path)
+    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+
+    copy = F.col("split.featureIndex")
+    test = {
+        "feature": F.get(F.lit(list(features)), F.shiftright(copy, 1)),
+        "threshold": F.get("split.leftCategoriesOrThreshold", 0),
+        "if_less": F.col("leftChild"),
+        "if_not_less": F.col("rightChild"),
+        "if_missing": F.when(copy % 2 == 0, F.col("leftChild")).otherwise(F.col("rightChild")),
+    }
+    tree_weight = F.when(F.col("treeID") < STARTING_TREES, 1.0).otherwise(fitted.getStepSize())
+    nodes = saved.select(
+        (F.col("treeID") + 1).alias("tree_no"),
+        F.col("id").alias("node_no"),
+        *[F.when(F.col("leftChild") >= 0, value).alias(name) for name, value in test.items()],
+        (F.col("prediction") * tree_weight).alias("weight"),
+    ).toArrow()
+
+    # MLlib tests "at most", the registry "below"; the next double up makes them the same test.
+    thresholds = pa.array(np.nextafter(nodes["threshold"].to_numpy(), np.inf), from_pandas=True)
+    nodes = nodes.set_column(nodes.column_names.index("threshold"), "threshold", thresholds)
+    return TreeEnsemble(0.0, tuple(features), nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")]))
+
+
+def fit_classifier(
+    train: DataFrame, features: Sequence[str], classes: Sequence[str], seed: int, output: str
+) -> PipelineModel:
+    """Fit a random forest to a ``label`` that holds positions in ``classes``. The model writes classes to ``output``."""
+    forest = RandomForestClassifier(
+        featuresCol="inputs", numTrees=40, maxDepth=6, minInstancesPerNode=5, featureSubsetStrategy="0.5", seed=seed
+    )
+    decoder = IndexToString(inputCol="prediction", outputCol=output, labels=list(classes))
+    return Pipeline(stages=[*_two_sided_stages(features), forest, decoder]).fit(_laid_out(train, features))
+
+
+def fit_each(spark: SparkSession, cases: Iterable[Case], fit: Callable[[Case], TreeEnsemble]) -> dict[Case, TreeEnsemble]:
+    """Fit one model per case, several at a time, since a single fit leaves the cluster idle between its jobs."""
+    cases = list(cases)
+    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
+        fits = [pool.submit(inheritable_thread_target(spark)(fit), case) for case in cases]
+        return {case: fitted.result() for case, fitted in zip(cases, fits)}
