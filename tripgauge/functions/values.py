@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,25 +17,6 @@ def finite_or_null(value: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
-def cuts_below(value: Column, cuts: Sequence[float]) -> Column:
-    """How many of the ascending ``cuts`` lie strictly below the value, by binary search; null for a null value."""
-
-    def search(low: int, high: int) -> Column:
-        if low == high:
-            return F.lit(low)
-        if cuts[low] == cuts[high - 1]:
-            return F.when(value > cuts[low], high).otherwise(low)
-        middle = (low + high) // 2
-        return F.when(value > cuts[middle], search(middle + 1, high)).otherwise(search(low, middle))
-
-    return F.when(value.isNotNull(), search(0, len(cuts)))
-
-
-def floor_divide(dividend: Column, divisor: Column | int) -> Column:
-    """Exact quotient of non-negative integers, which ``/`` would take through doubles."""
-    return F.call_function("div", dividend.cast("bigint"), F.lit(divisor).cast("bigint"))
-
-
 def random_order(seed: int, *keys: str) -> Column:
     """A seeded sort key that looks random but depends on the keys alone, so retries and reruns agree on it."""
     return F.xxhash64(F.lit(seed), *keys)

@@ -16,6 +16,7 @@ from tripgauge.columns import SCORE, TRIP_KEYS
 from tripgauge.functions.values import zero_as_null
 from tripgauge.operators.partitioning import broadcast_if_small
 from tripgauge.operators.ranking import POSITION, ROW_ID, with_position
+from tripgauge.sources.storage import materialize
 from tripgauge.sources.tables import require_columns
 
 _BOOKKEEPING = (*TRIP_KEYS, "stratum", "split", ROW_ID)
@@ -46,7 +47,7 @@ def label_dictionary(rows: DataFrame, label: str, order: Sequence[str]) -> DataF
     """Number the values of a categorical label from 0, as ``label_code``, by their first appearance in ``order``."""
     firsts = rows.where(F.col(label).isNotNull()).groupBy(label).agg(F.min(F.struct(*order)).alias("first_row"))
     code = (F.col(POSITION) - 1).cast("int")
-    return with_position(firsts, ["first_row", label]).select(label, code.alias("label_code"))
+    return with_position(materialize(firsts), ["first_row", label]).select(label, code.alias("label_code"))
 
 
 def with_codes(rows: DataFrame, dictionary: DataFrame, column: str) -> DataFrame:
@@ -63,7 +64,7 @@ def as_numbers(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     numeric = rows
     for name in features:
         if _is_categorical(rows, name):
-            dictionary = with_position(rows.select(name).dropna().distinct(), [name]).select(name, POSITION)
+            dictionary = with_position(materialize(rows.select(name).dropna().distinct()), [name])
             numeric = with_codes(numeric, dictionary, name).drop(name).withColumnRenamed(POSITION, name)
     return numeric.withColumns({name: F.col(name).cast("double") for name in features}).select(*rows.columns)
 

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgauge.columns import BUCKETS, RATES, SCORE, TRIP_KEYS
-from tripgauge.functions.values import cuts_below
-from tripgauge.operators.ranking import ROW_ID, exact_cuts, with_ntile, with_row_ids
+from tripgauge.functions.search import cuts_below
+from tripgauge.operators.ranking import ROW_ID, exact_cuts, ntiles, with_row_ids
 
 N_BUCKETS = 100
 SKETCH_ACCURACY = 10_000
@@ -17,22 +17,24 @@ SKETCH_ACCURACY = 10_000
 Cuts = Mapping[str, Sequence[float]]
 
 
+def _with_sum(rows: DataFrame, buckets: Mapping[str, Column], score: str) -> DataFrame:
+    first, second = buckets
+    return rows.withColumns(dict(buckets)).withColumn(score, F.col(first) + F.col(second))
+
+
 def with_label(trips: DataFrame, batch_by: Sequence[str] = (), n_buckets: int = N_BUCKETS) -> DataFrame:
     """Add both exact, equally sized buckets and their sum, ranking each batch of ``batch_by`` on its own.
 
     Ids break ties, so equal rates may get different buckets. A null rate gives a null bucket and score.
     """
     trips = with_row_ids(trips)
-    for bucket, rate, other_rate in zip(BUCKETS, RATES, reversed(RATES)):
-        ties = [*TRIP_KEYS, F.asc_nulls_last(other_rate), ROW_ID]
-        trips = with_ntile(trips, bucket, rate, ties, n_buckets, batch_by)
-    return trips.withColumn(SCORE, F.col(BUCKETS[0]) + F.col(BUCKETS[1]))
+    orders = [[rate, *TRIP_KEYS, F.isnull(other), other, ROW_ID] for rate, other in zip(RATES, reversed(RATES))]
+    return _with_sum(trips, dict(zip(BUCKETS, ntiles(trips, orders, n_buckets, batch_by))), SCORE)
 
 
 def with_label_from_cuts(rows: DataFrame, cuts: Cuts, buckets: Sequence[str], score: str) -> DataFrame:
     """Label rows one by one, without a shuffle: a rate's bucket is 1 plus the number of its cuts below it."""
-    bucketed = rows.withColumns({name: cuts_below(F.col(rate), cuts[rate]) + 1 for name, rate in zip(buckets, RATES)})
-    return bucketed.withColumn(score, F.col(buckets[0]) + F.col(buckets[1]))
+    return _with_sum(rows, {name: cuts_below(F.col(rate), cuts[rate]) + 1 for name, rate in zip(buckets, RATES)}, score)
 
 
 def fair_cuts(trips: DataFrame) -> Cuts:
@@ -64,10 +66,12 @@ def bounds_of_buckets(labelled: DataFrame) -> DataFrame:
 def with_label_from_bounds(rows: DataFrame, bounds: DataFrame) -> DataFrame:
     """Label rows against a fleet's bucket bounds: the lowest bucket that reaches a rate, or else the highest."""
     tops = bounds.where(F.col("bucket") <= N_BUCKETS).select("rate_name", "max_rate").collect()
-    for rate, bucket in zip(RATES, BUCKETS):
+
+    def bucket_of(rate: str) -> Column:
         cuts = sorted(top.max_rate for top in tops if top.rate_name == rate)
-        rows = rows.withColumn(bucket, cuts_below(F.col(rate), cuts[:-1]) + 1 if cuts else F.lit(None).cast("int"))
-    return rows.withColumn(SCORE, F.col(BUCKETS[0]) + F.col(BUCKETS[1]))
+        return cuts_below(F.col(rate), cuts[:-1]) + 1 if cuts else F.lit(None).cast("int")
+
+    return _with_sum(rows, {name: bucket_of(rate) for name, rate in zip(BUCKETS, RATES)}, SCORE)
 
 
 def band_of(score: Column) -> Column:

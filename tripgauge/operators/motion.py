@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tripgauge.columns import BRAKES_3, BRAKES_10, EVENT_COUNTS, SAMPLE_KEYS, TRIP_KEYS
 from tripgauge.functions.times import SECONDS_PER_HOUR, seconds_between
-from tripgauge.operators.partitioning import TIME_BLOCK, in_time_blocks, time_block
+from tripgauge.operators.partitioning import TIME_BLOCK, by_trip, in_time_blocks, time_block
 
 MAX_STEP_SECONDS = 120
 
 
-def speed_steps(speed: DataFrame, max_step_seconds: float = MAX_STEP_SECONDS) -> DataFrame:
+def _steps(speed: DataFrame) -> DataFrame:
     """One row per usable sample, with the step that leads to it.
 
     Samples need all keys and a speed of 0 or more; those of one moment become one, with the greatest speed. A step
@@ -31,11 +31,11 @@ def speed_steps(speed: DataFrame, max_step_seconds: float = MAX_STEP_SECONDS) ->
     elapsed = seconds_between(F.col("previous_time"), F.col("datetime"))
     velocity, previous_velocity = F.col("velocity"), F.col("previous_velocity")
     return (
-        in_time_blocks(samples, ahead=2 * max_step_seconds)
+        in_time_blocks(samples, ahead=2 * MAX_STEP_SECONDS)
         .withColumns(
             {"previous_time": F.lag("datetime").over(timeline), "previous_velocity": F.lag("velocity").over(timeline)}
         )
-        .withColumn("seconds", F.when(elapsed <= max_step_seconds, elapsed))
+        .withColumn("seconds", F.when(elapsed <= MAX_STEP_SECONDS, elapsed))
         .withColumn("change", F.zeroifnull((velocity - previous_velocity) / F.col("seconds")))
         .withColumn("previous_change", F.lag("change", default=0.0).over(timeline))
         .where(F.col(TIME_BLOCK) == time_block(F.col("datetime")))
@@ -44,7 +44,11 @@ def speed_steps(speed: DataFrame, max_step_seconds: float = MAX_STEP_SECONDS) ->
     )
 
 
-def count_events(steps: DataFrame) -> DataFrame:
+def _sum_up_steps(speed: DataFrame, *aggregates: Column) -> DataFrame:
+    return by_trip(speed, lambda samples: _steps(samples).groupBy(*TRIP_KEYS).agg(*aggregates))
+
+
+def count_events(speed: DataFrame) -> DataFrame:
     """Per trip, the eight measures that loggers with a sensor of their own deliver."""
     change, previous = F.col("change"), F.col("previous_change")
 
@@ -61,14 +65,15 @@ def count_events(steps: DataFrame) -> DataFrame:
         "ft_sum_hard_accel_3_flg_val": F.count_if(change >= 3),
         "ft_sum_time_accel_val": seconds_while(change > 0),
     }
-    return steps.groupBy(*TRIP_KEYS).agg(*[measures[name].cast("double").alias(name) for name in EVENT_COUNTS])
+    return _sum_up_steps(speed, *[measures[name].cast("double").alias(name) for name in EVENT_COUNTS])
 
 
-def measure_distance(steps: DataFrame) -> DataFrame:
+def measure_distance(speed: DataFrame) -> DataFrame:
     """Per trip, the time and distance its steps cover, and its mean speed by time and by sample."""
     hours = F.zeroifnull(F.sum("seconds")) / SECONDS_PER_HOUR
     distance = F.zeroifnull(F.sum(F.col("mean_velocity") * F.col("seconds"))) / SECONDS_PER_HOUR
-    return steps.groupBy(*TRIP_KEYS).agg(
+    return _sum_up_steps(
+        speed,
         hours.alias("covered_hours"),
         distance.alias("distance_km"),
         F.try_divide(distance, hours).alias("weighted_velocity"),

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripgauge.columns import TRIP_KEYS
 from tripgauge.functions.times import SECONDS_PER_HOUR, epoch_seconds
 from tripgauge.sources.storage import materialize
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_GROUP_ROWS = 250_000
+MAX_HOT_TRIPS = 1_000
 
 TIME_BLOCK = "_time_block"
 SALT = "_salt"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def broadcast_if_small(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Hint a broadcast of narrow, stored rows if there are few of them; otherwise the join shuffles as usual.
@@ -26,6 +30,24 @@ def broadcast_if_small(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     return F.broadcast(rows) if (rows.count() if n_rows is None else n_rows) <= MAX_BROADCAST_ROWS else rows
 
 
+def by_trip(samples: DataFrame, step: Step, shortcut: Step | None = None) -> DataFrame:
+    """Apply a step whose aggregates and windows each stay within one trip, with as few shuffles as is safe.
+
+    Ordinary trips are shuffled once, whole, and Spark then drops the step's own shuffles. Trips too large for one task
+    are told from a small sample and left to those shuffles, which spread them by time and collapse copies early. The
+    result is the same either way. ``shortcut`` is a cheaper form of the step for trips that fit a task.
+    """
+    trip = F.xxhash64(*TRIP_KEYS)
+    share = min(100 / MAX_GROUP_ROWS, 1.0)
+    sizes = samples.select(*TRIP_KEYS).sample(share, seed=0).groupBy(trip.alias("trip")).count()
+    large = sizes.where(F.col("count") > share * MAX_GROUP_ROWS).orderBy("trip").limit(MAX_HOT_TRIPS + 1)
+    hot = [row.trip for row in large.collect()]
+    if len(hot) > MAX_HOT_TRIPS:
+        return step(samples)
+    ordinary = (shortcut or step)(samples.where(~trip.isin(hot)).repartition(*TRIP_KEYS))
+    return ordinary.unionByName(step(samples.where(trip.isin(hot)))) if hot else ordinary
+
+
 def time_block(time: Column) -> Column:
     """The hour that a sample lies in. Windows over a trip are cut into these, however long the trip is."""
     return F.floor(epoch_seconds(time) / SECONDS_PER_HOUR)
@@ -38,11 +60,9 @@ def in_time_blocks(samples: DataFrame, back: float = 0, ahead: float = 0) -> Dat
     return samples.withColumn(TIME_BLOCK, F.explode(F.sequence(first, last)))
 
 
-def salt_hot_groups(
-    rows: DataFrame, companions: DataFrame, keys: Sequence[str], max_rows: int = MAX_GROUP_ROWS
-) -> tuple[DataFrame, DataFrame]:
-    """Split groups of more than ``max_rows`` rows by a salt column, and repeat their companions for every salt."""
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / max_rows).cast("int").alias("_pieces"))
+def salt_hot_groups(rows: DataFrame, companions: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split groups that are too large for a task by a salt column, and repeat their companions for every salt."""
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / MAX_GROUP_ROWS).cast("int").alias("_pieces"))
     hot = broadcast_if_small(materialize(sizes.where(F.col("_pieces") > 1)))
     pieces = F.coalesce("_pieces", F.lit(1))
 

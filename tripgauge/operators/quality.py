@@ -6,12 +6,12 @@ import math
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripgauge.columns import BRAKE_COUNTS, SAMPLE_KEYS, TRIP_KEYS
-from tripgauge.operators.partitioning import mark_first
-from tripgauge.operators.summaries import is_paired
+from tripgauge.operators.partitioning import by_trip, mark_first
+from tripgauge.operators.summaries import is_paired, sample_moments, stack_samples
 from tripgauge.operators.trips import is_moving
 
 # Lowest and highest possible value of the readings that have such limits.
@@ -25,55 +25,56 @@ def with_verdict(samples: DataFrame) -> DataFrame:
     """
     outside = [~F.col(name).between(*limits) for name, limits in VALID_RANGES.items() if name in samples.columns]
     null_key = reduce(or_, [F.col(key).isNull() for key in SAMPLE_KEYS])
-    judged = samples.withColumn("verdict", F.when(null_key, "null_key").when(reduce(or_, outside), "out_of_range"))
+    fault = F.when(null_key, "null_key").when(reduce(or_, outside), "out_of_range")
 
     readings = [name for name in samples.columns if name not in (*SAMPLE_KEYS, "received_at")]
-    order = [F.desc_nulls_last("received_at"), *readings]
-    usable = mark_first(judged.where(F.col("verdict").isNull()).drop("verdict"), "latest", SAMPLE_KEYS, order)
-    verdict = F.when(F.col("latest"), "clean").otherwise("repeat")
-    return judged.where(F.col("verdict").isNotNull()).unionByName(usable.withColumn("verdict", verdict).drop("latest"))
-
-
-def outcomes(moments: DataFrame, counts: DataFrame) -> DataFrame:
-    """For every trip in the telemetry, the first step of the load that drops it, or ``kept``."""
-    trips = (
-        moments.dropna(subset=list(TRIP_KEYS))
-        .groupBy(*TRIP_KEYS)
-        .agg(
-            F.sum("speed_rows").alias("speed_rows"),
-            F.sum("engine_rows").alias("engine_rows"),
-            F.bool_or(is_paired()).alias("paired"),
-            F.max(F.when(is_paired(), F.col("max_velocity"))).alias("max_velocity"),
-        )
+    rivals, order = [*SAMPLE_KEYS, "fault"], [F.desc_nulls_last("received_at"), *readings]
+    marked = by_trip(
+        samples.withColumn("fault", fault),
+        lambda rows: mark_first(rows, "latest", rivals, order),
+        lambda rows: rows.withColumn("latest", F.row_number().over(Window.partitionBy(*rivals).orderBy(*order)) == 1),
     )
+    verdict = F.coalesce("fault", F.when(F.col("latest"), "clean").otherwise("repeat"))
+    return marked.select(*samples.columns, verdict.alias("verdict"))
+
+
+def pairing_counts(speed: DataFrame, engine: DataFrame) -> DataFrame:
+    """Per vehicle and trip, null ids included: samples, those without a partner, pairs and the top paired speed."""
+    speed_rows, engine_rows, paired = F.col("speed_rows"), F.col("engine_rows"), is_paired()
+
+    def count(samples: DataFrame) -> DataFrame:
+        return sample_moments(samples).groupBy(*TRIP_KEYS).agg(
+            F.sum(speed_rows).alias("n_speed_rows"),
+            F.sum(engine_rows).alias("n_engine_rows"),
+            F.sum(F.when(paired, 0).otherwise(speed_rows)).alias("n_speed_unmatched"),
+            F.sum(F.when(paired, 0).otherwise(engine_rows)).alias("n_engine_unmatched"),
+            F.sum(F.when(paired, speed_rows * engine_rows).otherwise(0)).alias("n_pairs"),
+            F.max(F.when(paired, F.col("max_velocity"))).alias("max_velocity"),
+        )
+
+    return by_trip(stack_samples(speed, engine), count)
+
+
+def outcomes(pairing: DataFrame, counts: DataFrame) -> DataFrame:
+    """For every trip in :func:`pairing_counts`, the first step of the load that drops it, or ``kept``."""
     count_rows = counts.groupBy("trip_id").agg(F.count("*").alias("count_rows"))
     outcome = (
-        F.when(F.col("speed_rows") == 0, "no_speed_rows")
-        .when(F.col("engine_rows") == 0, "no_engine_rows")
-        .when(~F.col("paired"), "no_common_time")
+        F.when(F.col("n_speed_rows") == 0, "no_speed_rows")
+        .when(F.col("n_engine_rows") == 0, "no_engine_rows")
+        .when(F.col("n_pairs") == 0, "no_common_time")
         .when(~is_moving(), "not_moving")
         .when(F.col("count_rows").isNull(), "no_counts")
         .otherwise("kept")
     )
     table_rows = F.zeroifnull(F.when(is_moving(), F.col("count_rows")))
-    joined = trips.join(count_rows, "trip_id", "left")
+    joined = pairing.dropna(subset=list(TRIP_KEYS)).join(count_rows, "trip_id", "left")
     return joined.select(*TRIP_KEYS, outcome.alias("outcome"), table_rows.alias("n_table_rows"))
 
 
-def coverage(moments: DataFrame) -> DataFrame:
-    """Per vehicle, its samples, those that find no partner, and the pairs that the rest make."""
-    speed_rows, engine_rows = F.col("speed_rows"), F.col("engine_rows")
-
-    def total(condition: Column, rows: Column) -> Column:
-        return F.sum(F.when(condition, rows).otherwise(0))
-
-    return moments.groupBy("vehicle_id").agg(
-        F.sum(speed_rows).alias("n_speed_rows"),
-        F.sum(engine_rows).alias("n_engine_rows"),
-        total(~is_paired(), speed_rows).alias("n_speed_unmatched"),
-        total(~is_paired(), engine_rows).alias("n_engine_unmatched"),
-        total(is_paired(), speed_rows * engine_rows).alias("n_pairs"),
-    )
+def coverage(pairing: DataFrame) -> DataFrame:
+    """The :func:`pairing_counts` of each vehicle."""
+    counts = [name for name in pairing.columns if name.startswith("n_")]
+    return pairing.groupBy("vehicle_id").agg(*[F.sum(name).alias(name) for name in counts])
 
 
 def conflicts(counts: DataFrame, speed: DataFrame) -> DataFrame:

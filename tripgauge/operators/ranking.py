@@ -1,126 +1,157 @@
-"""Exact ranks and quantiles over whole tables.
+"""Exact ranks, buckets and quantiles over whole tables, without a global sort.
 
-A window without partitions, or with a few big ones, runs in one task each. Here the rows are sorted into ranges
-instead. Each range numbers its own rows, and a small table of range sizes turns those numbers into global ones.
+A window without partitions, or with a few big ones, runs in one task each. Here a bounded sample of sort keys divides
+the order into ranges, whose sizes are then counted exactly, so each range can number its rows on its own. Buckets and
+quantiles need only the keys at a few positions: just the ranges that hold those are shuffled, and every row finds its
+bucket by comparing itself with the keys found. The sample decides how work is divided, never a result.
 
-``groups`` are columns that have few values by nature, such as months, strata or feature names. A group of any size is
-spread over many ranges.
+The functions here run Spark jobs and read their input several times, so they want stored rows. ``groups`` are non-null
+columns that have few values by nature, such as months or strata; a group of any size spreads over many ranges.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from tripgauge.functions.values import floor_divide
+from tripgauge.functions.search import constant_array, count_leading, is_among
+from tripgauge.operators.partitioning import broadcast_if_small
 from tripgauge.sources.storage import materialize
 
 ROW_ID = "_row_id"
 POSITION = "position"
-ROWS_BELOW = "rows_below"
-GROUP_ROWS = "group_rows"
 
-_SEGMENT = ["_group", "_range"]
+ONE_RANGE_ROWS = 50_000
+ROWS_PER_RANGE = 1_000
+MAX_RANGES = 10_000
+
+Order = Sequence[Column | str]
 
 
 def with_row_ids(rows: DataFrame) -> DataFrame:
-    """Store the rows with a unique id each.
+    """Store the rows with a unique id each. Rows that have their ids already are returned as they are.
 
     As the last sort key, the id gives identical rows the same order in every ranking and lets a large run of them
-    spread over several ranges. Rows that have their ids already are returned as they are.
+    spread over several ranges.
     """
     if ROW_ID in rows.columns:
         return rows
     return materialize(rows.withColumn(ROW_ID, F.monotonically_increasing_id()))
 
 
-def _in_segments(rows: DataFrame, order: Sequence[Column | str], groups: Sequence[str], weight: Column) -> DataFrame:
-    """Sort the rows and tell each about its segment, the part of its group that lies in its range.
-
-    Adds ``_serial``, which counts up within a range, the segment's ``_first_serial``, the weight of the group's
-    ``_earlier`` segments, and that of the whole group.
-    """
-    # Range bounds are sampled anew on every evaluation, so both uses below must read one stored sort.
-    ranges = materialize(
-        rows.orderBy(*groups, *order).withColumns(
-            {
-                "_group": F.struct(*groups) if groups else F.lit(0),
-                "_range": F.spark_partition_id(),
-                "_serial": F.monotonically_increasing_id(),
-            }
-        )
-    )
-    group = Window.partitionBy("_group").orderBy("_range")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    segments = (
-        ranges.groupBy(*_SEGMENT)
-        .agg(F.sum(weight).alias("_weight"), F.min("_serial").alias("_first_serial"))
-        .select(
-            *_SEGMENT,
-            "_first_serial",
-            (F.sum("_weight").over(group) - F.col("_weight")).alias("_earlier"),
-            F.sum("_weight").over(whole_group).alias(GROUP_ROWS),
-        )
-    )
-    # Sorted by group, the rows form fewer segments than there are ranges and groups together.
-    return ranges.join(F.broadcast(segments), _SEGMENT)
-
-
-def with_position(rows: DataFrame, order: Sequence[Column | str], groups: Sequence[str] = ()) -> DataFrame:
-    """Add each row's ``position`` in its group, from 1 as ``row_number`` counts, and the size ``group_rows``."""
-    position = F.col("_earlier") + F.col("_serial") - F.col("_first_serial") + 1
-    return _in_segments(rows, order, groups, F.lit(1)).select(*rows.columns, position.alias(POSITION), GROUP_ROWS)
-
-
-def with_ntile(
-    rows: DataFrame, name: str, value: str, ties: Sequence[Column | str], buckets: int, groups: Sequence[str] = ()
-) -> DataFrame:
-    """Add the bucket that ``ntile`` gives in order of ``value`` and ``ties``; null values get none and don't count."""
-    placed = with_position(rows.withColumn("_ranked", F.col(value).isNotNull()), [value, *ties], [*groups, "_ranked"])
-    index = F.col(POSITION) - 1
-    size = floor_divide(F.col(GROUP_ROWS), buckets)
-    larger = F.col(GROUP_ROWS) % buckets
-    in_larger = index < larger * (size + 1)
-    bucket = F.when(in_larger, floor_divide(index, size + 1)).otherwise(floor_divide(index - larger, size)) + 1
-    return placed.select(*rows.columns, F.when(F.col("_ranked"), bucket).cast("int").alias(name))
-
-
-def distribution(rows: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
-    """One row per group and distinct non-null value, with its ``n_rows``, ``rows_below`` and ``group_rows``.
-
-    Equal values are counted before anything is sorted, so a value that most rows share costs one row.
+def _key(order: Order) -> Column:
+    fields = [F.col(field) if isinstance(field, str) else field for field in order]
+    return F.struct(*[field.alias(f"k{index}") for index, field in enumerate(fields)])
+
+
+class _Ranges:
+    """Rows divided into consecutive ranges of their ``_key``, whose first ``n_group_fields`` fields name a group."""
+
+    def __init__(self, rows: DataFrame, n_group_fields: int = 0) -> None:
+        groups = [f"_key.k{index}" for index in range(n_group_fields)]
+        self._divide(rows, [], groups)
+        if (n_rows := self._rows_before[-1]) > ONE_RANGE_ROWS:
+            sample = rows.sample(min(1 / ROWS_PER_RANGE, MAX_RANGES / n_rows), seed=0)
+            bounds = sample.orderBy("_key").limit(2 * MAX_RANGES).select(F.to_json("_key")).collect()
+            self._divide(rows, [json.loads(text) for (text,) in bounds], groups)
+
+    def _divide(self, rows: DataFrame, bounds: list[dict], groups: list[str]) -> None:
+        self.key_type = rows.schema["_key"].dataType
+        self._rows = rows.withColumn("_range", count_leading(bounds, self.key_type, lambda key: key <= F.col("_key")))
+        range_sizes, self.group_sizes = [0] * (len(bounds) + 1), Counter()
+        for number, *group, size in self._rows.groupBy("_range", *groups).count().collect():
+            range_sizes[number] += size
+            self.group_sizes[tuple(group)] += size
+        self._rows_before = list(accumulate(range_sizes, initial=0))
+
+    def numbered(self) -> DataFrame:
+        """The rows with their position in the whole order, from 1."""
+        earlier = F.get(constant_array(self._rows_before, LongType()), "_range")
+        within = F.row_number().over(Window.partitionBy("_range").orderBy("_key"))
+        return self._rows.withColumn(POSITION, earlier + within)
+
+    def keys_at(self, positions: Callable[[int], Sequence[int]]) -> dict[tuple, list[dict]]:
+        """For each group in order, the keys at the ``positions`` for its size. Past its end they run into the next."""
+        wanted, start = {}, 0
+        for group, size in sorted(self.group_sizes.items()):
+            wanted[group] = [start + place for place in positions(size) if start + place <= self._rows_before[-1]]
+            start += size
+        places = {place for group_places in wanted.values() for place in group_places}
+        ranges = {bisect_left(self._rows_before, place) - 1 for place in places}
+        found = self.numbered().where(is_among("_range", ranges) & is_among(POSITION, places))
+        keys = dict(found.select(POSITION, F.to_json("_key")).collect())
+        return {group: [json.loads(keys[place]) for place in places] for group, places in wanted.items()}
+
+
+def _stacked(rows: DataFrame, orders: Sequence[Order], groups: Sequence[str]) -> tuple[list[Column], _Ranges]:
+    """Several rankings as groups of one order, to share its passes. A null first field keeps a row out of a ranking."""
+    keys = [_key([F.lit(number), *groups, *order]) for number, order in enumerate(orders)]
+    keys = [F.when(key[f"k{1 + len(groups)}"].isNotNull(), key) for key in keys]
+    stacked = rows.select(F.explode(F.array(*keys)).alias("_key")).where(F.col("_key").isNotNull())
+    return keys, _Ranges(stacked, 1 + len(groups))
+
+
+def cut_into_parts(
+    rows: DataFrame, orders: Sequence[Order], sizes: Callable[[int], Sequence[int]], groups: Sequence[str] = ()
+) -> list[Column]:
+    """For each order, a column with the number, from 0, of the consecutive part of its group that a row lies in.
+
+    Args:
+        rows: Stored rows.
+        orders: Ascending sort keys without ties, all of the same types. Rows whose first key is null get null.
+        sizes: The sizes of the parts of a group of n rows; as many for every n, and zeros allowed.
+        groups: Columns whose groups are each cut on their own.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count("*").alias("n_rows"))
-    running = F.sum("n_rows").over(Window.partitionBy(*_SEGMENT).orderBy("_serial"))
-    below = F.col("_earlier") + running - F.col("n_rows")
-    segments = _in_segments(counts, [value], groups, F.col("n_rows"))
-    return segments.select(*counts.columns, below.alias(ROWS_BELOW), GROUP_ROWS)
+    keys, ranges = _stacked(rows, orders, groups)
+    found = ranges.keys_at(lambda n_rows: list(accumulate(sizes(n_rows)[:-1], initial=1)))
+    firsts = [key for group_firsts in found.values() for key in group_firsts]
+
+    def part_of(key: Column) -> Column:
+        begun = count_leading(firsts, ranges.key_type, lambda first: first <= key)
+        return F.when(key.isNotNull(), (begun - 1) % len(sizes(1)))
+
+    return [part_of(key) for key in keys]
+
 
+def ntiles(rows: DataFrame, orders: Sequence[Order], buckets: int, groups: Sequence[str] = ()) -> list[Column]:
+    """For each order, the bucket that ``ntile`` gives: from 1, in sizes that differ by at most one, larger first."""
 
-def value_at(value: str, position: Column) -> Column:
-    """Aggregate over a :func:`distribution`: the value at a position of the ascending order, counted from 1."""
-    return F.max(F.when(F.col(ROWS_BELOW) < position, F.col(value)))
+    def sizes(n_rows: int) -> list[int]:
+        return [n_rows // buckets + (bucket < n_rows % buckets) for bucket in range(buckets)]
+
+    return [part + 1 for part in cut_into_parts(rows, orders, sizes, groups)]
+
+
+def values_at(rows: DataFrame, columns: Sequence[str], positions: Callable[[int], Sequence[int]]) -> dict[str, list]:
+    """For each column, its values at the ``positions`` for its n non-null values in ascending order, from 1 to n."""
+    _, ranges = _stacked(with_row_ids(rows), [[F.col(name).cast("double"), ROW_ID] for name in columns], ())
+    found = ranges.keys_at(positions)
+    return {name: [float(key["k1"]) for key in found.get((number,), [])] for number, name in enumerate(columns)}
 
 
 def exact_cuts(rows: DataFrame, columns: Sequence[str], parts: int) -> dict[str, list[float]]:
     """For each column, the values at positions ``ceil(i * n / parts)`` for i from 1 to ``parts - 1``.
 
-    A value with k of the n values strictly below it has ``floor(parts * k / n)`` of these cuts strictly below it. A
-    column without values has no cuts. At most ``parts`` rows per column are collected.
+    A value with k of the n values strictly below it has ``floor(parts * k / n)`` of these cuts strictly below it.
     """
-    values = distribution(rows.unpivot([], list(columns), "name", "value"), "value", ["name"])
-    below, size = F.col(ROWS_BELOW), F.col(GROUP_ROWS)
-    n_cuts = floor_divide((below + F.col("n_rows")) * parts, size) - floor_divide(below * parts, size)
-    cuts: dict[str, list[float]] = {name: [] for name in columns}
-    for name, value, repeats in values.where(n_cuts > 0).select("name", "value", n_cuts).collect():
-        cuts[name] += [value] * repeats
-    return {name: sorted(found)[: parts - 1] for name, found in cuts.items()}
+    return values_at(rows, columns, lambda n_rows: [(i * n_rows + parts - 1) // parts for i in range(1, parts)])
+
+
+def with_position(rows: DataFrame, order: Order) -> DataFrame:
+    """Add each row's ``position`` in an ascending order, from 1, as ``row_number`` over the whole table would."""
+    return _Ranges(rows.withColumn("_key", _key(order))).numbered().select(*rows.columns, POSITION)
 
 
 def with_descending_rank(rows: DataFrame, name: str, value: str) -> DataFrame:
     """Add 1 plus the number of rows with a higher value; null for a null value."""
-    rank = F.col(GROUP_ROWS) - F.col(ROWS_BELOW) - F.col("n_rows") + 1
-    ranks = distribution(rows, value).select(value, rank.alias(name))
-    return rows.join(ranks, value, "left").select(*rows.columns, name)
+    stored = with_row_ids(rows)
+    placed = with_position(stored.select(value, ROW_ID).dropna(), [-F.col(value), ROW_ID])
+    ranks = materialize(placed.groupBy(value).agg(F.min(POSITION).alias(name)))
+    return stored.join(broadcast_if_small(ranks), value, "left").select(*rows.columns, name)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tripgauge.columns import SCORE, TRIP_KEYS
 from tripgauge.operators.ranking import with_descending_rank
-from tripgauge.sources.storage import materialize
 
 
 def stack_named(column: str, parts: Mapping[str, DataFrame]) -> DataFrame:
@@ -42,7 +41,7 @@ def by_vehicle(scored: DataFrame) -> DataFrame:
         F.avg("prediction").alias("mean_prediction"),
         F.max("prediction").alias("max_prediction"),
     )
-    return with_descending_rank(materialize(vehicles), "fleet_rank", "mean_score")
+    return with_descending_rank(vehicles, "fleet_rank", "mean_score")
 
 
 def top_trips(scored: DataFrame, per_vehicle: int) -> DataFrame:

@@ -8,14 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripgauge.columns import ENGINE_READINGS, SAMPLE_KEYS, TRIP_KEYS
-from tripgauge.operators.partitioning import (
-    MAX_GROUP_ROWS,
-    SALT,
-    TIME_BLOCK,
-    in_time_blocks,
-    salt_hot_groups,
-    time_block,
-)
+from tripgauge.operators.partitioning import SALT, TIME_BLOCK, in_time_blocks, salt_hot_groups, time_block
 
 SPEED_COLUMNS = (*SAMPLE_KEYS, "velocity")
 ENGINE_COLUMNS = (*SAMPLE_KEYS, *ENGINE_READINGS)
@@ -27,9 +20,7 @@ def pair_samples(speed: DataFrame, engine: DataFrame) -> DataFrame:
     return speed.select(*SPEED_COLUMNS).join(engine.select(*ENGINE_COLUMNS), list(SAMPLE_KEYS))
 
 
-def pair_nearest(
-    speed: DataFrame, engine: DataFrame, tolerance_seconds: float, max_group_rows: int = MAX_GROUP_ROWS
-) -> DataFrame:
+def pair_nearest(speed: DataFrame, engine: DataFrame, tolerance_seconds: float) -> DataFrame:
     """Give each speed sample the engine sample of its trip that is nearest in time, if one is within the tolerance.
 
     Ties go to the earlier time, then to the latest arrival, then to the greatest readings. Both tables are sorted
@@ -48,7 +39,6 @@ def pair_nearest(
         wanted.withColumn(TIME_BLOCK, time_block(F.col("datetime"))),
         in_time_blocks(candidates, back=tolerance_seconds, ahead=tolerance_seconds),
         [*TRIP_KEYS, TIME_BLOCK],
-        max_group_rows,
     )
 
     timeline = Window.partitionBy(*TRIP_KEYS, TIME_BLOCK, SALT).orderBy("datetime")

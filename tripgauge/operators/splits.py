@@ -7,57 +7,68 @@ the same again when a lost task is retried.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgauge.columns import SCORE, TRIP_KEYS
-from tripgauge.functions.values import cuts_below, random_order
-from tripgauge.operators.ranking import GROUP_ROWS, POSITION, ROW_ID, exact_cuts, with_position, with_row_ids
+from tripgauge.functions.search import cuts_below
+from tripgauge.functions.values import random_order
+from tripgauge.operators.ranking import (
+    POSITION,
+    ROW_ID,
+    Order,
+    cut_into_parts,
+    exact_cuts,
+    ntiles,
+    with_position,
+    with_row_ids,
+)
+from tripgauge.sources.storage import materialize
 
 N_STRATA = 10
 SPLIT_SHARES = {"train": 60, "valid": 20, "test": 20}
 
 
+def _drawn_order(rows: DataFrame, seed: int, *keys: str) -> Order:
+    """A random order by the given keys. The other columns break ties, and row ids only those of identical rows."""
+    return [random_order(seed, *keys), random_order(seed, *sorted(rows.drop(ROW_ID).columns)), ROW_ID]
+
+
 def with_stratum(rows: DataFrame, target: str = SCORE, n_strata: int = N_STRATA) -> DataFrame:
     """Keep the rows that have a target and add the quantile bin it lies in, from 0. Equal targets share a bin."""
-    labelled = rows.where(F.col(target).isNotNull())
+    labelled = with_row_ids(rows.where(F.col(target).isNotNull()))
     return labelled.withColumn("stratum", cuts_below(F.col(target), exact_cuts(labelled, [target], n_strata)[target]))
 
 
 def with_split(rows: DataFrame, seed: int, target: str = SCORE, shares: Mapping[str, int] = SPLIT_SHARES) -> DataFrame:
     """Keep the rows that have a target and add ``stratum`` and ``split``, in exactly the given shares per stratum."""
-    stratified = with_stratum(with_row_ids(rows), target)
-    order = [random_order(seed, *TRIP_KEYS, target), *_by_content(stratified)]
-    placed = with_position(stratified, order, ["stratum"])
-    whole = sum(shares.values())
-    choices = [
-        F.when(F.col(POSITION) * whole <= F.col(GROUP_ROWS) * reach, name)
-        for name, reach in zip(shares, accumulate(shares.values()))
-    ]
-    return placed.select(*stratified.columns, F.coalesce(*choices).alias("split"))
+
+    def sizes(n_rows: int) -> list[int]:
+        ends = [n_rows * reach // sum(shares.values()) for reach in accumulate(shares.values(), initial=0)]
+        return [end - start for start, end in pairwise(ends)]
+
+    stratified = with_stratum(rows, target)
+    (part,) = cut_into_parts(stratified, [_drawn_order(rows, seed, *TRIP_KEYS, target)], sizes, ["stratum"])
+    return stratified.withColumn("split", F.get(F.lit(list(shares)), part))
 
 
 def with_vehicle_fold(rows: DataFrame, n_folds: int, seed: int) -> DataFrame:
     """Deal whole vehicles into folds, numbered from 0, whose numbers of vehicles differ by at most one."""
-    vehicles = with_position(rows.select("vehicle_id").distinct(), [random_order(seed, "vehicle_id"), "vehicle_id"])
-    folds = vehicles.select("vehicle_id", ((F.col(POSITION) - 1) % n_folds).cast("int").alias("fold"))
-    return rows.join(folds, "vehicle_id")
+    vehicles = materialize(rows.select("vehicle_id").distinct())
+    (bucket,) = ntiles(vehicles, [[random_order(seed, "vehicle_id"), "vehicle_id"]], n_folds)
+    return rows.withColumn("fold", bucket - 1)
 
 
 def with_donor(rows: DataFrame, columns: Sequence[str], seed: int) -> DataFrame:
     """Add ``donor``, a struct of the given columns of another row, such that every row donates exactly once.
 
-    The rows are put in one random ring across the whole table, and each takes from the next.
+    The rows are put in one random ring across the whole table, and each takes from the one opposite.
     """
     rows = with_row_ids(rows)
-    ring = with_position(rows, [random_order(seed, *rows.drop(ROW_ID).columns), *_by_content(rows)])
-    predecessor = F.pmod(F.col(POSITION) - 2, GROUP_ROWS) + 1
-    donors = ring.select(predecessor.alias(POSITION), F.struct(*columns).alias("donor"))
+    ring = materialize(with_position(rows, _drawn_order(rows, seed, *TRIP_KEYS)))
+    n_rows = max(ring.count(), 1)
+    opposite = (F.col(POSITION) - 1 + n_rows // 2) % n_rows + 1
+    donors = ring.select(opposite.alias(POSITION), F.struct(*columns).alias("donor"))
     return ring.join(donors, POSITION).select(*rows.columns, "donor")
-
-
-def _by_content(rows: DataFrame) -> list[str]:
-    """A total order that depends on the row ids only among identical rows."""
-    return [*sorted(rows.drop(ROW_ID).columns), ROW_ID]

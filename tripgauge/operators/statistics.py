@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tripgauge.columns import SAMPLE_KEYS, TRIP_KEYS
 from tripgauge.functions.metrics import pearson
-from tripgauge.functions.values import cuts_below, floor_divide, zero_as_null
+from tripgauge.functions.search import cuts_below
+from tripgauge.functions.values import zero_as_null
 from tripgauge.operators.features import zeros_as_missing
-from tripgauge.operators.ranking import GROUP_ROWS, distribution, exact_cuts, value_at
+from tripgauge.operators.ranking import exact_cuts, values_at, with_row_ids
 
 QUANTILE_ACCURACY = 10_000  # A rank error of 0.01 percent.
 DISTINCT_SKETCH_BITS = 14  # A standard error of 0.8 percent.
@@ -92,24 +93,23 @@ def daily_activity(speed: DataFrame, trailing_days: int = 7) -> DataFrame:
 
 def profile_features(table: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature, how many values are null or 0, and the range, mean and exact median of the others."""
-    used = {name: zero_as_null(F.col(name)) for name in features}
-    reports = [
-        {
+    table = with_row_ids(table.select(*features))
+    middles = values_at(zeros_as_missing(table, features), features, lambda n: [(n + 1) // 2, n // 2 + 1])
+
+    def report(name: str) -> dict[str, Column]:
+        used = zero_as_null(F.col(name))
+        return {
             "feature": F.lit(name),
             "n_null": F.count("*") - F.count(name),
-            "n_zero": F.count(name) - F.count(value),
-            "n_used": F.count(value),
-            "min_value": F.min(value),
-            "max_value": F.max(value),
-            "mean_value": F.avg(value),
+            "n_zero": F.count(name) - F.count(used),
+            "n_used": F.count(used),
+            "min_value": F.min(used),
+            "max_value": F.max(used),
+            "mean_value": F.avg(used),
+            "median_value": F.lit(sum(middles[name]) / 2 if middles[name] else None).cast("double"),
         }
-        for name, value in used.items()
-    ]
-    values = zeros_as_missing(table, features).unpivot([], list(features), "feature", "value")
-    lower, upper = floor_divide(F.col(GROUP_ROWS) + 1, 2), floor_divide(F.col(GROUP_ROWS), 2) + 1
-    median = (value_at("value", lower) + value_at("value", upper)) / 2
-    medians = distribution(values, "value", ["feature"]).groupBy("feature").agg(median.alias("median_value"))
-    return _one_row_each(table, reports).join(medians, "feature", "left")
+
+    return _one_row_each(table, [report(name) for name in features])
 
 
 def correlations(table: DataFrame, variables: Sequence[str]) -> DataFrame:
@@ -134,11 +134,12 @@ def correlations(table: DataFrame, variables: Sequence[str]) -> DataFrame:
 def stability_indexes(base: DataFrame, new: DataFrame, features: Sequence[str]) -> DataFrame:
     """The population stability index of each feature, over the base's exact deciles and a bin for missing values."""
     rounded = [F.round(zero_as_null(F.col(name)), DRIFT_DECIMALS).alias(name) for name in features]
-    cuts = exact_cuts(base.select(*rounded), features, DRIFT_BINS)
+    base, new = with_row_ids(base.select(*rounded)), new.select(*rounded)
+    cuts = exact_cuts(base, features, DRIFT_BINS)
     bins = [F.coalesce(cuts_below(F.col(name), cuts[name]), F.lit(DRIFT_BINS)).alias(name) for name in features]
 
     def tally(side: DataFrame, in_base: int, in_new: int) -> DataFrame:
-        binned = side.select(*rounded).select(*bins).unpivot([], list(features), "feature", "bin")
+        binned = side.select(*bins).unpivot([], list(features), "feature", "bin")
         return binned.withColumns({"in_base": F.lit(in_base), "in_new": F.lit(in_new)})
 
     every_bin = base.sparkSession.range(DRIFT_BINS + 1, numPartitions=1).select(

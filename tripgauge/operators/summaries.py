@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgauge.columns import SAMPLE_KEYS, SENSOR_FEATURES, TRIP_KEYS, TRIP_TIMES
+from tripgauge.operators.partitioning import by_trip
 from tripgauge.operators.samples import ENGINE_COLUMNS, SPEED_COLUMNS
 
 _EXTREMES = {
@@ -112,6 +113,11 @@ def summaries_of(totals: DataFrame) -> DataFrame:
     return with_mean.select(*TRIP_KEYS, "n_samples", *TRIP_TIMES, *SENSOR_FEATURES)
 
 
+def no_summaries(speed: DataFrame, engine: DataFrame) -> DataFrame:
+    """An empty table of trip summaries, from which jobs derive the schemas of their stored tables."""
+    return summaries_of(trip_totals(sample_moments(stack_samples(speed, engine)))).limit(0)
+
+
 def summarise_trips(speed: DataFrame, engine: DataFrame) -> DataFrame:
     """One summary per vehicle and trip that has paired samples. Null readings are skipped and none is cleaned."""
-    return summaries_of(trip_totals(sample_moments(stack_samples(speed, engine))))
+    return summaries_of(by_trip(stack_samples(speed, engine), lambda samples: trip_totals(sample_moments(samples))))

@@ -102,8 +102,7 @@ def assemble_features(
 
 def feature_profile(spark: SparkSession, data: Data = None) -> DataFrame:
     """Show for each feature how much is null, how much is lost as zero, and how the rest is spread."""
-    trips = materialize(fleet.rated_trips(Workspace(spark, data)).select(*FEATURES))
-    return statistics.profile_features(trips, FEATURES)
+    return statistics.profile_features(fleet.rated_trips(Workspace(spark, data)), FEATURES)
 
 
 def feature_correlations(spark: SparkSession, data: Data = None) -> DataFrame:
@@ -115,6 +114,5 @@ def feature_correlations(spark: SparkSession, data: Data = None) -> DataFrame:
 def request_drift(spark: SparkSession, data: Data = None) -> DataFrame:
     """Measure for each feature how far the trips sent for scoring have drifted from those of the training table."""
     workspace = Workspace(spark, data)
-    base = materialize(fleet.rated_trips(workspace).select(*FEATURES))
     requested = with_brake_rates(request_records(fleet.checked_requests(workspace)))
-    return statistics.stability_indexes(base, requested, FEATURES)
+    return statistics.stability_indexes(fleet.rated_trips(workspace), requested, FEATURES)

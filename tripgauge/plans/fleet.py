@@ -13,7 +13,6 @@ from tripgauge.models.ensemble import TreeEnsemble
 from tripgauge.models.registry import current_model
 from tripgauge.operators.features import PreparedSplits, prepare
 from tripgauge.operators.labels import with_label
-from tripgauge.operators.ranking import ROW_ID
 from tripgauge.operators.samples import ENGINE_COLUMNS, SPEED_COLUMNS
 from tripgauge.operators.splits import with_split
 from tripgauge.operators.summaries import summarise_trips
@@ -72,7 +71,7 @@ def training_table(workspace: Workspace) -> DataFrame:
 
 def splits(workspace: Workspace, *columns: str) -> DataFrame:
     """The labelled trips with the given columns, their stratum and their split."""
-    labelled = labelled_trips(workspace, *columns).select(*TRIP_KEYS, *columns, SCORE, ROW_ID)
+    labelled = labelled_trips(workspace, *columns).select(*TRIP_KEYS, *columns, SCORE)
     return with_split(labelled, workspace.settings.boosting.seed)
 
 

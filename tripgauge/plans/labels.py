@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from tripgauge.columns import BUCKETS, RATES, RECORD_KEYS, SCORE, TRIP_KEYS
 from tripgauge.functions.times import month_start
 from tripgauge.operators import labels
+from tripgauge.operators.ranking import ROW_ID, with_row_ids
+from tripgauge.operators.trips import with_brake_rates
 from tripgauge.plans import fleet
 from tripgauge.sources.requests import request_records
-from tripgauge.operators.trips import with_brake_rates
-from tripgauge.sources.storage import materialize
 from tripgauge.workspace import Data, Workspace
 
 _PLAIN_BUCKETS = ("bucket_10", "bucket_3")
 
 
 def _stored_rates(workspace: Workspace) -> DataFrame:
-    return materialize(fleet.rated_trips(workspace).select(*TRIP_KEYS, *RATES))
+    return with_row_ids(fleet.rated_trips(workspace).select(*TRIP_KEYS, *RATES))
 
 
 def label_trips(spark: SparkSession, data: Data = None) -> DataFrame:
@@ -51,10 +51,10 @@ def monthly_labels(spark: SparkSession, data: Data = None) -> DataFrame:
 def tie_fair_score(spark: SparkSession, data: Data = None) -> DataFrame:
     """Label trips so that equal brake rates get equal buckets, rather than letting ids break the ties."""
     rates = _stored_rates(Workspace(spark, data))
-    return labels.with_label_from_cuts(rates, labels.fair_cuts(rates), _PLAIN_BUCKETS, "fair_score")
+    return labels.with_label_from_cuts(rates.drop(ROW_ID), labels.fair_cuts(rates), _PLAIN_BUCKETS, "fair_score")
 
 
 def approx_label_trips(spark: SparkSession, data: Data = None) -> DataFrame:
     """Label a very large fleet without sorting it, each bucket within about one of the exact one."""
     rates = _stored_rates(Workspace(spark, data))
-    return labels.with_label_from_cuts(rates, labels.approximate_cuts(rates), _PLAIN_BUCKETS, "approx_score")
+    return labels.with_label_from_cuts(rates.drop(ROW_ID), labels.approximate_cuts(rates), _PLAIN_BUCKETS, "approx_score")

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from tripgauge.columns import ENGINE_READINGS
 from tripgauge.operators import quality, statistics
 from tripgauge.operators.reports import stack_named
-from tripgauge.operators.summaries import sample_moments, stack_samples
 from tripgauge.plans import fleet
 from tripgauge.sources.storage import exists, write_table
 from tripgauge.workspace import Data, Workspace
 
 
-def _moments(workspace: Workspace) -> DataFrame:
-    return sample_moments(stack_samples(fleet.speed(workspace), fleet.engine(workspace)))
+def _pairing(workspace: Workspace) -> DataFrame:
+    return quality.pairing_counts(fleet.speed(workspace), fleet.engine(workspace))
 
 
 def source_profile(spark: SparkSession, data: Data = None, *, environment: str = "dev") -> DataFrame:
@@ -53,12 +52,12 @@ def validate_telemetry(spark: SparkSession, data: Data = None) -> DataFrame:
 def trip_outcomes(spark: SparkSession, data: Data = None) -> DataFrame:
     """Tell for every trip in the raw samples whether it reaches the trip table and, if not, where it drops out."""
     workspace = Workspace(spark, data)
-    return quality.outcomes(_moments(workspace), fleet.counts(workspace))
+    return quality.outcomes(_pairing(workspace), fleet.counts(workspace))
 
 
 def join_coverage(spark: SparkSession, data: Data = None) -> DataFrame:
     """Count per vehicle the samples that pairing by exact time loses or multiplies, to find faulty loggers."""
-    return quality.coverage(_moments(Workspace(spark, data)))
+    return quality.coverage(_pairing(Workspace(spark, data)))
 
 
 def count_conflicts(spark: SparkSession, data: Data = None) -> DataFrame:

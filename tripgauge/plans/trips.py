@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripgauge.columns import EVENT_COUNTS, TRIP_KEYS
-from tripgauge.operators.motion import count_events, measure_distance, speed_steps
+from tripgauge.operators.motion import count_events, measure_distance
 from tripgauge.operators.samples import pair_nearest, pair_samples
 from tripgauge.operators.trips import as_hourly_rates, is_moving, trip_table
 from tripgauge.plans import fleet
@@ -71,11 +71,11 @@ def derive_event_counts(spark: SparkSession, data: Data = None) -> DataFrame:
     The result is written as CSV, so that its folder can serve as an environment's ``accel`` source.
     """
     workspace = Workspace(spark, data)
-    counts = materialize(count_events(speed_steps(fleet.speed(workspace))))
+    counts = materialize(count_events(fleet.speed(workspace)))
     write_csv(counts, workspace.output("event_counts.csv"))
     return counts
 
 
 def time_weighted_speed(spark: SparkSession, data: Data = None) -> DataFrame:
     """Measure each trip's distance and its mean speed over time, which uneven sampling doesn't distort."""
-    return measure_distance(speed_steps(fleet.speed(Workspace(spark, data))))
+    return measure_distance(fleet.speed(Workspace(spark, data)))

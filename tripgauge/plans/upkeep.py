@@ -12,13 +12,13 @@ from tripgauge.models.scoring import with_prediction, with_version
 from tripgauge.operators.corrections import as_uncorrected, latest_counts, not_yet_applied
 from tripgauge.operators.reports import stack_named
 from tripgauge.operators.running import update_summaries
-from tripgauge.operators.summaries import stack_samples
+from tripgauge.operators.summaries import no_summaries, stack_samples
 from tripgauge.operators.trips import trip_table, with_brake_rates
 from tripgauge.plans import fleet
-from tripgauge.sources.batches import AppendTable, UpsertTable
+from tripgauge.sources.batches import UpsertTable
 from tripgauge.sources.count_files import check_count_lines, usable_lines
 from tripgauge.sources.deliveries import calendar_months
-from tripgauge.sources.storage import write_table
+from tripgauge.sources.storage import is_complete, write_table
 from tripgauge.workspace import Data, Workspace
 
 
@@ -57,7 +57,7 @@ def refresh_trip_table(spark: SparkSession, data: Data = None, *, through: date
     def table_rows(summaries: DataFrame, month: date | None) -> DataFrame:
         return trip_table(summaries, counts).withColumn("last_delivery", F.lit(month).cast("date"))
 
-    schema = table_rows(fleet.summaries(workspace), None).schema
+    schema = table_rows(no_summaries(speed, engine), None).schema
     table = UpsertTable(spark, workspace.output("refreshed_trips/trips"), schema, TRIP_KEYS)
     done = table.batches()
     for month, delivered in calendar_months([speed, engine]).items():
@@ -75,13 +75,12 @@ def refresh_scores(spark: SparkSession, data: Data = None) -> DataFrame:
     The first run stores the trip summaries beside the scores, so rescoring never reads the raw samples again.
     """
     workspace = Workspace(spark, data)
-    model, counts, fresh = fleet.registered_model(workspace), fleet.counts(workspace), fleet.summaries(workspace)
-    summaries = AppendTable(spark, workspace.output("refreshed_scores/summaries"), fresh.schema)
-    if not summaries.batches():
-        summaries.write(fresh, 0)
+    model, counts = fleet.registered_model(workspace), fleet.counts(workspace)
+    path = workspace.output("refreshed_scores/summaries")
+    summaries = spark.read.parquet(path) if is_complete(spark, path) else write_table(fleet.summaries(workspace), path)
 
     def score(trip_counts: DataFrame) -> DataFrame:
-        scored = with_prediction(with_brake_rates(trip_table(summaries.read(), trip_counts)), model)
+        scored = with_prediction(with_brake_rates(trip_table(summaries, trip_counts)), model)
         return with_version(scored, model).select(*TRIP_KEYS, "model_version", "prediction", "status", "line")
 
     first = score(as_uncorrected(counts).withColumn("status", F.lit("kept")))

@@ -13,7 +13,7 @@ from tripgauge.functions.times import SECONDS_PER_HOUR, hour_start, seconds_betw
 from tripgauge.models.scoring import with_prediction
 from tripgauge.operators.running import update_summaries
 from tripgauge.operators.samples import PAIR_COLUMNS
-from tripgauge.operators.summaries import stack_samples, summarise_trips
+from tripgauge.operators.summaries import no_summaries, stack_samples
 from tripgauge.operators.trips import trip_table, with_brake_rates
 from tripgauge.plans import fleet
 from tripgauge.sources.batches import UpsertTable
@@ -75,7 +75,7 @@ def stream_trip_scores(spark: SparkSession, data: Data = None) -> DataFrame:
         scored = with_prediction(with_brake_rates(trip_table(summaries, counts, keep=["n_samples"])), model)
         return scored.select(*TRIP_KEYS, "n_samples", *TRIP_TIMES, "avg_velocity", "prediction")
 
-    scores = UpsertTable(spark, feed.path("scores"), score(summarise_trips(speed, engine)).schema, TRIP_KEYS)
+    scores = UpsertTable(spark, feed.path("scores"), score(no_summaries(speed, engine)).schema, TRIP_KEYS)
 
     def rescore(samples: DataFrame, batch: int) -> None:
         scores.write(score(update_summaries(samples, batch, feed.path("state"))), batch)
