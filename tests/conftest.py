@@ -2,6 +2,8 @@ import os
 
 import pytest
 
+from tests.odd_fleet import odd_tables
+from tests.support import write_fleet
 from tripgauge import build_session
 
 
@@ -31,3 +33,8 @@ def sample_fleet():
 def small_fleet():
     """About 150 trips."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_fleet(tmp_path_factory):
+    return write_fleet(tmp_path_factory.mktemp("odd_fleet"), **odd_tables())

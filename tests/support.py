@@ -1,5 +1,6 @@
 """Helpers for comparing tables and for writing small ones."""
 
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -8,7 +9,32 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tripgauge.models import tallies
+from tripgauge.operators import partitioning, ranking
+from tripgauge.sources import batches
 from tripgauge.sources.schemas import SCHEMAS
+from tripgauge.sources.tables import small_table
+
+
+@contextmanager
+def as_if_large():
+    """Shrink every size limit, so that a few hundred rows take the paths meant for billions."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ranking, "ONE_RANGE_ROWS", 10)
+        patch.setattr(ranking, "ROWS_PER_RANGE", 7)
+        patch.setattr(partitioning, "MAX_GROUP_ROWS", 60)
+        patch.setattr(partitioning, "MAX_BROADCAST_ROWS", 2)
+        patch.setattr(batches, "BATCHES_PER_SNAPSHOT", 2)
+        patch.setattr(tallies, "MAX_COLLECTED_TASKS", 1)
+        yield
+
+
+def _as_arrow(table):
+    return table if isinstance(table, pa.Table) else table.toArrow()
+
+
+def dicts_of(rows):
+    return _as_arrow(rows).to_pylist()
 
 
 def run_sql(sql, folder):
@@ -23,8 +49,7 @@ def run_sql(sql, folder):
 
 def rows_of(table):
     """The rows of a DataFrame or Arrow table as tuples, in an order that rounding noise doesn't change."""
-    table = table if isinstance(table, pa.Table) else table.toArrow()
-    rows = zip(*[column.to_pylist() for column in table.columns])
+    rows = zip(*[column.to_pylist() for column in _as_arrow(table).columns])
 
     def order(row):
         return [(value is None, float(f"{value:.7g}") if isinstance(value, float) else value) for value in row]
@@ -42,11 +67,23 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_sql(result, sql, folder):
-    actual, expected = result.toArrow(), run_sql(sql, folder)
+    actual, expected = _as_arrow(result), run_sql(sql, folder)
     assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(actual, expected)
 
 
+def source(spark, name, rows):
+    """Rows, given as dicts that may leave columns out, as a DataFrame of a source table."""
+    return small_table(spark, [[row.get(column) for column in SCHEMAS[name].names] for row in rows], SCHEMAS[name])
+
+
+def write_fleet(folder, **tables):
+    """Write all source tables into a folder, those not given without rows, and return its path."""
+    for name in SCHEMAS:
+        write_source(Path(folder) / f"{name}.parquet", name, tables.get(name, []))
+    return str(folder)
+
+
 def write_source(path, name, rows):
     """Write rows, given as dicts that may leave columns out, as a Parquet file of a source table."""
     Path(path).parent.mkdir(parents=True, exist_ok=True)

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Tasks get this module along with the model, so executors need not have the package installed.
@@ -16,103 +16,101 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @dataclass(frozen=True)
-class TreeEnsemble:
-    """A model in the registry's layout. Its prediction is ``base_score`` plus the weight of one leaf per tree.
-
-    Attributes:
-        base_score: The start of every prediction.
-        features: Names of the model's inputs.
-        nodes: All nodes. Trees count from 1 and start at node 0. A node without ``feature`` is a leaf; any other
-            leads to ``if_missing`` for a value that is null or 0, to ``if_less`` for one below ``threshold``, and
-            else to ``if_not_less``.
-        version: The model's number in the registry it came from.
-    """
+class Trips:
+    """A batch of trips as one array per feature, in which NaN marks the missing values: null and 0."""
 
-    base_score: float
-    features: tuple[str, ...]
-    nodes: pa.Table
-    version: int | None = None
+    size: int
+    values: Mapping[str, np.ndarray]
 
-    @property
-    def n_trees(self) -> int:
-        return pc.max(self.nodes["tree_no"]).as_py() or 0
+    @staticmethod
+    def of(features: pa.StructArray) -> Trips:
+        columns = [column.to_numpy(zero_copy_only=False) for column in features.flatten()]
+        values = [np.where(column == 0, np.nan, column) for column in columns]
+        return Trips(len(features), dict(zip(features.type.names, values)))
 
-    def first_trees(self, n_trees: int) -> TreeEnsemble:
-        return replace(self, nodes=self.nodes.filter(pc.less_equal(self.nodes["tree_no"], n_trees)), version=None)
 
-    def followed_by(self, other: TreeEnsemble) -> TreeEnsemble:
-        """The model that predicts the sum of both, with this one's trees unchanged."""
-        numbers = pc.add(other.nodes["tree_no"], pa.scalar(self.n_trees, pa.int32()))
-        added = other.nodes.set_column(other.nodes.column_names.index("tree_no"), "tree_no", numbers)
-        nodes = pa.concat_tables([self.nodes, added], promote_options="default")
-        features = tuple(dict.fromkeys(self.features + other.features))
-        return TreeEnsemble(self.base_score + other.base_score, features, nodes)
+@dataclass
+class Node:
+    """A tree. ``weight`` is what it adds for a trip that ends here; a node without ``feature`` is a leaf."""
+
+    weight: float = 0.0
+    feature: str | None = None
+    threshold: float | None = None
+    missing_is_less: bool | None = None
+    less: Node | None = None
+    not_less: Node | None = None
+
+    def paths(self) -> list[list[Node]]:
+        """All paths from here to a leaf, the lesser side first."""
+        if self.feature is None:
+            return [[self]]
+        return [[self, *path] for child in (self.less, self.not_less) for path in child.paths()]
+
+    def leaves(self) -> list[Node]:
+        return [self] if self.feature is None else self.less.leaves() + self.not_less.leaves()
+
+    def route(self, trips: Trips) -> np.ndarray:
+        """The index in :meth:`leaves` of each trip's leaf. Every test runs once over all trips, without branching."""
+        indexes = iter(np.arange(n_leaves := len(self.leaves()), dtype=np.min_scalar_type(n_leaves)))
 
+        def descend(node: Node) -> np.ndarray:
+            if node.feature is None:
+                return next(indexes)
+            lower, upper, value = descend(node.less), descend(node.not_less), trips.values[node.feature]
+            # NaN fails both comparisons, so the choice of comparison sends missing values their way.
+            goes_up = value >= node.threshold if node.missing_is_less else ~(value < node.threshold)
+            return lower + goes_up.view(np.uint8) * (upper - lower)
 
-class TreeWalker:
-    """Evaluates a model on a matrix with one row per model feature and one column per trip.
+        return np.zeros(trips.size, np.intp) if self.feature is None else descend(self).astype(np.intp)
 
-    Each node's test runs once over all trips. Trees are added in their order, so a trip's result is the same to the
-    last bit in whichever batch it comes.
+
+@dataclass(frozen=True)
+class TreeEnsemble:
+    """A model whose prediction is ``base_score`` plus the weight of one leaf per tree.
+
+    Trees are added in their order, so a trip's prediction is the same to the last bit in whichever batch it comes.
+    ``version`` is the model's number in the registry it was loaded from.
     """
 
-    def __init__(self, model: TreeEnsemble) -> None:
-        self._base_score = model.base_score
-        self._inputs = {name: index for index, name in enumerate(model.features)}
-        self._trees: list[dict[int, dict]] = [{} for _ in range(model.n_trees)]
-        for node in model.nodes.to_pylist():
-            self._trees[node["tree_no"] - 1][node["node_no"]] = node
+    base_score: float
+    features: tuple[str, ...]
+    trees: tuple[Node, ...] = ()
+    version: int | None = None
 
     @property
     def bias(self) -> float:
         """The prediction before any test has been made."""
-        return self._base_score + sum(tree[0]["weight"] for tree in self._trees)
+        return self.base_score + sum(tree.weight for tree in self.trees)
+
+    def first_trees(self, n_trees: int) -> TreeEnsemble:
+        return replace(self, trees=self.trees[:n_trees], version=None)
+
+    def followed_by(self, other: TreeEnsemble) -> TreeEnsemble:
+        """The model that predicts the sum of both."""
+        features = tuple(dict.fromkeys(self.features + other.features))
+        return TreeEnsemble(self.base_score + other.base_score, features, self.trees + other.trees)
 
-    def staged(self, values: np.ndarray) -> Iterator[np.ndarray]:
+    def staged(self, trips: Trips) -> Iterator[np.ndarray]:
         """The predictions after 0, 1, 2 ... trees, in one array that is updated in place."""
-        predictions = np.full(values.shape[1], self._base_score, dtype=np.float64)
+        predictions = np.full(trips.size, self.base_score, dtype=np.float64)
         yield predictions
-        for paths, taken in self._walks(values):
-            predictions += np.array([path[-1]["weight"] for path in paths]).take(taken)
+        for tree in self.trees:
+            predictions += np.array([leaf.weight for leaf in tree.leaves()]).take(tree.route(trips))
             yield predictions
 
-    def predict(self, values: np.ndarray) -> np.ndarray:
-        *_, predictions = self.staged(values)
+    def predict(self, trips: Trips) -> np.ndarray:
+        *_, predictions = self.staged(trips)
         return predictions
 
-    def contributions(self, values: np.ndarray) -> np.ndarray:
-        """Per feature and trip, the summed changes in weight at the nodes that test that feature."""
-        totals = np.zeros(values.shape)
-        for paths, taken in self._walks(values):
-            credits = np.zeros((len(values), len(paths)))
+    def contributions(self, trips: Trips) -> np.ndarray:
+        """Per trip and feature, the summed changes in weight at the nodes on its paths that test that feature."""
+        totals = {name: np.zeros(trips.size) for name in self.features}
+        for tree in self.trees:
+            paths, taken = tree.paths(), tree.route(trips)
+            credits: dict[str, np.ndarray] = {}
             for index, path in enumerate(paths):
-                for node, following in zip(path, path[1:]):
-                    credits[self._inputs[node["feature"]], index] += following["weight"] - node["weight"]
-            for feature in np.flatnonzero(credits.any(axis=1)):
-                totals[feature] += credits[feature].take(taken)
-        return totals
-
-    def _walks(self, values: np.ndarray) -> Iterator[tuple[list[list[dict]], np.ndarray]]:
-        """For each tree, its paths from root to leaf and the number of the path that each trip takes."""
-        values = np.where(values == 0, np.nan, values)
-        for tree in self._trees:
-            paths: list[list[dict]] = []
-            yield paths, self._descend(tree, [tree[0]], values, paths)
-
-    def _descend(self, tree: dict[int, dict], path: list[dict], values: np.ndarray, paths: list) -> np.ndarray:
-        node = path[-1]
-        if node["feature"] is None:
-            paths.append(path)
-            return np.min_scalar_type(len(tree)).type(len(paths) - 1)
-        lower = self._descend(tree, [*path, tree[node["if_less"]]], values, paths)
-        upper = self._descend(tree, [*path, tree[node["if_not_less"]]], values, paths)
-        # Missing values are NaN and fail both comparisons, so the choice of comparison sends them their way.
-        value, threshold = values[self._inputs[node["feature"]]], node["threshold"]
-        goes_up = value >= threshold if node["if_missing"] == node["if_less"] else ~(value < threshold)
-        return lower + goes_up.view(np.uint8) * (upper - lower)
-
-
-def as_matrix(columns: list[pa.Array], n_trips: int) -> np.ndarray:
-    """Arrow columns of features as the matrix that :class:`TreeWalker` takes; nulls become NaN."""
-    rows = [column.to_numpy(zero_copy_only=False) for column in columns]
-    return np.array(rows, dtype=np.float64).reshape(len(columns), n_trips)
+                for node, following in pairwise(path):
+                    credits.setdefault(node.feature, np.zeros(len(paths)))[index] += following.weight - node.weight
+            for name, credit in credits.items():
+                totals[name] += credit.take(taken)
+        return np.column_stack([totals[name] for name in self.features])

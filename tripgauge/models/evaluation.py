@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgauge.functions.metrics import pearson, rmse
 from tripgauge.models.ensemble import TreeEnsemble
-from tripgauge.models.fitting import STARTING_TREES
 from tripgauge.models.scoring import staged_errors, with_prediction
 from tripgauge.operators.features import PreparedSplits
 from tripgauge.operators.splits import with_donor
@@ -37,14 +35,14 @@ def split_report(splits: PreparedSplits, model: TreeEnsemble) -> DataFrame:
     return with_prediction(splits.rows, model).groupBy("split").agg(*fit_measures(), baseline)
 
 
-def error_curve(splits: PreparedSplits, model: TreeEnsemble) -> DataFrame:
-    """Train and validation RMSE of a freshly fitted model after each of its boosting rounds."""
-    stages = range(STARTING_TREES + 1, model.n_trees + 1)
+def error_curve(splits: PreparedSplits, model: TreeEnsemble, first: int = 1) -> DataFrame:
+    """Train and validation RMSE of a model after each of its boosting rounds, from the ``first`` on."""
+    stages = range(first, len(model.trees) + 1)
     train, valid = [
         staged_errors(splits.split(name), model, "label", stages).withColumn("split", F.lit(name))
         for name in ("train", "valid")
     ]
-    round_no = (F.col("n_trees") - STARTING_TREES).alias("round_no")
+    round_no = F.col("n_trees").alias("round_no")
     return train.unionByName(valid).where(F.col("n_rows") > 0).select(round_no, "split", "n_rows", "rmse")
 
 

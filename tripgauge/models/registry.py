@@ -3,38 +3,63 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import UTC, datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripgauge.models.ensemble import TreeEnsemble
+from tripgauge.models.ensemble import Node, TreeEnsemble
 from tripgauge.sources.schemas import SCHEMAS
 from tripgauge.sources.storage import is_complete
-from tripgauge.sources.tables import read_source
+from tripgauge.sources.tables import read_source, small_table
 
 # Every scoring task gets a copy of the model. This many nodes, 70,000 trees of depth 3, take about 60 MB.
 MAX_MODEL_NODES = 1_000_000
 
-_SCHEMA = SCHEMAS["saved_models"]
-
 
 class ModelError(ValueError):
     """A model can't be found, loaded or fitted."""
 
 
+def _linked(rows: Sequence[Mapping]) -> tuple[Node, ...]:
+    """The trees that a model's rows of nodes describe."""
+    by_number = {(row["tree_no"], row["node_no"]): row for row in rows}
+
+    def build(tree_no: int, node_no: int) -> Node:
+        row = by_number[tree_no, node_no]
+        if row["feature"] is None:
+            return Node(row["weight"])
+        children = build(tree_no, row["if_less"]), build(tree_no, row["if_not_less"])
+        return Node(row["weight"], row["feature"], row["threshold"], row["if_missing"] == row["if_less"], *children)
+
+    return tuple(build(tree_no, 0) for tree_no, node_no in sorted(by_number) if node_no == 0)
+
+
+def _listed(trees: Sequence[Node]) -> Iterator[dict]:
+    """The rows of nodes that describe the trees, numbered level by level."""
+    for tree_no, tree in enumerate(trees, start=1):
+        nodes = [tree]
+        for node_no, node in enumerate(nodes):
+            row = {"tree_no": tree_no, "node_no": node_no, "weight": node.weight}
+            if node.feature is not None:
+                less, not_less = len(nodes), len(nodes) + 1
+                nodes += [node.less, node.not_less]
+                row |= {"feature": node.feature, "threshold": node.threshold, "if_less": less, "if_not_less": not_less}
+                row["if_missing"] = less if node.missing_is_less else not_less
+            yield row
+
+
 def newest_models(registry: DataFrame, count: int) -> list[TreeEnsemble]:
     """Load up to ``count`` models, the current one first. An oversized model is refused before it is fetched."""
     nodes = F.when(F.array_size("nodes") <= MAX_MODEL_NODES, F.col("nodes"))
-    table = registry.withColumn("nodes", nodes).orderBy(F.desc("model_version")).limit(count).toArrow()
+    newest = registry.withColumn("nodes", nodes).orderBy(F.desc("model_version")).limit(count)
     models = []
-    for row, nodes in zip(table.drop_columns("nodes").to_pylist(), table["nodes"]):
-        if not nodes.is_valid:
-            raise ModelError(f"Model version {row['model_version']} has more than {MAX_MODEL_NODES} nodes")
-        trees = pa.Table.from_struct_array(nodes.values)
-        models.append(TreeEnsemble(row["base_score"], tuple(row["features"]), trees, row["model_version"]))
+    for row in newest.toArrow().to_pylist():
+        version = row["model_version"]
+        if row["nodes"] is None:
+            raise ModelError(f"Model version {version} has more than {MAX_MODEL_NODES} nodes")
+        models.append(TreeEnsemble(row["base_score"], tuple(row["features"]), _linked(row["nodes"]), version))
     return models
 
 
@@ -59,16 +84,10 @@ def highest_version(registry: DataFrame) -> int:
 
 
 def registry_row(spark: SparkSession, model: TreeEnsemble, version: int, notes: Mapping[str, object]) -> DataFrame:
-    """A model as one row of a registry, with notes such as its settings and metrics as JSON."""
-    nodes = model.nodes.to_struct_array().combine_chunks()
-    row = {
-        "model_version": [version],
-        "registered_at": [datetime.now(UTC).replace(tzinfo=None)],
-        "base_score": [model.base_score],
-        "features": [list(model.features)],
-        "nodes": pa.ListArray.from_arrays([0, len(nodes)], nodes),
-    }
-    return spark.createDataFrame(pa.table(row), _SCHEMA).withColumn("notes", F.lit(json.dumps(notes)))
+    """A model as one row of a registry, with notes such as its settings as JSON."""
+    now = datetime.now(UTC).replace(tzinfo=None)
+    row = version, now, model.base_score, model.features, list(_listed(model.trees))
+    return small_table(spark, [row], SCHEMAS["saved_models"]).withColumn("notes", F.lit(json.dumps(notes)))
 
 
 class ModelStore:

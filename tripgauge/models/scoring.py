@@ -16,25 +16,29 @@ from pyspark.sql import functions as F
 from tripgauge.columns import BRAKE_COUNTS, TRIP_KEYS
 from tripgauge.functions.times import hours_between
 from tripgauge.functions.values import zero_as_null
-from tripgauge.models.ensemble import TreeEnsemble, TreeWalker, as_matrix
-from tripgauge.sources.tables import require_columns
+from tripgauge.models.ensemble import TreeEnsemble, Trips
+from tripgauge.sources.tables import require_columns, small_table
 
 
 def _inputs(rows: DataFrame, model: TreeEnsemble) -> Column:
     require_columns(rows, model.features, "The table to score")
-    return F.struct(*[F.col(name).cast("double").alias(name) for name in model.features])
+    return F.struct(*[F.col(name).cast("double").alias(name) for name in dict.fromkeys(model.features)])
 
 
-def with_prediction(rows: DataFrame, model: TreeEnsemble, name: str = "prediction") -> DataFrame:
-    """Add the model's prediction, which is never null. Features are found by name; 0 and null are missing."""
+def predict(model: TreeEnsemble, inputs: Column) -> Column:
+    """The model's prediction for a struct of its features."""
 
     @F.arrow_udf("double")
-    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        walker = TreeWalker(model)
-        for trips in batches:
-            yield pa.array(walker.predict(as_matrix(trips.flatten(), len(trips))))
+    def predict_trips(features: pa.Array) -> pa.Array:
+        return pa.array(model.predict(Trips.of(features)))
+
+    return predict_trips(inputs)
 
-    return rows.withColumn(name, predict(_inputs(rows, model)))
+
+def with_prediction(rows: DataFrame, model: TreeEnsemble, name: str = "prediction") -> DataFrame:
+    """Add the model's prediction, which is never null. Features are found by name; 0 and null are missing."""
+    inputs = _inputs(rows, model)
+    return rows.withColumn(name, predict(model, inputs) if model.trees else F.lit(model.base_score))
 
 
 def with_version(rows: DataFrame, model: TreeEnsemble) -> DataFrame:
@@ -47,17 +51,14 @@ def with_record_predictions(checked: DataFrame, model: TreeEnsemble) -> DataFram
 
     def inputs(record: Column) -> Column:
         hours = hours_between(record["min_time"], record["max_time"])
-        values = [F.try_divide(record[name], hours) if name in BRAKE_COUNTS else record[name] for name in model.features]
-        return F.struct(*[value.alias(name) for value, name in zip(values, model.features)])
+        rates = {name: F.try_divide(record[name], hours) for name in BRAKE_COUNTS}
+        return F.struct(*[rates.get(name, record[name]).alias(name) for name in dict.fromkeys(model.features)])
 
     @F.arrow_udf("array<double>")
-    def predict_records(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        walker = TreeWalker(model)
-        for requests in batches:
-            records = requests.flatten()
-            ends = np.cumsum(requests.value_lengths().fill_null(0).to_numpy())
-            predictions = walker.predict(as_matrix(records.flatten(), len(records)))
-            yield pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), predictions)
+    def predict_records(requests: pa.Array) -> pa.Array:
+        ends = np.cumsum(requests.value_lengths().fill_null(0).to_numpy())
+        offsets = pa.array(np.append(0, ends), pa.int32())
+        return pa.ListArray.from_arrays(offsets, model.predict(Trips.of(requests.flatten())))
 
     scored = F.zip_with("records", "predictions", lambda record, value: record.withField("prediction", value))
     return (
@@ -71,12 +72,9 @@ def explain(rows: DataFrame, model: TreeEnsemble) -> DataFrame:
     """One row per trip and model feature, with contributions that add up to the prediction less ``bias``."""
 
     @F.arrow_udf("array<double>")
-    def contribute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        walker = TreeWalker(model)
-        for trips in batches:
-            contributions = walker.contributions(as_matrix(trips.flatten(), len(trips)))
-            offsets = pa.array(np.arange(len(trips) + 1) * len(contributions), pa.int32())
-            yield pa.ListArray.from_arrays(offsets, contributions.T.ravel())
+    def contribute(features: pa.Array) -> pa.Array:
+        offsets = pa.array(np.arange(len(features) + 1) * len(model.features), pa.int32())
+        return pa.ListArray.from_arrays(offsets, model.contributions(Trips.of(features)).ravel())
 
     parts = [
         F.struct(
@@ -87,7 +85,7 @@ def explain(rows: DataFrame, model: TreeEnsemble) -> DataFrame:
         for index, name in enumerate(model.features)
     ]
     explained = rows.withColumn("contributions", contribute(_inputs(rows, model)))
-    return explained.select(*TRIP_KEYS, F.inline(F.array(*parts)), F.lit(TreeWalker(model).bias).alias("bias"))
+    return explained.select(*TRIP_KEYS, F.inline(F.array(*parts)), F.lit(model.bias).alias("bias"))
 
 
 def staged_errors(rows: DataFrame, model: TreeEnsemble, label: str, stages: Sequence[int]) -> DataFrame:
@@ -98,20 +96,19 @@ def staged_errors(rows: DataFrame, model: TreeEnsemble, label: str, stages: Sequ
     place_of = {n_trees: place for place, n_trees in enumerate(stages)}
 
     def sum_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        walker = TreeWalker(model)
         sums = np.zeros((len(stages), 3))
         for batch in batches:
             labels = batch["label"].to_numpy()
-            for n_trees, predictions in enumerate(walker.staged(as_matrix(batch["inputs"].flatten(), len(batch)))):
+            for n_trees, predictions in enumerate(model.staged(Trips.of(batch["inputs"]))):
                 if n_trees in place_of:
                     sums[place_of[n_trees]] += len(labels), predictions.sum(), np.square(labels - predictions).sum()
         yield pa.record_batch([pa.array(stages, pa.int32()), *sums.T], ["n_trees", "n", "total", "squared_error"])
 
-    labelled = rows.where(F.col(label).isNotNull())
-    sums = labelled.select(_inputs(rows, model).alias("inputs"), F.col(label).cast("double").alias("label")).mapInArrow(
+    labelled = rows.select(_inputs(rows, model).alias("inputs"), F.col(label).cast("double").alias("label"))
+    sums = labelled.dropna(subset="label").mapInArrow(
         sum_errors, "n_trees int, n double, total double, squared_error double"
     )
-    every_stage = rows.sparkSession.createDataFrame(pa.table({"n_trees": pa.array(stages, pa.int32())}))
+    every_stage = small_table(rows.sparkSession, [(n_trees,) for n_trees in stages], "n_trees int")
     return (
         sums.unionByName(every_stage, allowMissingColumns=True)
         .groupBy("n_trees")

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import reduce
+from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgauge.functions.metrics import rmse
+from tripgauge.models.boosting import boost, fit
 from tripgauge.models.ensemble import TreeEnsemble
 from tripgauge.models.evaluation import error_curve, errors_by_round
-from tripgauge.models.fitting import STARTING_TREES, fit_boosted_trees, fit_each
 from tripgauge.models.scoring import with_prediction
 from tripgauge.operators.features import PreparedSplits
 from tripgauge.operators.splits import with_vehicle_fold
@@ -22,6 +23,11 @@ from tripgauge.settings import Boosting
 from tripgauge.sources.storage import materialize
 from tripgauge.sources.tables import small_table
 
+CONCURRENT_FITS = 6
+
+Case = TypeVar("Case")
+Result = TypeVar("Result")
+
 _STOPPING_SCHEMA = "round_no int, train_rmse double, valid_rmse double, is_best boolean"
 _GRID_SCHEMA = (
     "max_depth int, learning_rate double, n_train bigint, n_valid bigint, train_rmse double, valid_rmse double, "
@@ -30,6 +36,13 @@ _GRID_SCHEMA = (
 _BACKTEST_SCHEMA = "trip_month date, n_train bigint, n_test bigint, rmse double, baseline_rmse double"
 
 
+def fit_each(spark: SparkSession, cases: Iterable[Case], fit_case: Callable[[Case], Result]) -> dict[Case, Result]:
+    """Run one fit per case, several at a time, since a single fit leaves the cluster idle between its passes."""
+    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+        fits = {case: pool.submit(inheritable_thread_target(spark)(fit_case), case) for case in cases}
+        return {case: fitted.result() for case, fitted in fits.items()}
+
+
 def _measure(rows: DataFrame, model: TreeEnsemble) -> tuple[int, float | None]:
     """The number of rows and the model's RMSE on them."""
     return tuple(with_prediction(rows, model).agg(F.count("*"), rmse(F.col("label"), F.col("prediction"))).first())
@@ -46,23 +59,21 @@ def stopping_point(errors: Sequence[float], patience: int) -> tuple[int, int | N
     return best, None
 
 
-def fit_until_no_gain(splits: PreparedSplits, boosting: Boosting, patience: int) -> tuple[DataFrame, TreeEnsemble | None]:
-    """Boost until the validation RMSE hasn't improved for ``patience`` rounds; return the curve and the best model.
-
-    MLlib has no patience and can't resume a fit, but a longer fit begins with the very trees of a shorter one. So a
-    quarter of the rounds is tried first, and all of them only if the error is still falling.
-    """
+def fit_until_no_gain(
+    splits: PreparedSplits, boosting: Boosting, patience: int
+) -> tuple[DataFrame, TreeEnsemble | None]:
+    """Boost until the validation RMSE hasn't improved for ``patience`` trees; return the curve and the best model."""
     spark = splits.rows.sparkSession
     if splits.split("train").isEmpty() or splits.split("valid").isEmpty():
         return small_table(spark, [], _STOPPING_SCHEMA), None
-    for rounds in sorted({math.ceil(boosting.rounds / 4), boosting.rounds}):
-        model = fit_boosted_trees(splits.split("train"), splits.features, replace(boosting, rounds=rounds))
-        curve = sorted(errors_by_round(error_curve(splits, model)).collect())
+    curve = []
+    for model in boost(splits.split("train"), splits.features, boosting):
+        curve += sorted(errors_by_round(error_curve(splits, model, first=len(curve) + 1)).collect())
         best, stop = stopping_point([row.valid_rmse for row in curve], patience)
         if stop is not None:
             break
     report = small_table(spark, [(*row, row.round_no == best) for row in curve[:stop]], _STOPPING_SCHEMA)
-    return report, model.first_trees(STARTING_TREES + best)
+    return report, model.first_trees(best)
 
 
 def search_grid(splits: PreparedSplits, grid: Sequence[Boosting]) -> tuple[DataFrame, Boosting, TreeEnsemble]:
@@ -71,7 +82,7 @@ def search_grid(splits: PreparedSplits, grid: Sequence[Boosting]) -> tuple[DataF
     Ties go to the smaller depth, then the smaller rate. Only the winner sees the test rows.
     """
     spark = splits.rows.sparkSession
-    models = fit_each(spark, grid, lambda case: fit_boosted_trees(splits.split("train"), splits.features, case))
+    models = fit_each(spark, grid, lambda case: fit(splits.split("train"), splits.features, case))
     scored = splits.split("train", "valid")
     for index, model in enumerate(models.values()):
         scored = with_prediction(scored, model, f"prediction_{index}")
@@ -98,7 +109,7 @@ def out_of_fold_predictions(rows: DataFrame, features: Sequence[str], boosting:
         return folded.withColumn("prediction", F.lit(None).cast("double"))
 
     def fit_without(fold: int) -> TreeEnsemble:
-        return fit_boosted_trees(folded.where(F.col("fold") != fold), features, boosting)
+        return fit(folded.where(F.col("fold") != fold), features, boosting)
 
     models = fit_each(rows.sparkSession, folds, fit_without)
     held_out = [with_prediction(folded.where(F.col("fold") == fold), model) for fold, model in models.items()]
@@ -117,7 +128,7 @@ def backtest(rows: DataFrame, features: Sequence[str], boosting: Boosting, min_t
 
     def replay(start: date) -> tuple:
         n_train, mean_label = history[start]
-        model = fit_boosted_trees(rows.where(month < start), features, boosting)
+        model = fit(rows.where(month < start), features, boosting)
         errors = [rmse(F.col("label"), guess) for guess in (F.col("prediction"), F.lit(mean_label))]
         return start, n_train, *with_prediction(rows.where(month == start), model).agg(F.count("*"), *errors).first()
 

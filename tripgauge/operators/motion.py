@@ -12,40 +12,43 @@ from tripgauge.operators.partitioning import TIME_BLOCK, by_trip, in_time_blocks
 MAX_STEP_SECONDS = 120
 
 
-def _steps(speed: DataFrame) -> DataFrame:
-    """One row per usable sample, with the step that leads to it.
+def _usable(speed: DataFrame) -> DataFrame:
+    """The samples with all keys and a speed of 0 or more. Those of one moment become one, with the greatest speed."""
+    keyed = speed.dropna(subset=list(SAMPLE_KEYS)).where(F.col("velocity") >= 0)
+    return keyed.groupBy(*SAMPLE_KEYS).agg(F.max("velocity").alias("velocity"))
 
-    Samples need all keys and a speed of 0 or more; those of one moment become one, with the greatest speed. A step
-    has ``seconds``, ``mean_velocity``, its ``change`` in km/h per second and the ``previous_change``. After a gap,
-    and at a trip's start, ``seconds`` is null and the change 0.
 
-    Nothing further back than two steps matters, so each time block is sorted on its own with that much overlap.
+def _steps(samples: DataFrame, *piece: str) -> DataFrame:
+    """Add to each sample the step that leads to it from the one before.
+
+    A step has ``seconds``, a ``mean_velocity``, its ``change`` in km/h per second and the ``previous_change``. After
+    a gap, and at a trip's start, ``seconds`` is null and the change 0.
     """
-    samples = (
-        speed.dropna(subset=list(SAMPLE_KEYS))
-        .where(F.col("velocity") >= 0)
-        .groupBy(*SAMPLE_KEYS)
-        .agg(F.max("velocity").alias("velocity"))
-    )
-    timeline = Window.partitionBy(*TRIP_KEYS, TIME_BLOCK).orderBy("datetime")
-    elapsed = seconds_between(F.col("previous_time"), F.col("datetime"))
+    timeline = Window.partitionBy(*TRIP_KEYS, *piece).orderBy("datetime")
+    previous = {f"previous_{name}": F.lag(name).over(timeline) for name in ("datetime", "velocity")}
     velocity, previous_velocity = F.col("velocity"), F.col("previous_velocity")
     return (
-        in_time_blocks(samples, ahead=2 * MAX_STEP_SECONDS)
-        .withColumns(
-            {"previous_time": F.lag("datetime").over(timeline), "previous_velocity": F.lag("velocity").over(timeline)}
-        )
-        .withColumn("seconds", F.when(elapsed <= MAX_STEP_SECONDS, elapsed))
+        samples.withColumns(previous)
+        .withColumn("seconds", seconds_between(F.col("previous_datetime"), F.col("datetime")))
+        .withColumn("seconds", F.when(F.col("seconds") <= MAX_STEP_SECONDS, F.col("seconds")))
         .withColumn("change", F.zeroifnull((velocity - previous_velocity) / F.col("seconds")))
         .withColumn("previous_change", F.lag("change", default=0.0).over(timeline))
-        .where(F.col(TIME_BLOCK) == time_block(F.col("datetime")))
         .withColumn("mean_velocity", (velocity + previous_velocity) / 2)
-        .select(*SAMPLE_KEYS, "velocity", "seconds", "mean_velocity", "change", "previous_change")
     )
 
 
+def _steps_in_blocks(samples: DataFrame) -> DataFrame:
+    """:func:`_steps` for trips of any size. Nothing beyond two steps back matters, so blocks overlap by that much."""
+    steps = _steps(in_time_blocks(samples, ahead=2 * MAX_STEP_SECONDS), TIME_BLOCK)
+    return steps.where(F.col(TIME_BLOCK) == time_block(F.col("datetime")))
+
+
 def _sum_up_steps(speed: DataFrame, *aggregates: Column) -> DataFrame:
-    return by_trip(speed, lambda samples: _steps(samples).groupBy(*TRIP_KEYS).agg(*aggregates))
+    return by_trip(
+        speed,
+        lambda rows: _steps_in_blocks(_usable(rows)).groupBy(*TRIP_KEYS).agg(*aggregates),
+        lambda rows: _steps(_usable(rows)).groupBy(*TRIP_KEYS).agg(*aggregates),
+    )
 
 
 def count_events(speed: DataFrame) -> DataFrame:

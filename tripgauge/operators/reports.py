@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,8 +13,9 @@ from tripgauge.operators.ranking import with_descending_rank
 
 
 def stack_named(column: str, parts: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack tables of one shape, with the name of each row's table in a first column."""
-    return reduce(DataFrame.unionByName, [rows.select(F.lit(name).alias(column), "*") for name, rows in parts.items()])
+    """Stack tables, with the name of each row's table in a first column."""
+    named = [rows.select(F.lit(name).alias(column), "*") for name, rows in parts.items()]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
 
 
 def by_day(labelled: DataFrame) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripgauge.columns import ENGINE_READINGS, SAMPLE_KEYS, TRIP_KEYS
-from tripgauge.operators.partitioning import SALT, TIME_BLOCK, in_time_blocks, salt_hot_groups, time_block
+from tripgauge.operators.partitioning import SALT, TIME_BLOCK, by_trip, in_time_blocks, salt_hot_groups, time_block
 
 SPEED_COLUMNS = (*SAMPLE_KEYS, "velocity")
 ENGINE_COLUMNS = (*SAMPLE_KEYS, *ENGINE_READINGS)
@@ -28,35 +29,43 @@ def pair_nearest(speed: DataFrame, engine: DataFrame, tolerance_seconds: float)
     """
     if tolerance_seconds < 0:
         raise ValueError(f"The tolerance can't be negative: {tolerance_seconds}")
-    candidates = (
-        engine.dropna(subset=list(SAMPLE_KEYS))
-        .groupBy(*SAMPLE_KEYS)
-        .agg(F.max(F.struct("received_at", *ENGINE_READINGS)).alias("best"))
-        .select(*SAMPLE_KEYS, F.struct("datetime", *[f"best.{name}" for name in ENGINE_READINGS]).alias("engine"))
+    candidates = engine.select(*SAMPLE_KEYS, F.struct("datetime", "received_at", *ENGINE_READINGS).alias("engine"))
+    samples = speed.select(*SPEED_COLUMNS).unionByName(candidates, allowMissingColumns=True)
+    return by_trip(
+        samples.dropna(subset=list(SAMPLE_KEYS)),
+        lambda rows: _nearest_within(_in_pieces(rows, tolerance_seconds), [TIME_BLOCK, SALT], tolerance_seconds),
+        lambda rows: _nearest_within(rows, [], tolerance_seconds),
     )
-    wanted = speed.select(*SPEED_COLUMNS).dropna(subset=list(SAMPLE_KEYS))
-    wanted, candidates = salt_hot_groups(
-        wanted.withColumn(TIME_BLOCK, time_block(F.col("datetime"))),
-        in_time_blocks(candidates, back=tolerance_seconds, ahead=tolerance_seconds),
+
+
+def _in_pieces(samples: DataFrame, reach: float) -> DataFrame:
+    """Cut large trips' timelines by time and salt, so that each piece has the engine samples its speeds may need."""
+    is_speed = F.col("engine").isNull()
+    engine = samples.where(~is_speed).groupBy(*SAMPLE_KEYS).agg(F.max("engine").alias("engine"))
+    speed, engine = salt_hot_groups(
+        samples.where(is_speed).withColumn(TIME_BLOCK, time_block(F.col("datetime"))),
+        in_time_blocks(engine, back=reach, ahead=reach),
         [*TRIP_KEYS, TIME_BLOCK],
     )
+    return speed.unionByName(engine, allowMissingColumns=True)
+
 
-    timeline = Window.partitionBy(*TRIP_KEYS, TIME_BLOCK, SALT).orderBy("datetime")
+def _nearest_within(samples: DataFrame, piece: Sequence[str], tolerance_seconds: float) -> DataFrame:
+    """Match within each piece of a trip's timeline. Of a moment's engine samples the best sorts first."""
+    timeline = Window.partitionBy(*TRIP_KEYS, *piece).orderBy("datetime", F.desc_nulls_last("engine"))
+    opens_moment = ~F.lag("datetime").over(timeline).eqNullSafe(F.col("datetime"))
     neighbours = {
-        "before": F.expr("lag(engine) IGNORE NULLS").over(timeline),
-        "after": F.expr("lead(engine) IGNORE NULLS").over(timeline),
+        "before": F.expr("lag(best) IGNORE NULLS").over(timeline),
+        "after": F.expr("lead(best) IGNORE NULLS").over(timeline),
     }
     since, until = F.col("datetime") - F.col("before.datetime"), F.col("after.datetime") - F.col("datetime")
     nearest = F.least(since, until, F.lit(timedelta(seconds=tolerance_seconds)))
     partner = F.when(since == nearest, F.col("before")).when(until == nearest, F.col("after"))
+    readings = [f"partner.{name}" for name in ENGINE_READINGS]
     return (
-        wanted.unionByName(candidates, allowMissingColumns=True)
+        samples.withColumn("best", F.when(opens_moment, F.col("engine")))
         .withColumns(neighbours)
         .where(F.col("engine").isNull())
         .withColumn("partner", partner)
-        .select(
-            *SPEED_COLUMNS,
-            F.col("partner.datetime").alias("engine_time"),
-            *[f"partner.{name}" for name in ENGINE_READINGS],
-        )
+        .select(*SPEED_COLUMNS, F.col("partner.datetime").alias("engine_time"), *readings)
     )

@@ -15,8 +15,9 @@ from tripgauge.functions.values import zero_as_null
 from tripgauge.operators.features import zeros_as_missing
 from tripgauge.operators.ranking import exact_cuts, values_at, with_row_ids
 
-QUANTILE_ACCURACY = 10_000  # A rank error of 0.01 percent.
+QUANTILE_SKETCH_SIZE = 16_384  # A rank error of 0.02 percent.
 DISTINCT_SKETCH_BITS = 14  # A standard error of 0.8 percent.
+SKETCH_MERGE_GROUPS = 256
 
 DRIFT_BINS = 10
 DRIFT_DECIMALS = 6
@@ -44,18 +45,16 @@ def column_counts(table: DataFrame) -> DataFrame:
 
 
 def approximate_percentiles(samples: DataFrame, sensors: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """One row per sensor and percent, from sketches that are merged across partitions."""
-    shares = [percent / 100 for percent in percents]
-    reports = [
-        {
-            "sensor": F.lit(name),
-            "n_values": F.count(name),
-            "estimates": F.percentile_approx(name, shares, QUANTILE_ACCURACY),
-        }
-        for name in sensors
-    ]
+    """One row per sensor and percent, from KLL sketches. They merge in two steps, so no task gets them all."""
+    sketches = samples.groupBy((F.spark_partition_id() % SKETCH_MERGE_GROUPS).alias("group")).agg(
+        *[F.kll_sketch_agg_double(name, QUANTILE_SKETCH_SIZE).alias(name) for name in sensors]
+    )
+    merged = [{"sensor": F.lit(name), "sketch": F.kll_merge_agg_double(name, QUANTILE_SKETCH_SIZE)} for name in sensors]
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([percent / 100 for percent in percents]))
     return (
-        _one_row_each(samples, reports)
+        _one_row_each(sketches, merged)
+        .withColumn("n_values", F.kll_sketch_get_n_double("sketch"))
+        .select("sensor", "n_values", F.when(F.col("n_values") > 0, estimates).alias("estimates"))
         .select("*", F.posexplode(F.lit(list(percents))).alias("index", "pct"))
         .select("sensor", "pct", "n_values", F.get("estimates", "index").alias("estimate"))
     )
@@ -65,13 +64,11 @@ def daily_activity(speed: DataFrame, trailing_days: int = 7) -> DataFrame:
     """Samples, and estimated vehicles and trips, per day. The trailing count merges the days' sketches."""
     days = (
         speed.dropna(subset=list(SAMPLE_KEYS))
-        .groupBy(F.to_date("datetime").alias("day"), *TRIP_KEYS)
-        .count()
-        .groupBy("day")
+        .groupBy(F.to_date("datetime").alias("day"))
         .agg(
-            F.sum("count").alias("samples"),
+            F.count("*").alias("samples"),
             F.hll_sketch_agg("vehicle_id", DISTINCT_SKETCH_BITS).alias("vehicles"),
-            F.count("*").alias("trips"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*TRIP_KEYS), DISTINCT_SKETCH_BITS)).alias("trips"),
         )
     )
 

@@ -1,9 +1,9 @@
 """Per-trip summaries of paired samples, computed without forming the pairs.
 
 A *moment* is one vehicle, trip and time. Its m speed and n engine samples make m * n pairs, in which each speed
-counts n times and no extreme changes. So both tables are reduced to one row per moment in a single shuffle, copies
-collapsing before it, and the moments add up to trip *totals*. Moments and totals can both be merged, which is what
-lets late samples update a trip.
+counts n times and no extreme changes. So both tables are reduced to one row per moment, at a cost that stays linear
+however often a sample is repeated, and the moments add up to trip *totals*. Totals can be merged, which is what lets
+late samples update a trip.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ _EXTREMES = {
 
 # Sums over a trip's pairs, each with the sum over a moment's speed samples that it is made from.
 _PAIR_SUMS = {"n_samples": "speed_rows", "velocity_count": "velocity_count", "velocity_sum": "velocity_sum"}
-_MOMENT_SUMS = (*_PAIR_SUMS.values(), "engine_rows")
 
 
 def _merged_extremes() -> list[Column]:
@@ -44,15 +43,23 @@ def stack_samples(speed: DataFrame, engine: DataFrame) -> DataFrame:
     )
 
 
-def sample_moments(samples: DataFrame) -> DataFrame:
+def _moment_sums(prefix: str = "", counted: Column | None = None) -> list[Column]:
+    """Aggregates over a moment's samples, or over those that are ``counted``."""
+    is_speed, velocity = F.col("is_speed"), F.col("velocity")
+    if counted is not None:
+        is_speed, velocity = F.when(counted, is_speed), F.when(counted, velocity)
+    return [
+        F.count_if(is_speed).alias(f"{prefix}speed_rows"),
+        F.count_if(~is_speed).alias(f"{prefix}engine_rows"),
+        F.count(velocity).alias(f"{prefix}velocity_count"),
+        F.zeroifnull(F.sum(velocity)).alias(f"{prefix}velocity_sum"),
+    ]
+
+
+def sample_moments(samples: DataFrame, *more: Column) -> DataFrame:
     """Reduce stacked samples to one row per moment, moments with null keys included."""
-    return samples.groupBy(*SAMPLE_KEYS).agg(
-        F.count_if("is_speed").alias("speed_rows"),
-        F.count_if(~F.col("is_speed")).alias("engine_rows"),
-        F.count("velocity").alias("velocity_count"),
-        F.sum("velocity").alias("velocity_sum"),
-        *[extreme(reading).alias(name) for name, (extreme, reading) in _EXTREMES.items()],
-    )
+    extremes = [extreme(reading).alias(name) for name, (extreme, reading) in _EXTREMES.items()]
+    return samples.groupBy(*SAMPLE_KEYS).agg(*_moment_sums(), *extremes, *more)
 
 
 def is_paired() -> Column:
@@ -74,27 +81,18 @@ def _totals(moments: DataFrame, over_pairs: Callable[[str], Column]) -> DataFram
     )
 
 
-def trip_totals(moments: DataFrame) -> DataFrame:
-    """Sums and extremes over each trip's pairs."""
-    return _totals(moments, lambda part: F.col(part) * F.col("engine_rows"))
+def trip_totals(samples: DataFrame) -> DataFrame:
+    """Sums and extremes over the pairs of each trip's stacked samples."""
+    return _totals(sample_moments(samples), lambda part: F.col(part) * F.col("engine_rows"))
 
 
-def gained_totals(new_moments: DataFrame, earlier_moments: DataFrame) -> DataFrame:
-    """Totals over just the pairs that new samples form, with each other or with earlier ones."""
-    moments = (
-        new_moments.withColumn("is_new", F.lit(True))
-        .unionByName(earlier_moments.withColumn("is_new", F.lit(False)))
-        .groupBy(*SAMPLE_KEYS)
-        .agg(
-            *[F.sum(part).alias(part) for part in _MOMENT_SUMS],
-            *[F.zeroifnull(F.sum(F.when(F.col("is_new"), F.col(part)))).alias(f"new_{part}") for part in _MOMENT_SUMS],
-            *_merged_extremes(),
-        )
-        .where(F.col("new_speed_rows") + F.col("new_engine_rows") > 0)
-    )
+def gained_totals(samples: DataFrame) -> DataFrame:
+    """Totals over just the pairs that stacked samples marked ``is_new`` form, with each other or with earlier ones."""
     new_engine_rows = F.col("new_engine_rows")
     earlier_engine_rows = F.col("engine_rows") - new_engine_rows
-    return _totals(moments, lambda part: F.col(part) * new_engine_rows + F.col(f"new_{part}") * earlier_engine_rows)
+    moments = sample_moments(samples, *_moment_sums("new_", F.col("is_new")))
+    changed = moments.where(F.col("new_speed_rows") + new_engine_rows > 0)
+    return _totals(changed, lambda part: F.col(part) * new_engine_rows + F.col(f"new_{part}") * earlier_engine_rows)
 
 
 def merge_totals(totals: DataFrame) -> DataFrame:
@@ -115,9 +113,9 @@ def summaries_of(totals: DataFrame) -> DataFrame:
 
 def no_summaries(speed: DataFrame, engine: DataFrame) -> DataFrame:
     """An empty table of trip summaries, from which jobs derive the schemas of their stored tables."""
-    return summaries_of(trip_totals(sample_moments(stack_samples(speed, engine)))).limit(0)
+    return summaries_of(trip_totals(stack_samples(speed, engine))).limit(0)
 
 
 def summarise_trips(speed: DataFrame, engine: DataFrame) -> DataFrame:
     """One summary per vehicle and trip that has paired samples. Null readings are skipped and none is cleaned."""
-    return summaries_of(by_trip(stack_samples(speed, engine), lambda samples: trip_totals(sample_moments(samples))))
+    return summaries_of(by_trip(stack_samples(speed, engine), trip_totals))

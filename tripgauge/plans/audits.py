@@ -67,5 +67,5 @@ def saved_model_curve(spark: SparkSession, data: Data = None, *, every: int = 50
     """Measure the current model's error after every so many trees, to see how many scoring really needs."""
     workspace = Workspace(spark, data)
     model = fleet.registered_model(workspace)
-    stages = [*range(every, model.n_trees, every), model.n_trees]
+    stages = [*range(every, len(model.trees), every), len(model.trees)]
     return staged_errors(fleet.training_table(workspace), model, SCORE, stages)

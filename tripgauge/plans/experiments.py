@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tripgauge.columns import FEATURES, SCORE, SENSOR_FEATURES, TRIP_KEYS
 from tripgauge.functions.times import month_start
 from tripgauge.models import selection
+from tripgauge.models.boosting import fit
+from tripgauge.models.classifier import fit_classifier
 from tripgauge.models.evaluation import fit_measures, split_report
-from tripgauge.models.fitting import fit_boosted_trees, fit_classifier, fit_each
 from tripgauge.models.registry import ModelStore
 from tripgauge.models.scoring import with_prediction
 from tripgauge.operators.features import prepare
@@ -51,7 +52,8 @@ def train_without_leak(spark: SparkSession, data: Data = None) -> DataFrame:
     workspace = Workspace(spark, data)
     splits, boosting = fleet.prepared_splits(workspace), workspace.settings.boosting
     feature_sets = {"all": FEATURES, "sensors": SENSOR_FEATURES}
-    models = fit_each(spark, feature_sets, lambda name: fit_boosted_trees(splits.split("train"), feature_sets[name], boosting))
+    train = splits.split("train")
+    models = selection.fit_each(spark, feature_sets, lambda name: fit(train, feature_sets[name], boosting))
     ModelStore(spark, workspace.model_path("sensors_only")).save(models["sensors"], asdict(boosting))
     reports = {
         name: split_report(splits, model).withColumn("n_features", F.lit(len(model.features)))
@@ -132,11 +134,8 @@ def continue_training(
     workspace = Workspace(spark, data)
     boosting = replace(workspace.settings.boosting, rounds=rounds, learning_rate=learning_rate)
     splits, current = fleet.prepared_splits(workspace), fleet.registered_model(workspace)
-    rows = materialize(with_prediction(splits.rows, current, "prediction_before"))
-    errors = rows.where(F.col("split") == "train").withColumn("label", F.col("label") - F.col("prediction_before"))
-    extended = current.followed_by(fit_boosted_trees(errors, splits.features, boosting))
-
+    extended = fit(splits.split("train"), splits.features, boosting, start=current)
     store = ModelStore(spark, workspace.model_path("extended"))
     saved = store.save(extended, asdict(boosting) | {"extends": current.version}, workspace.table("saved_models"))
-    scored = with_prediction(rows, saved, "prediction_after")
+    scored = with_prediction(with_prediction(splits.rows, current, "prediction_before"), saved, "prediction_after")
     return scored.select(*TRIP_KEYS, "split", "label", "prediction_before", "prediction_after")

@@ -18,6 +18,7 @@ from tripgauge.operators.splits import with_split
 from tripgauge.operators.summaries import summarise_trips
 from tripgauge.operators.trips import matching, trip_table, with_brake_rates
 from tripgauge.sources.requests import check_requests, distinct_requests
+from tripgauge.sources.storage import exists, materialize
 from tripgauge.workspace import Workspace
 
 
@@ -32,6 +33,16 @@ def resolve(choice: object, rows: DataFrame, column: str) -> object:
     return rows.agg(F.min(column)).first()[0] if choice is Pick.SMALLEST else choice
 
 
+def register_sources(workspace: Workspace) -> dict[str, DataFrame]:
+    """Open the three raw sources as views of their names. Weather, which no job uses, gets one too if it is there."""
+    sources = {name: workspace.table(name) for name in ("trip", "drive", "accel")}
+    for name, table in sources.items():
+        table.createOrReplaceTempView(name)
+    if exists(workspace.spark, weather := workspace.settings.source_path("weather")):
+        workspace.spark.read.parquet(weather).createOrReplaceTempView("weather")
+    return sources
+
+
 def speed(workspace: Workspace) -> DataFrame:
     return workspace.table("trip", *SPEED_COLUMNS)
 
@@ -76,7 +87,7 @@ def splits(workspace: Workspace, *columns: str) -> DataFrame:
 
 
 def prepared_splits(workspace: Workspace) -> PreparedSplits:
-    return prepare(splits(workspace, *FEATURES))
+    return prepare(materialize(splits(workspace, *FEATURES)))
 
 
 def registered_model(workspace: Workspace) -> TreeEnsemble:

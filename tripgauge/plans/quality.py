@@ -11,7 +11,7 @@ from tripgauge.columns import ENGINE_READINGS
 from tripgauge.operators import quality, statistics
 from tripgauge.operators.reports import stack_named
 from tripgauge.plans import fleet
-from tripgauge.sources.storage import exists, write_table
+from tripgauge.sources.storage import write_table
 from tripgauge.workspace import Data, Workspace
 
 
@@ -20,16 +20,8 @@ def _pairing(workspace: Workspace) -> DataFrame:
 
 
 def source_profile(spark: SparkSession, data: Data = None, *, environment: str = "dev") -> DataFrame:
-    """Count rows, nulls and distinct values in every source column, and register the sources as views for SQL.
-
-    The weather source, which no job uses, is registered too if it is there.
-    """
-    workspace = Workspace(spark, data, environment)
-    sources = {name: workspace.table(name) for name in ("trip", "drive", "accel")}
-    for name, table in sources.items():
-        table.createOrReplaceTempView(name)
-    if exists(spark, weather := workspace.settings.source_path("weather")):
-        spark.read.parquet(weather).createOrReplaceTempView("weather")
+    """Count rows, nulls and distinct values in every source column, and register the sources as views for SQL."""
+    sources = fleet.register_sources(Workspace(spark, data, environment))
     return stack_named("source_name", {name: statistics.column_counts(table) for name, table in sources.items()})
 
 

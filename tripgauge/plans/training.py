@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgauge.columns import TRIP_KEYS
+from tripgauge.models.boosting import fit
 from tripgauge.models.ensemble import TreeEnsemble
 from tripgauge.models.evaluation import error_curve, log_curve, permutation_importance, split_report
-from tripgauge.models.fitting import fit_boosted_trees
 from tripgauge.models.registry import ModelStore
 from tripgauge.models.scoring import with_prediction
 from tripgauge.operators.features import PreparedSplits
@@ -28,7 +28,7 @@ def _store(workspace: Workspace) -> ModelStore:
 
 def fit_and_report(workspace: Workspace, splits: PreparedSplits, folder: str) -> tuple[TreeEnsemble, DataFrame]:
     """Fit the model, log its progress and test results, and write its report per split into an output folder."""
-    model = fit_boosted_trees(splits.split("train"), splits.features, workspace.settings.boosting)
+    model = fit(splits.split("train"), splits.features, workspace.settings.boosting)
     log_curve(error_curve(splits, model))
     report = workspace.publish(split_report(splits, model), f"{folder}/metrics")
     for test in report.where(F.col("split") == "test").collect():

@@ -19,7 +19,21 @@ class SettingsError(ValueError):
 
 @dataclass(frozen=True)
 class Boosting:
-    """How a gradient-boosted model is fitted. The defaults are those of the production model."""
+    """How a gradient-boosted model is fitted. The defaults are those of the production model.
+
+    Attributes:
+        rounds: Boosting rounds; each adds one tree.
+        learning_rate: The share of its rows' mean residual that a leaf adds.
+        max_depth: The most tests on a path through a tree.
+        min_leaf_rows: The fewest of a tree's rows that a leaf may hold.
+        row_share: The share of rows drawn for each tree.
+        feature_share: The share of features drawn for each tree.
+        seed: Seed of those draws, and of the splits and folds.
+        l2_penalty: Shrinks small leaves, as if each held this many more rows without error.
+        max_bins: The most thresholds tried per feature.
+        wave_rate: Trees whose learning rates add up to this choose their splits in the same passes over the rows.
+            With 0 every tree has passes of its own.
+    """
 
     rounds: int = 1000
     learning_rate: float = 0.01
@@ -28,7 +42,21 @@ class Boosting:
     row_share: float = 0.75
     feature_share: float = 0.8076
     seed: int = 3451
-    max_bins: int = 128
+    l2_penalty: float = 1.0
+    max_bins: int = 64
+    wave_rate: float = 0.5
+
+    def __post_init__(self) -> None:
+        for name in ("rounds", "max_depth", "min_leaf_rows", "max_bins"):
+            if getattr(self, name) < 1:
+                raise SettingsError(f"{name} must be at least 1")
+        for name in ("learning_rate", "row_share", "feature_share"):
+            if not 0 < getattr(self, name) <= 1:
+                raise SettingsError(f"{name} must be above 0 and at most 1")
+
+    @property
+    def wave_size(self) -> int:
+        return max(1, round(self.wave_rate / self.learning_rate))
 
 
 @dataclass(frozen=True)

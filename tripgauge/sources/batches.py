@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tripgauge.sources.storage import complete_folders
+from tripgauge.sources.tables import small_table
 
 BATCH = "batch"
+BATCHES_PER_SNAPSHOT = 32
 
 
 class AppendTable:
@@ -49,26 +51,40 @@ class AppendTable:
     def _scan(self, batches: Sequence[int]) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(BATCH, LongType())])
         if not batches:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, batches))
 
 
 class UpsertTable(AppendTable):
     """A table in which a batch replaces all earlier rows of the keys it brings.
 
-    An upsert writes the changed rows only, whatever the table's size; readers leave out what was replaced. A key
-    may have several rows, and rows with a null key are never replaced.
+    An upsert writes the changed rows only, whatever the table's size, and readers leave out what was replaced. So that
+    they never have many batches to merge, the whole table is written as a snapshot now and then; folders older than
+    the latest snapshot are no longer read. A key may have several rows, and rows with a null key are never replaced.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> None:
         super().__init__(spark, path, schema)
         self.keys = list(keys)
+        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        _, changes = self._parts(batch)
+        if len(changes) >= BATCHES_PER_SNAPSHOT:
+            self._snapshots.write(self.read(before=batch), changes[-1])
+        super().write(rows, batch)
 
     def read(self, before: int | None = None) -> DataFrame:
-        batches = self._batches_before(before)
-        rows = self._scan(batches)
-        if len(batches) > 1:
-            newest = self._scan(batches[1:]).groupBy(*self.keys).agg(F.max(BATCH).alias("newest"))
-            replaced = [rows[key] == newest[key] for key in self.keys] + [rows[BATCH] < newest["newest"]]
-            rows = rows.join(newest, replaced, "left_anti")
+        snapshot, changes = self._parts(before)
+        rows = self._scan(changes).unionByName(self._snapshots._scan(snapshot))
+        if replacing := changes if snapshot else changes[1:]:
+            newest = self._scan(replacing).groupBy(*self.keys).agg(F.max(BATCH).alias(BATCH))
+            same_key = [F.col(f"stored.{key}") == F.col(f"newest.{key}") for key in self.keys]
+            replaced = [*same_key, F.col(f"stored.{BATCH}") < F.col(f"newest.{BATCH}")]
+            rows = rows.alias("stored").join(newest.alias("newest"), replaced, "left_anti")
         return rows.select(*self.schema.names)
+
+    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
+        """The latest snapshot, if there is one, and the batches after it."""
+        snapshot = self._snapshots._batches_before(before)[-1:]
+        return snapshot, [batch for batch in self._batches_before(before) if not snapshot or batch > snapshot[0]]
