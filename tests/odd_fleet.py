@@ -93,7 +93,7 @@ def _count_file(draw, number, ids):
         return draw.choice(["0", "1", "2.5", " 3 ", "-1", "1e1", '"4"', "NA", ""] * 8 + ["x", "NaN", "1,2"])
 
     lines = [",".join(header)] + [draw.choice([",".join(map(cell, header))] * 9 + [""]) for _ in range(number % 9)]
-    content = draw.choice(["", "﻿"]) + draw.choice(["\n", "\r\n"]).join(lines)
+    content = draw.choice(["", "\ufeff"]) + draw.choice(["\n", "\r\n"]).join(lines)
     return {"file_id": number, "received_at": draw.choice(STARTS), "content": _or_null(draw, content)}
 
 

@@ -63,7 +63,8 @@ def in_time_blocks(samples: DataFrame, back: float = 0, ahead: float = 0) -> Dat
 def salt_hot_groups(rows: DataFrame, companions: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Split groups that are too large for a task by a salt column, and repeat their companions for every salt."""
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / MAX_GROUP_ROWS).cast("int").alias("_pieces"))
-    hot = broadcast_if_small(materialize(sizes.where(F.col("_pieces") > 1)))
+    # Only the largest groups are salted, which bounds the broadcast; any others are just processed in one piece.
+    hot = F.broadcast(materialize(sizes.where(F.col("_pieces") > 1).orderBy(F.desc("_pieces")).limit(MAX_BROADCAST_ROWS)))
     pieces = F.coalesce("_pieces", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

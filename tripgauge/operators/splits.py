@@ -62,13 +62,9 @@ def with_vehicle_fold(rows: DataFrame, n_folds: int, seed: int) -> DataFrame:
 
 
 def with_donor(rows: DataFrame, columns: Sequence[str], seed: int) -> DataFrame:
-    """Add ``donor``, a struct of the given columns of another row, such that every row donates exactly once.
-
-    The rows are put in one random ring across the whole table, and each takes from the one opposite.
-    """
+    """Add ``donor``, a struct of the given columns, shuffled across the whole table: every row donates exactly once."""
     rows = with_row_ids(rows)
-    ring = materialize(with_position(rows, _drawn_order(rows, seed, *TRIP_KEYS)))
-    n_rows = max(ring.count(), 1)
-    opposite = (F.col(POSITION) - 1 + n_rows // 2) % n_rows + 1
-    donors = ring.select(opposite.alias(POSITION), F.struct(*columns).alias("donor"))
-    return ring.join(donors, POSITION).select(*rows.columns, "donor")
+    numbered = materialize(with_position(rows, _drawn_order(rows, seed, *TRIP_KEYS)))
+    offers = numbered.select(F.col(POSITION).alias("number"), F.struct(*columns).alias("donor"))
+    donors = with_position(offers, [random_order(seed, "number"), "number"])
+    return numbered.join(donors, POSITION).select(*rows.columns, "donor")
