@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from tests.odd_fleet import odd_tables
+from tests.odd_fleet import constant_model, odd_tables
 from tests.support import write_fleet
 from tripgauge import build_session
 
@@ -38,3 +38,9 @@ def small_fleet():
 @pytest.fixture(scope="session")
 def odd_fleet(tmp_path_factory):
     return write_fleet(tmp_path_factory.mktemp("odd_fleet"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_fleet(tmp_path_factory):
+    """Nothing but one registered model."""
+    return write_fleet(tmp_path_factory.mktemp("empty_fleet"), saved_models=[constant_model(1, 90.0)])

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tripgauge.models import tallies
+from tripgauge.models import boosting, tallies
 from tripgauge.operators import partitioning, ranking
 from tripgauge.sources import batches
 from tripgauge.sources.schemas import SCHEMAS
@@ -25,7 +25,8 @@ def as_if_large():
         patch.setattr(partitioning, "MAX_GROUP_ROWS", 60)
         patch.setattr(partitioning, "MAX_BROADCAST_ROWS", 2)
         patch.setattr(batches, "BATCHES_PER_SNAPSHOT", 2)
-        patch.setattr(tallies, "MAX_COLLECTED_TASKS", 1)
+        patch.setattr(tallies, "FAN_IN", 2)
+        patch.setattr(boosting, "MAX_TASK_ROWS", 80)
         yield
 
 
@@ -74,7 +75,7 @@ def assert_matches_sql(result, sql, folder):
 
 def source(spark, name, rows):
     """Rows, given as dicts that may leave columns out, as a DataFrame of a source table."""
-    return small_table(spark, [[row.get(column) for column in SCHEMAS[name].names] for row in rows], SCHEMAS[name])
+    return small_table(spark, rows, SCHEMAS[name])
 
 
 def write_fleet(folder, **tables):

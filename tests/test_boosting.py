@@ -134,8 +134,11 @@ def test_held_out_error_is_no_worse_than_mllibs(spark, sample_fleet):
     # MLlib fits each tree to twice the residual, so its step is half the learning rate.
     regressor = GBTRegressor(featuresCol="inputs", maxIter=40, stepSize=0.05, maxDepth=3, minInstancesPerNode=16)
     mllibs = Pipeline(stages=[*two_sided_stages(splits.features), regressor]).fit(train)
-    error = rmse(F.col("label"), F.col("prediction"))
-    assert with_prediction(held_out, ours).agg(error).first()[0] < 1.02 * mllibs.transform(held_out).agg(error).first()[0]
+
+    def error(scored):
+        return scored.agg(rmse(F.col("label"), F.col("prediction"))).first()[0]
+
+    assert error(with_prediction(held_out, ours)) < 1.02 * error(mllibs.transform(held_out))
 
 
 STUMP = TreeEnsemble(0.5, ("a",), (Node(0.0, "a", -1.0, True, Node(1.0), Node(2.0)), Node(10.0)))

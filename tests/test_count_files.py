@@ -53,7 +53,8 @@ def test_each_file_is_bound_by_its_own_header(spark):
 
 def test_a_bad_header_rejects_every_line(spark):
     headers = ["", f"trip_id,{BRAKES_10},other", HEADER.upper(), f'"{HEADER}']
-    assert [line["reason"] for line in lines_of(spark, *[f"{header}\na,1,2" for header in headers])] == ["bad_header"] * 4
+    lines = lines_of(spark, *[f"{header}\na,1,2" for header in headers])
+    assert [line["reason"] for line in lines] == ["bad_header"] * 4
 
 
 def test_files_without_data_give_nothing(spark):

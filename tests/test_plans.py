@@ -62,6 +62,7 @@ def test_a_huge_trip_is_spread_over_tasks(spark, odd_fleet):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     with as_if_large():
-        huge = nearest_time_join(session, odd_fleet).withColumn("task", F.spark_partition_id()).where("trip_id = 'huge'")
+        pairs = nearest_time_join(session, odd_fleet)
+    huge = pairs.withColumn("task", F.spark_partition_id()).where("trip_id = 'huge'")
     sizes = [size for _, size in rows_of(huge.groupBy("task").agg(F.count("engine_time")))]
     assert max(sizes) < sum(sizes) / 2

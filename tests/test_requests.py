@@ -1,6 +1,7 @@
 """Reading and answering JSON requests. All payloads, the broken ones too, are made up for the tests."""
 
 import json
+import math
 import random
 from datetime import datetime
 
@@ -140,7 +141,8 @@ def test_columns_must_be_arrays_of_one_length_and_type(spark):
 
 
 def test_scores_are_written_plainly(spark):
-    wanted = {90.0: "90", 100.0: "100", 87.1: "87.1", 1.00005: "1.0001", -1.00005: "-1.0001", -1e-9: "0", 1e-4: "0.0001"}
+    wanted = {90.0: "90", 100.0: "100", 87.1: "87.1", -1e-9: "0", 1e-4: "0.0001"}
+    wanted |= {1.00005: "1.0001", -1.00005: "-1.0001"}
     texts = spark.range(1).select(*[plain_decimal(F.lit(number), 4) for number in wanted])
     assert list(texts.first()) == list(wanted.values())
 
@@ -153,10 +155,15 @@ def test_replies_and_rejects_are_written(spark, odd_fleet, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine/requests")), request_rejects(spark, odd_fleet))
 
 
-def test_exported_payloads_parse_back_into_the_trip_table(spark, odd_fleet):
-    payloads = build_requests(spark, odd_fleet)
+@pytest.mark.parametrize("max_records", [None, 4])
+def test_exported_payloads_parse_back_into_the_trip_table(spark, odd_fleet, max_records):
+    payloads = build_requests(spark, odd_fleet, max_records=max_records)
+    days = payloads.groupBy("vehicle_id", "trip_date").agg(F.count("*"), F.sum("n_records"), F.max("n_records"))
+    for *_, n_payloads, n_records, longest in rows_of(days):
+        assert longest == min(n_records, max_records or n_records) and n_payloads == math.ceil(n_records / longest)
     requests = payloads.select(F.col("vehicle_id").alias("request_id"), F.lit(None).alias("received_at"), "payload")
-    assert_same_rows(request_records(check_requests(requests)).select(*TRIP_TABLE_COLUMNS), load_trips(spark, odd_fleet))
+    records = request_records(check_requests(requests))
+    assert_same_rows(records.select(*TRIP_TABLE_COLUMNS), load_trips(spark, odd_fleet))
     for row in dicts_of(payloads):
         order = [(record["min_time"], record["trip_id"]) for record in json.loads(row["payload"])]
         assert order == sorted(order) and {time[:10] for time, _ in order} == {str(row["trip_date"])}

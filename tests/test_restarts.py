@@ -128,7 +128,8 @@ def test_compaction_keeps_every_row_once_and_in_order(spark, settings, tmp_path)
     upkeep.compact_telemetry(spark, settings)
     upkeep.compact_telemetry(spark, settings)
     for name in ("trip", "drive"):
-        assert_matches_sql(written(spark, settings, f"compacted/{name}").drop("sample_date"), f"FROM {name}", settings.data_dir)
+        compacted = written(spark, settings, f"compacted/{name}")
+        assert_matches_sql(compacted.drop("sample_date"), f"FROM {name}", settings.data_dir)
     for file in tmp_path.glob("compacted/*/sample_date=*/*.parquet"):
         keys = pq.ParquetFile(file).read(SAMPLE_KEYS)
         assert keys == keys.sort_by([(key, "ascending") for key in SAMPLE_KEYS], null_placement="at_start")
@@ -136,7 +137,8 @@ def test_compaction_keeps_every_row_once_and_in_order(spark, settings, tmp_path)
 
 def test_validation_keeps_the_latest_sample_of_each_moment_and_loses_none(spark, settings):
     quality.validate_telemetry(spark, settings)
-    assert_matches_sql(written(spark, settings, "validated/trip").drop("verdict", "part"), "FROM trip", settings.data_dir)
+    both_parts = written(spark, settings, "validated/trip")
+    assert_matches_sql(both_parts.drop("verdict", "part"), "FROM trip", settings.data_dir)
     latest = """
     SELECT vehicle_id, trip_id, datetime, max(received_at) AS received_at FROM trip
     WHERE vehicle_id IS NOT NULL AND trip_id IS NOT NULL AND datetime IS NOT NULL AND (velocity < 0) IS NOT true

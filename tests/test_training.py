@@ -130,7 +130,8 @@ def test_early_stopping_without_rows_has_no_curve(spark, tmp_path):
 
 
 def test_sensors_alone_predict_less_than_all_features_and_more_than_the_mean(spark, settings, report):
-    rows = {(row["feature_set"], row["split"]): row for row in dicts_of(experiments.train_without_leak(spark, settings))}
+    comparison = experiments.train_without_leak(spark, settings)
+    rows = {(row["feature_set"], row["split"]): row for row in dicts_of(comparison)}
     everything, sensors = rows["all", "test"], rows["sensors", "test"]
     assert len(rows) == 6 and (everything["n_features"], sensors["n_features"]) == (10, 9)
     assert everything["rmse"] == pytest.approx(report["test"]["rmse"], rel=1e-9)

@@ -96,10 +96,8 @@ def test_counts_may_come_as_csv_in_any_column_order(spark, fleet, tmp_path):
 def one_drive(tmp_path):
     """Speeding up twice, a gap, and then braking twice."""
     course = [("00:00", 0), ("00:02", 20), ("00:12", 50), ("05:00", 60), ("05:01", 50), ("05:11", 40), ("05:12", -1)]
-    rows = [
-        {"vehicle_id": 1, "trip_id": ' "a", b', "datetime": datetime.fromisoformat(f"2024-01-01 08:{at}"), "velocity": v}
-        for at, v in course
-    ]
+    keys = {"vehicle_id": 1, "trip_id": ' "a", b'}
+    rows = [{**keys, "datetime": datetime.fromisoformat(f"2024-01-01 08:{at}"), "velocity": v} for at, v in course]
     return Settings(write_fleet(tmp_path / "in", trip=rows * 2), output_dir=str(tmp_path / "out"))
 
 

@@ -70,7 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--environment", default="dev", help="a bundled environment's name, or a YAML file")
         command.add_argument("--data-dir", help="use this folder instead of the environment's data_dir")
         command.add_argument("--output-dir", help="use this folder instead of the environment's output_dir")
-        command.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder, not the screen")
+        command.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder")
         hints = typing.get_type_hints(job)
         for option in _options(job):
             flag = "--" + option.replace("_", "-")

@@ -10,7 +10,7 @@ from tripgauge.functions.values import finite_or_null
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
-_LOCAL_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
+_LOCAL_TIME = r"(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 # Epoch seconds of the first and the last moment of the years 1 to 9999.
@@ -72,8 +72,7 @@ def as_time(value: Column) -> Column:
     from_number = F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), (seconds * MICROS_PER_SECOND).cast("bigint"))
 
     text = value.try_cast("string")
-    zoned = F.when(text.rlike(rf"\A{_LOCAL_TIME}\z"), F.concat(text, F.lit("Z"))).when(
-        text.rlike(rf"\A{_LOCAL_TIME}{_ZONE}\z"), text
-    )
+    in_utc, has_zone = text.rlike(rf"\A{_LOCAL_TIME}\z"), text.rlike(rf"\A{_LOCAL_TIME}{_ZONE}\z")
+    zoned = F.when(in_utc, F.concat(text, F.lit("Z"))).when(has_zone, text)
     from_text = F.unix_micros(zoned.try_cast("timestamp_ltz"))
     return from_epoch_micros(F.when(_is_number(value), from_number).otherwise(from_text))

@@ -37,7 +37,9 @@ MAX_RECENT_TREES = 200
 MIN_GAIN = 1e-6
 
 
-def fit(train: DataFrame, features: Sequence[str], settings: Boosting, start: TreeEnsemble | None = None) -> TreeEnsemble:
+def fit(
+    train: DataFrame, features: Sequence[str], settings: Boosting, start: TreeEnsemble | None = None
+) -> TreeEnsemble:
     """Fit a model to the rows' ``label``, starting from its mean or adding to the unchanged trees of ``start``."""
     *_, model = boost(train, features, settings, start)
     return model

@@ -6,12 +6,13 @@ import json
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgauge.models.ensemble import Node, TreeEnsemble
 from tripgauge.sources.schemas import SCHEMAS
-from tripgauge.sources.storage import is_complete
+from tripgauge.sources.storage import exists, write_parquet
 from tripgauge.sources.tables import read_source, small_table
 
 # Every scoring task gets a copy of the model. This many nodes, 70,000 trees of depth 3, take about 60 MB.
@@ -22,18 +23,18 @@ class ModelError(ValueError):
     """A model can't be found, loaded or fitted."""
 
 
-def _linked(rows: Sequence[Mapping]) -> tuple[Node, ...]:
+def _linked(nodes: pa.StructArray) -> tuple[Node, ...]:
     """The trees that a model's rows of nodes describe."""
-    by_number = {(row["tree_no"], row["node_no"]): row for row in rows}
+    rows = {(row.tree_no, row.node_no): row for row in pa.Table.from_struct_array(nodes).to_pandas().itertuples()}
 
     def build(tree_no: int, node_no: int) -> Node:
-        row = by_number[tree_no, node_no]
-        if row["feature"] is None:
-            return Node(row["weight"])
-        children = build(tree_no, row["if_less"]), build(tree_no, row["if_not_less"])
-        return Node(row["weight"], row["feature"], row["threshold"], row["if_missing"] == row["if_less"], *children)
+        row = rows[tree_no, node_no]
+        if not isinstance(row.feature, str):
+            return Node(row.weight)
+        children = build(tree_no, row.if_less), build(tree_no, row.if_not_less)
+        return Node(row.weight, row.feature, row.threshold, row.if_missing == row.if_less, *children)
 
-    return tuple(build(tree_no, 0) for tree_no, node_no in sorted(by_number) if node_no == 0)
+    return tuple(build(tree_no, 0) for tree_no, node_no in sorted(rows) if node_no == 0)
 
 
 def _listed(trees: Sequence[Node]) -> Iterator[dict]:
@@ -53,13 +54,13 @@ def _listed(trees: Sequence[Node]) -> Iterator[dict]:
 def newest_models(registry: DataFrame, count: int) -> list[TreeEnsemble]:
     """Load up to ``count`` models, the current one first. An oversized model is refused before it is fetched."""
     nodes = F.when(F.array_size("nodes") <= MAX_MODEL_NODES, F.col("nodes"))
-    newest = registry.withColumn("nodes", nodes).orderBy(F.desc("model_version")).limit(count)
+    newest = registry.withColumn("nodes", nodes).orderBy(F.desc("model_version")).limit(count).toArrow()
     models = []
-    for row in newest.toArrow().to_pylist():
+    for row, stored in zip(newest.drop_columns("nodes").to_pylist(), newest["nodes"]):
         version = row["model_version"]
-        if row["nodes"] is None:
+        if not stored.is_valid:
             raise ModelError(f"Model version {version} has more than {MAX_MODEL_NODES} nodes")
-        models.append(TreeEnsemble(row["base_score"], tuple(row["features"]), _linked(row["nodes"]), version))
+        models.append(TreeEnsemble(row["base_score"], tuple(row["features"]), _linked(stored.values), version))
     return models
 
 
@@ -97,9 +98,11 @@ class ModelStore:
         self.spark, self.path = spark, path
 
     def is_empty(self) -> bool:
-        return not is_complete(self.spark, self.path)
+        return not exists(self.spark, f"{self.path}/*.parquet")
 
     def table(self) -> DataFrame:
+        if self.is_empty():
+            return small_table(self.spark, [], SCHEMAS["saved_models"])
         return read_source(self.spark, "saved_models", self.path)
 
     def load(self) -> TreeEnsemble:
@@ -108,12 +111,11 @@ class ModelStore:
     def save(self, model: TreeEnsemble, notes: Mapping[str, object], earlier: DataFrame | None = None) -> TreeEnsemble:
         """Add a model as the next version and return it as stored. Earlier versions stay.
 
-        An empty store first takes over the versions of the registry ``earlier``, in the same file and commit.
+        Versions of the registry ``earlier`` that the store lacks come along. All go into one new file, so a reader
+        sees either the whole change or none of it.
         """
-        inherited = earlier if self.is_empty() else None
-        known = inherited if self.is_empty() else self.table()
-        rows = registry_row(self.spark, model, 1 if known is None else highest_version(known) + 1, notes)
-        if inherited is not None:
-            rows = rows.unionByName(inherited, allowMissingColumns=True)
-        rows.coalesce(1).write.parquet(self.path, mode="append")
+        stored = self.table()
+        inherited = stored.limit(0) if earlier is None else earlier.join(stored, "model_version", "left_anti")
+        row = registry_row(self.spark, model, highest_version(stored.unionByName(inherited)) + 1, notes)
+        write_parquet(row.unionByName(inherited, allowMissingColumns=True).coalesce(1), self.path, "append")
         return self.load()

@@ -43,9 +43,13 @@ def fit_each(spark: SparkSession, cases: Iterable[Case], fit_case: Callable[[Cas
         return {case: fitted.result() for case, fitted in fits.items()}
 
 
-def _measure(rows: DataFrame, model: TreeEnsemble) -> tuple[int, float | None]:
-    """The number of rows and the model's RMSE on them."""
-    return tuple(with_prediction(rows, model).agg(F.count("*"), rmse(F.col("label"), F.col("prediction"))).first())
+def _errors(splits: PreparedSplits, model: TreeEnsemble, *names: str) -> dict[str, float | None]:
+    """The size ``n_<split>`` of each named split and the model's ``<split>_rmse`` on it."""
+    measures = []
+    for name in names:
+        label = F.when(F.col("split") == name, F.col("label"))
+        measures += [F.count(label).alias(f"n_{name}"), rmse(label, F.col("prediction")).alias(f"{name}_rmse")]
+    return with_prediction(splits.split(*names), model).agg(*measures).first().asDict()
 
 
 def stopping_point(errors: Sequence[float], patience: int) -> tuple[int, int | None]:
@@ -81,24 +85,17 @@ def search_grid(splits: PreparedSplits, grid: Sequence[Boosting]) -> tuple[DataF
 
     Ties go to the smaller depth, then the smaller rate. Only the winner sees the test rows.
     """
+
+    def try_out(case: Boosting) -> tuple[dict, TreeEnsemble]:
+        model = fit(splits.split("train"), splits.features, case)
+        return {**asdict(case), **_errors(splits, model, "train", "valid"), "is_best": False}, model
+
     spark = splits.rows.sparkSession
-    models = fit_each(spark, grid, lambda case: fit(splits.split("train"), splits.features, case))
-    scored = splits.split("train", "valid")
-    for index, model in enumerate(models.values()):
-        scored = with_prediction(scored, model, f"prediction_{index}")
-    errors = F.array(*[rmse(F.col("label"), F.col(f"prediction_{index}")) for index in range(len(models))])
-    found = {name: (n_rows, values) for name, n_rows, values in scored.groupBy("split").agg(F.count("*"), errors).collect()}
-    n_train, train_errors = found["train"]
-    n_valid, valid_errors = found.get("valid", (0, [None] * len(models)))
-
-    results = list(zip(models, train_errors, valid_errors))
-    winner, *_ = min(results, key=lambda result: (result[2] or 0, result[0].max_depth, result[0].learning_rate))
-    _, test_error = _measure(splits.split("test"), models[winner])
-    report = [
-        (case.max_depth, case.learning_rate, n_train, n_valid, *pair, case == winner, test_error if case == winner else None)
-        for case, *pair in results
-    ]
-    return small_table(spark, report, _GRID_SCHEMA), winner, models[winner]
+    trials = fit_each(spark, grid, try_out)
+    winner = min(trials, key=lambda case: (trials[case][0]["valid_rmse"] or 0, case.max_depth, case.learning_rate))
+    line, model = trials[winner]
+    line.update(_errors(splits, model, "test"), is_best=True)
+    return small_table(spark, [line for line, _ in trials.values()], _GRID_SCHEMA), winner, model
 
 
 def out_of_fold_predictions(rows: DataFrame, features: Sequence[str], boosting: Boosting, n_folds: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -10,13 +11,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripgauge.models.ensemble import Node, TreeEnsemble, Trips
 
+# Tasks get this module by value, as they do the model's.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The tallies of more tasks than this are added up by a shuffle before they are collected.
-MAX_COLLECTED_TASKS = 16
+# Tallies are added up in a tree of shuffles, in which no task, nor the final collect, gets more than this many.
+FAN_IN = 32
 
 _SCHEMA = "slot int, sums array<double>"
 
@@ -37,6 +40,8 @@ class Draft:
 
 @dataclass(frozen=True)
 class Batch:
+    """Some of a task's training rows."""
+
     trips: Trips
     residuals: np.ndarray
     row_hashes: np.ndarray
@@ -102,7 +107,9 @@ def tally(
         return _to_arrow(_add_up(pair for batch in batches for pair in enumerate(count_batch(batch))))
 
     tallies = rows.mapInArrow(count_partition, _SCHEMA)
-    if n_tasks > MAX_COLLECTED_TASKS:
-        tallies = tallies.repartition("slot").mapInArrow(lambda parts: _to_arrow(_add_up(_from_arrow(parts))), _SCHEMA)
+    while n_tasks > FAN_IN:
+        n_tasks = math.ceil(n_tasks / FAN_IN)
+        gathered = tallies.withColumn("origin", F.spark_partition_id()).repartition(n_tasks, "slot", "origin")
+        tallies = gathered.mapInArrow(lambda batches: _to_arrow(_add_up(_from_arrow(batches))), _SCHEMA)
     totals = _add_up(_from_arrow(tallies.toArrow().to_batches()))
     return [totals[slot] for slot in range(len(totals))]

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tripgauge.columns import BUCKETS, RATES, SCORE, TRIP_KEYS
 from tripgauge.functions.search import cuts_below
 from tripgauge.operators.ranking import ROW_ID, exact_cuts, ntiles, with_row_ids
+from tripgauge.operators.statistics import approximate_percentiles
 
 N_BUCKETS = 100
-SKETCH_ACCURACY = 10_000
 
 Cuts = Mapping[str, Sequence[float]]
 
@@ -44,9 +44,8 @@ def fair_cuts(trips: DataFrame) -> Cuts:
 
 def approximate_cuts(trips: DataFrame) -> Cuts:
     """Percentiles of both rates from mergeable sketches, in one pass and without a sort."""
-    shares = [bucket / N_BUCKETS for bucket in range(1, N_BUCKETS)]
-    found = trips.agg(*[F.percentile_approx(rate, shares, SKETCH_ACCURACY).alias(rate) for rate in RATES]).first()
-    return {rate: found[rate] or [] for rate in RATES}
+    found = approximate_percentiles(trips, RATES, range(1, N_BUCKETS)).dropna().collect()
+    return {rate: sorted(row.estimate for row in found if row.name == rate) for rate in RATES}
 
 
 def bounds_of_buckets(labelled: DataFrame) -> DataFrame:

@@ -64,7 +64,8 @@ def salt_hot_groups(rows: DataFrame, companions: DataFrame, keys: Sequence[str])
     """Split groups that are too large for a task by a salt column, and repeat their companions for every salt."""
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / MAX_GROUP_ROWS).cast("int").alias("_pieces"))
     # Only the largest groups are salted, which bounds the broadcast; any others are just processed in one piece.
-    hot = F.broadcast(materialize(sizes.where(F.col("_pieces") > 1).orderBy(F.desc("_pieces")).limit(MAX_BROADCAST_ROWS)))
+    largest = sizes.where(F.col("_pieces") > 1).orderBy(F.desc("_pieces")).limit(MAX_BROADCAST_ROWS)
+    hot = F.broadcast(materialize(largest))
     pieces = F.coalesce("_pieces", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -78,11 +79,11 @@ def salt_hot_groups(rows: DataFrame, companions: DataFrame, keys: Sequence[str])
 def mark_first(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add a flag that is true for exactly one row per key, the first in ``order``.
 
-    The rows of a key compete within their input partition first. Only those winners then meet in one task.
+    The rows of a key compete within a share of their input partition first. Only those winners then meet in one task.
     """
     heat = Window.partitionBy(*keys, SALT).orderBy(*order)
     return (
-        rows.withColumn(SALT, F.spark_partition_id())
+        rows.withColumn(SALT, F.hash(F.spark_partition_id(), F.pmod(F.hash(*rows.columns), 8)))
         .withColumn(SALT, F.when(F.row_number().over(heat) > 1, F.col(SALT)))
         .withColumn(name, F.col(SALT).isNull() & (F.row_number().over(heat) == 1))
         .drop(SALT)

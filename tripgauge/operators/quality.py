@@ -6,10 +6,11 @@ import math
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripgauge.columns import BRAKE_COUNTS, SAMPLE_KEYS, TRIP_KEYS
+from tripgauge.functions.times import seconds_between
 from tripgauge.operators.partitioning import by_trip, mark_first
 from tripgauge.operators.summaries import is_paired, sample_moments, stack_samples
 from tripgauge.operators.trips import is_moving
@@ -17,6 +18,16 @@ from tripgauge.operators.trips import is_moving
 # Lowest and highest possible value of the readings that have such limits.
 VALID_RANGES = {"velocity": (0, math.inf), "rpm": (0, math.inf), "eng_load": (0, 100), "fuel_level": (0, 100)}
 
+# What a logger reports in place of a reading when the sensor fails.
+FAULT_CODES = {
+    "velocity": [-1, 255],
+    "engine_coolant_temp": [-40],
+    "eng_load": [255],
+    "fuel_level": [102.4],
+    "iat": [],
+    "rpm": [16383.75],
+}
+
 
 def with_verdict(samples: DataFrame) -> DataFrame:
     """Judge every speed or engine sample as ``null_key``, ``out_of_range``, ``repeat`` or ``clean``.
@@ -92,3 +103,37 @@ def conflicts(counts: DataFrame, speed: DataFrame) -> DataFrame:
         .fillna({"n_vehicles": 0})
         .where((F.col("n_count_rows") > 1) | (F.col("n_vehicles") != 1))
     )
+
+
+def faults(samples: DataFrame) -> DataFrame:
+    """Per vehicle and sensor: its trips, those with a fault code, and those with nothing but nulls and zeros."""
+
+    def state_of(sensor: str) -> Column:
+        return F.struct(
+            F.lit(sensor).alias("sensor"),
+            (F.count_if(F.col(sensor).isin(FAULT_CODES[sensor])) > 0).alias("faulty"),
+            (F.count_if(F.col(sensor) != 0) == 0).alias("silent"),
+        )
+
+    states = F.array(*[state_of(sensor) for sensor in FAULT_CODES if sensor in samples.columns])
+    trips = samples.dropna(subset=list(TRIP_KEYS)).groupBy(*TRIP_KEYS).agg(states.alias("states"))
+    return (
+        trips.select("vehicle_id", F.inline("states"))
+        .groupBy("vehicle_id", "sensor")
+        .agg(
+            F.count("*").alias("n_trips"),
+            F.count_if("faulty").alias("n_faulty_trips"),
+            F.count_if("silent").alias("n_silent_trips"),
+        )
+    )
+
+
+def offsets(nearest: DataFrame) -> DataFrame:
+    """The trips in which most nearest pairs differ in time, with the seconds by which the engine's clock is ahead."""
+    offset = seconds_between(F.col("datetime"), F.col("engine_time"))
+    trips = nearest.groupBy(*TRIP_KEYS).agg(
+        F.count("engine_time").alias("n_near"),
+        F.count_if(F.col("engine_time") == F.col("datetime")).alias("n_exact"),
+        F.avg(offset).alias("mean_offset_seconds"),
+    )
+    return trips.where(2 * F.col("n_exact") < F.col("n_near"))

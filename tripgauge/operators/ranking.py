@@ -155,3 +155,11 @@ def with_descending_rank(rows: DataFrame, name: str, value: str) -> DataFrame:
     placed = with_position(stored.select(value, ROW_ID).dropna(), [-F.col(value), ROW_ID])
     ranks = materialize(placed.groupBy(value).agg(F.min(POSITION).alias(name)))
     return stored.join(broadcast_if_small(ranks), value, "left").select(*rows.columns, name)
+
+
+def with_part_no(rows: DataFrame, keys: Sequence[str], order: Order, size: int) -> DataFrame:
+    """Cut the ordered rows of each non-null key into parts of ``size``, and add their number from 0 as ``part_no``."""
+    placed = materialize(with_position(with_row_ids(rows), [*keys, *order, ROW_ID]))
+    starts = materialize(placed.groupBy(*keys).agg(F.min(POSITION).alias("start")))
+    part_no = F.floor((F.col(POSITION) - F.col("start")) / size)
+    return placed.join(starts, list(keys)).select(*rows.columns, part_no.alias("part_no"))

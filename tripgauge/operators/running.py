@@ -8,24 +8,23 @@ from pyspark.sql import functions as F
 from tripgauge.columns import TRIP_KEYS
 from tripgauge.functions.times import month_start
 from tripgauge.operators.partitioning import broadcast_if_small, by_trip
-from tripgauge.operators.summaries import gained_totals, merge_totals, summaries_of
+from tripgauge.operators.summaries import gained_totals, merge_totals, stack_samples, summaries_of
 from tripgauge.sources.batches import AppendTable
 from tripgauge.sources.storage import materialize
 
 
-def update_summaries(samples: DataFrame, batch: int, state_path: str) -> DataFrame:
-    """Take in a batch of stacked samples and return the complete summaries of the trips that it touches.
+def monthly_samples(speed: DataFrame, engine: DataFrame) -> DataFrame:
+    """The stacked samples that belong to a trip, with the ``month`` in which they were taken."""
+    samples = stack_samples(speed, engine).dropna(subset=list(TRIP_KEYS))
+    return samples.withColumn("month", month_start(F.col("datetime")))
 
-    The state is two tables, to which a batch appends only its own share: its samples, which a late partner may still
-    meet, and the totals that its trips gained. Earlier samples are looked up only for the touched trips and only in
-    the months of driving that the batch has samples from. Taking in a batch again changes nothing.
-    """
-    spark = samples.sparkSession
-    arrived = samples.dropna(subset=list(TRIP_KEYS)).withColumn("month", month_start(F.col("datetime")))
-    history = AppendTable(spark, f"{state_path}/samples", arrived.schema, partition_by=["month"])
-    history.write(arrived, batch)
 
-    new = history.read_batch(batch)
+def update_summaries(new: DataFrame, earlier: DataFrame, batch: int, totals_path: str) -> DataFrame:
+    """Take in a batch of :func:`monthly_samples` and return the complete summaries of the trips that it touches.
+
+    The batch appends to a table only the totals that its trips gain. Of the ``earlier`` samples, which its own may
+    pair with, it needs only those of the same trips and months. Taking in a batch again changes nothing.
+    """
     touched = materialize(new.select(*TRIP_KEYS, "month").distinct())
     trips_in_month = dict(touched.groupBy("month").count().collect())
     touched = broadcast_if_small(touched.select(*TRIP_KEYS), sum(trips_in_month.values()))
@@ -33,9 +32,9 @@ def update_summaries(samples: DataFrame, batch: int, state_path: str) -> DataFra
     def of_touched_trips(rows: DataFrame) -> DataFrame:
         return rows.join(touched, list(TRIP_KEYS), "left_semi")
 
-    earlier = of_touched_trips(history.read(before=batch).where(F.col("month").isin(list(trips_in_month))))
-    marked = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+    partners = of_touched_trips(earlier.where(F.col("month").isin(list(trips_in_month))))
+    marked = new.withColumn("is_new", F.lit(True)).unionByName(partners.withColumn("is_new", F.lit(False)))
     gained = by_trip(marked, gained_totals)
-    totals = AppendTable(spark, f"{state_path}/totals", gained.schema)
+    totals = AppendTable(new.sparkSession, totals_path, gained.schema)
     totals.write(gained, batch)
     return summaries_of(merge_totals(of_touched_trips(totals.read(before=batch + 1))))

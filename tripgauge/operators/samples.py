@@ -17,7 +17,10 @@ PAIR_COLUMNS = (*SPEED_COLUMNS, *ENGINE_READINGS)
 
 
 def pair_samples(speed: DataFrame, engine: DataFrame) -> DataFrame:
-    """Every pair of a speed and an engine sample with equal vehicle, trip and time. Repeated samples multiply."""
+    """Every pair of a speed and an engine sample with equal vehicle, trip and time. Repeated samples multiply.
+
+    With the time among its keys, the join spreads even a huge trip; adaptive execution splits runs of copies.
+    """
     return speed.select(*SPEED_COLUMNS).join(engine.select(*ENGINE_COLUMNS), list(SAMPLE_KEYS))
 
 

@@ -7,13 +7,15 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripgauge.columns import SAMPLE_KEYS, TRIP_KEYS
 from tripgauge.functions.metrics import pearson
-from tripgauge.functions.search import cuts_below
+from tripgauge.functions.search import constant_array, cuts_below
 from tripgauge.functions.values import zero_as_null
 from tripgauge.operators.features import zeros_as_missing
 from tripgauge.operators.ranking import exact_cuts, values_at, with_row_ids
+from tripgauge.sources.tables import small_table
 
 QUANTILE_SKETCH_SIZE = 16_384  # A rank error of 0.02 percent.
 DISTINCT_SKETCH_BITS = 14  # A standard error of 0.8 percent.
@@ -23,6 +25,8 @@ DRIFT_BINS = 10
 DRIFT_DECIMALS = 6
 DRIFT_SMOOTHING = 0.5
 
+_COLUMN_PAIR = "i int, j int, name_a string, name_b string"
+
 
 def _one_row_each(rows: DataFrame, reports: Sequence[dict[str, Column]]) -> DataFrame:
     """Compute several sets of like-named aggregates in one pass, and return one row per set, even without input."""
@@ -44,19 +48,19 @@ def column_counts(table: DataFrame) -> DataFrame:
     return _one_row_each(table, reports)
 
 
-def approximate_percentiles(samples: DataFrame, sensors: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """One row per sensor and percent, from KLL sketches. They merge in two steps, so no task gets them all."""
-    sketches = samples.groupBy((F.spark_partition_id() % SKETCH_MERGE_GROUPS).alias("group")).agg(
-        *[F.kll_sketch_agg_double(name, QUANTILE_SKETCH_SIZE).alias(name) for name in sensors]
+def approximate_percentiles(table: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """One row per column and percent, from KLL sketches. They merge in two steps, so no task gets them all."""
+    sketches = table.groupBy((F.spark_partition_id() % SKETCH_MERGE_GROUPS).alias("group")).agg(
+        *[F.kll_sketch_agg_double(name, QUANTILE_SKETCH_SIZE).alias(name) for name in columns]
     )
-    merged = [{"sensor": F.lit(name), "sketch": F.kll_merge_agg_double(name, QUANTILE_SKETCH_SIZE)} for name in sensors]
+    merged = [{"name": F.lit(name), "sketch": F.kll_merge_agg_double(name, QUANTILE_SKETCH_SIZE)} for name in columns]
     estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([percent / 100 for percent in percents]))
     return (
         _one_row_each(sketches, merged)
         .withColumn("n_values", F.kll_sketch_get_n_double("sketch"))
-        .select("sensor", "n_values", F.when(F.col("n_values") > 0, estimates).alias("estimates"))
+        .select("name", "n_values", F.when(F.col("n_values") > 0, estimates).alias("estimates"))
         .select("*", F.posexplode(F.lit(list(percents))).alias("index", "pct"))
-        .select("sensor", "pct", "n_values", F.get("estimates", "index").alias("estimate"))
+        .select("name", "pct", "n_values", F.get("estimates", "index").alias("estimate"))
     )
 
 
@@ -111,18 +115,15 @@ def profile_features(table: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def correlations(table: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Pearson correlation of every two columns, each over the rows where both have a value."""
-    pairs = [
-        F.struct(
-            F.lit(a).alias("name_a"),
-            F.lit(b).alias("name_b"),
-            F.col(a).cast("double").alias("a"),
-            F.col(b).cast("double").alias("b"),
-        )
-        for a, b in combinations(sorted(variables), 2)
-    ]
+    names = sorted(variables)
+    values = table.select(F.array(*names).cast("array<double>").alias("values"))
+    # One more row, without values, keeps every pair in the result even for an empty table.
+    values = values.union(small_table(table.sparkSession, [[None]], "values array<double>"))
+    pairs = [{"i": i, "j": j, "name_a": a, "name_b": b} for (i, a), (j, b) in combinations(enumerate(names), 2)]
     a, b = F.col("a"), F.col("b")
     return (
-        table.select(F.inline(F.array(*pairs)))
+        values.select("values", F.inline(constant_array(pairs, StructType.fromDDL(_COLUMN_PAIR))))
+        .withColumns({"a": F.get("values", "i"), "b": F.get("values", "j")})
         .groupBy("name_a", "name_b")
         .agg(F.regr_count(a, b).alias("n_pairs"), pearson(a, b).alias("pearson_r"))
     )

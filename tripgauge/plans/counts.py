@@ -42,8 +42,10 @@ def merge_count_files(spark: SparkSession, data: Data = None, *, batches: int =
         table.write(start, 0)
 
     pending = files.join(ledger.read(), "file_id", "left_anti")
-    for batch, span in enumerate(equal_spans([pending], batches), start=max(ledger.batches(), default=0) + 1):
-        delivery = pending.where(span)
+    n_spans, span = equal_spans([pending], batches)
+    first_batch = max(ledger.batches(), default=0) + 1
+    for batch in range(first_batch, first_batch + n_spans):
+        delivery = pending.where(span == batch - first_batch)
         checked = materialize(check_count_lines(delivery))
         rejects = rejected_lines(checked)
         AppendTable(spark, workspace.output("merged_counts/quarantine"), rejects.schema).write(rejects, batch)

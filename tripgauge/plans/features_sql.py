@@ -54,7 +54,7 @@ FEATURE_CORRELATIONS = f"""
 WITH cells AS MATERIALIZED (
     SELECT row_id, unnest({[*FEATURES, "aggressiveness_score"]}) AS name,
            unnest([{_FEATURE_LIST}, aggressiveness_score]) AS x
-    FROM (SELECT *, row_number() OVER () AS row_id FROM ({STRATIFIED_ROWS}))
+    FROM (SELECT *, row_number() OVER () AS row_id FROM ({STRATIFIED_ROWS}) UNION ALL BY NAME SELECT 0 AS row_id)
 )
 SELECT a.name AS name_a, b.name AS name_b, count(a.x + b.x) AS n_pairs,
        CASE WHEN isfinite(corr(a.x, b.x)) THEN corr(a.x, b.x) END AS pearson_r

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,10 @@ from tripgauge.plans import fleet
 from tripgauge.sources.requests import request_records
 from tripgauge.workspace import Data, Workspace
 
-_PLAIN_BUCKETS = ("bucket_10", "bucket_3")
-
 
-def _stored_rates(workspace: Workspace) -> DataFrame:
-    return with_row_ids(fleet.rated_trips(workspace).select(*TRIP_KEYS, *RATES))
+def _labelled_by_cuts(workspace: Workspace, find_cuts: Callable[[DataFrame], labels.Cuts], score: str) -> DataFrame:
+    rates = with_row_ids(fleet.rated_trips(workspace).select(*TRIP_KEYS, *RATES))
+    return labels.with_label_from_cuts(rates.drop(ROW_ID), find_cuts(rates), ("bucket_10", "bucket_3"), score)
 
 
 def label_trips(spark: SparkSession, data: Data = None) -> DataFrame:
@@ -50,11 +51,9 @@ def monthly_labels(spark: SparkSession, data: Data = None) -> DataFrame:
 
 def tie_fair_score(spark: SparkSession, data: Data = None) -> DataFrame:
     """Label trips so that equal brake rates get equal buckets, rather than letting ids break the ties."""
-    rates = _stored_rates(Workspace(spark, data))
-    return labels.with_label_from_cuts(rates.drop(ROW_ID), labels.fair_cuts(rates), _PLAIN_BUCKETS, "fair_score")
+    return _labelled_by_cuts(Workspace(spark, data), labels.fair_cuts, "fair_score")
 
 
 def approx_label_trips(spark: SparkSession, data: Data = None) -> DataFrame:
     """Label a very large fleet without sorting it, each bucket within about one of the exact one."""
-    rates = _stored_rates(Workspace(spark, data))
-    return labels.with_label_from_cuts(rates.drop(ROW_ID), labels.approximate_cuts(rates), _PLAIN_BUCKETS, "approx_score")
+    return _labelled_by_cuts(Workspace(spark, data), labels.approximate_cuts, "approx_score")

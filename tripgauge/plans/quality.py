@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tripgauge.columns import ENGINE_READINGS
 from tripgauge.operators import quality, statistics
 from tripgauge.operators.reports import stack_named
+from tripgauge.operators.samples import pair_nearest
 from tripgauge.plans import fleet
 from tripgauge.sources.storage import write_table
 from tripgauge.workspace import Data, Workspace
@@ -58,13 +59,26 @@ def count_conflicts(spark: SparkSession, data: Data = None) -> DataFrame:
     return quality.conflicts(fleet.counts(workspace), fleet.speed(workspace))
 
 
+def sensor_faults(spark: SparkSession, data: Data = None) -> DataFrame:
+    """Count per vehicle and sensor the trips whose features a fault code spoils, or on which the sensor was silent."""
+    workspace = Workspace(spark, data)
+    return quality.faults(fleet.speed(workspace)).unionByName(quality.faults(fleet.engine(workspace)))
+
+
+def clock_offsets(spark: SparkSession, data: Data = None, *, tolerance_seconds: float = 5.0) -> DataFrame:
+    """Find the trips that pairing by exact time mostly loses because the engine's clock is off, and by how much."""
+    workspace = Workspace(spark, data)
+    return quality.offsets(pair_nearest(fleet.speed(workspace), workspace.table("drive"), tolerance_seconds))
+
+
 def approx_sensor_quantiles(
     spark: SparkSession, data: Data = None, *, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)
 ) -> DataFrame:
     """Estimate percentiles of every sensor over all raw samples, to tell plausible readings from fault values."""
     workspace = Workspace(spark, data)
     of_speed = statistics.approximate_percentiles(fleet.speed(workspace), ["velocity"], percents)
-    return of_speed.unionByName(statistics.approximate_percentiles(fleet.engine(workspace), ENGINE_READINGS, percents))
+    of_engine = statistics.approximate_percentiles(fleet.engine(workspace), ENGINE_READINGS, percents)
+    return of_speed.unionByName(of_engine).withColumnRenamed("name", "sensor")
 
 
 def approx_daily_activity(spark: SparkSession, data: Data = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the exact jobs in :mod:`tripgauge.plans.quality` return, in plain DuckDB SQL. The tests compare the two."""
 
 from tripgauge.columns import BRAKES_3, BRAKES_10
-from tripgauge.plans.trips_sql import TRIP_SUMMARIES, TRIP_TABLE
+from tripgauge.plans.trips_sql import NEAREST_PAIRS_WITHIN, TRIP_SUMMARIES, TRIP_TABLE
 from tripgauge.sources.schemas import SCHEMAS
 
 COLUMN_COUNTS = " UNION ALL ".join(
@@ -76,3 +76,28 @@ SELECT * FROM (
 )
 WHERE n_count_rows > 1 OR n_vehicles <> 1
 """
+
+SENSOR_FAULTS = """
+WITH readings AS (
+    SELECT vehicle_id, trip_id, 'velocity' AS sensor, velocity AS x, velocity IN (-1, 255) AS is_code FROM trip
+    UNION ALL SELECT vehicle_id, trip_id, 'engine_coolant_temp', engine_coolant_temp AS x, x = -40 FROM drive
+    UNION ALL SELECT vehicle_id, trip_id, 'eng_load', eng_load, eng_load = 255 FROM drive
+    UNION ALL SELECT vehicle_id, trip_id, 'fuel_level', fuel_level, fuel_level = 102.4 FROM drive
+    UNION ALL SELECT vehicle_id, trip_id, 'iat', iat, false FROM drive
+    UNION ALL SELECT vehicle_id, trip_id, 'rpm', rpm, rpm = 16383.75 FROM drive
+)
+SELECT vehicle_id, sensor, count(DISTINCT trip_id) AS n_trips,
+       count(DISTINCT trip_id) FILTER (is_code) AS n_faulty_trips,
+       n_trips - count(DISTINCT trip_id) FILTER (x <> 0) AS n_silent_trips
+FROM readings
+WHERE vehicle_id IS NOT NULL AND trip_id IS NOT NULL
+GROUP BY vehicle_id, sensor
+"""
+
+CLOCK_OFFSETS = f"""
+SELECT vehicle_id, trip_id, count(engine_time) AS n_near, count(*) FILTER (engine_time = datetime) AS n_exact,
+       avg(epoch_us(engine_time) - epoch_us(datetime)) / 1e6 AS mean_offset_seconds
+FROM ({NEAREST_PAIRS_WITHIN.format(seconds=5)})
+GROUP BY vehicle_id, trip_id
+HAVING 2 * n_exact < n_near
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgauge.models.scoring import with_record_predictions
+from tripgauge.operators.ranking import with_part_no
 from tripgauge.plans import fleet
 from tripgauge.sources import requests
 from tripgauge.sources.storage import materialize, write_json
@@ -44,8 +45,13 @@ def answer_requests(spark: SparkSession, data: Data = None) -> DataFrame:
     return write_json(requests.replies(scored), workspace.output("replies"))
 
 
-def build_requests(spark: SparkSession, data: Data = None) -> DataFrame:
-    """Export the trip table as payloads that the scoring service accepts, one per vehicle and day."""
+def build_requests(spark: SparkSession, data: Data = None, *, max_records: int | None = None) -> DataFrame:
+    """Export the trip table as payloads that the scoring service accepts, one per vehicle and day.
+
+    Give ``max_records`` if one vehicle's day may be too large for a payload; days then come in numbered parts.
+    """
     workspace = Workspace(spark, data)
-    dated = fleet.trips(workspace).withColumn("trip_date", F.to_date("min_time"))
-    return workspace.publish(requests.to_payloads(dated, "vehicle_id", "trip_date"), "payloads")
+    trips, groups = fleet.trips(workspace).withColumn("trip_date", F.to_date("min_time")), ["vehicle_id", "trip_date"]
+    if max_records is not None:
+        trips, groups = with_part_no(trips, groups, ["min_time", "trip_id"], max_records), [*groups, "part_no"]
+    return workspace.publish(requests.to_payloads(trips, *groups), "payloads")

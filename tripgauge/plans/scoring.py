@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripgauge.columns import TRIP_KEYS
 from tripgauge.models.scoring import explain, with_prediction, with_version
+from tripgauge.operators.motion import count_events
+from tripgauge.operators.partitioning import broadcast_if_small
 from tripgauge.operators.reports import answers
-from tripgauge.operators.trips import matching
+from tripgauge.operators.summaries import summarise_trips
+from tripgauge.operators.trips import is_moving, matching, with_brake_rates
 from tripgauge.plans import fleet
 from tripgauge.plans.fleet import Pick
 from tripgauge.plans.training import trained_model
@@ -60,6 +63,17 @@ def score_one_trip(
     return _registered_scores(workspace, matching(trips, trip_id=fleet.resolve(trip_id, trips, "trip_id")))
 
 
+def score_uncounted_trips(spark: SparkSession, data: Data = None) -> DataFrame:
+    """Score the moving trips that ``score_fleet`` drops for lack of counts, with counts derived from their speeds."""
+    workspace = Workspace(spark, data)
+    speed = fleet.speed(workspace)
+    uncounted = materialize(speed.select(*TRIP_KEYS).distinct().join(fleet.counts(workspace), "trip_id", "left_anti"))
+    uncounted = broadcast_if_small(uncounted)
+    speed, engine = (rows.join(uncounted, list(TRIP_KEYS), "left_semi") for rows in (speed, fleet.engine(workspace)))
+    trips = summarise_trips(speed, engine).where(is_moving()).join(count_events(speed), list(TRIP_KEYS))
+    return _registered_scores(workspace, with_brake_rates(trips))
+
+
 def answer_calls(spark: SparkSession, data: Data = None) -> DataFrame:
     """Answer a whole table of scoring calls, each for a trip, a vehicle, both or the fleet, from one scoring pass."""
     workspace = Workspace(spark, data)

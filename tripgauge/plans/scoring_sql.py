@@ -1,7 +1,7 @@
 """What the jobs in :mod:`tripgauge.plans.scoring` return, in plain DuckDB SQL. The tests compare the two."""
 
 from tripgauge.columns import BRAKES_3, BRAKES_10, FEATURES
-from tripgauge.plans.trips_sql import DURATION, FIRST_VEHICLE_TRIPS, TRIP_TABLE
+from tripgauge.plans.trips_sql import DERIVED_COUNTS, DURATION, FIRST_VEHICLE_TRIPS, TRIP_SUMMARIES, TRIP_TABLE
 
 CURRENT_MODEL = "SELECT * FROM saved_models ORDER BY model_version DESC LIMIT 1"
 
@@ -19,7 +19,7 @@ def rated(trips: str) -> str:
 
 
 def with_paths(rows: str, models: str = CURRENT_MODEL) -> str:
-    """A WITH clause of numbered ``inputs``, ``models``, their ``nodes``, and the ``paths`` of nodes that inputs pass."""
+    """A WITH clause of numbered ``inputs``, ``models``, their ``nodes``, and the ``paths`` that inputs take."""
     return f"""
     WITH RECURSIVE inputs AS MATERIALIZED (SELECT *, row_number() OVER () AS input_no FROM ({rows})),
     models AS ({models}),
@@ -55,6 +55,12 @@ FLEET_SCORES = f"SELECT vehicle_id, trip_id, model_version, prediction FROM ({sc
 _FIRST_TRIP = f"SELECT * FROM ({FIRST_VEHICLE_TRIPS}) QUALIFY trip_id = min(trip_id) OVER ()"
 FIRST_TRIP_SCORES = f"SELECT vehicle_id, trip_id, model_version, prediction FROM ({scored(rated(_FIRST_TRIP))})"
 
+_UNCOUNTED_TRIPS = f"""
+SELECT * FROM ({TRIP_SUMMARIES}) JOIN ({DERIVED_COUNTS}) USING (vehicle_id, trip_id) ANTI JOIN accel USING (trip_id)
+WHERE moving
+"""
+UNCOUNTED_SCORES = f"SELECT vehicle_id, trip_id, model_version, prediction FROM ({scored(rated(_UNCOUNTED_TRIPS))})"
+
 CALL_ANSWERS = f"""
 SELECT call_id, count(prediction) AS n_rows, min(prediction) AS min_prediction, avg(prediction) AS mean_prediction,
        max(prediction) AS max_prediction

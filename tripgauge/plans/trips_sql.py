@@ -33,13 +33,13 @@ FROM ({TRIP_SUMMARIES}) JOIN accel USING (trip_id)
 WHERE moving
 """
 
-NEAREST_PAIRS = """
+NEAREST_PAIRS_WITHIN = """
 SELECT s.vehicle_id, s.trip_id, s.datetime, velocity, e.datetime AS engine_time,
        engine_coolant_temp, eng_load, fuel_level, iat, rpm
 FROM (SELECT *, row_number() OVER () AS row_id FROM trip) s
 LEFT JOIN drive e
   ON s.vehicle_id = e.vehicle_id AND s.trip_id = e.trip_id
- AND abs(epoch_us(s.datetime) - epoch_us(e.datetime)) <= 2000000
+ AND abs(epoch_us(s.datetime) - epoch_us(e.datetime)) <= {seconds} * 1000000
 WHERE s.vehicle_id IS NOT NULL AND s.trip_id IS NOT NULL AND s.datetime IS NOT NULL
 QUALIFY 1 = row_number() OVER (
     PARTITION BY row_id
@@ -48,6 +48,8 @@ QUALIFY 1 = row_number() OVER (
              iat DESC NULLS LAST, rpm DESC NULLS LAST)
 """
 
+NEAREST_PAIRS = NEAREST_PAIRS_WITHIN.format(seconds=2)
+
 _SPEED_STEPS = """
 WITH samples AS (
     SELECT vehicle_id, trip_id, datetime, max(velocity) AS velocity

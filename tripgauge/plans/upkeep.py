@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgauge.columns import SAMPLE_KEYS, TRIP_KEYS
 from tripgauge.models.scoring import with_prediction, with_version
 from tripgauge.operators.corrections import as_uncorrected, latest_counts, not_yet_applied
 from tripgauge.operators.reports import stack_named
-from tripgauge.operators.running import update_summaries
-from tripgauge.operators.summaries import no_summaries, stack_samples
+from tripgauge.operators.running import monthly_samples, update_summaries
+from tripgauge.operators.summaries import no_summaries
 from tripgauge.operators.trips import trip_table, with_brake_rates
 from tripgauge.plans import fleet
 from tripgauge.sources.batches import UpsertTable
 from tripgauge.sources.count_files import check_count_lines, usable_lines
-from tripgauge.sources.deliveries import calendar_months
+from tripgauge.sources.deliveries import arrival_months, arrived_before, arrived_in
 from tripgauge.sources.storage import is_complete, write_table
 from tripgauge.workspace import Data, Workspace
 
@@ -31,10 +31,11 @@ def compact_telemetry(spark: SparkSession, data: Data = None) -> DataFrame:
 
     def compact(name: str) -> DataFrame:
         dated = workspace.table(name).withColumn("sample_date", F.to_date("datetime"))
+        order = ["sample_date", *SAMPLE_KEYS]
         # Ranges, unlike hashes, split a busy day or trip over several files; the input partition splits even copies.
-        ranges = dated.withColumn("origin", F.spark_partition_id()).repartitionByRange("sample_date", *SAMPLE_KEYS, "origin")
-        ordered = ranges.drop("origin").sortWithinPartitions("sample_date", *SAMPLE_KEYS)
-        return write_table(ordered, workspace.output(f"compacted/{name}"), ["sample_date"]).select("sample_date", *SAMPLE_KEYS)
+        ranges = dated.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+        ordered = ranges.drop("origin").sortWithinPartitions(*order)
+        return write_table(ordered, workspace.output(f"compacted/{name}"), ["sample_date"])
 
     written = stack_named("source_name", {name: compact(name) for name in ("trip", "drive")})
     return written.groupBy("source_name", "sample_date").agg(
@@ -54,18 +55,22 @@ def refresh_trip_table(spark: SparkSession, data: Data = None, *, through: date
     workspace = Workspace(spark, data)
     speed, engine, counts = workspace.table("trip"), workspace.table("drive"), fleet.counts(workspace)
 
+    def samples(arrived: Column) -> DataFrame:
+        return monthly_samples(speed.where(arrived), engine.where(arrived))
+
     def table_rows(summaries: DataFrame, month: date | None) -> DataFrame:
         return trip_table(summaries, counts).withColumn("last_delivery", F.lit(month).cast("date"))
 
     schema = table_rows(no_summaries(speed, engine), None).schema
     table = UpsertTable(spark, workspace.output("refreshed_trips/trips"), schema, TRIP_KEYS)
     done = table.batches()
-    for month, delivered in calendar_months([speed, engine]).items():
+    for month in arrival_months([speed, engine]):
         batch = month.year * 100 + month.month if month else 0
         if batch in done or (month and through and month > through):
             continue
-        samples = stack_samples(speed.where(delivered), engine.where(delivered))
-        table.write(table_rows(update_summaries(samples, batch, workspace.output("refreshed_trips/state")), month), batch)
+        new, earlier = samples(arrived_in(month)), samples(arrived_before(month))
+        summaries = update_summaries(new, earlier, batch, workspace.output("refreshed_trips/totals"))
+        table.write(table_rows(summaries, month), batch)
     return table.read()
 
 

@@ -13,6 +13,9 @@ RECOMMENDED_CONFIG = {
     # Split the hot keys of a join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs share most of their plans; keeping the generated code keeps its JIT-compiled form, for streams too.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression takes longer than planning most jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -88,6 +88,8 @@ class Settings:
         return self._resolve(self.sources.get(name, f"{name}.parquet"))
 
     def inbox_path(self, name: str) -> str:
+        if name not in self.inboxes:
+            raise SettingsError(f"A job that follows inboxes needs one for each of its sources; {name!r} has none")
         return self._resolve(self.inboxes[name])
 
     def _resolve(self, path: str) -> str:

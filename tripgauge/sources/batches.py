@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tripgauge.sources.storage import complete_folders
+from tripgauge.sources.storage import numbered_folders, write_parquet
 from tripgauge.sources.tables import small_table
 
 BATCH = "batch"
@@ -27,12 +27,11 @@ class AppendTable:
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        return sorted(int(name.removeprefix(f"{BATCH}=")) for name in complete_folders(self.spark, self.path))
+        return numbered_folders(self.spark, self.path, BATCH)
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store one batch. The arguments are those that ``foreachBatch`` passes."""
-        writer = rows.select(*self.schema.names).write.option("partitionOverwriteMode", "static")
-        writer.parquet(self._folder(batch), "overwrite", self.partition_by)
+        write_parquet(rows.select(*self.schema.names), self._folder(batch), partition_by=self.partition_by)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before the given batch."""

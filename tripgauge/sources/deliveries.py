@@ -1,41 +1,49 @@
-"""Dividing a stored table into deliveries by ``received_at``, for jobs that work through it in order of arrival."""
+"""Dividing stored tables into deliveries by ``received_at``, for jobs that work through them in order of arrival."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripgauge.functions.times import month_start
+from tripgauge.functions.times import epoch_seconds, month_start
 
 
 def _arrivals(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, [table.select("received_at") for table in tables])
 
 
-def _time(value: date) -> Column:
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+def equal_spans(tables: Sequence[DataFrame], at_least: int, rows_each: float = math.inf) -> tuple[int, Column]:
+    """Divide all rows into equally long spans of arrival, enough of them to hold ``rows_each`` rows on average.
 
-
-def equal_spans(tables: Sequence[DataFrame], count: int) -> list[Column]:
-    """Filters that divide all rows into ``count`` equally long spans of arrival; unknown arrivals come first."""
-    first, last = _arrivals(tables).agg(F.min("received_at"), F.max("received_at")).first()
-    if first is None or count < 2:
-        return [F.lit(True)]
+    Returns the number of spans and a column with each row's span, from 0. Unknown arrivals come in the first.
+    """
     arrival = F.col("received_at")
-    edges = [_time(first + (last - first) * index / count) for index in range(1, count)]
-    inner = [(arrival >= start) & (arrival < end) for start, end in zip(edges, edges[1:])]
-    return [arrival.isNull() | (arrival < edges[0]), *inner, arrival >= edges[-1]]
+    bounds = [epoch_seconds(F.min(arrival)), epoch_seconds(F.max(arrival))]
+    first, last, n_rows = _arrivals(tables).agg(*bounds, F.count("*")).first()
+    if first is None:
+        return 1, F.lit(0)
+    count = max(at_least, math.ceil(n_rows / rows_each), 1)
+    return count, F.zeroifnull(F.floor((epoch_seconds(arrival) - first) * count / (last - first + 1))).cast("int")
+
+
+def arrival_months(tables: Sequence[DataFrame]) -> list[date | None]:
+    """The first days of the months in which rows arrived, in order, after ``None`` if some arrivals are unknown."""
+    months = _arrivals(tables).select(month_start(F.col("received_at"))).distinct().collect()
+    return sorted((month for (month,) in months), key=lambda month: month or date.min)
 
 
-def calendar_months(tables: Sequence[DataFrame]) -> dict[date | None, Column]:
-    """A filter for each month in which rows arrived, in order; unknown arrivals come first, under ``None``."""
+def arrived_before(month: date | None) -> Column:
+    """Whether a row came in an earlier one of :func:`arrival_months`, as a comparison that Parquet scans can use."""
     arrival = F.col("received_at")
-    months = [month for (month,) in _arrivals(tables).select(month_start(arrival)).distinct().collect()]
-    filters = {None: arrival.isNull()} if None in months else {}
-    for month in sorted(filter(None, months)):
-        filters[month] = (arrival >= _time(month)) & (arrival < _time(month) + F.expr("INTERVAL '1' MONTH"))
-    return filters
+    return arrival.isNull() | (arrival < F.lit(month).cast("timestamp_ntz")) if month else F.lit(False)
+
+
+def arrived_in(month: date | None) -> Column:
+    if month is None:
+        return F.col("received_at").isNull()
+    return arrived_before((month + timedelta(days=31)).replace(day=1)) & ~arrived_before(month)

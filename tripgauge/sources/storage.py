@@ -19,8 +19,9 @@ def _locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything lies at a path, which may have wildcards."""
     file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+    return bool(file_system.globStatus(location))
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -28,10 +29,19 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
-def complete_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Names of the folders directly under ``parent`` whose write ran to its end."""
-    file_system, markers = _locate(spark, f"{parent}/*/_SUCCESS")
-    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or []]
+def move(spark: SparkSession, path: str, target: str) -> None:
+    file_system, location = _locate(spark, path)
+    _, destination = _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(location, destination):
+        raise OSError(f"Could not move {path} to {target}")
+
+
+def numbered_folders(spark: SparkSession, parent: str, key: str, holding: str = "_SUCCESS") -> list[int]:
+    """The sorted numbers N of the folders ``parent/key=N`` with a match of ``holding``; by default, if complete."""
+    file_system, pattern = _locate(spark, f"{parent}/{key}=*/{holding}")
+    names = {match.getPath().getParent().getName() for match in file_system.globStatus(pattern) or []}
+    return sorted(int(name.removeprefix(f"{key}=")) for name in names)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -60,9 +70,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_parquet(rows: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
+    """Write Parquet so that, whatever the cluster's defaults, all partitions are replaced and the end is marked."""
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    rows.write.options(**options).parquet(path, mode, list(partition_by))
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of its earlier version and return it as stored."""
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
+    write_parquet(rows, path, partition_by=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

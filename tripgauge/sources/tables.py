@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,8 +68,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.csv(path, mode="overwrite", **_CSV_DIALECT)
 
 
-def small_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: StructType | str) -> DataFrame:
-    """A few rows of results as a DataFrame. Sent as Arrow, they need no Python worker to be read."""
+def small_table(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: StructType | str) -> DataFrame:
+    """A few rows, by position or by name, as a DataFrame. Sent as Arrow, they need no Python worker to be read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row)) for row in rows]
+    records = [row if isinstance(row, Mapping) else dict(zip(struct.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -2,23 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tripgauge.operators.reports import stack_named
 from tripgauge.sources.deliveries import equal_spans
 from tripgauge.sources.schemas import SCHEMAS
-from tripgauge.sources.storage import is_complete
+from tripgauge.sources.storage import exists, is_complete, move, numbered_folders, write_parquet
 from tripgauge.workspace import Workspace
 
-REPLAY_DELIVERIES = 3
+MIN_REPLAY_DELIVERIES = 3
+# Larger tables are replayed in more deliveries, so that one batch never swamps the state stores.
+REPLAY_ROWS_PER_CORE = 400_000
+
+
+@contextmanager
+def _partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Unless the session chooses a number, give a starting query one state store per core rather than 200."""
+    setting = "spark.sql.shuffle.partitions"
+    with ExitStack() as cleanup:
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+            cleanup.callback(spark.conf.unset, setting)
+        yield
 
 
 class Feed:
     """The sources of one streaming job, which keeps its checkpoint and outputs in the output folder ``job``.
 
     If the settings name inboxes for the sources, the job reads the files that arrive there. Otherwise the stored
-    tables are replayed: copied into an inbox of the job's own, in a few deliveries in order of arrival.
+    tables are replayed as they were when the job first ran: a copy is passed into an inbox of the job's own, one
+    delivery after the other in order of arrival.
     """
 
     def __init__(self, workspace: Workspace, job: str, *sources: str) -> None:
@@ -29,7 +45,7 @@ class Feed:
         return self.workspace.output(f"{self.job}/{name}")
 
     def stream(self, source: str) -> DataFrame:
-        inbox = self.workspace.settings.inbox_path(source) if self.is_live else self.path(f"replay/{source}/*")
+        inbox = self.workspace.settings.inbox_path(source) if self.is_live else self.path(f"replay/inbox/{source}/*")
         return self.workspace.spark.readStream.schema(SCHEMAS[source]).parquet(inbox)
 
     def run(self, rows: DataFrame, sink: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
@@ -39,13 +55,28 @@ class Feed:
         if self.is_live:
             interval = self.workspace.settings.follow_every
             (writer.trigger(processingTime=interval) if interval else writer).start().awaitTermination()
-            return
+        else:
+            for _ in self._deliveries():
+                with _partition_per_core(self.workspace.spark):
+                    query = writer.start()
+                query.awaitTermination()
+
+    def _deliveries(self) -> Iterator[None]:
+        """Yield whenever the inbox may hold new rows: those that a stopped run left, and then each next delivery."""
+        spark, waiting = self.workspace.spark, self.path("replay/waiting")
+        if not is_complete(spark, waiting):
+            self._divide_tables(waiting)
+        else:
+            yield
+        for number in numbered_folders(spark, waiting, "delivery", holding="source=*"):
+            for source in self.sources:
+                if exists(spark, folder := f"{waiting}/delivery={number}/source={source}"):
+                    move(spark, folder, self.path(f"replay/inbox/{source}/{number}"))
+            yield
+
+    def _divide_tables(self, folder: str) -> None:
         tables = {name: self.workspace.table(name) for name in self.sources}
-        for number, span in enumerate(equal_spans(list(tables.values()), REPLAY_DELIVERIES)):
-            for name, table in tables.items():
-                self._deliver(table.where(span), self.path(f"replay/{name}/{number}"))
-            writer.start().awaitTermination()
-
-    def _deliver(self, rows: DataFrame, folder: str) -> None:
-        if not is_complete(self.workspace.spark, folder):
-            rows.write.parquet(folder, "overwrite")
+        rows_each = REPLAY_ROWS_PER_CORE * self.workspace.spark.sparkContext.defaultParallelism
+        _, delivery = equal_spans(list(tables.values()), MIN_REPLAY_DELIVERIES, rows_each)
+        rows = stack_named("source", tables).withColumn("delivery", delivery)
+        write_parquet(rows, folder, partition_by=["delivery", "source"])

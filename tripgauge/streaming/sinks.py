@@ -14,7 +14,8 @@ def append_outputs(
     feed: Feed, rows: DataFrame, outputs: Mapping[str, Callable[[DataFrame], DataFrame]]
 ) -> dict[str, DataFrame]:
     """Compute each batch once and append a view of it to each named table. Returns the tables."""
-    tables = {name: AppendTable(rows.sparkSession, feed.path(name), view(rows).schema) for name, view in outputs.items()}
+    spark = rows.sparkSession
+    tables = {name: AppendTable(spark, feed.path(name), view(rows).schema) for name, view in outputs.items()}
 
     def append(batch_rows: DataFrame, batch: int) -> None:
         batch_rows.persist()

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from tripgauge.columns import TRIP_KEYS, TRIP_TIMES
 from tripgauge.functions.times import SECONDS_PER_HOUR, hour_start, seconds_between, to_instant
 from tripgauge.models.scoring import with_prediction
-from tripgauge.operators.running import update_summaries
+from tripgauge.operators.running import monthly_samples, update_summaries
 from tripgauge.operators.samples import PAIR_COLUMNS
-from tripgauge.operators.summaries import no_summaries, stack_samples
+from tripgauge.operators.summaries import no_summaries
 from tripgauge.operators.trips import trip_table, with_brake_rates
 from tripgauge.plans import fleet
-from tripgauge.sources.batches import UpsertTable
+from tripgauge.sources.batches import AppendTable, UpsertTable
 from tripgauge.streaming.feed import Feed
 from tripgauge.streaming.sinks import append_outputs, upsert_output
 from tripgauge.workspace import Data, Workspace
@@ -65,7 +65,10 @@ def stream_join_telemetry(spark: SparkSession, data: Data = None, *, max_delay_h
 
 
 def stream_trip_scores(spark: SparkSession, data: Data = None) -> DataFrame:
-    """Keep every trip's summary and score current while samples stream in. No sample is ever too late to count."""
+    """Keep every trip's summary and score current while samples stream in.
+
+    No sample is ever too late to count, so all of them are kept for their partners: in a table, not in stream state.
+    """
     workspace = Workspace(spark, data)
     model, counts = fleet.registered_model(workspace), fleet.counts(workspace)
     feed = Feed(workspace, "running_scores", "trip", "drive")
@@ -76,11 +79,15 @@ def stream_trip_scores(spark: SparkSession, data: Data = None) -> DataFrame:
         return scored.select(*TRIP_KEYS, "n_samples", *TRIP_TIMES, "avg_velocity", "prediction")
 
     scores = UpsertTable(spark, feed.path("scores"), score(no_summaries(speed, engine)).schema, TRIP_KEYS)
+    samples = monthly_samples(speed, engine)
+    history = AppendTable(spark, feed.path("samples"), samples.schema, partition_by=["month"])
 
-    def rescore(samples: DataFrame, batch: int) -> None:
-        scores.write(score(update_summaries(samples, batch, feed.path("state"))), batch)
+    def rescore(arrived: DataFrame, batch: int) -> None:
+        history.write(arrived, batch)
+        summaries = update_summaries(history.read_batch(batch), history.read(before=batch), batch, feed.path("totals"))
+        scores.write(score(summaries), batch)
 
-    feed.run(stack_samples(speed, engine), rescore)
+    feed.run(samples, rescore)
     return scores.read()
 
 
