@@ -22,7 +22,8 @@ def as_if_large():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(ranking, "ONE_RANGE_ROWS", 10)
         patch.setattr(ranking, "ROWS_PER_RANGE", 7)
-        patch.setattr(partitioning, "MAX_GROUP_ROWS", 60)
+        patch.setattr(partitioning, "MIN_HOT_ROWS", 20)
+        patch.setattr(partitioning, "MAX_TASK_ROWS", 60)
         patch.setattr(partitioning, "MAX_BROADCAST_ROWS", 2)
         patch.setattr(batches, "BATCHES_PER_SNAPSHOT", 2)
         patch.setattr(tallies, "FAN_IN", 2)
@@ -88,4 +89,4 @@ def write_fleet(folder, **tables):
 def write_source(path, name, rows):
     """Write rows, given as dicts that may leave columns out, as a Parquet file of a source table."""
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name])), path)
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name])), path, row_group_size=100)

@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 from tests.support import as_if_large, rows_of
 from tripgauge.operators.summaries import summarise_trips
+from tripgauge.plans.counts import merge_count_files
 from tripgauge.plans.labels import label_trips
 from tripgauge.plans.reports import top_aggressive_trips
 from tripgauge.plans.requests import request_rejects
-from tripgauge.plans.trips import load_vehicle_trips, nearest_time_join, time_weighted_speed, trip_summary
+from tripgauge.plans.steps import project_trip_table
+from tripgauge.plans.trips import (
+    join_telemetry,
+    load_vehicle_trips,
+    nearest_time_join,
+    time_weighted_speed,
+    trip_summary,
+)
 
 
 @pytest.fixture
@@ -49,6 +57,19 @@ def test_filtering_requests_does_not_parse_them_again(spark, small_fleet, plan_o
     assert plan_of(request_rejects(spark, small_fleet)).count("from_json(") == 2
 
 
+@pytest.mark.parametrize("job", [join_telemetry, project_trip_table, merge_count_files])
+def test_adaptive_execution_can_split_the_hot_key_of_a_join(spark, odd_fleet, plan_of, job):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "0")
+    result = job(session, odd_fleet)
+    result.collect()
+    assert "skew=true" in plan_of(result)
+
+
 def test_copies_of_a_sample_are_counted_rather_than_paired(spark):
     copies = spark.range(1_000_000).selectExpr(
         "1L AS vehicle_id", "'a' AS trip_id", "timestamp_ntz'2024-01-01 00:00:00' AS datetime", "5D AS velocity"

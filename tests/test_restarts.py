@@ -8,10 +8,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tests.odd_fleet import odd_tables
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, write_fleet
 from tripgauge import Boosting, Settings
 from tripgauge.columns import BRAKES_3, BRAKES_10, SAMPLE_KEYS
 from tripgauge.plans import counts, counts_sql, quality, requests_sql, trips_sql, upkeep, upkeep_sql
+from tripgauge.settings import SettingsError
 from tripgauge.sources import batches
 from tripgauge.sources.batches import AppendTable, UpsertTable
 from tripgauge.sources.tables import small_table
@@ -105,6 +107,20 @@ def test_the_trip_table_is_right_after_each_delivery_and_redoes_none(spark, sett
     assert set(tmp_path.rglob("*")) == files
 
 
+def test_a_month_that_has_grown_since_its_delivery_is_redone(spark, settings, tmp_path):
+    tables = odd_tables()
+    for name in ("trip", "drive"):
+        tables[name] = [row for row in tables[name] if (row["received_at"] or datetime.min) < datetime(2024, 1, 20)]
+    upkeep.refresh_trip_table(spark, replace(settings, data_dir=write_fleet(tmp_path / "so_far", **tables)))
+    assert_matches_sql(upkeep.refresh_trip_table(spark, settings), upkeep_sql.REFRESHED_TRIPS, settings.data_dir)
+
+
+def test_a_replay_refuses_to_resume_on_a_changed_table(spark, settings, empty_fleet):
+    telemetry.stream_late_samples(spark, replace(settings, data_dir=empty_fleet))
+    with pytest.raises(SettingsError, match="have changed"):
+        telemetry.stream_late_samples(spark, settings)
+
+
 def test_scores_are_refreshed_only_once(spark, settings):
     upkeep.refresh_scores(spark, settings)
     assert_matches_sql(upkeep.refresh_scores(spark, settings), upkeep_sql.REFRESHED_SCORES, settings.data_dir)

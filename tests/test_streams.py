@@ -1,5 +1,8 @@
 """Streaming jobs on inbox folders that files arrive in."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from tests.odd_fleet import constant_model
@@ -27,6 +30,31 @@ def test_a_request_is_scored_once_however_late_it_or_its_copy_comes(spark, tmp_p
     assert rows_of(score_stream(spark, settings).select("request_id", "record_no")) == [(1, 0), (1, 1), (2, 0)]
 
 
+def test_a_following_job_takes_up_files_until_it_is_stopped(spark, tmp_path):
+    def send(number):
+        request = {"request_id": number, "received_at": NOON, "payload": "{}"}
+        write_source(tmp_path / "inbox/.unfinished", "scoring_requests", [request])
+        (tmp_path / "inbox/.unfinished").rename(tmp_path / f"inbox/{number}.parquet")
+
+    def wait_for(batch):
+        deadline = time.monotonic() + 120
+        while not (tmp_path / f"out/served/checkpoint/commits/{batch}").exists():
+            assert not job.done() and time.monotonic() < deadline
+            time.sleep(0.1)
+
+    send(0)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(score_stream, spark, replace(request_inbox(tmp_path), follow_every="200 milliseconds"))
+        try:
+            wait_for(0)
+            send(1)
+            wait_for(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert job.result().count() == 2
+
+
 def test_an_older_trip_that_arrives_late_is_not_the_latest(spark, tmp_path):
     settings = request_inbox(tmp_path)
     for number, max_time in enumerate([86400, 0]):

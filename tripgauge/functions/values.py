@@ -30,7 +30,7 @@ def plain_decimal(value: Column, decimals: int) -> Column:
 def computed_once(value: Column) -> Column:
     """The value, marked so that Spark applies later filters after computing it.
 
-    A filter that is pushed down takes along a copy of every expression it depends on, which for a verdict on parsed
-    text means parsing the text many times over. Spark never pushes one past a non-deterministic expression.
+    A filter that is pushed down takes along a copy of every expression it depends on, so costly parsing or searching
+    would be done several times over. Spark never pushes one past an expression that it takes as non-deterministic.
     """
     return F.when(F.spark_partition_id() >= 0, value)

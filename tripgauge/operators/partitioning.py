@@ -13,8 +13,10 @@ from tripgauge.functions.times import SECONDS_PER_HOUR, epoch_seconds
 from tripgauge.sources.storage import materialize
 
 MAX_BROADCAST_ROWS = 200_000
-MAX_GROUP_ROWS = 250_000
+MIN_HOT_ROWS = 25_000
+MAX_TASK_ROWS = 2_000_000
 MAX_HOT_TRIPS = 1_000
+MAX_SALTS = 20_000
 
 TIME_BLOCK = "_time_block"
 SALT = "_salt"
@@ -30,18 +32,27 @@ def broadcast_if_small(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     return F.broadcast(rows) if (rows.count() if n_rows is None else n_rows) <= MAX_BROADCAST_ROWS else rows
 
 
+def _hot_values(rows: DataFrame, value: Column) -> list:
+    """The values on more rows than one task should take, as a small sample tells; at most ``MAX_HOT_TRIPS + 1``.
+
+    That is half a core's share of the table, within the limits ``MIN_HOT_ROWS`` and ``MAX_TASK_ROWS``.
+    """
+    share = min(20 / MIN_HOT_ROWS, 1.0)
+    sizes = rows.sample(share, seed=0).rollup(value.alias("value")).agg((F.count("*") / share).alias("n_rows"))
+    large = dict(sizes.where(F.col("n_rows") > MIN_HOT_ROWS).orderBy(F.desc("n_rows")).head(MAX_HOT_TRIPS + 2))
+    per_core = large.pop(None, 0) / rows.sparkSession.sparkContext.defaultParallelism
+    return [found for found, n_rows in large.items() if n_rows > min(per_core / 2, MAX_TASK_ROWS)]
+
+
 def by_trip(samples: DataFrame, step: Step, shortcut: Step | None = None) -> DataFrame:
     """Apply a step whose aggregates and windows each stay within one trip, with as few shuffles as is safe.
 
     Ordinary trips are shuffled once, whole, and Spark then drops the step's own shuffles. Trips too large for one task
-    are told from a small sample and left to those shuffles, which spread them by time and collapse copies early. The
-    result is the same either way. ``shortcut`` is a cheaper form of the step for trips that fit a task.
+    are left to those shuffles, which spread them by time and collapse copies early. The result is the same either way.
+    ``shortcut`` is a cheaper form of the step for trips that fit a task.
     """
     trip = F.xxhash64(*TRIP_KEYS)
-    share = min(100 / MAX_GROUP_ROWS, 1.0)
-    sizes = samples.select(*TRIP_KEYS).sample(share, seed=0).groupBy(trip.alias("trip")).count()
-    large = sizes.where(F.col("count") > share * MAX_GROUP_ROWS).orderBy("trip").limit(MAX_HOT_TRIPS + 1)
-    hot = [row.trip for row in large.collect()]
+    hot = _hot_values(samples.select(*TRIP_KEYS), trip)
     if len(hot) > MAX_HOT_TRIPS:
         return step(samples)
     ordinary = (shortcut or step)(samples.where(~trip.isin(hot)).repartition(*TRIP_KEYS))
@@ -62,7 +73,8 @@ def in_time_blocks(samples: DataFrame, back: float = 0, ahead: float = 0) -> Dat
 
 def salt_hot_groups(rows: DataFrame, companions: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Split groups that are too large for a task by a salt column, and repeat their companions for every salt."""
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / MAX_GROUP_ROWS).cast("int").alias("_pieces"))
+    n_pieces = F.least(F.ceil(F.count("*") / MIN_HOT_ROWS), F.lit(MAX_SALTS))
+    sizes = rows.groupBy(*keys).agg(n_pieces.cast("int").alias("_pieces"))
     # Only the largest groups are salted, which bounds the broadcast; any others are just processed in one piece.
     largest = sizes.where(F.col("_pieces") > 1).orderBy(F.desc("_pieces")).limit(MAX_BROADCAST_ROWS)
     hot = F.broadcast(materialize(largest))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tripgauge.functions.search import constant_array, count_leading, is_among
+from tripgauge.functions.values import computed_once
 from tripgauge.operators.partitioning import broadcast_if_small
 from tripgauge.sources.storage import materialize
 
@@ -64,7 +65,8 @@ class _Ranges:
 
     def _divide(self, rows: DataFrame, bounds: list[dict], groups: list[str]) -> None:
         self.key_type = rows.schema["_key"].dataType
-        self._rows = rows.withColumn("_range", count_leading(bounds, self.key_type, lambda key: key <= F.col("_key")))
+        bounds_passed = count_leading(bounds, self.key_type, lambda bound: bound <= F.col("_key"))
+        self._rows = rows.withColumn("_range", computed_once(bounds_passed))
         range_sizes, self.group_sizes = [0] * (len(bounds) + 1), Counter()
         for number, *group, size in self._rows.groupBy("_range", *groups).count().collect():
             range_sizes[number] += size
@@ -115,7 +117,7 @@ def cut_into_parts(
 
     def part_of(key: Column) -> Column:
         begun = count_leading(firsts, ranges.key_type, lambda first: first <= key)
-        return F.when(key.isNotNull(), (begun - 1) % len(sizes(1)))
+        return computed_once(F.when(key.isNotNull(), (begun - 1) % len(sizes(1))))
 
     return [part_of(key) for key in keys]
 

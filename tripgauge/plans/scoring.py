@@ -66,9 +66,9 @@ def score_one_trip(
 def score_uncounted_trips(spark: SparkSession, data: Data = None) -> DataFrame:
     """Score the moving trips that ``score_fleet`` drops for lack of counts, with counts derived from their speeds."""
     workspace = Workspace(spark, data)
-    speed = fleet.speed(workspace)
-    uncounted = materialize(speed.select(*TRIP_KEYS).distinct().join(fleet.counts(workspace), "trip_id", "left_anti"))
-    uncounted = broadcast_if_small(uncounted)
+    speed, counted = fleet.speed(workspace), workspace.table("accel", "trip_id").distinct()
+    uncounted = speed.select(*TRIP_KEYS).distinct().join(counted, "trip_id", "left_anti")
+    uncounted = broadcast_if_small(materialize(uncounted))
     speed, engine = (rows.join(uncounted, list(TRIP_KEYS), "left_semi") for rows in (speed, fleet.engine(workspace)))
     trips = summarise_trips(speed, engine).where(is_moving()).join(count_events(speed), list(TRIP_KEYS))
     return _registered_scores(workspace, with_brake_rates(trips))

@@ -49,7 +49,7 @@ def filter_vehicle(spark: SparkSession, data: Data = None, *, vehicle_id: int |
 def filter_trip(spark: SparkSession, data: Data = None, *, trip_id: str | Pick = Pick.SMALLEST) -> DataFrame:
     """List the summaries of one trip id under every vehicle that sent it; by default of the smallest counted id."""
     workspace = Workspace(spark, data)
-    counted = fleet.counts(workspace).join(fleet.speed(workspace), "trip_id", "left_semi")
+    counted = workspace.table("accel", "trip_id").distinct().intersect(workspace.table("trip", "trip_id").distinct())
     return fleet.summaries(workspace, trip_id=fleet.resolve(trip_id, counted, "trip_id"))
 
 

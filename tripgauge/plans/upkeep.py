@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripgauge.columns import SAMPLE_KEYS, TRIP_KEYS
 from tripgauge.models.scoring import with_prediction, with_version
@@ -15,10 +16,11 @@ from tripgauge.operators.running import monthly_samples, update_summaries
 from tripgauge.operators.summaries import no_summaries
 from tripgauge.operators.trips import trip_table, with_brake_rates
 from tripgauge.plans import fleet
-from tripgauge.sources.batches import UpsertTable
+from tripgauge.sources.batches import AppendTable, UpsertTable
 from tripgauge.sources.count_files import check_count_lines, usable_lines
 from tripgauge.sources.deliveries import arrival_months, arrived_before, arrived_in
 from tripgauge.sources.storage import is_complete, write_table
+from tripgauge.sources.tables import small_table
 from tripgauge.workspace import Data, Workspace
 
 
@@ -49,8 +51,8 @@ def compact_telemetry(spark: SparkSession, data: Data = None) -> DataFrame:
 def refresh_trip_table(spark: SparkSession, data: Data = None, *, through: date | None = None) -> DataFrame:
     """Bring a stored trip table up to date with each month's delivery of samples, redoing only the trips it touches.
 
-    A delivery is done once its batch of the table, numbered like 202403, is written, and later runs skip it. Give
-    ``through`` to leave out later months, such as one whose samples are still arriving.
+    A ledger records each finished delivery with the number of samples up to it. Later runs skip a delivery unless
+    that number has grown, as it does while its month is still open. ``through`` leaves out the months after it.
     """
     workspace = Workspace(spark, data)
     speed, engine, counts = workspace.table("trip"), workspace.table("drive"), fleet.counts(workspace)
@@ -61,16 +63,17 @@ def refresh_trip_table(spark: SparkSession, data: Data = None, *, through: date
     def table_rows(summaries: DataFrame, month: date | None) -> DataFrame:
         return trip_table(summaries, counts).withColumn("last_delivery", F.lit(month).cast("date"))
 
-    schema = table_rows(no_summaries(speed, engine), None).schema
-    table = UpsertTable(spark, workspace.output("refreshed_trips/trips"), schema, TRIP_KEYS)
-    done = table.batches()
-    for month in arrival_months([speed, engine]):
-        batch = month.year * 100 + month.month if month else 0
-        if batch in done or (month and through and month > through):
+    folder, schema = workspace.output("refreshed_trips"), table_rows(no_summaries(speed, engine), None).schema
+    table = UpsertTable(spark, f"{folder}/trips", schema, TRIP_KEYS, snapshots=False)
+    ledger = AppendTable(spark, f"{folder}/deliveries_done", StructType.fromDDL("month date, n_samples bigint"))
+    done = dict(ledger.read().collect())
+    for month, n_samples in arrival_months([speed, engine]).items():
+        if done.get(month) == n_samples or (month and through and month > through):
             continue
+        batch = month.year * 100 + month.month if month else 0
         new, earlier = samples(arrived_in(month)), samples(arrived_before(month))
-        summaries = update_summaries(new, earlier, batch, workspace.output("refreshed_trips/totals"))
-        table.write(table_rows(summaries, month), batch)
+        table.write(table_rows(update_summaries(new, earlier, batch, f"{folder}/totals"), month), batch)
+        ledger.write(small_table(spark, [(month, n_samples)], ledger.schema), batch)
     return table.read()
 
 

@@ -70,6 +70,7 @@ class Settings:
             source, and replays the stored table if there is none.
         follow_every: Trigger interval, such as ``"30 seconds"``, with which streaming jobs follow their inboxes
             until they are stopped. Without it they work off what has arrived and return.
+        files_per_batch: The most files of an inbox that go into one batch.
         output_dir: Folder for tables, models and stream checkpoints. Jobs resume from what they find there.
             Without it every run gets a fresh folder under ``spark.checkpoint.dir``.
         master: Spark master for the command line; leave it out under ``spark-submit``.
@@ -80,6 +81,7 @@ class Settings:
     sources: Mapping[str, str] = field(default_factory=dict)
     inboxes: Mapping[str, str] = field(default_factory=dict)
     follow_every: str | None = None
+    files_per_batch: int = 1000
     output_dir: str | None = None
     master: str | None = None
     boosting: Boosting = Boosting()

@@ -57,30 +57,35 @@ class AppendTable:
 class UpsertTable(AppendTable):
     """A table in which a batch replaces all earlier rows of the keys it brings.
 
-    An upsert writes the changed rows only, whatever the table's size, and readers leave out what was replaced. So that
-    they never have many batches to merge, the whole table is written as a snapshot now and then; folders older than
-    the latest snapshot are no longer read. A key may have several rows, and rows with a null key are never replaced.
+    An upsert writes the changed rows only, whatever the table's size, and readers leave out what was replaced. A key
+    may have several rows, and rows with a null key are never replaced.
+
+    So that readers never have many batches to merge, the whole table is written as a snapshot now and then, after
+    which older folders are no longer read. A job that may rewrite more than its last batch must turn ``snapshots`` off.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], snapshots: bool = True
+    ) -> None:
         super().__init__(spark, path, schema)
-        self.keys = list(keys)
+        self.keys, self.takes_snapshots = list(keys), snapshots
         self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
 
     def write(self, rows: DataFrame, batch: int) -> None:
         _, changes = self._parts(batch)
-        if len(changes) >= BATCHES_PER_SNAPSHOT:
+        if self.takes_snapshots and len(changes) >= BATCHES_PER_SNAPSHOT:
             self._snapshots.write(self.read(before=batch), changes[-1])
         super().write(rows, batch)
 
     def read(self, before: int | None = None) -> DataFrame:
         snapshot, changes = self._parts(before)
         rows = self._scan(changes).unionByName(self._snapshots._scan(snapshot))
-        if replacing := changes if snapshot else changes[1:]:
-            newest = self._scan(replacing).groupBy(*self.keys).agg(F.max(BATCH).alias(BATCH))
-            same_key = [F.col(f"stored.{key}") == F.col(f"newest.{key}") for key in self.keys]
-            replaced = [*same_key, F.col(f"stored.{BATCH}") < F.col(f"newest.{BATCH}")]
-            rows = rows.alias("stored").join(newest.alias("newest"), replaced, "left_anti")
+        replacing = changes if snapshot else changes[1:]
+        if replacing:
+            upserts = self._scan(replacing).select(*self.keys, BATCH).distinct().alias("upsert")
+            same_key = [F.col(f"stored.{key}") == F.col(f"upsert.{key}") for key in self.keys]
+            replaced = [*same_key, F.col(f"stored.{BATCH}") < F.col(f"upsert.{BATCH}")]
+            rows = rows.alias("stored").join(upserts, replaced, "left_anti")
         return rows.select(*self.schema.names)
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:

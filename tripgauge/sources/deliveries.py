@@ -6,6 +6,7 @@ import math
 from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,10 +32,14 @@ def equal_spans(tables: Sequence[DataFrame], at_least: int, rows_each: float = m
     return count, F.zeroifnull(F.floor((epoch_seconds(arrival) - first) * count / (last - first + 1))).cast("int")
 
 
-def arrival_months(tables: Sequence[DataFrame]) -> list[date | None]:
-    """The first days of the months in which rows arrived, in order, after ``None`` if some arrivals are unknown."""
-    months = _arrivals(tables).select(month_start(F.col("received_at"))).distinct().collect()
-    return sorted((month for (month,) in months), key=lambda month: month or date.min)
+def arrival_months(tables: Sequence[DataFrame]) -> dict[date | None, int]:
+    """The months in which rows arrived, in order, each with the number of rows up to its end.
+
+    A month is given by its first day. Rows of unknown arrival come first, under ``None``.
+    """
+    sizes = dict(_arrivals(tables).groupBy(month_start(F.col("received_at"))).count().collect())
+    months = sorted(sizes, key=lambda month: month or date.min)
+    return dict(zip(months, accumulate(sizes[month] for month in months)))
 
 
 def arrived_before(month: date | None) -> Column:

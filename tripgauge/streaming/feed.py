@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripgauge.operators.reports import stack_named
+from tripgauge.settings import SettingsError
 from tripgauge.sources.deliveries import equal_spans
 from tripgauge.sources.schemas import SCHEMAS
 from tripgauge.sources.storage import exists, is_complete, move, numbered_folders, write_parquet
@@ -33,8 +34,7 @@ class Feed:
     """The sources of one streaming job, which keeps its checkpoint and outputs in the output folder ``job``.
 
     If the settings name inboxes for the sources, the job reads the files that arrive there. Otherwise the stored
-    tables are replayed as they were when the job first ran: a copy is passed into an inbox of the job's own, one
-    delivery after the other in order of arrival.
+    tables are replayed: a copy is passed into an inbox of the job's own, delivery by delivery in order of arrival.
     """
 
     def __init__(self, workspace: Workspace, job: str, *sources: str) -> None:
@@ -45,8 +45,10 @@ class Feed:
         return self.workspace.output(f"{self.job}/{name}")
 
     def stream(self, source: str) -> DataFrame:
-        inbox = self.workspace.settings.inbox_path(source) if self.is_live else self.path(f"replay/inbox/{source}/*")
-        return self.workspace.spark.readStream.schema(SCHEMAS[source]).parquet(inbox)
+        reader, settings = self.workspace.spark.readStream.schema(SCHEMAS[source]), self.workspace.settings
+        if self.is_live:
+            return reader.option("maxFilesPerTrigger", settings.files_per_batch).parquet(settings.inbox_path(source))
+        return reader.parquet(self.path(f"replay/inbox/{source}/*"))
 
     def run(self, rows: DataFrame, sink: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
         """Pass each batch of ``rows`` to ``sink``, which after a stop gets its last batch once more."""
@@ -64,18 +66,28 @@ class Feed:
     def _deliveries(self) -> Iterator[None]:
         """Yield whenever the inbox may hold new rows: those that a stopped run left, and then each next delivery."""
         spark, waiting = self.workspace.spark, self.path("replay/waiting")
-        if not is_complete(spark, waiting):
-            self._divide_tables(waiting)
-        else:
+        tables = {name: self.workspace.table(name) for name in self.sources}
+        if is_complete(spark, waiting):
+            self._check_unchanged(tables)
             yield
+        else:
+            self._divide(tables, waiting)
         for number in numbered_folders(spark, waiting, "delivery", holding="source=*"):
             for source in self.sources:
                 if exists(spark, folder := f"{waiting}/delivery={number}/source={source}"):
                     move(spark, folder, self.path(f"replay/inbox/{source}/{number}"))
             yield
 
-    def _divide_tables(self, folder: str) -> None:
-        tables = {name: self.workspace.table(name) for name in self.sources}
+    def _check_unchanged(self, tables: Mapping[str, DataFrame]) -> None:
+        reader = self.workspace.spark.read.schema("received_at timestamp_ntz")
+        n_copied = reader.parquet(self.path("replay"), recursiveFileLookup=True).count()
+        if n_copied != sum(table.count() for table in tables.values()):
+            raise SettingsError(
+                f"The tables have changed since the replay in {self.path('replay')} began. "
+                "Choose a new output_dir, or name inboxes to follow sources that grow."
+            )
+
+    def _divide(self, tables: Mapping[str, DataFrame], folder: str) -> None:
         rows_each = REPLAY_ROWS_PER_CORE * self.workspace.spark.sparkContext.defaultParallelism
         _, delivery = equal_spans(list(tables.values()), MIN_REPLAY_DELIVERIES, rows_each)
         rows = stack_named("source", tables).withColumn("delivery", delivery)
