@@ -3,6 +3,7 @@
 import json
 import logging
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
 from logging.handlers import BufferingHandler
@@ -19,6 +20,19 @@ from tripgauge.models.selection import out_of_fold_predictions, stopping_point
 from tripgauge.plans import experiments, fleet, scoring, scoring_sql, steps, training
 from tripgauge.workspace import Workspace
 
+FURTHER_JOBS = [
+    training.split_predictions,
+    training.learning_curve,
+    training.feature_importance,
+    experiments.early_stopping,
+    experiments.train_without_leak,
+    experiments.train_band_model,
+    experiments.cross_validate_by_vehicle,
+    experiments.tune_model,
+    experiments.monthly_backtest,
+    experiments.continue_training,
+]
+
 
 @pytest.fixture(scope="module")
 def settings(sample_fleet, tmp_path_factory):
@@ -39,6 +53,15 @@ def report(spark, settings, log):
     return {row["split"]: row for row in dicts_of(training.train_model(spark, settings))}
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, settings, report):
+    """The results of the jobs that follow training, computed several at a time."""
+    with ThreadPoolExecutor(4) as pool:
+        results = {job: pool.submit(job, spark, settings) for job in FURTHER_JOBS}
+        yield lambda job: results[job].result()
+        pool.shutdown(cancel_futures=True)
+
+
 def store(spark, settings, name):
     return ModelStore(spark, f"{settings.output_dir}/models/{name}")
 
@@ -61,8 +84,8 @@ def test_training_logs_its_progress_and_saves_the_features(spark, settings, repo
     assert steps.train_gbt(spark, settings).where("node_no = 0").count() == 1000
 
 
-def test_the_reloaded_model_gives_the_reported_metrics(spark, settings, report):
-    predictions = training.split_predictions(spark, settings).toPandas()
+def test_the_reloaded_model_gives_the_reported_metrics(report, result_of):
+    predictions = result_of(training.split_predictions).toPandas()
     train_mean = predictions[predictions.split == "train"].label.mean()
     for split, rows in predictions.assign(mean=train_mean).groupby("split"):
         measured = [len(rows), rows.label.corr(rows.prediction), error(rows), error(rows, "mean")]
@@ -92,8 +115,8 @@ def test_scoring_trains_first_if_no_model_is_saved(spark, odd_fleet, tmp_path):
     assert not store(spark, untrained, "aggressiveness").is_empty()
 
 
-def test_the_learning_curve_falls_to_the_reported_error(spark, settings, report):
-    curve = training.learning_curve(spark, settings).toPandas().sort_values("round_no")
+def test_the_learning_curve_falls_to_the_reported_error(report, result_of):
+    curve = result_of(training.learning_curve).toPandas().sort_values("round_no")
     assert set(curve.split) == {"train", "valid"}
     for split, rows in curve.groupby("split"):
         assert list(rows.round_no) == list(range(1, 1001)) and set(rows.n_rows) == {report[split]["n_rows"]}
@@ -101,8 +124,8 @@ def test_the_learning_curve_falls_to_the_reported_error(spark, settings, report)
     assert (np.diff(curve[curve.split == "train"].rmse.iloc[49::50]) < 0).all()
 
 
-def test_the_brake_rate_matters_most(spark, settings, report):
-    ranking = training.feature_importance(spark, settings).toPandas().sort_values("place")
+def test_the_brake_rate_matters_most(report, result_of):
+    ranking = result_of(training.feature_importance).toPandas().sort_values("place")
     assert list(ranking.place) == list(range(1, 11)) and set(ranking.feature) == set(FEATURES)
     assert ranking.feature.iloc[0] == BRAKES_10 and ranking.importance.iloc[0] > 0
     assert ranking.importance.is_monotonic_decreasing
@@ -117,8 +140,8 @@ def test_patience_counts_from_the_first_best_error(errors, expected):
     assert stopping_point(errors, 2) == expected
 
 
-def test_early_stopping_keeps_the_best_model(spark, settings, report):
-    curve = experiments.early_stopping(spark, settings).toPandas().set_index("round_no").sort_index()
+def test_early_stopping_keeps_the_best_model(spark, settings, result_of):
+    curve = result_of(experiments.early_stopping).toPandas().set_index("round_no").sort_index()
     best = curve.valid_rmse.idxmin()
     assert list(curve.index) == list(range(1, best + 11)) and list(curve.index[curve.is_best]) == [best]
     whole = store(spark, settings, "aggressiveness").load()
@@ -129,8 +152,8 @@ def test_early_stopping_without_rows_has_no_curve(spark, tmp_path):
     assert experiments.early_stopping(spark, write_fleet(tmp_path)).isEmpty()
 
 
-def test_sensors_alone_predict_less_than_all_features_and_more_than_the_mean(spark, settings, report):
-    comparison = experiments.train_without_leak(spark, settings)
+def test_sensors_alone_predict_less_than_all_features_and_more_than_the_mean(spark, settings, report, result_of):
+    comparison = result_of(experiments.train_without_leak)
     rows = {(row["feature_set"], row["split"]): row for row in dicts_of(comparison)}
     everything, sensors = rows["all", "test"], rows["sensors", "test"]
     assert len(rows) == 6 and (everything["n_features"], sensors["n_features"]) == (10, 9)
@@ -139,16 +162,16 @@ def test_sensors_alone_predict_less_than_all_features_and_more_than_the_mean(spa
     assert store(spark, settings, "sensors_only").load().features == SENSOR_FEATURES
 
 
-def test_bands_are_predicted_better_than_by_the_commonest(spark, settings):
-    rows = experiments.train_band_model(spark, settings).toPandas()
+def test_bands_are_predicted_better_than_by_the_commonest(settings, result_of):
+    rows = result_of(experiments.train_band_model).toPandas()
     test = rows[rows.split == "test"]
     assert (test.band == test.predicted_band).mean() >= test.band.value_counts(normalize=True).max() + 0.1
     saved = PipelineModel.load(f"{settings.output_dir}/models/bands")
     assert set(rows.predicted_band) == set(saved.stages[-1].getLabels()) == {"low", "mid", "high"}
 
 
-def test_unseen_vehicles_are_scored_well(spark, settings, report):
-    rows = experiments.cross_validate_by_vehicle(spark, settings).toPandas()
+def test_unseen_vehicles_are_scored_well(spark, settings, report, result_of):
+    rows = result_of(experiments.cross_validate_by_vehicle).toPandas()
     assert len(rows) == sum(split["n_rows"] for split in report.values())
     assert rows.label.corr(rows.prediction) >= 0.75 and rows.groupby("vehicle_id").fold.nunique().max() == 1
     assert np.ptp(rows.groupby("fold").vehicle_id.nunique()) <= 1
@@ -163,8 +186,8 @@ def test_a_fold_is_predicted_from_the_other_folds_only(spark):
     assert out_of_fold_predictions(rows.limit(1), ["x"], Boosting(), 5).first().prediction is None
 
 
-def test_tuning_tests_and_saves_only_the_winner(spark, settings, report):
-    grid = dicts_of(experiments.tune_model(spark, settings))
+def test_tuning_tests_and_saves_only_the_winner(spark, settings, report, result_of):
+    grid = dicts_of(result_of(experiments.tune_model))
     winner = min(grid, key=lambda row: row["valid_rmse"])
     assert Counter((row["is_best"], row["test_rmse"] is None) for row in grid) == {(True, False): 1, (False, True): 5}
     assert winner["is_best"] and winner["test_rmse"] <= 0.65 * report["test"]["baseline_rmse"]
@@ -173,15 +196,15 @@ def test_tuning_tests_and_saves_only_the_winner(spark, settings, report):
     assert (notes["max_depth"], notes["learning_rate"]) == (winner["max_depth"], winner["learning_rate"])
 
 
-def test_each_month_is_predicted_from_all_earlier_ones(spark, settings, report):
-    *_, february, march = dicts_of(experiments.monthly_backtest(spark, settings).orderBy("trip_month"))
+def test_each_month_is_predicted_from_all_earlier_ones(report, result_of):
+    *_, february, march = dicts_of(result_of(experiments.monthly_backtest).orderBy("trip_month"))
     assert march["trip_month"] == date(2024, 3, 1) and march["n_train"] == february["n_train"] + february["n_test"]
     assert march["n_train"] + march["n_test"] == sum(split["n_rows"] for split in report.values())
     assert march["rmse"] <= 0.7 * march["baseline_rmse"]
 
 
-def test_continued_training_adds_trees_to_the_unchanged_current_model(spark, settings, report):
-    rows = dict(list(experiments.continue_training(spark, settings).toPandas().groupby("split")))
+def test_continued_training_adds_trees_to_the_unchanged_current_model(spark, settings, report, result_of):
+    rows = dict(list(result_of(experiments.continue_training).toPandas().groupby("split")))
     assert error(rows["train"], "prediction_after") < error(rows["train"], "prediction_before")
     assert error(rows["test"], "prediction_after") <= 0.65 * report["test"]["baseline_rmse"]
     for before in dicts_of(steps.evaluation_report(spark, settings)):
