@@ -13,7 +13,7 @@ from tests.support import as_if_large, dicts_of, rows_of
 from tripgauge import Boosting
 from tripgauge.functions.metrics import rmse
 from tripgauge.models import boosting
-from tripgauge.models.classifier import two_sided_stages
+from tripgauge.models.classifier import fit_classifier, two_sided_stages
 from tripgauge.models.ensemble import Node, TreeEnsemble, Trips
 from tripgauge.models.registry import ModelError, ModelStore
 from tripgauge.models.scoring import with_prediction
@@ -141,6 +141,11 @@ def test_held_out_error_is_no_worse_than_mllibs(spark, sample_fleet):
     assert error(with_prediction(held_out, ours)) < 1.02 * error(mllibs.transform(held_out))
 
 
+def test_a_classifier_predicts_only_classes_that_it_saw(train):
+    model = fit_classifier(train.withColumn("label", F.lit(0.0)), FEATURES, ["seen", "unseen"], 1, "band")
+    assert rows_of(model.transform(train).select("band").distinct()) == [("seen",)]
+
+
 STUMP = TreeEnsemble(0.5, ("a",), (Node(0.0, "a", -1.0, True, Node(1.0), Node(2.0)), Node(10.0)))
 
 

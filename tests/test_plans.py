@@ -5,14 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import as_if_large, rows_of
+from tests.support import as_if_large, assert_same_rows, rows_of
 from tripgauge.operators.summaries import summarise_trips
 from tripgauge.plans.counts import merge_count_files
 from tripgauge.plans.labels import label_trips
+from tripgauge.plans.quality import validate_telemetry
 from tripgauge.plans.reports import top_aggressive_trips
 from tripgauge.plans.requests import request_rejects
 from tripgauge.plans.steps import project_trip_table
 from tripgauge.plans.trips import (
+    derive_event_counts,
     join_telemetry,
     load_vehicle_trips,
     nearest_time_join,
@@ -79,6 +81,14 @@ def test_copies_of_a_sample_are_counted_rather_than_paired(spark):
     assert rows_of(summary.select("n_samples", "avg_velocity")) == [(10**12, 5.0)]
 
 
+@pytest.mark.parametrize("job", [trip_summary, nearest_time_join, derive_event_counts, validate_telemetry])
+def test_with_too_many_large_trips_all_are_spread_to_the_same_result(spark, odd_fleet, monkeypatch, job):
+    ordinary = job(spark, odd_fleet)
+    monkeypatch.setattr("tripgauge.operators.partitioning.MAX_HOT_TRIPS", 0)
+    with as_if_large():
+        assert_same_rows(job(spark, odd_fleet), ordinary)
+
+
 def test_a_huge_trip_is_spread_over_tasks(spark, odd_fleet):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

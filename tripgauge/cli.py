@@ -62,6 +62,7 @@ def _how_to_parse(hint: object) -> dict[str, object]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One sub-command per job, with the common options and the job's own."""
     parser = argparse.ArgumentParser(prog="tripgauge", description="Summarise, label and score vehicle trips on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
@@ -79,6 +80,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the named job and show or save its result."""
     given = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tripgauge").setLevel(logging.INFO)

@@ -12,6 +12,7 @@ _DECIMAL = r"\A *[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
 
 
 def split_lines(content: Column) -> Column:
+    """The lines of a file, without their LF or CRLF."""
     return F.split(content, r"\r?\n")
 
 
@@ -23,6 +24,7 @@ def split_cells(line: Column) -> Column:
 
 
 def unquote(cell: Column) -> Column:
+    """A cell without its enclosing quotes, and with doubled quotes made single."""
     inner = cell.substr(F.lit(2), F.length(cell) - 2)
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 

@@ -31,6 +31,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def hours_between(start: Column, end: Column) -> Column:
+    """Fractional hours, from whole microseconds in one division, so that equal spans give equal doubles."""
     return micros_between(start, end) / float(MICROS_PER_HOUR)
 
 
@@ -53,6 +54,7 @@ def to_instant(time: Column) -> Column:
 
 
 def from_instant(instant: Column) -> Column:
+    """A zoned timestamp as zoneless UTC time."""
     return from_epoch_micros(F.unix_micros(instant))
 
 
@@ -61,4 +63,5 @@ def hour_start(time: Column) -> Column:
 
 
 def month_start(time: Column) -> Column:
+    """The first day of the time's month, as a date."""
     return F.trunc(F.to_date(time), "month")

@@ -14,6 +14,7 @@ def zero_as_null(value: Column) -> Column:
 
 
 def finite_or_null(value: Column) -> Column:
+    """The number, or null if it is infinite or NaN."""
     return F.when(F.abs(value) < math.inf, value)
 
 

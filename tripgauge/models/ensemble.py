@@ -24,6 +24,7 @@ class Trips:
 
     @staticmethod
     def of(features: pa.StructArray) -> Trips:
+        """Take the features from an Arrow struct of doubles."""
         columns = [column.to_numpy(zero_copy_only=False) for column in features.flatten()]
         values = [np.where(column == 0, np.nan, column) for column in columns]
         return Trips(len(features), dict(zip(features.type.names, values)))
@@ -47,6 +48,7 @@ class Node:
         return [[self, *path] for child in (self.less, self.not_less) for path in child.paths()]
 
     def leaves(self) -> list[Node]:
+        """The leaves, in the order of :meth:`paths`."""
         return [self] if self.feature is None else self.less.leaves() + self.not_less.leaves()
 
     def route(self, trips: Trips) -> np.ndarray:
@@ -83,6 +85,7 @@ class TreeEnsemble:
         return self.base_score + sum(tree.weight for tree in self.trees)
 
     def first_trees(self, n_trees: int) -> TreeEnsemble:
+        """The model as it was after so many trees."""
         return replace(self, trees=self.trees[:n_trees], version=None)
 
     def followed_by(self, other: TreeEnsemble) -> TreeEnsemble:
@@ -99,6 +102,7 @@ class TreeEnsemble:
             yield predictions
 
     def predict(self, trips: Trips) -> np.ndarray:
+        """The predictions after all trees."""
         *_, predictions = self.staged(trips)
         return predictions
 

@@ -53,6 +53,7 @@ def errors_by_round(curve: DataFrame) -> DataFrame:
 
 
 def log_curve(curve: DataFrame) -> None:
+    """Log every fiftieth boosting round of an :func:`error_curve`."""
     for row in sorted(errors_by_round(curve.where(F.col("round_no") % LOG_EVERY == 0)).collect()):
         log.info("Boosting round %d: train RMSE %s, validation RMSE %s", *row)
 

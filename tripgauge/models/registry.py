@@ -65,6 +65,7 @@ def newest_models(registry: DataFrame, count: int) -> list[TreeEnsemble]:
 
 
 def current_model(registry: DataFrame) -> TreeEnsemble:
+    """The model with the highest version."""
     models = newest_models(registry, 1)
     if not models:
         raise ModelError("No model is registered")
@@ -101,11 +102,13 @@ class ModelStore:
         return not exists(self.spark, f"{self.path}/*.parquet")
 
     def table(self) -> DataFrame:
+        """All stored versions, in the schema of ``saved_models``."""
         if self.is_empty():
             return small_table(self.spark, [], SCHEMAS["saved_models"])
         return read_source(self.spark, "saved_models", self.path)
 
     def load(self) -> TreeEnsemble:
+        """The version that was saved last."""
         return current_model(self.table())
 
     def save(self, model: TreeEnsemble, notes: Mapping[str, object], earlier: DataFrame | None = None) -> TreeEnsemble:

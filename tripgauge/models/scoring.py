@@ -42,6 +42,7 @@ def with_prediction(rows: DataFrame, model: TreeEnsemble, name: str = "predictio
 
 
 def with_version(rows: DataFrame, model: TreeEnsemble) -> DataFrame:
+    """Add the ``model_version`` that scores came from."""
     return rows.withColumn("model_version", F.lit(model.version).cast("bigint"))
 
 

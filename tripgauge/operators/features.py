@@ -102,12 +102,15 @@ class PreparedSplits:
     dictionary: DataFrame | None
 
     def split(self, *names: str) -> DataFrame:
+        """The rows of the named splits."""
         return self.rows.where(F.col("split").isin(*names))
 
     def vectors(self) -> DataFrame:
+        """Every row as an MLlib feature vector with its label."""
         return self.rows.select(*TRIP_KEYS, "split", feature_vector(self.features).alias("features"), "label")
 
     def test_labels(self) -> DataFrame:
+        """The test split's target as it was given, without any coding."""
         return self.split("test").select(*TRIP_KEYS, self.target)
 
 

@@ -20,6 +20,7 @@ def matching(rows: DataFrame, **wanted: object) -> DataFrame:
 
 
 def is_moving() -> Column:
+    """Whether a summarised trip had any speed above 0."""
     return F.coalesce(F.col("max_velocity") > 0, F.lit(False))
 
 

@@ -42,13 +42,12 @@ def merge_count_files(spark: SparkSession, data: Data = None, *, batches: int =
         table.write(start, 0)
 
     pending = files.join(ledger.read(), "file_id", "left_anti")
+    checked = materialize(check_count_lines(pending))
+    quarantine = AppendTable(spark, workspace.output("merged_counts/quarantine"), rejected_lines(checked).schema)
     n_spans, span = equal_spans([pending], batches)
-    first_batch = max(ledger.batches(), default=0) + 1
-    for batch in range(first_batch, first_batch + n_spans):
-        delivery = pending.where(span == batch - first_batch)
-        checked = materialize(check_count_lines(delivery))
-        rejects = rejected_lines(checked)
-        AppendTable(spark, workspace.output("merged_counts/quarantine"), rejects.schema).write(rejects, batch)
-        table.write(not_yet_applied(latest_counts(usable_lines(checked)), table.read(before=batch)), batch)
-        ledger.write(delivery, batch)
+    for batch, number in enumerate(range(n_spans), start=max(ledger.batches(), default=0) + 1):
+        lines = checked.where(span == number)
+        quarantine.write(rejected_lines(lines), batch)
+        table.write(not_yet_applied(latest_counts(usable_lines(lines)), table.read(before=batch)), batch)
+        ledger.write(pending.where(span == number), batch)
     return table.read().select("trip_id", *BRAKE_COUNTS, "line.file_id")

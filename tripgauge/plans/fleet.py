@@ -44,14 +44,17 @@ def register_sources(workspace: Workspace) -> dict[str, DataFrame]:
 
 
 def speed(workspace: Workspace) -> DataFrame:
+    """The raw speed samples."""
     return workspace.table("trip", *SPEED_COLUMNS)
 
 
 def engine(workspace: Workspace) -> DataFrame:
+    """The raw engine samples."""
     return workspace.table("drive", *ENGINE_COLUMNS)
 
 
 def counts(workspace: Workspace, measures: Sequence[str] = BRAKE_COUNTS) -> DataFrame:
+    """The event counts per trip id; by default those of hard brakes only."""
     return workspace.table("accel", "trip_id", *measures)
 
 
@@ -77,6 +80,7 @@ def labelled_trips(workspace: Workspace, *columns: str) -> DataFrame:
 
 
 def training_table(workspace: Workspace) -> DataFrame:
+    """Ids, the ten features and the label of every trip."""
     return labelled_trips(workspace, *FEATURES).select(*TRIP_KEYS, *FEATURES, SCORE)
 
 
@@ -87,12 +91,15 @@ def splits(workspace: Workspace, *columns: str) -> DataFrame:
 
 
 def prepared_splits(workspace: Workspace) -> PreparedSplits:
+    """The model's input, stored because fitting and measuring read it many times."""
     return prepare(materialize(splits(workspace, *FEATURES)))
 
 
 def registered_model(workspace: Workspace) -> TreeEnsemble:
+    """The current model of the source ``saved_models``."""
     return current_model(workspace.table("saved_models"))
 
 
 def checked_requests(workspace: Workspace) -> DataFrame:
+    """Each stored scoring request once, with its records or the reason it is rejected."""
     return check_requests(distinct_requests(workspace.table("scoring_requests")))

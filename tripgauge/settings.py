@@ -56,6 +56,7 @@ class Boosting:
 
     @property
     def wave_size(self) -> int:
+        """The number of trees that share their passes."""
         return max(1, round(self.wave_rate / self.learning_rate))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tripgauge.columns import BRAKE_COUNTS, EVENT_COUNTS
 from tripgauge.functions import csv_text
 from tripgauge.functions.values import computed_once
+from tripgauge.sources.deliveries import each_once
 
 _KNOWN = ("trip_id", *EVENT_COUNTS)
 _REQUIRED = ("trip_id", *BRAKE_COUNTS)
@@ -21,7 +22,7 @@ def _data_lines(files: DataFrame) -> DataFrame:
     header_line = F.regexp_replace(F.get("lines", 0), "\\A\ufeff", "")
     places = [F.nullif(F.array_position("header", name), F.lit(0)).cast("int").alias(name) for name in _KNOWN]
     return (
-        files.dropDuplicates(["file_id"])
+        each_once(files, "file_id")
         .withColumn("lines", csv_text.split_lines(F.col("content")))
         .withColumn("header", F.transform(csv_text.split_cells(header_line), csv_text.unquote))
         .withColumns({"width": F.array_size("header"), "places": F.struct(*places)})
@@ -57,8 +58,10 @@ def check_count_lines(files: DataFrame) -> DataFrame:
 
 
 def usable_lines(checked: DataFrame) -> DataFrame:
+    """The checked lines that passed, with their typed counts."""
     return checked.where(F.col("reason").isNull()).drop("reason", "line_text")
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
+    """The checked lines that failed, as they were written and with the reason."""
     return checked.where(F.col("reason").isNotNull()).select("file_id", "line_no", "reason", "line_text")

@@ -1,4 +1,4 @@
-"""Dividing stored tables into deliveries by ``received_at``, for jobs that work through them in order of arrival."""
+"""Deliveries: taking each of them once, and dividing stored tables into them by ``received_at``."""
 
 from __future__ import annotations
 
@@ -14,6 +14,18 @@ from pyspark.sql import functions as F
 from tripgauge.functions.times import epoch_seconds, month_start
 
 
+def each_once(delivered: DataFrame, key: str) -> DataFrame:
+    """One row per key, spread over the cores for parsing. A stream keeps every key, as a copy may come at any time.
+
+    Adaptive execution sizes partitions by their bytes, which leaves far too few for work as heavy as parsing.
+    """
+    distinct = delivered.dropDuplicates([key])
+    if delivered.isStreaming:
+        return distinct
+    n_tasks = max(delivered.sparkSession.sparkContext.defaultParallelism, delivered.rdd.getNumPartitions())
+    return distinct.repartition(n_tasks, F.xxhash64(key))
+
+
 def _arrivals(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, [table.select("received_at") for table in tables])
 
@@ -49,6 +61,7 @@ def arrived_before(month: date | None) -> Column:
 
 
 def arrived_in(month: date | None) -> Column:
+    """Whether a row came in the given one of :func:`arrival_months`."""
     if month is None:
         return F.col("received_at").isNull()
     return arrived_before((month + timedelta(days=31)).replace(day=1)) & ~arrived_before(month)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tripgauge.columns import BRAKE_COUNTS, SENSOR_FEATURES, TRIP_TABLE_COLUMNS, TRIP_TIMES
 from tripgauge.functions import json_text
 from tripgauge.functions.values import computed_once, plain_decimal
+from tripgauge.sources.deliveries import each_once
 
 REPLY_DECIMALS = 4
 
@@ -28,8 +29,8 @@ _RAW_RECORD = "struct<{}>".format(", ".join(f"{name}: variant" for name in RECOR
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """Each request once. On a stream this keeps every id seen, because a copy may come arbitrarily late."""
-    return requests.dropDuplicates(["request_id"])
+    """Each request of a table or stream once, however often it was delivered."""
+    return each_once(requests, "request_id")
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -104,6 +105,7 @@ def request_records(checked: DataFrame) -> DataFrame:
 
 
 def rejected_requests(checked: DataFrame) -> DataFrame:
+    """The checked requests that failed, as they were sent and with the reason."""
     return checked.where(F.col("reason").isNotNull()).select("request_id", "received_at", "reason", "payload")
 
 

@@ -30,6 +30,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def move(spark: SparkSession, path: str, target: str) -> None:
+    """Move a folder to a path that doesn't exist yet."""
     file_system, location = _locate(spark, path)
     _, destination = _locate(spark, target)
     file_system.mkdirs(destination.getParent())

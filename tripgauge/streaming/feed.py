@@ -42,9 +42,11 @@ class Feed:
         self.is_live = any(name in workspace.settings.inboxes for name in sources)
 
     def path(self, name: str) -> str:
+        """A path within the job's own folder."""
         return self.workspace.output(f"{self.job}/{name}")
 
     def stream(self, source: str) -> DataFrame:
+        """One of the job's sources as a stream, in its declared schema."""
         reader, settings = self.workspace.spark.readStream.schema(SCHEMAS[source]), self.workspace.settings
         if self.is_live:
             return reader.option("maxFilesPerTrigger", settings.files_per_batch).parquet(settings.inbox_path(source))
