@@ -20,8 +20,17 @@ RECOMMENDED_CONFIG = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On a cluster, stream state outgrows the executors' heaps.
+CLUSTER_CONFIG = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended configuration, overridden by ``config``."""
-    builder = SparkSession.builder.appName("tripgauge").config(map={**RECOMMENDED_CONFIG, **(config or {})})
+    is_local = master is not None and master.startswith("local")
+    settings = {**RECOMMENDED_CONFIG, **({} if is_local else CLUSTER_CONFIG), **(config or {})}
+    builder = SparkSession.builder.appName("tripgauge").config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
