@@ -116,6 +116,11 @@ def test_trees_draw_their_rows_independently():
     assert [first.mean(), second.mean(), (first & second).mean()] == pytest.approx([0.75, 0.75, 0.75**2], abs=0.01)
 
 
+@pytest.mark.parametrize(("rate", "depth", "size"), [(0.01, 3, 50), (0.0001, 3, 128), (0.01, 12, 1), (1.0, 3, 1)])
+def test_a_wave_is_bounded_by_its_rate_and_its_leaves(rate, depth, size):
+    assert Boosting(learning_rate=rate, max_depth=depth).wave_size == size
+
+
 def test_fitting_needs_rows(train):
     with pytest.raises(ModelError):
         boosting.fit(train.where("false"), FEATURES, ALL_ROWS)

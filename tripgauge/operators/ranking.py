@@ -29,6 +29,7 @@ from tripgauge.sources.storage import materialize
 ROW_ID = "_row_id"
 POSITION = "position"
 
+# Up to the first number of rows form a single range. More are cut finely, so that few of them need shuffling.
 ONE_RANGE_ROWS = 50_000
 ROWS_PER_RANGE = 1_000
 MAX_RANGES = 10_000

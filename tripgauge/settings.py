@@ -12,6 +12,9 @@ import yaml
 
 ENVIRONMENTS = Path(__file__).parent / "environments"
 
+# Fitting tallies a number for every two leaves of a wave, so this bounds what a task holds and sends.
+MAX_WAVE_LEAVES = 1024
+
 
 class SettingsError(ValueError):
     """The settings are missing, unreadable or incomplete."""
@@ -57,7 +60,7 @@ class Boosting:
     @property
     def wave_size(self) -> int:
         """The number of trees that share their passes."""
-        return max(1, round(self.wave_rate / self.learning_rate))
+        return max(1, min(round(self.wave_rate / self.learning_rate), MAX_WAVE_LEAVES // 2**self.max_depth))
 
 
 @dataclass(frozen=True)
