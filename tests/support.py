@@ -43,7 +43,7 @@ def run_sql(sql, folder):
     """Run SQL in DuckDB over the tables in a folder and return an Arrow table."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
-            if path.stem in SCHEMAS:
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
