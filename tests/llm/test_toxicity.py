@@ -8,12 +8,11 @@ from tests.llm.support import ODD_TEXTS, documents, tuples, with_clashes
 from tripgauge.llm import queries, toxicity
 from tripgauge.sources.tables import small_table
 
-TERMS = ["idiot*", "loser", "trash", "shut up"]
+WEIGHTS = {"idiot*": 2, "idio+": 1, "dumb+": 1, "loser": 1, "trash": 1, "shut up": 1}
 
 
 def matched(text):
-    found = toxicity.Matcher(TERMS, ["trash can", "idiot proof"]).densities(text)
-    return {TERMS[number] for number in found}
+    return set(toxicity.Matcher(toxicity.Lexicon(WEIGHTS, exceptions=["trash can", "idiot proof"])).densities(text))
 
 
 def labels_of(spark, rows):
@@ -32,6 +31,7 @@ def labels_of(spark, rows):
         ("l0$3r!!!", "loser"),
         ("1oser", "loser"),
         ("loser$$$", "loser"),
+        ("dumbo", "dumb+"),
         ("tr@sh", "trash"),
         ("shut,\n up", "shut up"),
         ("trash in the trash can", "trash"),
@@ -41,7 +41,7 @@ def test_disguises_are_seen_through(text, term):
     assert matched(text) == {term}
 
 
-@pytest.mark.parametrize("text", ["closer", "trashed", "the Trash-Can", "idiot proof", "shut the door up", "1 0 5 3"])
+@pytest.mark.parametrize("text", ["closer", "trashed", "the Trash-Can", "idiot proof", "shut it up", "dumb", "1053"])
 def test_harmless_text_has_no_matches(text):
     assert matched(text) == set()
 

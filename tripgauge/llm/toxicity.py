@@ -1,7 +1,8 @@
 """Toxicity by a weighted lexicon, matched with Aho-Corasick in text whose disguises have been folded away.
 
-A term is a word or phrase, or with ``*`` at its end the start of one. A match within an exception phrase doesn't
-count. The weights of the others are added up, normalised by the text's length and turned into a probability.
+A term is a word or phrase. With ``*`` at its end any letters may follow, and with ``+`` at least one must. Of the terms
+that start at a word the heaviest counts, unless it lies within an exception phrase. The weights are added up,
+normalised by the text's length and turned into a probability.
 """
 
 from __future__ import annotations
@@ -17,14 +18,15 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from tripgauge.llm.batches import map_texts
+from tripgauge.llm.batches import map_texts, utf8
 from tripgauge.llm.checkpoints import end_phase
 from tripgauge.llm.columns import draw
 
-# Common English abuse. These terms keep their weight unless labels speak against it.
+# Common English abuse. These terms have full weight, whatever the labels are.
 SEED_TERMS = (
     "asshole*",
     "bastard*",
@@ -40,6 +42,7 @@ SEED_TERMS = (
     "piece of shit",
     "scumbag*",
 )
+# Without labels: what a term of full weight adds to the log odds, and the log odds of a text without matches.
 SEED_WEIGHT = 4.0
 DEFAULT_BIAS = -3.0
 # Harmless phrases around words that can also be insults.
@@ -68,6 +71,10 @@ HOMOGLYPHS = {
 SUBSTITUTES = str.maketrans("01345789@$!", "oieastbgasi")
 
 STEM_LENGTHS = range(3, 9)
+# A learnt term is at least so many times as frequent in toxic documents as in clean ones.
+MIN_RATIO = 10.0
+# The odds that any one term of a corpus is toxic, before its counts are seen.
+PRIOR_ODDS = 1e-4
 # Matches count in full in a very short text, and half in one of three times so many words.
 LENGTH_SCALE = 100
 
@@ -107,35 +114,37 @@ class Lexicon:
 
 
 class Matcher:
-    """Finds all terms and exception phrases in one pass over a text."""
-
-    _EXCEPTION = -1
-
-    def __init__(self, terms: Sequence[str], exceptions: Sequence[str]) -> None:
-        meanings: dict[str, set[int]] = {}
-        for number, term in [*enumerate(terms), *[(self._EXCEPTION, phrase) for phrase in exceptions]]:
-            if words := folded_words(term):
-                pattern = " " + " ".join(words) + ("" if term.endswith("*") else " ")
+    """Finds all terms and exception phrases of a lexicon in one pass over a text."""
+
+    def __init__(self, lexicon: Lexicon) -> None:
+        # Exception phrases come first, and then the terms from the heaviest down.
+        self._entries = [*lexicon.exceptions, *sorted(lexicon.weights, key=lambda term: (-lexicon.weights[term], term))]
+        self._n_exceptions, self._automaton = len(lexicon.exceptions), ahocorasick.Automaton()
+        for number, entry in enumerate(self._entries):
+            if words := folded_words(entry):
+                pattern = " " + " ".join(words) + ("" if entry.endswith(("*", "+")) else " ")
                 # 1 and capital I fold to i, but may as well stand for l.
-                for spelling in (pattern, pattern.replace("l", "i")):
-                    meanings.setdefault(spelling, set()).add(number)
-        self._automaton = ahocorasick.Automaton()
-        for spelling, numbers in meanings.items():
-            self._automaton.add_word(spelling, (len(spelling), sorted(numbers)))
+                for spelling in {pattern, pattern.replace("l", "i")}:
+                    self._automaton.add_word(spelling, [*self._automaton.get(spelling, []), (number, len(spelling))])
         self._automaton.make_automaton()
 
-    def densities(self, text: str | None) -> dict[int, float]:
-        """For the number of each term that occurs outside exception phrases, its count normalised by length."""
+    def densities(self, text: str | None) -> dict[str, float]:
+        """For each term that counts somewhere in a text, how often it does, normalised by the text's length."""
         words = folded_words(text)
-        found = self._automaton.iter(f" {' '.join(words)} ") if len(self._automaton) else ()
-        matches = [(end - length, number, end) for end, (length, numbers) in found for number in numbers]
-        counts, excepted_until = Counter(), -1
-        for _, number, end in sorted(matches):
-            if number == self._EXCEPTION:
-                excepted_until = max(excepted_until, end + 1)
+        folded = f" {' '.join(words)} "
+        found = self._automaton.iter(folded) if len(self._automaton) else ()
+        matches = sorted((last + 1 - size, number, last + 1) for last, entries in found for number, size in entries)
+        counted: dict[int, str] = {}
+        excepted_until = 0
+        for start, number, end in matches:
+            if self._entries[number].endswith("+") and folded[end] == " ":
+                continue
+            if number < self._n_exceptions:
+                excepted_until = max(excepted_until, folded.index(" ", end - 1) + 1)
             elif end > excepted_until:
-                counts[number] += 1
-        return {number: count / math.sqrt(1 + len(words) / LENGTH_SCALE) for number, count in counts.items()}
+                counted.setdefault(start, self._entries[number])
+        norm = math.sqrt(1 + len(words) / LENGTH_SCALE)
+        return {term: count / norm for term, count in Counter(counted.values()).items()}
 
 
 def _probability(log_odds: np.ndarray) -> np.ndarray:
@@ -149,7 +158,7 @@ def with_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     """
 
     def score(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        matcher, weights = Matcher(list(lexicon.weights), lexicon.exceptions), list(lexicon.weights.values())
+        matcher, weights = Matcher(lexicon), lexicon.weights
         for texts in slices:
             matches = map(matcher.densities, texts.to_pylist())
             sums = [sum(weights[term] * density for term, density in found.items()) for found in matches]
@@ -163,18 +172,19 @@ def train_lexicon(
     labels: DataFrame,
     *,
     documents_per_label: int = 6000,
-    max_terms: int = 1000,
+    max_terms: int = 2000,
     seeds: Sequence[str] = SEED_TERMS,
     exceptions: Sequence[str] = EXCEPTIONS,
 ) -> Lexicon:
     """Learn terms and weights from the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-    Words and word starts that are far more common in toxic documents become candidates, and a sparse logistic
-    regression weighs them. Copies of a text count once. Without labels the lexicon is that of the seeds.
+    Words and word starts weigh by how much more common they are in toxic documents, and by how unlikely that is to be
+    chance. A logistic regression then sets the scale of the weights and the bias. Copies of a text, and most near
+    copies, count once. Without labels the lexicon is that of the seeds.
 
     Args:
         documents_per_label: The most toxic and the most clean documents to learn from, drawn by the hash of their id.
-        max_terms: The most candidates besides the seeds.
+        max_terms: The most terms besides the seeds.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
     totals = labels.agg(*[F.count_if(F.col("toxic") == label) for label in (0, 1)]).first()
@@ -185,58 +195,86 @@ def train_lexicon(
         for label, total in enumerate(totals)
     )
     drawn = documents.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
-    sample = end_phase(drawn.select("text", "toxic").distinct())
-    terms = list(dict.fromkeys([*seeds, *_candidates(sample, max_terms)]))
+    sample = _without_copies(end_phase(drawn.select("text", "toxic").distinct()))
+    candidates = Lexicon(_candidates(sample, max_terms) | dict.fromkeys(seeds, 1.0), exceptions=exceptions)
 
     def match(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        matcher, found = Matcher(terms, exceptions), pa.list_(pa.struct({"term": pa.int32(), "density": pa.float32()}))
-        for texts in slices:
-            yield pa.array([list(matcher.densities(text).items()) for text in texts.to_pylist()], found)
+        matcher, found = Matcher(candidates), pa.map_(pa.string(), pa.float64())
+        return (pa.array([[*matcher.densities(text).items()] for text in texts.to_pylist()], found) for texts in slices)
 
-    matches = map_texts("text", match, "array<struct<term: int, density: float>>")
-    examples = sample.select("toxic", matches.alias("matches"), F.xxhash64("text").alias("order")).toArrow()
-    priors = np.array([SEED_WEIGHT * (term in seeds) for term in terms])
+    examples = sample.select("toxic", map_texts("text", match, "map<string, double>")).collect()
+    weights = {term: candidates.weights[term] for term in sorted({*seeds, *_telling_where_counted(examples)})}
+    sums = np.array([sum(weights.get(term, 0) * density for term, density in found.items()) for _, found in examples])
     # The smaller the share of a label's documents that was drawn, the more each of them counts.
+    is_toxic = np.array([label for label, _ in examples], int)
     stands_for = np.maximum(np.array(totals) / documents_per_label, 1)
-    bias, weights = _fit_weights(examples.sort_by("order"), priors, stands_for / stands_for.min())
-    return Lexicon({term: weight for term, weight in zip(terms, weights.tolist()) if weight > 0}, bias, exceptions)
+    bias, scale = _calibrate(sums, is_toxic, (stands_for / stands_for.min())[is_toxic])
+    return Lexicon({term: scale * weight for term, weight in weights.items()}, bias, exceptions)
 
 
-def _terms_in(text: str | None) -> list[str]:
-    words = set(folded_words(text))
-    return [*words, *{f"{word[:n]}*" for word in words for n in STEM_LENGTHS if n <= len(word)}]
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """One text per label and least hash of three words in a row. Near copies would make their rare words look toxic."""
 
+    def least_hash(text: bytes) -> int:
+        words = text.split()
+        return min(map(xxh3_64_intdigest, [text, *map(b" ".join, zip(words, words[1:], words[2:]))])) >> 1
 
-def _candidates(sample: DataFrame, max_terms: int, min_documents: int = 3, min_ratio: float = 10.0) -> list[str]:
-    """The terms held by ``min_ratio`` times the share of toxic documents as of clean ones, the best attested first."""
+    def least_hashes(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (pa.array(map(least_hash, utf8(texts)), pa.int64()) for texts in slices)
 
-    def list_terms(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (pa.array(map(_terms_in, texts.to_pylist()), pa.list_(pa.string())) for texts in slices)
+    hashed = sample.withColumn("least_hash", map_texts("text", least_hashes, "long"))
+    return end_phase(hashed.groupBy("toxic", "least_hash").agg(F.min("text").alias("text")))
 
-    by_label = [F.count_if(F.col("toxic") == label).alias(name) for label, name in enumerate(["in_clean", "in_toxic"])]
-    n_clean, n_toxic = sample.agg(*by_label).first()
-    held = sample.select("toxic", F.explode(map_texts("text", list_terms, "array<string>")).alias("term"))
-    ratio = F.col("in_toxic") / max(n_toxic, 1) * (n_clean + 1) / (F.col("in_clean") + 1)
-    telling = held.groupBy("term").agg(*by_label).where((F.col("in_toxic") >= min_documents) & (ratio >= min_ratio))
-    best = telling.orderBy(F.desc(F.col("in_toxic") * F.log(ratio)), "term").limit(max_terms)
-    return [row.term for row in best.collect()]
 
+def _stems(words: DataFrame) -> DataFrame:
+    """The summed counts of the word starts at which words branch, so that a lone word never stands for others."""
+    lengths = words.withColumn("n", F.explode(F.lit(list(STEM_LENGTHS)))).where(F.col("n") < F.length("term"))
+    stem, following = F.concat(F.left("term", "n"), F.lit("+")), F.ascii(F.substr("term", F.col("n") + 1, F.lit(1)))
+    sums = [F.sum(name).alias(name) for name in ("in_toxic", "in_all")]
+    stems = lengths.groupBy(stem.alias("term")).agg(*sums, (F.min(following) < F.max(following)).alias("branches"))
+    return stems.where("branches").drop("branches")
 
-def _fit_weights(
-    examples: pa.Table, priors: np.ndarray, label_weights: np.ndarray, penalty: float = 0.3, steps: int = 1000
-) -> tuple[float, np.ndarray]:
-    """Logistic regression by proximal RMSProp. Weights stay at 0 or above, and pay for leaving their priors."""
-    toxic, matches = examples["toxic"].to_numpy(), examples["matches"].combine_chunks()
-    rows = matches.value_parent_indices().to_numpy()
-    terms, densities = (column.to_numpy() for column in matches.flatten().flatten())
-    bias, weights, bias_squares, squares = DEFAULT_BIAS, priors, 1.0, np.ones(len(priors))
+
+def _candidates(sample: DataFrame, max_terms: int) -> dict[str, float]:
+    """The terms that best tell toxic documents from clean ones, with weights below 1."""
+
+    def list_words(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in slices:
+            yield pa.array([set(folded_words(text)) for text in texts.to_pylist()], pa.list_(pa.string()))
+
+    held = sample.select("toxic", F.explode(map_texts("text", list_words, "array<string>")).alias("term"))
+    words = end_phase(held.groupBy("term").agg(F.sum("toxic").alias("in_toxic"), F.count("*").alias("in_all")))
+    in_toxic, in_clean = F.col("in_toxic"), F.col("in_all") - F.col("in_toxic")
+    n_toxic, n_clean = words.agg(F.sum(in_toxic), F.sum(in_clean)).first()
+    if not (n_toxic and n_clean):
+        return {}
+
+    def surprise(count: Column, total: int) -> Column:
+        return F.zeroifnull(count * F.log(count / F.col("in_all") * ((n_toxic + n_clean) / total)))
+
+    ratio = (in_toxic / n_toxic) / ((in_clean + 0.5) / n_clean)
+    log_likelihood_ratio = surprise(in_toxic, n_toxic) + surprise(in_clean, n_clean)
+    weight = ratio / (ratio + MIN_RATIO) / (1 + F.exp(-log_likelihood_ratio) / PRIOR_ODDS)
+    telling = words.union(_stems(words)).where((ratio >= MIN_RATIO) & (weight >= 0.1))
+    return dict(telling.select("term", weight.alias("weight")).orderBy(F.desc("weight"), "term").head(max_terms))
+
+
+def _telling_where_counted(examples: Sequence[tuple[int, Mapping[str, float]]]) -> list[str]:
+    """The terms that still tell the labels apart at the words that no heavier term takes from them."""
+    n_toxic, totals = sum(label for label, _ in examples), (Counter(), Counter())
+    for label, found in examples:
+        totals[label].update(found)
+    least = MIN_RATIO * n_toxic / max(len(examples) - n_toxic, 1)
+    return [term for term, total in totals[1].items() if total >= least * totals[0][term]]
+
+
+def _calibrate(sums: np.ndarray, is_toxic: np.ndarray, counts: np.ndarray, steps: int = 200) -> list[float]:
+    """Bias and scale of a logistic regression on the sums, drawn towards the defaults, by damped Newton steps."""
+    inputs, prior = np.column_stack([np.ones(len(sums)), sums]), np.array([DEFAULT_BIAS, SEED_WEIGHT])
+    fitted = prior
     for _ in range(steps):
-        log_odds = bias + np.bincount(rows, weights[terms] * densities, len(toxic))
-        errors = (_probability(log_odds) - toxic) * label_weights[toxic]
-        bias_slope = errors.sum() + bias - DEFAULT_BIAS
-        slopes = np.bincount(terms, errors[rows] * densities, len(priors))
-        bias_squares, squares = 0.98 * bias_squares + bias_slope**2 + 1, 0.98 * squares + slopes**2 + 1
-        bias -= bias_slope / math.sqrt(bias_squares)
-        moved = weights - slopes / np.sqrt(squares) - priors
-        weights = np.maximum(priors + np.sign(moved) * np.maximum(np.abs(moved) - penalty / np.sqrt(squares), 0), 0)
-    return float(bias), weights
+        expected = _probability(inputs @ fitted)
+        slope = inputs.T @ (counts * (expected - is_toxic)) + fitted - prior
+        step = np.linalg.solve(inputs.T * (counts * expected * (1 - expected)) @ inputs + np.eye(2), slope)
+        fitted = fitted - step / (1 + np.abs(step).max())
+    return fitted.tolist()
