@@ -1,6 +1,8 @@
 """Boosting, checked against a brute-force version and against MLlib's."""
 
+import logging
 from dataclasses import replace
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +14,13 @@ from pyspark.sql import functions as F
 from tests.support import as_if_large, dicts_of, rows_of
 from tripgauge import Boosting
 from tripgauge.functions.metrics import rmse
+from tripgauge.functions.values import random_order
 from tripgauge.models import boosting
 from tripgauge.models.classifier import fit_classifier, two_sided_stages
 from tripgauge.models.ensemble import Node, TreeEnsemble, Trips
 from tripgauge.models.registry import ModelError, ModelStore
 from tripgauge.models.scoring import with_prediction
-from tripgauge.models.tallies import Draft
+from tripgauge.models.tallies import Draft, histograms
 from tripgauge.plans.fleet import prepared_splits
 from tripgauge.sources.tables import SchemaError, small_table
 from tripgauge.workspace import Workspace
@@ -45,7 +48,7 @@ def leaf_of(node, row):
     return node
 
 
-def brute_force_tree(rows, depth, settings):
+def brute_force_tree(rows, depth, settings, features=FEATURES):
     """Try every threshold with missing values on either side. Rows carry their ``residual``."""
 
     def merit(part):
@@ -53,7 +56,7 @@ def brute_force_tree(rows, depth, settings):
 
     weight = settings.learning_rate * sum(row["residual"] for row in rows) / (len(rows) + settings.l2_penalty)
     best, best_gain = None, boosting.MIN_GAIN
-    for name in FEATURES if depth else ():
+    for name in features if depth else ():
         for threshold in sorted({row[name] for row in rows if row[name]}):
             for missing_is_less in (True, False):
                 sides = {True: [], False: []}
@@ -61,10 +64,10 @@ def brute_force_tree(rows, depth, settings):
                     sides[row[name] < threshold if row[name] else missing_is_less].append(row)
                 gain = merit(sides[True]) + merit(sides[False]) - merit(rows)
                 if min(map(len, sides.values())) >= settings.min_leaf_rows and gain > best_gain:
-                    best, best_gain = (name, threshold, missing_is_less, sides), gain
+                    best, best_gain = (name, threshold, missing_is_less, sides.values()), gain
     if best is None:
         return Node(weight)
-    return Node(weight, *best[:3], *[brute_force_tree(part, depth - 1, settings) for part in best[3].values()])
+    return Node(weight, *best[:3], *[brute_force_tree(part, depth - 1, settings, features) for part in best[3]])
 
 
 def with_residuals(train):
@@ -73,23 +76,59 @@ def with_residuals(train):
     return [{**row, "residual": row["label"] - mean} for row in rows]
 
 
-def test_one_tree_per_wave_is_textbook_boosting(train):
+def test_a_fit_is_textbook_boosting(train):
     rows = with_residuals(train)
     for _ in range(ALL_ROWS.rounds):
         tree = brute_force_tree(rows, ALL_ROWS.max_depth, ALL_ROWS)
         for row in rows:
             row["residual"] -= leaf_of(tree, row).weight
 
-    model = boosting.fit(train, FEATURES, replace(ALL_ROWS, wave_rate=0))
+    model = boosting.fit(train, FEATURES, ALL_ROWS)
     residuals = dict(rows_of(with_prediction(train, model).selectExpr("trip_id", "label - prediction")))
     assert residuals == pytest.approx({row["trip_id"]: row["residual"] for row in rows}, abs=1e-5)
 
 
-def test_each_tree_of_a_wave_is_weighted_by_what_all_earlier_trees_leave(train, monkeypatch):
-    monkeypatch.setattr(boosting, "MAX_RECENT_TREES", 10)
+def test_with_production_settings_each_tree_is_the_best_for_what_all_earlier_ones_leave(train, monkeypatch):
+    settings, drafts, draw = Boosting(rounds=130), [], boosting._Grower.draw
+    monkeypatch.setattr(boosting._Grower, "draw", lambda *given: drafts.append(draw(*given)) or drafts[-1])
+    model = boosting.fit(train, FEATURES, settings)
+    rows = with_residuals(train.withColumn("row_hash", random_order(settings.seed, "label", "vehicle_id", "trip_id")))
+    hashes = np.array([row["row_hash"] for row in rows]).view(np.uint64)
+    for draft, tree in zip(drafts, model.trees, strict=True):
+        drawn = list(compress(rows, draft.draws(hashes)))
+        best = brute_force_tree(drawn, settings.max_depth, settings, [FEATURES[number] for number in draft.features])
+        weights = [leaf_of(best, row).weight for row in drawn]
+        assert [leaf_of(tree, row).weight for row in drawn] == pytest.approx(weights, abs=1e-6)
+        for row in rows:
+            row["residual"] -= leaf_of(tree, row).weight
+
+
+@pytest.mark.parametrize("settings", [Boosting(rounds=30), Boosting(rounds=8, learning_rate=0.3, max_depth=5)])
+def test_working_ahead_saves_passes_and_changes_no_tree(spark, sample_fleet, monkeypatch, settings):
+    splits, passes = prepared_splits(Workspace(spark, sample_fleet)), []
+    monkeypatch.setattr(boosting, "histograms", lambda *given: passes.append(1) or histograms(*given))
+    ahead, n_passes = boosting.fit(splits.split("train"), splits.features, settings), len(passes)
+    monkeypatch.setattr(boosting, "AHEAD_NODES", 1)
+    assert boosting.fit(splits.split("train"), splits.features, settings).trees == ahead.trees
+    assert n_passes < len(passes) - n_passes == settings.rounds * settings.max_depth
+
+
+def test_errors_are_logged_while_the_fit_runs_and_valid_rows_shape_no_tree(train, monkeypatch, caplog):
+    monkeypatch.setattr(boosting, "STAGE_TREES", 2)
+    caplog.set_level(logging.INFO, boosting.log.name)
+    valid = train.withColumn("label", -F.col("label"))
+    for model in boosting.boost(train, FEATURES, ALL_ROWS, valid=valid):
+        error = rmse(F.col("label"), F.col("prediction"))
+        errors = [with_prediction(rows, model).agg(error).first()[0] for rows in (train, valid)]
+        assert caplog.records[-1].args == pytest.approx((len(model.trees), *errors))
+    assert model.trees == boosting.fit(train, FEATURES, ALL_ROWS).trees
+
+
+def test_each_tree_is_weighted_by_what_all_earlier_trees_leave(train, monkeypatch):
+    monkeypatch.setattr(boosting, "STAGE_TREES", 10)
     settings = replace(ALL_ROWS, rounds=18, learning_rate=0.1, feature_share=0.7)
     model, rows = boosting.fit(train, FEATURES, settings), with_residuals(train)
-    assert settings.wave_size == 5 and len(model.trees) == 18
+    assert len(model.trees) == 18
     for tree in model.trees:
         assert max(map(len, tree.paths())) <= settings.max_depth + 1
         assert len({node.feature for path in tree.paths() for node in path[:-1]}) <= 2
@@ -116,11 +155,6 @@ def test_trees_draw_their_rows_independently():
     assert [first.mean(), second.mean(), (first & second).mean()] == pytest.approx([0.75, 0.75, 0.75**2], abs=0.01)
 
 
-@pytest.mark.parametrize(("rate", "depth", "size"), [(0.01, 3, 50), (0.0001, 3, 128), (0.01, 12, 1), (1.0, 3, 1)])
-def test_a_wave_is_bounded_by_its_rate_and_its_leaves(rate, depth, size):
-    assert Boosting(learning_rate=rate, max_depth=depth).wave_size == size
-
-
 def test_fitting_needs_rows(train):
     with pytest.raises(ModelError):
         boosting.fit(train.where("false"), FEATURES, ALL_ROWS)

@@ -1,19 +1,22 @@
 """Gradient-boosted regression trees under squared error, fitted by repeated aggregation over the training rows.
 
 This is stochastic gradient boosting (Friedman, 2002) with binned splits and a learnt side for missing values (Chen
-and Guestrin, 2016). MLlib's ``GBTRegressor`` takes no missing values, can't continue a model or wait out a patience,
-and passes over the rows once per level of every tree: 3,000 times for the production model.
-
-Here the trees of a *wave* share their passes. They choose their splits together, each on its own rows and features,
-from the residuals at the wave's start. Their leaf weights are then set strictly one tree after the other, each from
-the residuals that all earlier trees leave. With one tree per wave this is the textbook algorithm.
+and Guestrin, 2016). Every tree takes its splits and weights from the residuals that all earlier trees leave. MLlib's
+``GBTRegressor`` takes no missing values, and can't continue a model or wait out a patience.
+
+Growing one level per pass would take 3,000 passes for the production model. So a pass also works ahead: it tallies
+*drafts* of the next trees, each on the residuals that the drafts before it leave, and every draft is then grown again
+from its tallies. A tree is final only if those tallies prove to be the true ones: no draft before it has changed, nor
+any of its own upper splits. The others are better guesses for the next pass. How far ahead a pass works decides the
+number of passes, and never the model.
 """
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,8 +26,8 @@ from tripgauge.columns import TRIP_KEYS
 from tripgauge.functions.values import random_order
 from tripgauge.models.ensemble import Node, TreeEnsemble
 from tripgauge.models.registry import ModelError
-from tripgauge.models.scoring import predict, with_prediction
-from tripgauge.models.tallies import Draft, histograms, leaf_overlaps, tally
+from tripgauge.models.scoring import with_prediction
+from tripgauge.models.tallies import Binning, Draft, histograms
 from tripgauge.operators.features import zeros_as_missing
 from tripgauge.operators.ranking import values_at, with_row_ids
 from tripgauge.settings import Boosting
@@ -32,107 +35,157 @@ from tripgauge.sources.storage import materialize
 
 MIN_TASK_ROWS = 2_000
 MAX_TASK_ROWS = 2_000_000
-# Tasks apply the latest trees on the fly; after this many, the stored residuals are brought up to date instead.
-MAX_RECENT_TREES = 200
+# After so many trees the stored residuals are brought up to date, and the errors logged.
+STAGE_TREES = 50
+# A pass works ahead until a task's rows times its drafts, or the nodes tallied, reach these numbers.
+AHEAD_ROWS = 2_000_000
+AHEAD_NODES = 256
 MIN_GAIN = 1e-6
 
+log = logging.getLogger(__name__)
+
 
 def fit(
-    train: DataFrame, features: Sequence[str], settings: Boosting, start: TreeEnsemble | None = None
+    train: DataFrame,
+    features: Sequence[str],
+    settings: Boosting,
+    start: TreeEnsemble | None = None,
+    valid: DataFrame | None = None,
 ) -> TreeEnsemble:
-    """Fit a model to the rows' ``label``, starting from its mean or adding to the unchanged trees of ``start``."""
-    *_, model = boost(train, features, settings, start)
+    """Fit a model to the rows' ``label``, starting from its mean or adding to the unchanged trees of ``start``.
+
+    Given ``valid`` rows, which never shape a tree, the RMSE of both is logged while the fit runs.
+    """
+    *_, model = boost(train, features, settings, start, valid)
     return model
 
 
 def boost(
-    train: DataFrame, features: Sequence[str], settings: Boosting, start: TreeEnsemble | None = None
+    train: DataFrame,
+    features: Sequence[str],
+    settings: Boosting,
+    start: TreeEnsemble | None = None,
+    valid: DataFrame | None = None,
 ) -> Iterator[TreeEnsemble]:
-    """Like :func:`fit`, but yield the model after every wave, so that the caller can watch it or stop early."""
+    """Like :func:`fit`, but yield the model after every fifty trees, so that the caller can watch it or stop early."""
     train = with_row_ids(train)
-    n_rows, mean_label = train.agg(F.count("*"), F.avg("label")).first()
+    n_rows, mean_label, top_label = train.agg(F.count("*"), F.avg("label"), F.max(F.abs("label"))).first()
     if not n_rows:
         raise ModelError("There are no rows to train on")
     model = start or TreeEnsemble(mean_label, tuple(features))
-    cuts = _candidate_cuts(train, features, settings.max_bins)
+    grower = _Grower(_binning(train, features, settings.max_bins), settings, 2.0 ** (math.frexp(top_label)[1] - 25))
+
+    def stored(rows: DataFrame, is_train: bool) -> DataFrame:
+        return with_prediction(rows, model).select(
+            grower.binning.bins().alias("bins"),
+            (F.rint((F.col("label") - F.col("prediction")) / grower.unit) * grower.unit).alias("residual"),
+            random_order(settings.seed, "label", *TRIP_KEYS).alias("row_hash"),
+            F.lit(is_train).alias("is_train"),
+        )
 
     cores = train.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(min(cores, math.ceil(n_rows / MIN_TASK_ROWS) + 1), math.ceil(n_rows / MAX_TASK_ROWS))
-    rows = with_prediction(train, model).select(
-        F.struct(*[F.col(name).cast("double").alias(name) for name in features]).alias("inputs"),
-        (F.col("label") - F.col("prediction")).alias("residual"),
-        random_order(settings.seed, "label", *TRIP_KEYS).alias("row_hash"),
-    )
-    rows, recent = materialize(rows.repartition(n_tasks)), TreeEnsemble(0.0, tuple(features))
-
-    generator = np.random.default_rng([settings.seed, len(model.trees)])
-    for done in range(0, settings.rounds, settings.wave_size):
-        if len(recent.trees) >= MAX_RECENT_TREES:
-            rows = materialize(rows.withColumn("residual", F.col("residual") - predict(recent, F.col("inputs"))))
-            recent = recent.first_trees(0)
-        drafts = [_draw(generator, features, settings) for _ in range(min(settings.wave_size, settings.rounds - done))]
-        _grow(drafts, cuts, settings, partial(tally, rows, n_tasks, recent))
-        wave = TreeEnsemble(0.0, tuple(features), tuple(draft.tree for draft in drafts))
-        model, recent = model.followed_by(wave), recent.followed_by(wave)
+    rows = stored(train, True) if valid is None else stored(train, True).union(stored(valid, False))
+    rows, depth = materialize(rows.repartition(n_tasks)), settings.max_depth - 1
+    n_ahead = max(1, min(max(AHEAD_ROWS * n_tasks // n_rows, settings.max_depth), AHEAD_NODES >> depth))
+
+    generator, drafts, recent = np.random.default_rng([settings.seed, len(model.trees)]), [], []
+    for done in range(0, settings.rounds, STAGE_TREES):
+        n_left, training = settings.rounds - done, rows.where("is_train")
+        while len(recent) < min(STAGE_TREES, n_left):
+            drafts += [grower.draw(generator) for _ in range(min(n_ahead, n_left - len(recent)) - len(drafts))]
+            n_final = grower.revise(drafts, histograms(training, n_tasks, grower.binning, recent, drafts, depth))
+            recent, drafts = recent + [draft.tree for draft in drafts[:n_final]], drafts[n_final:]
+
+        stage, recent = tuple(recent[:STAGE_TREES]), recent[STAGE_TREES:]
+        rows = materialize(rows.withColumn("residual", grower.binning.residual_after(stage)))
+        model = model.followed_by(TreeEnsemble(0.0, tuple(features), stage))
+        if valid is not None:
+            squares = [F.when(F.col("is_train") == flag, F.col("residual") ** 2) for flag in (True, False)]
+            errors = rows.agg(*[F.sqrt(F.avg(square)) for square in squares]).first()
+            log.info("Boosting round %d: train RMSE %s, validation RMSE %s", done + len(stage), *errors)
         yield model
 
 
-def _candidate_cuts(train: DataFrame, features: Sequence[str], max_bins: int) -> dict[str, np.ndarray]:
-    """Thresholds at each feature's exact quantiles, filled up with infinity to one length.
+def _binning(train: DataFrame, features: Sequence[str], max_bins: int) -> Binning:
+    """Thresholds at each feature's exact quantiles.
 
     They lie a hair below those values, so that rounding noise in a recomputed mean can't move a trip across one.
     """
     quantiles = values_at(
         zeros_as_missing(train, features), features, lambda n: [1 + i * n // max_bins for i in range(max_bins)]
     )
-    cuts = {name: np.unique(values - 1e-9 * np.abs(values)) for name, values in quantiles.items()}
-    return {name: np.append(found, [np.inf] * (max_bins + 1 - len(found))) for name, found in cuts.items()}
-
-
-def _draw(generator: np.random.Generator, features: Sequence[str], settings: Boosting) -> Draft:
-    chosen = generator.permutation(len(features))[: max(1, int(settings.feature_share * len(features)))]
-    multiplier = generator.integers(2**64, dtype=np.uint64) | np.uint64(1)
-    return Draft(Node(), [features[index] for index in sorted(chosen)], settings.row_share, multiplier)
-
-
-def _grow(drafts: Sequence[Draft], cuts: Mapping[str, np.ndarray], settings: Boosting, over_rows: Callable) -> None:
-    """Grow one wave, in a pass per level and one more for the weights."""
-    for _ in range(settings.max_depth):
-        for draft, tallies in zip(drafts, over_rows(partial(histograms, drafts, cuts))):
-            _split_leaves(draft, tallies, np.array([cuts[name] for name in draft.features]), settings)
-
-    residual_sums, overlaps = over_rows(partial(leaf_overlaps, drafts))
-    overlaps, first = overlaps.reshape(len(residual_sums), -1), 0
-    for draft in drafts:
-        leaves = draft.tree.leaves()
-        own, first = slice(first, first + len(leaves)), first + len(leaves)
-        _set_weights(draft.tree, zip(residual_sums[own], overlaps.diagonal()[own]), settings)
-        residual_sums = residual_sums - overlaps[:, own] @ [leaf.weight for leaf in leaves]
-
-
-def _split_leaves(draft: Draft, tallies: np.ndarray, cuts: np.ndarray, settings: Boosting) -> None:
-    """Give each leaf the test, and the side for missing values, that lowers the squared error most, if any does."""
-    leaves = draft.tree.leaves()
-    by_bin = tallies.reshape(len(cuts), 2, len(leaves), -1).transpose(1, 2, 0, 3)
-    whole, below = by_bin.sum(axis=-1)[..., None, None], by_bin[..., :-1].cumsum(axis=-1)
-    less = np.stack([below + by_bin[..., -1:], below], axis=-1)
-
-    def merit(counts: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        return sums**2 / (np.maximum(counts, 1) + settings.l2_penalty)
-
-    allowed = (np.minimum(less[0], whole[0] - less[0]) >= settings.min_leaf_rows) & np.isfinite(cuts)[..., None]
-    for leaf, gains in zip(leaves, allowed * (merit(*less) + merit(*(whole - less)) - merit(*whole))):
-        feature, cut, side = best = np.unravel_index(gains.argmax(), gains.shape)
-        if gains[best] > MIN_GAIN:
-            leaf.feature, leaf.threshold = draft.features[feature], float(cuts[feature, cut])
-            leaf.missing_is_less, leaf.less, leaf.not_less = bool(side == 0), Node(), Node()
-
-
-def _set_weights(node: Node, leaf_totals: Iterator[tuple[float, float]], settings: Boosting) -> np.ndarray:
-    """Weigh every node by the shrunken mean residual of its rows, and return their residual sum and number."""
-    if node.feature is None:
-        totals = np.array(next(leaf_totals))
-    else:
-        totals = _set_weights(node.less, leaf_totals, settings) + _set_weights(node.not_less, leaf_totals, settings)
-    node.weight = float(settings.learning_rate * totals[0] / (max(totals[1], 1) + settings.l2_penalty))
-    return totals
+    cuts = [np.unique(values - 1e-9 * np.abs(values)) for values in quantiles.values()]
+    return Binning(features, np.array([np.append(found, [np.inf] * (max_bins + 1 - len(found))) for found in cuts]))
+
+
+@dataclass(frozen=True)
+class _Grower:
+    """Grows trees from tallies.
+
+    Residuals and weights are whole multiples of ``unit``, a little finer than single precision at the labels' scale.
+    Doubles add those up exactly, so neither the order of rows nor the way to a sum decides between equal splits.
+    """
+
+    binning: Binning
+    settings: Boosting
+    unit: float
+
+    def draw(self, generator: np.random.Generator) -> Draft:
+        n_features = len(self.binning.features)
+        chosen = generator.permutation(n_features)[: max(1, int(self.settings.feature_share * n_features))]
+        multiplier = int(generator.integers(2**64, dtype=np.uint64)) | 1
+        return Draft(Node(), sorted(chosen.tolist()), self.settings.row_share, multiplier)
+
+    def revise(self, drafts: Sequence[Draft], tallies: Sequence[np.ndarray]) -> int:
+        """Grow every draft again, and return how many of the first ones are now final."""
+        n_final, are_true = 0, True
+        for draft, of_draft in zip(drafts, tallies):
+            tree, is_whole = self._regrow(draft, of_draft)
+            n_final += are_true and is_whole
+            draft.tree, are_true = tree, are_true and is_whole and tree == draft.tree
+        return n_final
+
+    def _regrow(self, draft: Draft, tallies: np.ndarray) -> tuple[Node, bool]:
+        """The best tree that the tallies can tell, and whether they were taken for just that tree's nodes."""
+        top = draft.tree.cut_at(self.settings.max_depth - 1)
+        by_node: dict[int, np.ndarray] = {}
+        for number, path in enumerate(top.paths()):
+            by_node |= {id(node): by_node.get(id(node), 0) + tallies[:, number] for node in path}
+        stumps = dict(zip(by_node, self._best_stumps(np.array(list(by_node.values())), draft.features)))
+
+        def grow(guess: Node, depth: int) -> tuple[Node, bool]:
+            node = stumps[id(guess)]
+            if node.feature is None or depth == self.settings.max_depth:
+                return node, True
+            if node.feature != guess.feature:
+                return node, False
+            # Under a threshold that has only moved, the subtrees of the old one are still a good guess.
+            (node.less, lower), (node.not_less, upper) = grow(guess.less, depth + 1), grow(guess.not_less, depth + 1)
+            is_same = (node.threshold, node.missing_is_less) == (guess.threshold, guess.missing_is_less)
+            return node, is_same and lower and upper
+
+        return grow(top, 1)
+
+    def _best_stumps(self, tallies: np.ndarray, features: Sequence[int]) -> Iterator[Node]:
+        """For each node the test, and the side for missing values, that lowers the squared error most, if any does."""
+        settings, cuts, by_bin = self.settings, self.binning.cuts[features], tallies.transpose(2, 0, 1, 3)
+        whole, below = by_bin[:, :, 0].sum(axis=-1), by_bin[..., :-1].cumsum(axis=-1)
+        less = np.stack([below + by_bin[..., -1:], below], axis=-1)
+        rest = whole[..., None, None, None] - less
+
+        def merit(counts: np.ndarray, sums: np.ndarray) -> np.ndarray:
+            return sums**2 / (np.maximum(counts, 1) + settings.l2_penalty)
+
+        def leaf(count: float, total: float) -> Node:
+            weight = settings.learning_rate * total / (max(count, 1) + settings.l2_penalty)
+            return Node(round(weight / self.unit) * self.unit)
+
+        allowed = (np.minimum(less[0], rest[0]) >= settings.min_leaf_rows) & np.isfinite(cuts)[..., None]
+        for number, gains in enumerate(allowed * (merit(*less) + merit(*rest) - merit(*whole)[:, None, None, None])):
+            node, best = leaf(*whole[:, number].tolist()), np.unravel_index(gains.argmax(), gains.shape)
+            if gains[best] > MIN_GAIN:
+                node.feature, node.threshold = self.binning.features[features[best[0]]], float(cuts[best[:2]])
+                node.less, node.not_less = (leaf(*side[:, number, *best].tolist()) for side in (less, rest))
+                node.missing_is_less = bool(best[2] == 0)
+            yield node

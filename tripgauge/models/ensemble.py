@@ -51,6 +51,17 @@ class Node:
         """The leaves, in the order of :meth:`paths`."""
         return [self] if self.feature is None else self.less.leaves() + self.not_less.leaves()
 
+    def cut_at(self, depth: int) -> Node:
+        """The tree without what lies below so many tests."""
+        if self.feature is None or not depth:
+            return Node(self.weight)
+        children = self.less.cut_at(depth - 1), self.not_less.cut_at(depth - 1)
+        return Node(self.weight, self.feature, self.threshold, self.missing_is_less, *children)
+
+    def predict(self, trips: Trips) -> np.ndarray:
+        """The weight of each trip's leaf."""
+        return np.array([leaf.weight for leaf in self.leaves()]).take(self.route(trips))
+
     def route(self, trips: Trips) -> np.ndarray:
         """The index in :meth:`leaves` of each trip's leaf. Every test runs once over all trips, without branching."""
         indexes = iter(np.arange(n_leaves := len(self.leaves()), dtype=np.min_scalar_type(n_leaves)))
@@ -98,7 +109,7 @@ class TreeEnsemble:
         predictions = np.full(trips.size, self.base_score, dtype=np.float64)
         yield predictions
         for tree in self.trees:
-            predictions += np.array([leaf.weight for leaf in tree.leaves()]).take(tree.route(trips))
+            predictions += tree.predict(trips)
             yield predictions
 
     def predict(self, trips: Trips) -> np.ndarray:
@@ -118,3 +129,13 @@ class TreeEnsemble:
             for name, credit in credits.items():
                 totals[name] += credit.take(taken)
         return np.column_stack([totals[name] for name in self.features])
+
+    def total_responses(self, trips: Trips, grids: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
+        """Per feature and value of its grid, the sum of the predictions if all trips had that value."""
+        totals = {name: np.full(len(grid), self.base_score * trips.size) for name, grid in grids.items()}
+        for tree in self.trees:
+            unchanged, tested = tree.predict(trips).sum(), {node.feature for path in tree.paths() for node in path}
+            for name, grid in grids.items():
+                varied = Trips(trips.size, {**trips.values, name: grid[:, None]})
+                totals[name] += tree.predict(varied).mean(axis=1) * trips.size if name in tested else unchanged
+        return totals

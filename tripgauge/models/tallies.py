@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripgauge.models.ensemble import Node, TreeEnsemble, Trips
+from tripgauge.models.ensemble import Node, Trips
 
 # Tasks get this module by value, as they do the model's.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -21,90 +21,106 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Tallies are added up in a tree of shuffles, in which no task, nor the final collect, gets more than this many.
 FAN_IN = 32
 
-_SCHEMA = "slot int, sums array<double>"
+_SCHEMA = "slot int, sums binary"
 
 
 @dataclass(frozen=True)
-class Draft:
-    """A tree that is being grown, with its own draw of features and rows."""
+class Binning:
+    """The thresholds of each feature, as a row of ``cuts`` that is filled up with at least one infinity.
+
+    A value's bin is the number of thresholds that it isn't below. The last bin holds just the missing values.
+    """
 
-    tree: Node
     features: Sequence[str]
-    row_share: float
-    multiplier: np.uint64
+    cuts: np.ndarray
 
-    def draws(self, row_hashes: np.ndarray) -> np.ndarray:
-        """Which rows this tree sees. Multiplying by its odd number rehashes them, whatever partition they are in."""
-        return row_hashes * self.multiplier <= np.uint64(min(int(self.row_share * 2**64), 2**64 - 1))
+    @property
+    def n_bins(self) -> int:
+        return self.cuts.shape[1] + 1
 
+    def bins(self) -> Column:
+        """The bins of a row's features, packed as binary: a byte each, unless there are over 256 bins."""
 
-@dataclass(frozen=True)
-class Batch:
-    """Some of a task's training rows."""
+        @F.arrow_udf("binary")
+        def find_bins(inputs: pa.Array) -> pa.Array:
+            values = Trips.of(inputs).values.values()
+            bins = np.column_stack([np.searchsorted(*pair, side="right") for pair in zip(self.cuts, values)])
+            return pa.array(map(bytes, bins.astype(np.min_scalar_type(self.n_bins - 1))), pa.binary())
 
-    trips: Trips
-    residuals: np.ndarray
-    row_hashes: np.ndarray
+        return find_bins(F.struct(*[F.col(name).cast("double").alias(name) for name in self.features]))
 
+    def unpack(self, packed: pa.Array) -> tuple[np.ndarray, Trips]:
+        """The bins by feature and row, and trips with each bin's lowest value, which pass the tests that it does."""
+        data = packed.take(np.arange(len(packed))).buffers()[2]
+        bins = np.frombuffer(data, np.min_scalar_type(self.n_bins - 1), len(packed) * len(self.features))
+        bins = bins.reshape(len(packed), -1).T.astype(np.intp, order="C")
+        lowest = np.pad(self.cuts[:, :-1], [(0, 0), (1, 1)], constant_values=[-np.inf, np.nan])
+        return bins, Trips(len(packed), dict(zip(self.features, np.take_along_axis(lowest, bins, axis=1))))
 
-def histograms(drafts: Sequence[Draft], cuts: Mapping[str, np.ndarray], batch: Batch) -> Iterator[np.ndarray]:
-    """Per draft, the number and the residual sum of its rows, indexed by feature, those two, leaf and bin.
+    def residual_after(self, trees: Sequence[Node]) -> Column:
+        """What the trees leave of the ``residual`` of rows with ``bins``."""
 
-    All features have equally many cuts and end with infinity, so the last bin holds just the missing values.
-    """
-    bins = {name: np.searchsorted(edges, batch.trips.values[name], side="right") for name, edges in cuts.items()}
-    for draft in drafts:
-        n_leaves, n_bins = len(draft.tree.leaves()), len(cuts[draft.features[0]]) + 1
-        offsets = np.maximum(draft.tree.route(batch.trips), ~draft.draws(batch.row_hashes) * n_leaves) * n_bins
-        size, cells = n_leaves * n_bins, [offsets + bins[name] for name in draft.features]
-        yield np.array([np.bincount(cell, sums, size)[:size] for cell in cells for sums in (None, batch.residuals)])
-
-
-def leaf_overlaps(drafts: Sequence[Draft], batch: Batch) -> Iterator[np.ndarray]:
-    """For the leaves of all drafts: the residual sums of their drawn rows, and how many of those each leaf holds."""
-    held, drawn, sums = [], [], []
-    for draft in drafts:
-        leaf, sees, n_leaves = draft.tree.route(batch.trips), draft.draws(batch.row_hashes), len(draft.tree.leaves())
-        held.append(leaf == np.arange(n_leaves)[:, None])
-        drawn.append(held[-1] & sees)
-        sums.append(np.bincount(leaf, batch.residuals * sees, n_leaves))
-    yield np.concatenate(sums)
-    yield np.concatenate(drawn, dtype=np.float32) @ np.concatenate(held, dtype=np.float32).T
+        @F.arrow_udf("double")
+        def subtract(packed: pa.Array, residuals: pa.Array) -> pa.Array:
+            _, trips = self.unpack(packed)
+            return pa.array(residuals.to_numpy() - sum(tree.predict(trips) for tree in trees))
+
+        return subtract("bins", "residual")
+
+
+@dataclass
+class Draft:
+    """The latest guess at a tree, with that tree's draw of rows and of features, by their numbers."""
+
+    tree: Node
+    features: Sequence[int]
+    row_share: float
+    multiplier: int
+
+    def draws(self, row_hashes: np.ndarray) -> np.ndarray:
+        """Which rows this tree sees. Multiplying by its odd number rehashes them, whatever partition they are in."""
+        return row_hashes * np.uint64(self.multiplier) <= np.uint64(min(int(self.row_share * 2**64), 2**64 - 1))
 
 
 def _add_up(tallies: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
     totals: dict[int, np.ndarray] = {}
     for slot, sums in tallies:
-        totals[slot] = totals.get(slot, np.float64(0)) + sums.ravel()
+        totals[slot] = totals[slot] + sums if slot in totals else sums
     return totals
 
 
 def _to_arrow(totals: Mapping[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
     if totals:
-        yield pa.record_batch({"slot": pa.array(totals, pa.int32()), "sums": list(totals.values())})
+        yield pa.record_batch({"slot": pa.array(totals, pa.int32()), "sums": list(map(bytes, totals.values()))})
 
 
 def _from_arrow(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     for batch in batches:
-        yield from zip(batch["slot"].to_pylist(), batch["sums"].to_numpy(zero_copy_only=False))
+        yield from zip(batch["slot"].to_pylist(), map(np.frombuffer, batch["sums"].to_pylist()))
 
 
-def tally(
-    rows: DataFrame, n_tasks: int, recent: TreeEnsemble, count: Callable[[Batch], Iterable[np.ndarray]]
+def histograms(
+    rows: DataFrame, n_tasks: int, binning: Binning, recent: Sequence[Node], drafts: Sequence[Draft], depth: int
 ) -> list[np.ndarray]:
-    """Sum the arrays that ``count`` makes of each batch over all rows, in one pass. Their size is fixed by the trees.
+    """Per draft, the number and residual sum of its rows, by feature, node at ``depth``, those two, and bin. One pass.
 
-    ``rows`` have ``inputs``, ``row_hash`` and a ``residual`` from which the ``recent`` trees are still to be taken.
+    ``rows`` have ``bins``, ``row_hash`` and a ``residual`` from which the ``recent`` trees are still to be taken. Each
+    draft is tallied on what the drafts before it leave. Nodes above ``depth`` need no tally: they are sums of others.
     """
 
-    def count_batch(stored: pa.RecordBatch) -> Iterable[np.ndarray]:
-        trips = Trips.of(stored["inputs"])
-        # Single-precision numbers add up all but exactly in doubles, so the order of rows doesn't decide between ties.
-        residuals = (stored["residual"].to_numpy() - recent.predict(trips)).astype(np.float32).astype(np.float64)
-        return count(Batch(trips, residuals, stored["row_hash"].to_numpy().view(np.uint64)))
+    def count(stored: pa.RecordBatch) -> Iterator[np.ndarray]:
+        (bins, trips), row_hashes = binning.unpack(stored["bins"]), stored["row_hash"].to_numpy().view(np.uint64)
+        residuals = stored["residual"].to_numpy() - sum(tree.predict(trips) for tree in recent)
+        for draft in drafts:
+            top = draft.tree.cut_at(depth)
+            n_nodes = len(top.leaves())
+            offsets = np.maximum(top.route(trips), ~draft.draws(row_hashes) * n_nodes) * binning.n_bins
+            size, cells = n_nodes * binning.n_bins, [offsets + bins[number] for number in draft.features]
+            yield np.concatenate([np.bincount(cell, sums, size)[:size] for cell in cells for sums in (None, residuals)])
+            residuals = residuals - draft.tree.predict(trips)
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _to_arrow(_add_up(pair for batch in batches for pair in enumerate(count_batch(batch))))
+        return _to_arrow(_add_up(pair for batch in batches for pair in enumerate(count(batch))))
 
     tallies = rows.mapInArrow(count_partition, _SCHEMA)
     while n_tasks > FAN_IN:
@@ -112,4 +128,7 @@ def tally(
         gathered = tallies.withColumn("origin", F.spark_partition_id()).repartition(n_tasks, "slot", "origin")
         tallies = gathered.mapInArrow(lambda batches: _to_arrow(_add_up(_from_arrow(batches))), _SCHEMA)
     totals = _add_up(_from_arrow(tallies.toArrow().to_batches()))
-    return [totals[slot] for slot in range(len(totals))]
+    return [
+        totals[slot].reshape(len(draft.features), 2, -1, binning.n_bins).swapaxes(1, 2)
+        for slot, draft in enumerate(drafts)
+    ]

@@ -12,9 +12,6 @@ import yaml
 
 ENVIRONMENTS = Path(__file__).parent / "environments"
 
-# Fitting tallies a number for every two leaves of a wave, so this bounds what a task holds and sends.
-MAX_WAVE_LEAVES = 1024
-
 
 class SettingsError(ValueError):
     """The settings are missing, unreadable or incomplete."""
@@ -34,8 +31,6 @@ class Boosting:
         seed: Seed of those draws, and of the splits and folds.
         l2_penalty: Shrinks small leaves, as if each held this many more rows without error.
         max_bins: The most thresholds tried per feature.
-        wave_rate: Trees whose learning rates add up to this choose their splits in the same passes over the rows.
-            With 0 every tree has passes of its own.
     """
 
     rounds: int = 1000
@@ -47,7 +42,6 @@ class Boosting:
     seed: int = 3451
     l2_penalty: float = 1.0
     max_bins: int = 64
-    wave_rate: float = 0.5
 
     def __post_init__(self) -> None:
         for name in ("rounds", "max_depth", "min_leaf_rows", "max_bins"):
@@ -57,11 +51,6 @@ class Boosting:
             if not 0 < getattr(self, name) <= 1:
                 raise SettingsError(f"{name} must be above 0 and at most 1")
 
-    @property
-    def wave_size(self) -> int:
-        """The number of trees that share their passes."""
-        return max(1, min(round(self.wave_rate / self.learning_rate), MAX_WAVE_LEAVES // 2**self.max_depth))
-
 
 @dataclass(frozen=True)
 class Settings:
