@@ -1,5 +1,6 @@
 """Helpers for comparing tables and for writing small ones."""
 
+import json
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -10,8 +11,8 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tripgauge.models import boosting, tallies
-from tripgauge.operators import partitioning, ranking
-from tripgauge.sources import batches
+from tripgauge.operators import partitioning, ranking, splits
+from tripgauge.sources import batches, tiers
 from tripgauge.sources.schemas import SCHEMAS
 from tripgauge.sources.tables import small_table
 
@@ -26,11 +27,36 @@ def as_if_large():
         patch.setattr(partitioning, "MAX_TASK_ROWS", 60)
         patch.setattr(partitioning, "MAX_BROADCAST_ROWS", 2)
         patch.setattr(batches, "BATCHES_PER_SNAPSHOT", 2)
+        patch.setattr(tiers, "RUNS_PER_MERGE", 2)
+        patch.setattr(tiers, "MAX_PUSHED_IDS", 20)
+        patch.setattr(splits, "MAX_HISTOGRAM_VALUES", 5)
+        patch.setattr(boosting, "AHEAD_ROWS", 1)
         patch.setattr(tallies, "FAN_IN", 2)
         patch.setattr(boosting, "MAX_TASK_ROWS", 80)
         yield
 
 
+@contextmanager
+def task_metrics(spark, folder):
+    """Gives a list that, after the block, holds the metrics of its tasks, from an event log in the folder."""
+    context, jvm, logs, tasks = spark.sparkContext._jsc.sc(), spark._jvm, Path(folder, "events"), []
+    logs.mkdir()
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    place = "test", jvm.scala.Option.empty(), jvm.java.net.URI(logs.as_uri())
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(*place, conf)
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        yield tasks
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    events = map(json.loads, (logs / "test").read_text().splitlines())
+    tasks += [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
 def _as_arrow(table):
     return table if isinstance(table, pa.Table) else table.toArrow()
 
@@ -61,7 +87,12 @@ def rows_of(table):
 
 def assert_same_rows(actual, expected):
     """Both tables hold the same rows equally often, with doubles equal up to rounding noise."""
-    actual, expected = rows_of(actual), rows_of(expected)
+    assert_rows(actual, rows_of(expected))
+
+
+def assert_rows(table, expected):
+    """The table holds just these tuples, given in ascending order with nulls last."""
+    actual = rows_of(table)
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
         if got != wanted:
@@ -79,6 +110,17 @@ def source(spark, name, rows):
     return small_table(spark, rows, SCHEMAS[name])
 
 
+def paired_trips(*trips):
+    """Both sample tables for trips of two moments: vehicle, trip, start, length, both speeds and both fuel levels."""
+    tables = {"trip": [], "drive": []}
+    for vehicle_id, trip_id, start, length, speeds, fuel_levels in trips:
+        for time, velocity, fuel_level in zip((start, start + length), speeds, fuel_levels):
+            keys = {"vehicle_id": vehicle_id, "trip_id": trip_id, "datetime": time}
+            tables["trip"].append(keys | {"velocity": velocity})
+            tables["drive"].append(keys | {"fuel_level": fuel_level, "rpm": 1000})
+    return tables
+
+
 def write_fleet(folder, **tables):
     """Write all source tables into a folder, those not given without rows, and return its path."""
     for name in SCHEMAS:

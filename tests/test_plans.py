@@ -1,21 +1,23 @@
 """The physical plans keep the properties that they need at scale."""
 
 import re
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import as_if_large, assert_same_rows, rows_of
+from tests.support import as_if_large, assert_same_rows, rows_of, task_metrics, write_fleet
 from tripgauge.operators.summaries import summarise_trips
 from tripgauge.plans.counts import merge_count_files
 from tripgauge.plans.labels import label_trips
 from tripgauge.plans.quality import validate_telemetry
 from tripgauge.plans.reports import top_aggressive_trips
-from tripgauge.plans.requests import request_rejects
+from tripgauge.plans.requests import parse_column_requests, request_rejects
 from tripgauge.plans.steps import project_trip_table
 from tripgauge.plans.trips import (
     derive_event_counts,
     join_telemetry,
+    load_trips,
     load_vehicle_trips,
     nearest_time_join,
     time_weighted_speed,
@@ -42,11 +44,34 @@ def test_filters_reach_the_scans_and_unused_columns_are_not_read(spark, small_fl
     assert "received_at" not in plan and "Python" not in plan
 
 
-@pytest.mark.parametrize("job", [trip_summary, nearest_time_join, time_weighted_speed])
+@pytest.mark.parametrize("job", [nearest_time_join, time_weighted_speed])
 def test_ordinary_trips_are_shuffled_once(spark, small_fleet, plan_of, job):
     assert shuffles(plan_of(job(spark, small_fleet))) == 1
 
 
+@pytest.mark.parametrize("job", [trip_summary, load_trips])
+def test_a_huge_trip_and_a_huge_null_key_are_read_once_and_spread(spark, tmp_path, job):
+    times = [datetime(2024, 1, 1) + timedelta(seconds=second) for second in range(30_000)]
+    samples = [{"vehicle_id": 1, "trip_id": trip_id, "datetime": time} for time in times for trip_id in ("huge", None)]
+    fleet = write_fleet(tmp_path, trip=samples, drive=samples, accel=[{"trip_id": "huge"}])
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    with task_metrics(spark, tmp_path) as tasks:
+        job(session, fleet).collect()
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) <= 2 * len(samples) + 1
+    shuffled = [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
+    assert 2 * len(times) <= sum(shuffled) < 2.1 * len(times) and max(shuffled) < sum(shuffled) / 6
+
+
+def test_payloads_are_shuffled_once(spark, small_fleet, plan_of):
+    assert shuffles(plan_of(request_rejects(spark, small_fleet))) == 1
+
+
+def test_arrays_are_dropped_before_the_column_reader_parses(spark, small_fleet):
+    plan = parse_column_requests(spark, small_fleet)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Filter .* = \{", plan[plan.rindex("Repartition") :]) and plan.count("from_json(") == 2
+
+
 def test_labels_are_assigned_without_a_shuffle(spark, small_fleet, plan_of):
     assert shuffles(plan_of(label_trips(spark, small_fleet))) == 0
 

@@ -137,7 +137,8 @@ def test_columns_must_be_arrays_of_one_length_and_type(spark):
         '{"other": [1]}',
         '[{"max_rpm": [1]}]',
     ]
-    assert [row["records"] for row in checked(spark, payloads, check_column_requests)] == [None] * len(payloads)
+    verdicts = [(row["reason"], row["records"]) for row in checked(spark, payloads, check_column_requests)]
+    assert verdicts == [("bad_shape", None)] * 3 + [("bad_field", None)]
 
 
 def test_scores_are_written_plainly(spark):
@@ -168,3 +169,10 @@ def test_exported_payloads_parse_back_into_the_trip_table(spark, odd_fleet, max_
         order = [(record["min_time"], record["trip_id"]) for record in json.loads(row["payload"])]
         assert order == sorted(order) and {time[:10] for time, _ in order} == {str(row["trip_date"])}
         assert (len(order), order[0][1], order[-1][1]) == (row["n_records"], row["first_trip_id"], row["last_trip_id"])
+
+
+def test_an_oversized_payload_is_refused_with_the_way_out(spark, odd_fleet, monkeypatch):
+    monkeypatch.setattr("tripgauge.sources.requests.MAX_PAYLOAD_RECORDS", 1)
+    with pytest.raises(ValueError, match="Give max_records"):
+        build_requests(spark, odd_fleet)
+    assert not build_requests(spark, odd_fleet, max_records=1).isEmpty()

@@ -13,7 +13,7 @@ from tripgauge.columns import BRAKE_COUNTS, BRAKES_3, BRAKES_10
 from tripgauge.plans.quality import source_profile
 from tripgauge.plans.trips import load_trips
 from tripgauge.settings import SettingsError
-from tripgauge.sources.storage import scratch_root
+from tripgauge.sources.storage import require_shared, scratch_root
 from tripgauge.sources.tables import SchemaError, read_source
 
 
@@ -93,6 +93,13 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_cluster_refuses_an_output_folder_on_the_local_disk(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    require_shared(spark, "file:///mnt/shared")
+    with pytest.raises(SettingsError, match="local folder"):
+        require_shared(spark, "output")
+
+
 def test_the_command_line_passes_typed_options(spark, odd_fleet, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     folders = ["--data-dir", odd_fleet, "--output-dir", str(tmp_path), "--save", str(tmp_path / "result")]

@@ -10,7 +10,7 @@ from tests.support import rows_of, write_fleet, write_source
 from tripgauge import Settings
 from tripgauge.sources.schemas import SCHEMAS
 from tripgauge.streaming.serving import score_stream, stream_vehicle_scores
-from tripgauge.streaming.telemetry import pair_or_set_aside
+from tripgauge.streaming.telemetry import pair_or_set_aside, stream_join_telemetry
 
 NOON = datetime(2024, 1, 10, 12)
 
@@ -81,3 +81,22 @@ def test_a_clock_in_the_future_expires_nothing_but_time_does(spark, tmp_path):
     assert deliver(2, trip=[], drive=[(NOON, NOON + day)]) == 4
     assert deliver(3, trip=[(NOON + 9 * day, NOON + 9 * day)], drive=[(future, NOON + 9 * day)]) == 4
     assert rows_of(spark.read.parquet(str(tmp_path / "out")).select("datetime")) == [(NOON,), (future,)]
+
+
+def test_pairs_from_1970_and_before_are_not_lost(spark, tmp_path):
+    times = [datetime(1900, 1, 1), datetime(1969, 12, 31), datetime(1970, 1, 1), NOON]
+    rows = [{"vehicle_id": 1, "trip_id": "a", "datetime": time, "received_at": time} for time in times]
+    pairs = stream_join_telemetry(spark, write_fleet(tmp_path, trip=rows, drive=rows))
+    assert rows_of(pairs.select("datetime")) == [(time,) for time in times]
+
+
+def test_the_copies_of_one_moment_are_paired_in_several_tasks(spark, tmp_path):
+    row = {"vehicle_id": 1, "trip_id": "a", "datetime": NOON, "received_at": NOON}
+    write_source(tmp_path / "drive/0.parquet", "drive", [row] * 2)
+    for number in range(16):
+        write_source(tmp_path / f"trip/{number}.parquet", "trip", [row] * 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "16")
+    pairs = stream_join_telemetry(session, Settings(str(tmp_path), inboxes={"trip": "trip", "drive": "drive"}))
+    sizes = [size for _, size in rows_of(pairs.selectExpr("input_file_name() AS file").groupBy("file").count())]
+    assert sum(sizes) == 3200 and len(sizes) > 1

@@ -7,11 +7,12 @@ import pytest
 
 from tests.odd_fleet import constant_model
 from tests.support import assert_same_rows, rows_of, write_fleet
-from tripgauge import Settings
+from tripgauge import Settings, cli
 from tripgauge.columns import BRAKES_3, BRAKES_10
 from tripgauge.plans.labels import label_trips
 from tripgauge.plans.quality import trip_outcomes
 from tripgauge.plans.scoring import score_one_trip
+from tripgauge.plans.spot_checks import filter_first_trip, score_first_trip
 from tripgauge.plans.trips import derive_event_counts, load_trips, load_vehicle_trips, time_weighted_speed
 from tripgauge.sources.tables import read_source
 
@@ -64,13 +65,30 @@ def test_outcomes_name_the_step_that_drops_a_trip(spark, fleet):
     assert rows_of(dropped) == [("c", "not_moving"), ("f", "no_counts")]
 
 
-@pytest.mark.parametrize(
-    ("vehicle_id", "trip_id", "expected"),
-    [(None, None, "abde"), (1, None, "ab"), (None, "e", "e"), (1, "e", ""), (None, "A", ""), (1, "a' OR '1'='1", "")],
-)
-def test_filters_are_plain_values_and_must_both_hold(spark, fleet, vehicle_id, trip_id, expected):
-    trips = load_vehicle_trips(spark, fleet, vehicle_id=vehicle_id, trip_id=trip_id)
-    assert "".join(row[1] for row in rows_of(trips)) == expected
+FILTERS = [
+    ({}, "abde"),
+    ({"vehicle_id": 1}, "ab"),
+    ({"vehicle_id": 2}, "d"),
+    ({"trip_id": "e"}, "e"),
+    ({"trip_id": "A"}, ""),
+    ({"vehicle_id": 1, "trip_id": "b"}, "b"),
+    ({"vehicle_id": 1, "trip_id": "e"}, ""),
+    ({"vehicle_id": 1, "trip_id": "a' OR '1'='1"}, ""),
+]
+
+
+@pytest.mark.parametrize(("filters", "expected"), FILTERS)
+def test_filters_are_plain_values_and_one_left_out_is_lifted(spark, fleet, tmp_path, monkeypatch, filters, expected):
+    assert "".join(row[1] for row in rows_of(load_vehicle_trips(spark, fleet, **filters))) == expected
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    options = {**filters, "data_dir": fleet, "output_dir": tmp_path, "save": tmp_path / "scores"}
+    cli.main(["score_one_trip", *[f"--{name.replace('_', '-')}={value}" for name, value in options.items()]])
+    assert "".join(row[1] for row in rows_of(spark.read.parquet(str(options["save"])))) == expected
+
+
+def test_a_spot_check_that_finds_no_id_has_no_rows(spark, fleet, empty_fleet):
+    uncounted = Settings(fleet, sources={"accel": f"{empty_fleet}/accel.parquet"})
+    assert filter_first_trip(spark, uncounted).isEmpty() and score_first_trip(spark, uncounted).isEmpty()
 
 
 @pytest.mark.parametrize(("trip_id", "expected"), [("d", [(2, "d", 4, 90.0)]), ("c", [])])

@@ -23,6 +23,7 @@ from tripgauge.plans import (
     reports,
     requests,
     scoring,
+    spot_checks,
     steps,
     training,
     trips,
@@ -35,7 +36,7 @@ from tripgauge.streaming import release, serving, telemetry
 Job = Callable[..., DataFrame]
 
 _BATCH_MODULES = (trips, quality, counts, labels, features, training, experiments, scoring, requests, audits, reports)
-_JOB_MODULES = (*_BATCH_MODULES, upkeep, serving, telemetry, release, steps)
+_JOB_MODULES = (*_BATCH_MODULES, upkeep, serving, telemetry, release, steps, spot_checks)
 
 
 def jobs() -> dict[str, Job]:
@@ -58,7 +59,7 @@ def _how_to_parse(hint: object) -> dict[str, object]:
         return _how_to_parse(typing.get_args(hint)[0])
     if typing.get_origin(hint) is Sequence:
         return {**_how_to_parse(typing.get_args(hint)[0]), "nargs": "+"}
-    return {"type": date.fromisoformat if hint is date else hint}
+    return {"type": hint.fromisoformat if issubclass(hint, date) else hint}
 
 
 def build_parser() -> argparse.ArgumentParser:

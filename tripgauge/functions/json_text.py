@@ -26,15 +26,12 @@ def first_token(text: Column) -> Column:
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one strict JSON value.
 
-    ``from_json`` ignores whatever follows the first value. So the text is embedded twice in a larger document, as an
-    array's content and as a field's value, and only a single value fits both places. The document's last field is
-    reached only if all before it parses, and holds a hash so that the text can't supply it.
+    ``from_json`` ignores whatever follows the first value. So the text is put first in an array, and only a single
+    value leaves the second and last place to what comes after it: a hash, which the text can't supply itself.
     """
-    seal = F.xxhash64(text)
-    document = F.concat(
-        F.lit('{"a":['), text, F.lit('],"b":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}")
-    )
-    return F.from_json(document, "seal bigint", _STRICT)["seal"].eqNullSafe(seal)
+    seal = F.xxhash64(text).cast("string")
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<string>", _STRICT)
+    return F.slice(values, 2, 2).eqNullSafe(F.array(seal))
 
 
 def read_json(text: Column, data_type: str) -> Column:

@@ -6,6 +6,8 @@ changes. Interval arithmetic does not, so everything here is built on it.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+def utc(time: date) -> Column:
+    """A date or a zoneless time as a literal. ``lit`` would read it in the zone of the Python process."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
 def _exact_seconds(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)")
 

@@ -107,6 +107,17 @@ class ModelStore:
             return small_table(self.spark, [], SCHEMAS["saved_models"])
         return read_source(self.spark, "saved_models", self.path)
 
+    def with_inherited(self, earlier: DataFrame) -> DataFrame:
+        """All stored versions, and those of the registry ``earlier`` that the store lacks."""
+        return self.table().unionByName(earlier.join(self.table(), "model_version", "left_anti"))
+
+    def notes(self) -> dict[int, dict]:
+        """The notes of each version that was saved here."""
+        if self.is_empty():
+            return {}
+        noted = self.spark.read.parquet(self.path).select("model_version", "notes").dropna()
+        return {version: json.loads(notes) for version, notes in noted.collect()}
+
     def load(self) -> TreeEnsemble:
         """The version that was saved last."""
         return current_model(self.table())

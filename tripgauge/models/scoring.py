@@ -6,7 +6,8 @@ a thousand trees would be far too large to compile.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgauge.columns import BRAKE_COUNTS, TRIP_KEYS
-from tripgauge.functions.times import hours_between
+from tripgauge.functions.times import hours_between, utc
 from tripgauge.functions.values import zero_as_null
 from tripgauge.models.ensemble import TreeEnsemble, Trips
 from tripgauge.sources.tables import require_columns, small_table
@@ -46,25 +47,38 @@ def with_version(rows: DataFrame, model: TreeEnsemble) -> DataFrame:
     return rows.withColumn("model_version", F.lit(model.version).cast("bigint"))
 
 
-def with_record_predictions(checked: DataFrame, model: TreeEnsemble) -> DataFrame:
-    """Add a ``prediction`` field to every record of checked requests, leaving each request in its one row."""
-    require_columns(checked.select(F.inline("records")), model.features, "A request's record")
+def with_record_predictions(
+    checked: DataFrame, model: TreeEnsemble, successors: Mapping[datetime, TreeEnsemble] | None = None
+) -> DataFrame:
+    """Add a ``prediction`` field to every record of checked requests, leaving each request in its one row.
+
+    Each of the ``successors`` takes over the requests received from its UTC time on. ``model_version`` tells which
+    model a request got.
+    """
+    times = sorted(successors or {})
+    models = [model, *(successors[time] for time in times)]
+    features = list(dict.fromkeys(name for each in models for name in each.features))
+    require_columns(checked.select(F.inline("records")), features, "A request's record")
 
     def inputs(record: Column) -> Column:
         hours = hours_between(record["min_time"], record["max_time"])
         rates = {name: F.try_divide(record[name], hours) for name in BRAKE_COUNTS}
-        return F.struct(*[rates.get(name, record[name]).alias(name) for name in dict.fromkeys(model.features)])
+        return F.struct(*[rates.get(name, record[name]).alias(name) for name in features])
 
     @F.arrow_udf("array<double>")
-    def predict_records(requests: pa.Array) -> pa.Array:
-        ends = np.cumsum(requests.value_lengths().fill_null(0).to_numpy())
-        offsets = pa.array(np.append(0, ends), pa.int32())
-        return pa.ListArray.from_arrays(offsets, model.predict(Trips.of(requests.flatten())))
-
+    def predict_records(requests: pa.Array, in_force: pa.Array) -> pa.Array:
+        sizes, records = requests.value_lengths().fill_null(0).to_numpy(), requests.flatten()
+        numbers, predictions = np.repeat(in_force.to_numpy(), sizes), np.empty(len(records))
+        for number in np.unique(numbers):
+            predictions[numbers == number] = models[number].predict(Trips.of(records.filter(numbers == number)))
+        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), predictions)
+
+    number = sum((F.when(F.col("received_at") >= utc(time), 1).otherwise(0) for time in times), F.lit(0))
+    version = F.get(F.array(*[F.lit(each.version).cast("bigint") for each in models]), number)
     scored = F.zip_with("records", "predictions", lambda record, value: record.withField("prediction", value))
     return (
-        checked.withColumn("predictions", predict_records(F.transform("records", inputs)))
-        .withColumn("records", scored)
+        checked.withColumn("predictions", predict_records(F.transform("records", inputs), number))
+        .withColumns({"records": scored, "model_version": version})
         .drop("predictions")
     )
 
@@ -119,3 +133,27 @@ def staged_errors(rows: DataFrame, model: TreeEnsemble, label: str, stages: Sequ
             F.sqrt(F.try_divide(F.sum("squared_error"), F.sum("n"))).alias("rmse"),
         )
     )
+
+
+def mean_responses(rows: DataFrame, model: TreeEnsemble, grids: Mapping[str, Sequence[float | None]]) -> DataFrame:
+    """The mean prediction over all rows with one feature set to each value of its grid in turn; ``None`` is missing.
+
+    No row is repeated for that: each task reduces its rows to one line per value before the shuffle.
+    """
+    points = [(name, number, value) for name, grid in grids.items() for number, value in enumerate(grid)]
+    values = {name: np.array(grid, np.float64) for name, grid in grids.items()}
+
+    def sum_predictions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_rows, totals = 0, np.zeros(len(points))
+        for batch in batches:
+            n_rows += len(batch)
+            totals += np.concatenate(list(model.total_responses(Trips.of(batch["inputs"]), values).values()))
+        yield pa.record_batch({"point": np.arange(len(points)), "n": np.full(len(points), n_rows), "total": totals})
+
+    inputs = rows.select(_inputs(rows, model).alias("inputs"))
+    sums = inputs.mapInArrow(sum_predictions, "point bigint, n bigint, total double")
+    schema = "point bigint, feature string, grid_no int, grid_value double"
+    described = small_table(rows.sparkSession, [(number, *point) for number, point in enumerate(points)], schema)
+    by_point = described.join(sums, "point", "left").groupBy("feature", "grid_no", "grid_value")
+    mean = F.try_divide(F.sum("total"), F.sum("n"))
+    return by_point.agg(F.zeroifnull(F.sum("n")).alias("n_rows"), mean.alias("mean_prediction"))

@@ -105,6 +105,11 @@ class PreparedSplits:
         """The rows of the named splits."""
         return self.rows.where(F.col("split").isin(*names))
 
+    def fingerprint(self, name: str) -> str:
+        """A text that tells whether a split still has the same rows. Single precision hides the noise in means."""
+        row = F.xxhash64(*TRIP_KEYS, "label", *[F.zeroifnull(feature).cast("float") for feature in self.features])
+        return "{}:{}".format(*self.split(name).agg(F.count("*"), F.sum(row.cast("decimal(20,0)"))).first())
+
     def vectors(self) -> DataFrame:
         """Every row as an MLlib feature vector with its label."""
         return self.rows.select(*TRIP_KEYS, "split", feature_vector(self.features).alias("features"), "label")

@@ -64,7 +64,7 @@ def bounds_of_buckets(labelled: DataFrame) -> DataFrame:
 
 def with_label_from_bounds(rows: DataFrame, bounds: DataFrame) -> DataFrame:
     """Label rows against a fleet's bucket bounds: the lowest bucket that reaches a rate, or else the highest."""
-    tops = bounds.where(F.col("bucket") <= N_BUCKETS).select("rate_name", "max_rate").collect()
+    tops = bounds.select("rate_name", "max_rate").collect()
 
     def bucket_of(rate: str) -> Column:
         cuts = sorted(top.max_rate for top in tops if top.rate_name == rate)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tripgauge.columns import TRIP_KEYS
@@ -32,31 +32,39 @@ def broadcast_if_small(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     return F.broadcast(rows) if (rows.count() if n_rows is None else n_rows) <= MAX_BROADCAST_ROWS else rows
 
 
-def _hot_values(rows: DataFrame, value: Column) -> list:
-    """The values on more rows than one task should take, as a small sample tells; at most ``MAX_HOT_TRIPS + 1``.
+def _hot_trips(rows: DataFrame) -> list[Row]:
+    """The trips with more rows than one task should take, as a small sample tells; at most ``MAX_HOT_TRIPS + 1``.
 
     That is half a core's share of the table, within the limits ``MIN_HOT_ROWS`` and ``MAX_TASK_ROWS``.
     """
     share = min(20 / MIN_HOT_ROWS, 1.0)
-    sizes = rows.sample(share, seed=0).rollup(value.alias("value")).agg((F.count("*") / share).alias("n_rows"))
+    drawn = rows.select(F.struct(*TRIP_KEYS).alias("trip")).sample(share, seed=0)
+    sizes = drawn.rollup("trip").agg((F.count("*") / share).alias("n_rows"))
     large = dict(sizes.where(F.col("n_rows") > MIN_HOT_ROWS).orderBy(F.desc("n_rows")).head(MAX_HOT_TRIPS + 2))
     per_core = large.pop(None, 0) / rows.sparkSession.sparkContext.defaultParallelism
     return [found for found, n_rows in large.items() if n_rows > min(per_core / 2, MAX_TASK_ROWS)]
 
 
 def by_trip(samples: DataFrame, step: Step, shortcut: Step | None = None) -> DataFrame:
-    """Apply a step whose aggregates and windows each stay within one trip, with as few shuffles as is safe.
+    """Apply a step whose windows each stay within one trip, with as few shuffles as is safe.
 
     Ordinary trips are shuffled once, whole, and Spark then drops the step's own shuffles. Trips too large for one task
     are left to those shuffles, which spread them by time and collapse copies early. The result is the same either way.
     ``shortcut`` is a cheaper form of the step for trips that fit a task.
     """
-    trip = F.xxhash64(*TRIP_KEYS)
-    hot = _hot_values(samples.select(*TRIP_KEYS), trip)
+    hot = _hot_trips(samples)
     if len(hot) > MAX_HOT_TRIPS:
         return step(samples)
-    ordinary = (shortcut or step)(samples.where(~trip.isin(hot)).repartition(*TRIP_KEYS))
-    return ordinary.unionByName(step(samples.where(trip.isin(hot)))) if hot else ordinary
+
+    def is_listed(key: str) -> Column:
+        values = {trip[key] for trip in hot}
+        listed = F.col(key).isNotNull() & F.col(key).isin(sorted(values - {None}))
+        return listed | F.col(key).isNull() if None in values else listed
+
+    # Lists of the plain ids reach the scans. Any other trips that they match are taken whole, which does no harm.
+    is_hot = is_listed("vehicle_id") & is_listed("trip_id")
+    ordinary = (shortcut or step)(samples.where(~is_hot).repartition(*TRIP_KEYS))
+    return ordinary.unionByName(step(samples.where(is_hot))) if hot else ordinary
 
 
 def time_block(time: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date
 from functools import reduce
 from operator import or_
 
@@ -27,6 +28,21 @@ FAULT_CODES = {
     "iat": [],
     "rpm": [16383.75],
 }
+FAULTY_COUNT = -1
+# The day that a logger's clock shows until it has been set.
+UNSET_CLOCK = date(2000, 1, 1)
+
+
+def with_set_clocks(samples: DataFrame) -> DataFrame:
+    """The samples that weren't stamped by an unset clock."""
+    return samples.where(~F.to_date("datetime").eqNullSafe(UNSET_CLOCK))
+
+
+def without_fault_codes(rows: DataFrame) -> DataFrame:
+    """The rows with null for every fault code in their readings and hard-brake counts."""
+    codes = FAULT_CODES | dict.fromkeys(BRAKE_COUNTS, [FAULTY_COUNT])
+    present = [name for name in rows.columns if name in codes]
+    return rows.withColumns({name: F.when(~F.col(name).isin(codes[name]), F.col(name)) for name in present})
 
 
 def with_verdict(samples: DataFrame) -> DataFrame:
@@ -52,18 +68,15 @@ def with_verdict(samples: DataFrame) -> DataFrame:
 def pairing_counts(speed: DataFrame, engine: DataFrame) -> DataFrame:
     """Per vehicle and trip, null ids included: samples, those without a partner, pairs and the top paired speed."""
     speed_rows, engine_rows, paired = F.col("speed_rows"), F.col("engine_rows"), is_paired()
-
-    def count(samples: DataFrame) -> DataFrame:
-        return sample_moments(samples).groupBy(*TRIP_KEYS).agg(
-            F.sum(speed_rows).alias("n_speed_rows"),
-            F.sum(engine_rows).alias("n_engine_rows"),
-            F.sum(F.when(paired, 0).otherwise(speed_rows)).alias("n_speed_unmatched"),
-            F.sum(F.when(paired, 0).otherwise(engine_rows)).alias("n_engine_unmatched"),
-            F.sum(F.when(paired, speed_rows * engine_rows).otherwise(0)).alias("n_pairs"),
-            F.max(F.when(paired, F.col("max_velocity"))).alias("max_velocity"),
-        )
-
-    return by_trip(stack_samples(speed, engine), count)
+    trips = sample_moments(stack_samples(speed, engine)).groupBy(*TRIP_KEYS)
+    return trips.agg(
+        F.sum(speed_rows).alias("n_speed_rows"),
+        F.sum(engine_rows).alias("n_engine_rows"),
+        F.sum(F.when(paired, 0).otherwise(speed_rows)).alias("n_speed_unmatched"),
+        F.sum(F.when(paired, 0).otherwise(engine_rows)).alias("n_engine_unmatched"),
+        F.sum(F.when(paired, speed_rows * engine_rows).otherwise(0)).alias("n_pairs"),
+        F.max(F.when(paired, F.col("max_velocity"))).alias("max_velocity"),
+    )
 
 
 def outcomes(pairing: DataFrame, counts: DataFrame) -> DataFrame:

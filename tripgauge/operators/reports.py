@@ -70,3 +70,24 @@ def answers(calls: DataFrame, scored: DataFrame) -> DataFrame:
     same_arguments = [asked[key].eqNullSafe(possible[key]) for key in TRIP_KEYS]
     answered = asked.join(possible, same_arguments, "left")
     return answered.select("call_id", F.zeroifnull("n_rows").alias("n_rows"), *statistics)
+
+
+def weekly_trends(scored: DataFrame, earlier_weeks: int, min_trips: int, min_rise: float) -> DataFrame:
+    """Per vehicle and week its mean prediction, beside that of the weeks before. A repeated trip counts at its worst.
+
+    A vehicle's trips are reduced to one row per week before any window gathers them.
+    """
+    start = F.trunc(F.to_date("min_time"), "week").alias("week_start")
+    trips = scored.groupBy(*TRIP_KEYS, start).agg(F.max("prediction").alias("worst"))
+    weeks = trips.groupBy("vehicle_id", "week_start").agg(F.count("*").alias("n_trips"), F.sum("worst").alias("total"))
+    before = Window.partitionBy("vehicle_id").orderBy(F.unix_date("week_start")).rangeBetween(-7 * earlier_weeks, -1)
+    trends = weeks.withColumns(
+        {
+            "mean_prediction": F.col("total") / F.col("n_trips"),
+            "n_earlier": F.zeroifnull(F.sum("n_trips").over(before)),
+            "earlier_mean": F.sum("total").over(before) / F.sum("n_trips").over(before),
+        }
+    )
+    has_risen = F.col("mean_prediction") - F.col("earlier_mean") >= min_rise
+    alert = (F.least("n_trips", "n_earlier") >= min_trips) & F.coalesce(has_risen, F.lit(False))
+    return trends.withColumn("alert", alert).drop("total")

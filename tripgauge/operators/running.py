@@ -1,40 +1,56 @@
-"""Trip summaries that stay current while samples keep arriving, however late and in whichever order."""
+"""A trip table that stays current while samples keep arriving, however late and in whichever order."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripgauge.columns import TRIP_KEYS
-from tripgauge.functions.times import month_start
-from tripgauge.operators.partitioning import broadcast_if_small, by_trip
-from tripgauge.operators.summaries import gained_totals, merge_totals, stack_samples, summaries_of
-from tripgauge.sources.batches import AppendTable
-from tripgauge.sources.storage import materialize
+from tripgauge.columns import SAMPLE_KEYS, TRIP_KEYS
+from tripgauge.operators.partitioning import broadcast_if_small
+from tripgauge.operators.summaries import gained_totals, merge_totals, sample_moments, summaries_of
+from tripgauge.operators.trips import trip_table
+from tripgauge.sources.storage import exists, materialize
+from tripgauge.sources.tiers import TieredTable, may_be_among
 
 
-def monthly_samples(speed: DataFrame, engine: DataFrame) -> DataFrame:
-    """The stacked samples that belong to a trip, with the ``month`` in which they were taken."""
-    samples = stack_samples(speed, engine).dropna(subset=list(TRIP_KEYS))
-    return samples.withColumn("month", month_start(F.col("datetime")))
+class RunningTrips:
+    """Takes in batches of stacked samples, at a cost that follows the batch rather than the history.
 
+    No raw sample is read twice. The folder keeps each batch's *moments* by date, for late partners, and the *totals*
+    that its trips gained. Those and a copy of the counts are sorted by trip, so that a batch reads only the dates it
+    has samples of, and a small one only the pages with its own trips.
 
-def update_summaries(new: DataFrame, earlier: DataFrame, batch: int, totals_path: str) -> DataFrame:
-    """Take in a batch of :func:`monthly_samples` and return the complete summaries of the trips that it touches.
-
-    The batch appends to a table only the totals that its trips gain. Of the ``earlier`` samples, which its own may
-    pair with, it needs only those of the same trips and months. Taking in a batch again changes nothing.
+    Args:
+        counts_state: Changes whenever the counts do, which makes for a new copy.
     """
-    touched = materialize(new.select(*TRIP_KEYS, "month").distinct())
-    trips_in_month = dict(touched.groupBy("month").count().collect())
-    touched = broadcast_if_small(touched.select(*TRIP_KEYS), sum(trips_in_month.values()))
-
-    def of_touched_trips(rows: DataFrame) -> DataFrame:
-        return rows.join(touched, list(TRIP_KEYS), "left_semi")
-
-    partners = of_touched_trips(earlier.where(F.col("month").isin(list(trips_in_month))))
-    marked = new.withColumn("is_new", F.lit(True)).unionByName(partners.withColumn("is_new", F.lit(False)))
-    gained = by_trip(marked, gained_totals)
-    totals = AppendTable(new.sparkSession, totals_path, gained.schema)
-    totals.write(gained, batch)
-    return summaries_of(merge_totals(of_touched_trips(totals.read(before=batch + 1))))
+
+    def __init__(self, folder: str, counts: DataFrame, counts_state: str) -> None:
+        self._spark, self._folder, self._counts = counts.sparkSession, folder, counts
+        self._sorted_counts = TieredTable(self._spark, f"{folder}/counts-{counts_state}", counts.schema)
+
+    def take_in(self, samples: DataFrame, batch: int) -> DataFrame:
+        """The trip-table rows, with ``n_samples``, of the trips that a batch touches. Doing so again changes nothing.
+
+        Batches are numbered from 0 without gaps.
+        """
+        new = sample_moments(samples.dropna(subset=list(TRIP_KEYS))).withColumn("sample_date", F.to_date("datetime"))
+        new = materialize(new)
+        touched = materialize(new.select(*TRIP_KEYS).distinct())
+        may_be_touched, touched = may_be_among(touched), broadcast_if_small(touched)
+
+        def of_touched(rows: DataFrame) -> DataFrame:
+            keys = [key for key in TRIP_KEYS if key in rows.columns]
+            return rows.where(may_be_touched).join(touched.select(keys), keys, "left_semi")
+
+        timed = new.dropna(subset=list(SAMPLE_KEYS))
+        dates = [row[0] for row in timed.select(F.col("sample_date").cast("string")).distinct().collect()]
+        moments = TieredTable(self._spark, f"{self._folder}/moments", timed.schema, divided_by="sample_date")
+        gained = materialize(gained_totals(timed, of_touched(moments.read(batch, dates))))
+        totals = TieredTable(self._spark, f"{self._folder}/totals", gained.schema, combine=merge_totals)
+        moments.write(timed, batch)
+        totals.write(gained, batch)
+
+        if not exists(self._spark, f"{self._sorted_counts.path}/*/*/_SUCCESS"):
+            self._sorted_counts.write(self._counts, 0)
+        summaries = summaries_of(merge_totals(of_touched(totals.read(batch)).unionByName(gained)))
+        return trip_table(summaries, of_touched(self._sorted_counts.read(1)), keep=["n_samples"])

@@ -6,6 +6,7 @@ the same again when a lost task is retried.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from itertools import accumulate, pairwise
 
@@ -28,6 +29,7 @@ from tripgauge.operators.ranking import (
 from tripgauge.sources.storage import materialize
 
 N_STRATA = 10
+MAX_HISTOGRAM_VALUES = 10_000
 SPLIT_SHARES = {"train": 60, "valid": 20, "test": 20}
 
 
@@ -37,9 +39,19 @@ def _drawn_order(rows: DataFrame, seed: int, *keys: str) -> Order:
 
 
 def with_stratum(rows: DataFrame, target: str = SCORE, n_strata: int = N_STRATA) -> DataFrame:
-    """Keep the rows that have a target and add the quantile bin it lies in, from 0. Equal targets share a bin."""
+    """Keep the rows that have a target and add the quantile bin it lies in, from 0. Equal targets share a bin.
+
+    The bins follow from the target's histogram. Only a target with too many values for one has to be ranked.
+    """
     labelled = with_row_ids(rows.where(F.col(target).isNotNull()))
-    return labelled.withColumn("stratum", cuts_below(F.col(target), exact_cuts(labelled, [target], n_strata)[target]))
+    histogram = sorted(labelled.groupBy(target).count().head(MAX_HISTOGRAM_VALUES + 1))
+    if len(histogram) > MAX_HISTOGRAM_VALUES:
+        cuts = exact_cuts(labelled, [target], n_strata)[target]
+    else:
+        reached = list(accumulate(count * n_strata for _, count in histogram))
+        ends = [reached[-1] * number // n_strata for number in range(1, n_strata)] if histogram else []
+        cuts = [float(histogram[bisect_left(reached, end)][0]) for end in ends]
+    return labelled.withColumn("stratum", cuts_below(F.col(target), cuts))
 
 
 def with_split(rows: DataFrame, seed: int, target: str = SCORE, shares: Mapping[str, int] = SPLIT_SHARES) -> DataFrame:

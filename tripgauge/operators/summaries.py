@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgauge.columns import SAMPLE_KEYS, SENSOR_FEATURES, TRIP_KEYS, TRIP_TIMES
-from tripgauge.operators.partitioning import by_trip
 from tripgauge.operators.samples import ENGINE_COLUMNS, SPEED_COLUMNS
 
 _EXTREMES = {
@@ -43,29 +42,24 @@ def stack_samples(speed: DataFrame, engine: DataFrame) -> DataFrame:
     )
 
 
-def _moment_sums(prefix: str = "", counted: Column | None = None) -> list[Column]:
-    """Aggregates over a moment's samples, or over those that are ``counted``."""
-    is_speed, velocity = F.col("is_speed"), F.col("velocity")
-    if counted is not None:
-        is_speed, velocity = F.when(counted, is_speed), F.when(counted, velocity)
-    return [
-        F.count_if(is_speed).alias(f"{prefix}speed_rows"),
-        F.count_if(~is_speed).alias(f"{prefix}engine_rows"),
-        F.count(velocity).alias(f"{prefix}velocity_count"),
-        F.zeroifnull(F.sum(velocity)).alias(f"{prefix}velocity_sum"),
-    ]
+def sample_moments(samples: DataFrame) -> DataFrame:
+    """Reduce stacked samples to one row per moment, moments with null keys included."""
+    return samples.groupBy(*SAMPLE_KEYS).agg(
+        F.count_if("is_speed").alias("speed_rows"),
+        F.count_if(~F.col("is_speed")).alias("engine_rows"),
+        F.count("velocity").alias("velocity_count"),
+        F.zeroifnull(F.sum("velocity")).alias("velocity_sum"),
+        *[extreme(reading).alias(name) for name, (extreme, reading) in _EXTREMES.items()],
+    )
 
 
-def sample_moments(samples: DataFrame, *more: Column) -> DataFrame:
-    """Reduce stacked samples to one row per moment, moments with null keys included."""
-    extremes = [extreme(reading).alias(name) for name, (extreme, reading) in _EXTREMES.items()]
-    return samples.groupBy(*SAMPLE_KEYS).agg(*_moment_sums(), *extremes, *more)
+def _has_keys() -> Column:
+    return F.col("vehicle_id").isNotNull() & F.col("trip_id").isNotNull() & F.col("datetime").isNotNull()
 
 
 def is_paired() -> Column:
     """Whether a moment has samples of both kinds. A null key matches nothing."""
-    keyed = F.col("vehicle_id").isNotNull() & F.col("trip_id").isNotNull() & F.col("datetime").isNotNull()
-    return keyed & (F.col("speed_rows") > 0) & (F.col("engine_rows") > 0)
+    return _has_keys() & (F.col("speed_rows") > 0) & (F.col("engine_rows") > 0)
 
 
 def _totals(moments: DataFrame, over_pairs: Callable[[str], Column]) -> DataFrame:
@@ -86,11 +80,17 @@ def trip_totals(samples: DataFrame) -> DataFrame:
     return _totals(sample_moments(samples), lambda part: F.col(part) * F.col("engine_rows"))
 
 
-def gained_totals(samples: DataFrame) -> DataFrame:
-    """Totals over just the pairs that stacked samples marked ``is_new`` form, with each other or with earlier ones."""
+def gained_totals(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Totals over just the pairs that the samples of new moments form, with each other or with earlier ones."""
+    parts, is_new = ["engine_rows", *_PAIR_SUMS.values()], F.col("is_new")
+    both = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+    moments = both.groupBy(*SAMPLE_KEYS).agg(
+        *[F.sum(part).alias(part) for part in parts],
+        *[F.sum(F.when(is_new, F.col(part)).otherwise(0)).alias(f"new_{part}") for part in parts],
+        *_merged_extremes(),
+    )
     new_engine_rows = F.col("new_engine_rows")
     earlier_engine_rows = F.col("engine_rows") - new_engine_rows
-    moments = sample_moments(samples, *_moment_sums("new_", F.col("is_new")))
     changed = moments.where(F.col("new_speed_rows") + new_engine_rows > 0)
     return _totals(changed, lambda part: F.col(part) * new_engine_rows + F.col(f"new_{part}") * earlier_engine_rows)
 
@@ -117,5 +117,9 @@ def no_summaries(speed: DataFrame, engine: DataFrame) -> DataFrame:
 
 
 def summarise_trips(speed: DataFrame, engine: DataFrame) -> DataFrame:
-    """One summary per vehicle and trip that has paired samples. Null readings are skipped and none is cleaned."""
-    return summaries_of(by_trip(stack_samples(speed, engine), trip_totals))
+    """One summary per vehicle and trip that has paired samples. Null readings are skipped and none is cleaned.
+
+    Each table is scanned once. Null keys go at the scan, copies collapse before the shuffle, and moments spread a
+    large trip over all tasks.
+    """
+    return summaries_of(trip_totals(stack_samples(speed, engine).where(_has_keys())))

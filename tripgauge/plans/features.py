@@ -37,15 +37,11 @@ def process_features(spark: SparkSession, data: Data = None) -> DataFrame:
 
 
 def select_features(
-    spark: SparkSession,
-    data: Data = None,
-    *,
-    target: str = SCORE,
-    features: Sequence[str] | None = ("max_rpm", SCORE, "avg_velocity", "max_eng_load"),
+    spark: SparkSession, data: Data = None, *, target: str = SCORE, features: Sequence[str] | None = None
 ) -> DataFrame:
-    """Cut the training table down to a checked list of features, or to all of them for ``None``.
+    """Cut the training table down to a checked list of features, by default all of them.
 
-    A target that is listed as a feature, as in the example list, is taken out with a warning.
+    A target that is listed as a feature is taken out with a warning.
     """
     table = fleet.training_table(Workspace(spark, data))
     chosen = choose_features(table, target, features)
@@ -65,7 +61,7 @@ def prepare_splits(
     Writes each split's feature vectors and labels, the feature list, and the test labels as they were given.
     """
     workspace = Workspace(spark, data)
-    splits = prepare(fleet.splits(workspace, *FEATURES), target, features)
+    splits = prepare(materialize(fleet.splits(workspace, *FEATURES)), target, features)
     log.info("Features: %s", ", ".join(splits.features))
     feature_list = small_table(spark, list(enumerate(splits.features)), "feature_no int, feature string")
     workspace.publish(feature_list, "splits/features")

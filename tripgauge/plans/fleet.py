@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from enum import Enum
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,15 +21,11 @@ from tripgauge.sources.storage import exists, materialize
 from tripgauge.workspace import Workspace
 
 
-class Pick(Enum):
-    """Stands for an id that a job looks up itself."""
-
-    SMALLEST = "the smallest id there is"
-
-
-def resolve(choice: object, rows: DataFrame, column: str) -> object:
-    """The id that a job's argument stands for."""
-    return rows.agg(F.min(column)).first()[0] if choice is Pick.SMALLEST else choice
+def for_smallest(ids: DataFrame, look_up: Callable[..., DataFrame]) -> DataFrame:
+    """What a lookup gives for the smallest id in a table's one column, passed under its name; no rows without one."""
+    (name,) = ids.columns
+    smallest = ids.agg(F.min(name)).first()[0]
+    return look_up().limit(0) if smallest is None else look_up(**{name: smallest})
 
 
 def register_sources(workspace: Workspace) -> dict[str, DataFrame]:

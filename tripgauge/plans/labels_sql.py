@@ -1,7 +1,9 @@
 """What the exact jobs in :mod:`tripgauge.plans.labels` return, in plain DuckDB SQL. The tests compare the two."""
 
+from tripgauge.columns import BRAKES_3, BRAKES_10, SENSOR_FEATURES, TRIP_TIMES
 from tripgauge.plans.requests_sql import REQUEST_RECORDS
 from tripgauge.plans.scoring_sql import RATED_TRIPS, rated
+from tripgauge.plans.trips_sql import TRIP_SUMMARIES, TRIP_TABLE
 
 
 def _bucket(rate: str, other_rate: str, batch: str = "NULL") -> str:
@@ -67,3 +69,36 @@ FROM (SELECT vehicle_id, trip_id, rate_10, rate_3, {_fair_bucket("rate_10")} AS
              {_fair_bucket("rate_3")} AS bucket_3
       FROM ({RATED_TRIPS}))
 """
+
+_CLEAN_SUMMARIES = f"""
+WITH trip AS (
+    SELECT * REPLACE (nullif(nullif(velocity, -1), 255) AS velocity) FROM main.trip WHERE datetime::DATE <> '2000-01-01'
+), drive AS (
+    SELECT * REPLACE (nullif(engine_coolant_temp, -40) AS engine_coolant_temp, nullif(eng_load, 255) AS eng_load,
+                      nullif(fuel_level, 102.4) AS fuel_level, nullif(rpm, 16383.75) AS rpm)
+    FROM main.drive
+)
+{TRIP_SUMMARIES}
+"""
+
+
+def _side(name: str) -> str:
+    """The values and the label of the numbered trips in the table of this name, with the name as their prefix."""
+    values = ", ".join(f"{value} AS {name}_{value}" for value in (*TRIP_TIMES, *SENSOR_FEATURES))
+    return f"""
+    SELECT row_id, {values}, brakes_10 AS {name}_{BRAKES_10}, {BRAKES_3} AS {name}_{BRAKES_3},
+           {_bucket("rate_10", "rate_3")} + {_bucket("rate_3", "rate_10")} AS {name}_aggressiveness_score
+    FROM ({rated(f"FROM {name}")})
+    """
+
+
+RAW_AND_CLEAN_TRIPS = f"""
+WITH raw AS MATERIALIZED (SELECT *, row_number() OVER () AS row_id FROM ({TRIP_TABLE})),
+clean AS (
+    SELECT summaries.*, row_id, nullif({BRAKES_10}, -1) AS {BRAKES_10}, nullif({BRAKES_3}, -1) AS {BRAKES_3}
+    FROM ({_CLEAN_SUMMARIES}) summaries JOIN raw USING (vehicle_id, trip_id)
+    WHERE moving
+)
+SELECT vehicle_id, trip_id, cleaned.row_id IS NOT NULL AS kept, given.* EXCLUDE (row_id), cleaned.* EXCLUDE (row_id)
+FROM raw JOIN ({_side("raw")}) given USING (row_id) LEFT JOIN ({_side("clean")}) cleaned USING (row_id)
+"""

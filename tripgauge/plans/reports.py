@@ -34,3 +34,14 @@ def vehicle_scorecard(spark: SparkSession, data: Data = None) -> DataFrame:
 def top_aggressive_trips(spark: SparkSession, data: Data = None, *, per_vehicle: int = 3) -> DataFrame:
     """List each vehicle's most aggressive trips by the current model, as material for coaching."""
     return reports.top_trips(_scored_trips(Workspace(spark, data)), per_vehicle)
+
+
+def vehicle_trend_alerts(
+    spark: SparkSession, data: Data = None, *, earlier_weeks: int = 4, min_trips: int = 3, min_rise: float = 20.0
+) -> DataFrame:
+    """Flag the weeks in which a vehicle was driven markedly more aggressively than just before, to plan coaching.
+
+    A week has an alert if its mean score is ``min_rise`` or more above that of the ``earlier_weeks``, and both means
+    rest on at least ``min_trips`` trips.
+    """
+    return reports.weekly_trends(_scored_trips(Workspace(spark, data)), earlier_weeks, min_trips, min_rise)

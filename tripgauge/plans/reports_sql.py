@@ -29,3 +29,19 @@ FROM (SELECT vehicle_id, trip_id, min_time, max_velocity, max(prediction) AS pre
       GROUP BY ALL)
 QUALIFY place <= 3
 """
+
+WEEKLY_TRENDS = f"""
+WITH trips AS (
+    SELECT vehicle_id, trip_id, date_trunc('week', min_time)::DATE AS week_start, max(prediction) AS prediction
+    FROM ({scored(RATED_TRIPS)})
+    GROUP BY ALL
+), weeks AS (
+    SELECT vehicle_id, week_start, count(*) AS n_trips, avg(prediction) AS mean_prediction FROM trips GROUP BY ALL
+), trends AS (
+    SELECT weeks.*, count(prediction) AS n_earlier, avg(prediction) AS earlier_mean
+    FROM weeks LEFT JOIN trips
+      ON trips.vehicle_id = weeks.vehicle_id AND weeks.week_start - trips.week_start BETWEEN 7 AND 28
+    GROUP BY ALL
+)
+SELECT *, n_trips >= 3 AND n_earlier >= 3 AND mean_prediction - earlier_mean >= 20 AS alert FROM trends
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripgauge.functions.json_text import first_token
 from tripgauge.models.scoring import with_record_predictions
 from tripgauge.operators.ranking import with_part_no
 from tripgauge.plans import fleet
@@ -19,6 +20,12 @@ def _check_and_quarantine(workspace: Workspace) -> DataFrame:
     return checked
 
 
+def _column_requests(workspace: Workspace) -> DataFrame:
+    # Copies of a request are equal, so payloads that aren't objects can go before the shuffle.
+    objects = workspace.table("scoring_requests").where(first_token(F.col("payload")) == "{")
+    return requests.check_column_requests(requests.distinct_requests(objects))
+
+
 def parse_requests(spark: SparkSession, data: Data = None) -> DataFrame:
     """Turn requests into typed trip records, each with its position, and write rejected ones to a quarantine."""
     return requests.request_records(_check_and_quarantine(Workspace(spark, data)))
@@ -31,8 +38,7 @@ def request_rejects(spark: SparkSession, data: Data = None) -> DataFrame:
 
 def parse_column_requests(spark: SparkSession, data: Data = None) -> DataFrame:
     """Read the requests that were sent column-wise, as one JSON object of arrays, into typed trip records."""
-    distinct = requests.distinct_requests(Workspace(spark, data).table("scoring_requests"))
-    return requests.request_records(requests.check_column_requests(distinct))
+    return requests.request_records(_column_requests(Workspace(spark, data)))
 
 
 def answer_requests(spark: SparkSession, data: Data = None) -> DataFrame:
@@ -45,13 +51,26 @@ def answer_requests(spark: SparkSession, data: Data = None) -> DataFrame:
     return write_json(requests.replies(scored), workspace.output("replies"))
 
 
+def answer_column_requests(spark: SparkSession, data: Data = None) -> DataFrame:
+    """Answer the requests that were sent column-wise, as ``answer_requests`` would answer the same records.
+
+    The replies are written as JSON lines, and rejected requests go to a quarantine.
+    """
+    workspace = Workspace(spark, data)
+    checked = materialize(_column_requests(workspace))
+    workspace.publish(requests.rejected_requests(checked), "quarantine/column_requests")
+    scored = with_record_predictions(checked, fleet.registered_model(workspace))
+    return write_json(requests.replies(scored), workspace.output("column_replies"))
+
+
 def build_requests(spark: SparkSession, data: Data = None, *, max_records: int | None = None) -> DataFrame:
     """Export the trip table as payloads that the scoring service accepts, one per vehicle and day.
 
     Give ``max_records`` if one vehicle's day may be too large for a payload; days then come in numbered parts.
+    Without it, such a day fails the job before any payload is built.
     """
     workspace = Workspace(spark, data)
     trips, groups = fleet.trips(workspace).withColumn("trip_date", F.to_date("min_time")), ["vehicle_id", "trip_date"]
     if max_records is not None:
         trips, groups = with_part_no(trips, groups, ["min_time", "trip_id"], max_records), [*groups, "part_no"]
-    return workspace.publish(requests.to_payloads(trips, *groups), "payloads")
+    return workspace.publish(requests.to_payloads(materialize(trips), *groups), "payloads")

@@ -80,13 +80,28 @@ COLUMN_REQUEST_RECORDS = f"SELECT * EXCLUDE (breach) FROM ({_typed(_TRANSPOSED)}
 
 SCORED_RECORDS = scored(rated(REQUEST_RECORDS))
 
-REPLIES = f"""
-WITH answers AS (
+
+def _answers(scored_records: str) -> str:
+    return f"""
     SELECT request_id, count(*)::INT AS n,
            string_agg(rtrim(rtrim(prediction::DECIMAL(30, 4)::VARCHAR, '0'), '.'), ',' ORDER BY record_no) AS numbers
-    FROM ({SCORED_RECORDS})
+    FROM ({scored_records})
     GROUP BY request_id
-)
+    """
+
+
+COLUMN_REPLIES = f"""
+SELECT request_id,
+       list_min(lengths) = list_max(lengths) AND (list_max(lengths) = 0 OR n IS NOT NULL) AS accepted,
+       CASE WHEN accepted THEN coalesce(n, 0) END AS n_records,
+       CASE WHEN accepted THEN '[' || coalesce(numbers, '') || ']' END AS reply
+FROM (SELECT request_id, [{_LENGTHS}] AS lengths FROM ({_BODIES}) WHERE json_type(body) = 'OBJECT')
+LEFT JOIN ({_answers(scored(rated(COLUMN_REQUEST_RECORDS)))}) USING (request_id)
+WHERE list_max(lengths) >= 0
+"""
+
+REPLIES = f"""
+WITH answers AS ({_answers(SCORED_RECORDS)})
 SELECT request_id, reason IS NULL AS accepted, CASE WHEN accepted THEN coalesce(n, 0) END AS n_records,
        CASE WHEN accepted THEN '[' || coalesce(numbers, '') || ']' END AS reply
 FROM (SELECT DISTINCT request_id FROM scoring_requests)

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripgauge.columns import TRIP_KEYS
-from tripgauge.models.scoring import explain, with_prediction, with_version
+from tripgauge.models.scoring import explain, mean_responses, with_prediction, with_version
+from tripgauge.operators.features import zeros_as_missing
 from tripgauge.operators.motion import count_events
 from tripgauge.operators.partitioning import broadcast_if_small
+from tripgauge.operators.ranking import exact_cuts, with_row_ids
 from tripgauge.operators.reports import answers
 from tripgauge.operators.summaries import summarise_trips
-from tripgauge.operators.trips import is_moving, matching, with_brake_rates
+from tripgauge.operators.trips import is_moving, with_brake_rates
 from tripgauge.plans import fleet
-from tripgauge.plans.fleet import Pick
-from tripgauge.plans.training import trained_model
+from tripgauge.plans.training import saved_model
 from tripgauge.sources.storage import materialize
 from tripgauge.workspace import Data, Workspace
 
@@ -33,7 +34,7 @@ def score_trips(
 ) -> DataFrame:
     """Score the fleet, a vehicle or a trip with the model that ``train_model`` saved, and write the scores."""
     workspace = Workspace(spark, data, environment)
-    scored = with_prediction(fleet.rated_trips(workspace, vehicle_id, trip_id), trained_model(workspace))
+    scored = with_prediction(fleet.rated_trips(workspace, vehicle_id, trip_id), saved_model(workspace))
     return workspace.publish(scored.select(*TRIP_KEYS, "rate_10", "prediction"), "trip_scores", vehicle_id, trip_id)
 
 
@@ -47,20 +48,16 @@ def score_one_trip(
     spark: SparkSession,
     data: Data = None,
     *,
-    vehicle_id: int | Pick | None = Pick.SMALLEST,
-    trip_id: str | Pick | None = Pick.SMALLEST,
+    vehicle_id: int | None = None,
+    trip_id: str | None = None,
     environment: str = "dev",
 ) -> DataFrame:
-    """Score one trip of one vehicle with the current registered model, by default those with the smallest ids.
+    """Score one trip of one vehicle with the current registered model. An id that is left out filters nothing.
 
-    ``None`` lifts a filter. A parked, uncounted or unknown trip gives no rows.
+    A parked, uncounted or unknown trip gives no rows.
     """
     workspace = Workspace(spark, data, environment)
-    vehicle_id = fleet.resolve(vehicle_id, fleet.speed(workspace), "vehicle_id")
-    if trip_id is not Pick.SMALLEST:
-        return _registered_scores(workspace, fleet.rated_trips(workspace, vehicle_id, trip_id))
-    trips = materialize(fleet.rated_trips(workspace, vehicle_id))
-    return _registered_scores(workspace, matching(trips, trip_id=fleet.resolve(trip_id, trips, "trip_id")))
+    return _registered_scores(workspace, fleet.rated_trips(workspace, vehicle_id, trip_id))
 
 
 def score_uncounted_trips(spark: SparkSession, data: Data = None) -> DataFrame:
@@ -85,3 +82,13 @@ def explain_scores(spark: SparkSession, data: Data = None) -> DataFrame:
     """Break each trip's score by the current model into one contribution per feature, to tell why it is high."""
     workspace = Workspace(spark, data)
     return explain(fleet.rated_trips(workspace), fleet.registered_model(workspace))
+
+
+def partial_dependence(spark: SparkSession, data: Data = None) -> DataFrame:
+    """Show how the fleet's mean score would respond if one feature were missing or at one of its nine deciles."""
+    workspace = Workspace(spark, data)
+    model = fleet.registered_model(workspace)
+    features = list(dict.fromkeys(model.features))
+    inputs = with_row_ids(zeros_as_missing(fleet.rated_trips(workspace), features).select(*features))
+    grids = {name: [None, *deciles] for name, deciles in exact_cuts(inputs, features, 10).items()}
+    return mean_responses(inputs, model, grids)

@@ -78,3 +78,24 @@ FROM (SELECT * FROM inputs, (SELECT unnest(features) AS feature FROM models))
 LEFT JOIN (SELECT input_no, credited AS feature, sum(credit) AS total FROM paths GROUP BY 1, 2)
 USING (input_no, feature)
 """
+
+_GRID = f"""
+WITH names AS (SELECT DISTINCT unnest(features) AS feature FROM ({CURRENT_MODEL})),
+known AS (
+    SELECT feature, list(value ORDER BY value) AS known
+    FROM (SELECT feature, {_FEATURE_VALUE} AS value FROM names, ({RATED_TRIPS})) WHERE value IS NOT NULL
+    GROUP BY feature
+)
+SELECT feature AS varied, 0 AS grid_no, NULL::DOUBLE AS grid_value FROM names
+UNION ALL
+SELECT feature, number::INT, known[(number * len(known) + 9) // 10] FROM known, range(1, 10) numbers(number)
+"""
+
+_VARIED = ", ".join(f"CASE varied WHEN '{name}' THEN grid_value ELSE {name} END AS {name}" for name in FEATURES)
+
+MEAN_RESPONSES = f"""
+SELECT varied AS feature, grid_no, grid_value, count(prediction) AS n_rows, avg(prediction) AS mean_prediction
+FROM ({_GRID})
+LEFT JOIN ({scored(f"SELECT varied, grid_no, {_VARIED} FROM ({RATED_TRIPS}), ({_GRID})")}) USING (varied, grid_no)
+GROUP BY ALL
+"""

@@ -15,8 +15,7 @@ from tripgauge.operators.features import zeros_as_missing
 from tripgauge.operators.reports import stack_named
 from tripgauge.operators.trips import is_moving, trip_table, with_duration
 from tripgauge.plans import fleet
-from tripgauge.plans.fleet import Pick
-from tripgauge.plans.training import trained_model
+from tripgauge.plans.training import fitted_model
 from tripgauge.sources import requests
 from tripgauge.sources.storage import write_json, write_table
 from tripgauge.workspace import Data, Workspace
@@ -40,17 +39,14 @@ def filter_moving_trips(spark: SparkSession, data: Data = None) -> DataFrame:
     return fleet.summaries(Workspace(spark, data)).where(is_moving())
 
 
-def filter_vehicle(spark: SparkSession, data: Data = None, *, vehicle_id: int | Pick = Pick.SMALLEST) -> DataFrame:
-    """List all summaries of one vehicle, parked trips too; by default of that with the smallest id."""
-    workspace = Workspace(spark, data)
-    return fleet.summaries(workspace, vehicle_id=fleet.resolve(vehicle_id, fleet.speed(workspace), "vehicle_id"))
+def filter_vehicle(spark: SparkSession, data: Data = None, *, vehicle_id: int | None = None) -> DataFrame:
+    """List all summaries of one vehicle, parked trips too; without an id, those of all vehicles."""
+    return fleet.summaries(Workspace(spark, data), vehicle_id=vehicle_id)
 
 
-def filter_trip(spark: SparkSession, data: Data = None, *, trip_id: str | Pick = Pick.SMALLEST) -> DataFrame:
-    """List the summaries of one trip id under every vehicle that sent it; by default of the smallest counted id."""
-    workspace = Workspace(spark, data)
-    counted = workspace.table("accel", "trip_id").distinct().intersect(workspace.table("trip", "trip_id").distinct())
-    return fleet.summaries(workspace, trip_id=fleet.resolve(trip_id, counted, "trip_id"))
+def filter_trip(spark: SparkSession, data: Data = None, *, trip_id: str | None = None) -> DataFrame:
+    """List the summaries of one trip id under every vehicle that sent it; without an id, those of all trips."""
+    return fleet.summaries(Workspace(spark, data), trip_id=trip_id)
 
 
 def join_brake_counts(spark: SparkSession, data: Data = None) -> DataFrame:
@@ -108,8 +104,9 @@ def holdout_labels(spark: SparkSession, data: Data = None) -> DataFrame:
 
 
 def train_gbt(spark: SparkSession, data: Data = None) -> DataFrame:
-    """List every node of the trained model's boosted trees, fitting them first if no model is saved."""
-    model = trained_model(Workspace(spark, data))
+    """List every node of the boosted trees of the train rows, fitting them unless just those are saved."""
+    workspace = Workspace(spark, data)
+    model = fitted_model(workspace, fleet.prepared_splits(workspace))
     return registry_row(spark, model, model.version, {}).select(F.inline("nodes"))
 
 

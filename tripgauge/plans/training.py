@@ -1,4 +1,4 @@
-"""Jobs that train the aggressiveness model or examine the trained one."""
+"""Jobs that train the aggressiveness model or examine the trained one. Without train rows they return no rows."""
 
 from __future__ import annotations
 
@@ -11,14 +11,21 @@ from pyspark.sql import functions as F
 from tripgauge.columns import TRIP_KEYS
 from tripgauge.models.boosting import fit
 from tripgauge.models.ensemble import TreeEnsemble
-from tripgauge.models.evaluation import error_curve, log_curve, permutation_importance, split_report
-from tripgauge.models.registry import ModelStore
+from tripgauge.models.evaluation import error_curve, fit_measures, log_curve, permutation_importance, split_report
+from tripgauge.models.registry import ModelError, ModelStore, newest_models
 from tripgauge.models.scoring import with_prediction
 from tripgauge.operators.features import PreparedSplits
 from tripgauge.plans import fleet
-from tripgauge.sources.storage import materialize
+from tripgauge.sources.storage import materialize, write_parquet
+from tripgauge.sources.tables import small_table
 from tripgauge.workspace import Data, Workspace
 
+# A candidate must lower the test RMSE by more than this to be promoted.
+MIN_IMPROVEMENT = 1e-6
+
+_DECISION = """n_test bigint, current_pearson_r double, current_rmse double, candidate_pearson_r double,
+    candidate_rmse double, promoted boolean, serving_version bigint"""
+
 log = logging.getLogger(__name__)
 
 
@@ -26,41 +33,64 @@ def _store(workspace: Workspace) -> ModelStore:
     return ModelStore(workspace.spark, workspace.model_path("aggressiveness"))
 
 
+def _provenance(workspace: Workspace, splits: PreparedSplits) -> dict[str, object]:
+    """All that a fit depends on."""
+    return asdict(workspace.settings.boosting) | {"train_rows": splits.fingerprint("train")}
+
+
 def fit_and_report(workspace: Workspace, splits: PreparedSplits, folder: str) -> tuple[TreeEnsemble, DataFrame]:
-    """Fit the model, log its progress and test results, and write its report per split into an output folder."""
-    model = fit(splits.split("train"), splits.features, workspace.settings.boosting)
-    log_curve(error_curve(splits, model))
-    report = workspace.publish(split_report(splits, model), f"{folder}/metrics")
+    """Fit the model, log its progress and test results, and write its report per split into an output folder.
+
+    Without train rows the model has no trees and the report no rows.
+    """
+    model, train = TreeEnsemble(0.0, tuple(splits.features)), splits.split("train")
+    if not train.isEmpty():
+        model = fit(train, splits.features, workspace.settings.boosting, valid=splits.split("valid"))
+    report = workspace.publish(_if_fitted(split_report(splits, model), model), f"{folder}/metrics")
     for test in report.where(F.col("split") == "test").collect():
         log.info("Test correlation %s, test RMSE %s", test.pearson_r, test.rmse)
     return model, report
 
 
-def _train(workspace: Workspace, splits: PreparedSplits) -> DataFrame:
+def _if_fitted(rows: DataFrame, model: TreeEnsemble) -> DataFrame:
+    return rows if model.trees else rows.limit(0)
+
+
+def _train(workspace: Workspace, splits: PreparedSplits) -> tuple[TreeEnsemble, DataFrame]:
     model, report = fit_and_report(workspace, splits, "training")
-    _store(workspace).save(model, asdict(workspace.settings.boosting))
-    return report
+    return _store(workspace).save(model, _provenance(workspace, splits)) if model.trees else model, report
 
 
-def trained_model(workspace: Workspace, splits: PreparedSplits | None = None) -> TreeEnsemble:
-    """The model that :func:`train_model` saved last. If there is none, it is trained first."""
+def saved_model(workspace: Workspace) -> TreeEnsemble:
+    """The model that :func:`train_model` saved last, on whatever data. If there is none, it is trained first."""
     store = _store(workspace)
-    if store.is_empty():
-        _train(workspace, splits or fleet.prepared_splits(workspace))
-    return store.load()
+    model = _train(workspace, fleet.prepared_splits(workspace))[0] if store.is_empty() else store.load()
+    if not model.trees:
+        raise ModelError("No model is saved, and there are no rows to train on")
+    return model
+
+
+def fitted_model(workspace: Workspace, splits: PreparedSplits) -> TreeEnsemble:
+    """The model of these train rows and settings: the saved one if it is just that, or else one trained anew."""
+    store = _store(workspace)
+    notes = store.notes()
+    if notes and notes[max(notes)] == _provenance(workspace, splits):
+        return store.load()
+    return _train(workspace, splits)[0]
 
 
 def train_model(spark: SparkSession, data: Data = None, *, environment: str = "dev") -> DataFrame:
     """Train the model from raw telemetry and save it. Returns its correlation and RMSE on each split."""
     workspace = Workspace(spark, data, environment)
-    return _train(workspace, fleet.prepared_splits(workspace))
+    return _train(workspace, fleet.prepared_splits(workspace))[1]
 
 
 def split_predictions(spark: SparkSession, data: Data = None) -> DataFrame:
     """Put the trained model's prediction beside the label of every train, valid and test trip, for error analysis."""
     workspace = Workspace(spark, data)
     splits = fleet.prepared_splits(workspace)
-    scored = with_prediction(splits.rows, trained_model(workspace, splits))
+    model = fitted_model(workspace, splits)
+    scored = _if_fitted(with_prediction(splits.rows, model), model)
     residual = (F.col("label") - F.col("prediction")).alias("residual")
     return scored.select(*TRIP_KEYS, "split", "label", "prediction", residual)
 
@@ -69,7 +99,7 @@ def learning_curve(spark: SparkSession, data: Data = None) -> DataFrame:
     """Track the trained model's train and validation RMSE after every boosting round, and log every fiftieth."""
     workspace = Workspace(spark, data)
     splits = fleet.prepared_splits(workspace)
-    curve = materialize(error_curve(splits, trained_model(workspace, splits)))
+    curve = materialize(error_curve(splits, fitted_model(workspace, splits)))
     log_curve(curve)
     return curve
 
@@ -78,5 +108,40 @@ def feature_importance(spark: SparkSession, data: Data = None) -> DataFrame:
     """Rank the features by how much the trained model's test error grows when one of them is shuffled."""
     workspace = Workspace(spark, data)
     splits = fleet.prepared_splits(workspace)
-    model = trained_model(workspace, splits)
-    return permutation_importance(splits.split("test"), model, workspace.settings.boosting.seed)
+    model = fitted_model(workspace, splits)
+    return _if_fitted(permutation_importance(splits.split("test"), model, workspace.settings.boosting.seed), model)
+
+
+def promote_model(spark: SparkSession, data: Data = None, *, environment: str = "dev") -> DataFrame:
+    """Train a candidate, and register it only if its RMSE on the test trips beats the current model's.
+
+    The job's registry, ``promotion/registry``, starts from ``saved_models``, and a later run competes with its newest
+    version. Every decision is added to ``promotion/decisions``. Returns both predictions of every labelled trip.
+    """
+    workspace = Workspace(spark, data, environment)
+    splits, earlier = fleet.prepared_splits(workspace), workspace.table("saved_models")
+    registry = ModelStore(spark, workspace.output("promotion/registry"))
+    current = next(iter(newest_models(registry.with_inherited(earlier), 1)), None)
+    candidate, _ = fit_and_report(workspace, splits, "promotion/candidate")
+
+    def tested(model: TreeEnsemble) -> tuple[int, float | None, float | None]:
+        return with_prediction(splits.split("test"), model).agg(*fit_measures()).first()
+
+    scored = with_prediction(splits.rows, candidate, "candidate_prediction")
+    n_test, candidate_r, candidate_rmse = tested(candidate)
+    if current is None:
+        scored = scored.withColumn("current_prediction", F.lit(None).cast("double"))
+        current_r, current_rmse, version, wins = None, None, 0, True
+    else:
+        scored = with_prediction(scored, current, "current_prediction")
+        (_, current_r, current_rmse), version = tested(current), current.version
+        wins = n_test > 0 and current_rmse - candidate_rmse > MIN_IMPROVEMENT
+
+    if wins and candidate.trees:
+        version = registry.save(candidate, _provenance(workspace, splits), earlier).version
+    verdict = n_test, current_r, current_rmse, candidate_r, candidate_rmse, wins, version
+    decision = _if_fitted(small_table(spark, [verdict], _DECISION), candidate)
+    write_parquet(decision.withColumn("decided_at", F.now()), workspace.output("promotion/decisions"), "append")
+    outcome = [F.lit(value).cast(field.dataType).alias(field.name) for field, value in zip(decision.schema, verdict)]
+    rows = scored.select(*TRIP_KEYS, "split", "label", "current_prediction", "candidate_prediction", *outcome)
+    return _if_fitted(rows.drop("n_test", "current_pearson_r", "candidate_pearson_r"), candidate)

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripgauge.columns import EVENT_COUNTS, TRIP_KEYS
+from tripgauge.columns import BRAKE_COUNTS, EVENT_COUNTS, SAMPLE_KEYS, SCORE, TRIP_KEYS, TRIP_TABLE_COLUMNS
+from tripgauge.operators.labels import with_label
 from tripgauge.operators.motion import count_events, measure_distance
+from tripgauge.operators.overlaps import overlaps
+from tripgauge.operators.quality import with_set_clocks, without_fault_codes
+from tripgauge.operators.ranking import ROW_ID, with_row_ids
 from tripgauge.operators.samples import pair_nearest, pair_samples
-from tripgauge.operators.trips import as_hourly_rates, is_moving, trip_table
+from tripgauge.operators.summaries import summarise_trips
+from tripgauge.operators.trips import as_hourly_rates, is_moving, trip_table, with_brake_rates
 from tripgauge.plans import fleet
-from tripgauge.plans.fleet import Pick
 from tripgauge.sources.storage import materialize
 from tripgauge.sources.tables import write_csv
 from tripgauge.workspace import Data, Workspace
@@ -32,13 +37,37 @@ def load_vehicle_trips(
     spark: SparkSession,
     data: Data = None,
     *,
-    vehicle_id: int | Pick | None = Pick.SMALLEST,
+    vehicle_id: int | None = None,
     trip_id: str | None = None,
     environment: str = "dev",
 ) -> DataFrame:
-    """Look up the trip table of one vehicle, by default that with the smallest id. ``None`` lifts a filter."""
-    workspace = Workspace(spark, data, environment)
-    return fleet.trips(workspace, fleet.resolve(vehicle_id, fleet.speed(workspace), "vehicle_id"), trip_id)
+    """Look up the trip table of a vehicle, a trip or both, without writing it. An id left out filters nothing."""
+    return fleet.trips(Workspace(spark, data, environment), vehicle_id, trip_id)
+
+
+def clean_trip_table(spark: SparkSession, data: Data = None) -> DataFrame:
+    """Build and write the trip table and its labels without fault codes and unset clocks.
+
+    Returns every row of the uncleaned table as ``raw_`` columns, beside its ``clean_`` ones if it is still ``kept``.
+    """
+    workspace, values = Workspace(spark, data), [name for name in TRIP_TABLE_COLUMNS if name not in TRIP_KEYS]
+
+    def labelled(trips: DataFrame) -> DataFrame:
+        rated = with_brake_rates(trips.withColumn("values", F.struct(*values)))
+        return with_label(rated).select(ROW_ID, *TRIP_KEYS, "values.*", SCORE)
+
+    def prefixed(prefix: str) -> list[Column]:
+        return [F.col(name).alias(prefix + name) for name in (*values, SCORE)]
+
+    raw = with_row_ids(fleet.trips(workspace))
+    samples = [without_fault_codes(with_set_clocks(rows)) for rows in (fleet.speed(workspace), fleet.engine(workspace))]
+    counts = without_fault_codes(raw.select(ROW_ID, *TRIP_KEYS, *BRAKE_COUNTS))
+    clean = materialize(labelled(materialize(summarise_trips(*samples).where(is_moving()).join(counts, [*TRIP_KEYS]))))
+    workspace.publish(clean.drop(ROW_ID), "clean_trips")
+
+    before = labelled(raw).select(ROW_ID, *TRIP_KEYS, *prefixed("raw_"))
+    both = before.join(clean.select(ROW_ID, *prefixed("clean_")), ROW_ID, "left").drop(ROW_ID)
+    return both.select(*TRIP_KEYS, F.col("clean_min_time").isNotNull().alias("kept"), *both.drop(*TRIP_KEYS).columns)
 
 
 def join_telemetry(spark: SparkSession, data: Data = None) -> DataFrame:
@@ -79,3 +108,8 @@ def derive_event_counts(spark: SparkSession, data: Data = None) -> DataFrame:
 def time_weighted_speed(spark: SparkSession, data: Data = None) -> DataFrame:
     """Measure each trip's distance and its mean speed over time, which uneven sampling doesn't distort."""
     return measure_distance(fleet.speed(Workspace(spark, data)))
+
+
+def trip_overlaps(spark: SparkSession, data: Data = None) -> DataFrame:
+    """Find trips that run at the same time under one vehicle id, which exposes ids that several loggers share."""
+    return overlaps(with_set_clocks(Workspace(spark, data).table("trip", *SAMPLE_KEYS)))

@@ -89,3 +89,25 @@ SELECT vehicle_id, trip_id,
 FROM ({_SPEED_STEPS})
 GROUP BY vehicle_id, trip_id
 """
+
+OVERLAPPING_TRIPS = """
+WITH spans AS (
+    SELECT vehicle_id, trip_id, min(datetime) AS start_time, max(datetime) AS end_time FROM trip
+    WHERE vehicle_id IS NOT NULL AND trip_id IS NOT NULL AND datetime::DATE <> '2000-01-01'
+    GROUP BY ALL
+), common AS (
+    SELECT vehicle_id, own.trip_id, epoch_us(greatest(own.start_time, other.start_time)) AS since,
+           epoch_us(least(own.end_time, other.end_time)) AS till
+    FROM spans own JOIN spans other USING (vehicle_id)
+    WHERE own.trip_id <> other.trip_id AND since < till
+), covered AS (
+    SELECT *, max(till) OVER (
+        PARTITION BY vehicle_id, trip_id ORDER BY since, till ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) AS reached
+    FROM common
+)
+SELECT spans.*, count(since) AS n_overlapping,
+       sum(greatest(till - greatest(since, reached), 0))::DOUBLE / 1000000 AS shared_seconds
+FROM spans LEFT JOIN covered USING (vehicle_id, trip_id)
+GROUP BY ALL
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,16 +12,16 @@ from tripgauge.columns import SAMPLE_KEYS, TRIP_KEYS
 from tripgauge.models.scoring import with_prediction, with_version
 from tripgauge.operators.corrections import as_uncorrected, latest_counts, not_yet_applied
 from tripgauge.operators.reports import stack_named
-from tripgauge.operators.running import monthly_samples, update_summaries
-from tripgauge.operators.summaries import no_summaries
+from tripgauge.operators.running import RunningTrips
+from tripgauge.operators.summaries import no_summaries, stack_samples
 from tripgauge.operators.trips import trip_table, with_brake_rates
 from tripgauge.plans import fleet
 from tripgauge.sources.batches import AppendTable, UpsertTable
 from tripgauge.sources.count_files import check_count_lines, usable_lines
-from tripgauge.sources.deliveries import arrival_months, arrived_before, arrived_in
-from tripgauge.sources.storage import is_complete, write_table
+from tripgauge.sources.deliveries import FILE_ARRIVALS, arrival_months, arrivals_by_file, delivery_of
+from tripgauge.sources.storage import file_versions, is_complete, write_table
 from tripgauge.sources.tables import small_table
-from tripgauge.workspace import Data, Workspace
+from tripgauge.workspace import Data, Workspace, digest
 
 
 def compact_telemetry(spark: SparkSession, data: Data = None) -> DataFrame:
@@ -48,6 +48,15 @@ def compact_telemetry(spark: SparkSession, data: Data = None) -> DataFrame:
     )
 
 
+def _arrivals(workspace: Workspace, source: str, folder: str) -> DataFrame:
+    """How many rows of each file of a source arrived in each month, stored so that no file is counted twice."""
+    kept = AppendTable(workspace.spark, f"{folder}/arrivals/{source}", StructType.fromDDL(FILE_ARRIVALS))
+    files = file_versions(workspace.spark, workspace.settings.source_path(source))
+    if (changed := arrivals_by_file(workspace.table(source), files, kept.last())) is not None:
+        kept.write(changed, kept.next_batch())
+    return kept.last()
+
+
 def refresh_trip_table(spark: SparkSession, data: Data = None, *, through: date | None = None) -> DataFrame:
     """Bring a stored trip table up to date with each month's delivery of samples, redoing only the trips it touches.
 
@@ -56,23 +65,21 @@ def refresh_trip_table(spark: SparkSession, data: Data = None, *, through: date
     """
     workspace = Workspace(spark, data)
     speed, engine, counts = workspace.table("trip"), workspace.table("drive"), fleet.counts(workspace)
-
-    def samples(arrived: Column) -> DataFrame:
-        return monthly_samples(speed.where(arrived), engine.where(arrived))
-
-    def table_rows(summaries: DataFrame, month: date | None) -> DataFrame:
-        return trip_table(summaries, counts).withColumn("last_delivery", F.lit(month).cast("date"))
-
-    folder, schema = workspace.output("refreshed_trips"), table_rows(no_summaries(speed, engine), None).schema
+    folder = workspace.output("refreshed_trips")
+    running = RunningTrips(folder, counts, workspace.state_of("accel"))
+    schema = trip_table(no_summaries(speed, engine), counts).schema.add("last_delivery", "date")
     table = UpsertTable(spark, f"{folder}/trips", schema, TRIP_KEYS, snapshots=False)
     ledger = AppendTable(spark, f"{folder}/deliveries_done", StructType.fromDDL("month date, n_samples bigint"))
+
     done = dict(ledger.read().collect())
-    for month, n_samples in arrival_months([speed, engine]).items():
+    of_speed, of_engine = _arrivals(workspace, "trip", folder), _arrivals(workspace, "drive", folder)
+    for number, (month, n_samples) in enumerate(arrival_months(of_speed.union(of_engine)).items()):
         if done.get(month) == n_samples or (month and through and month > through):
             continue
+        samples = stack_samples(delivery_of(month, speed, of_speed), delivery_of(month, engine, of_engine))
+        touched = running.take_in(samples, number)
         batch = month.year * 100 + month.month if month else 0
-        new, earlier = samples(arrived_in(month)), samples(arrived_before(month))
-        table.write(table_rows(update_summaries(new, earlier, batch, f"{folder}/totals"), month), batch)
+        table.write(touched.withColumn("last_delivery", F.lit(month).cast("date")), batch)
         ledger.write(small_table(spark, [(month, n_samples)], ledger.schema), batch)
     return table.read()
 
@@ -80,11 +87,13 @@ def refresh_trip_table(spark: SparkSession, data: Data = None, *, through: date
 def refresh_scores(spark: SparkSession, data: Data = None) -> DataFrame:
     """Keep a stored score table current by rescoring only the trips whose brake counts were corrected or came late.
 
-    The first run stores the trip summaries beside the scores, so rescoring never reads the raw samples again.
+    The trip summaries are stored beside the scores, so rescoring doesn't read the raw samples again. A ledger records
+    what both rest on: new samples make for new summaries, and those, other counts or another model for new scores.
     """
     workspace = Workspace(spark, data)
     model, counts = fleet.registered_model(workspace), fleet.counts(workspace)
-    path = workspace.output("refreshed_scores/summaries")
+    folder, samples_state = workspace.output("refreshed_scores"), workspace.state_of("trip", "drive")
+    path = f"{folder}/summaries-{samples_state}"
     summaries = spark.read.parquet(path) if is_complete(spark, path) else write_table(fleet.summaries(workspace), path)
 
     def score(trip_counts: DataFrame) -> DataFrame:
@@ -92,12 +101,17 @@ def refresh_scores(spark: SparkSession, data: Data = None) -> DataFrame:
         return with_version(scored, model).select(*TRIP_KEYS, "model_version", "prediction", "status", "line")
 
     first = score(as_uncorrected(counts).withColumn("status", F.lit("kept")))
-    scores = UpsertTable(spark, workspace.output("refreshed_scores/scores"), first.schema, ["trip_id"])
-    if not scores.batches():
-        scores.write(first, 0)
+    scores = UpsertTable(spark, f"{folder}/scores", first.schema, ["trip_id"])
+    ledger = AppendTable(spark, f"{folder}/basis", StructType.fromDDL("basis string"))
+    basis = [(digest((samples_state, workspace.state_of("accel"), model)),)]
+    if ledger.last().collect() != basis:
+        # Until the new scores are whole, the ledger vouches for none.
+        ledger.write(small_table(spark, [], ledger.schema), 0)
+        scores.replace(first, scores.next_batch())
+        ledger.write(small_table(spark, basis, ledger.schema), 0)
 
     delivered = latest_counts(usable_lines(check_count_lines(workspace.table("accel_files"))))
     known = counts.select("trip_id", F.lit("replaced").alias("status")).distinct()
     changes = not_yet_applied(delivered, scores.read()).join(known, "trip_id", "left").fillna({"status": "inserted"})
-    scores.write(score(changes), scores.batches()[-1] + 1)
+    scores.write(score(changes), scores.next_batch())
     return scores.read().drop("line")

@@ -22,25 +22,29 @@ BATCHES_PER_SNAPSHOT = 32
 class AppendTable:
     """A table that holds the rows of all its batches."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
-        self.spark, self.path, self.schema, self.partition_by = spark, path, schema, list(partition_by)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        self.spark, self.path, self.schema = spark, path, schema
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
         return numbered_folders(self.spark, self.path, BATCH)
 
+    def next_batch(self) -> int:
+        """The number after that of the last finished batch."""
+        return max(self.batches(), default=-1) + 1
+
+    def last(self) -> DataFrame:
+        """The rows of the last finished batch, if there is one."""
+        return self._scan(self.batches()[-1:]).select(*self.schema.names)
+
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store one batch. The arguments are those that ``foreachBatch`` passes."""
-        write_parquet(rows.select(*self.schema.names), self._folder(batch), partition_by=self.partition_by)
+        write_parquet(rows.select(*self.schema.names), self._folder(batch))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before the given batch."""
         return self._scan(self._batches_before(before)).select(*self.schema.names)
 
-    def read_batch(self, batch: int) -> DataFrame:
-        """The rows that one finished batch brought."""
-        return self._scan([batch]).select(*self.schema.names)
-
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{BATCH}={batch}"
 
@@ -70,12 +74,23 @@ class UpsertTable(AppendTable):
         super().__init__(spark, path, schema)
         self.keys, self.takes_snapshots = list(keys), snapshots
         self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
+        self._writes_until_snapshot = 0
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        _, changes = self._parts(batch)
-        if self.takes_snapshots and len(changes) >= BATCHES_PER_SNAPSHOT:
-            self._snapshots.write(self.read(before=batch), changes[-1])
+        # Folders are listed only when a snapshot may be due, since a long-running stream has very many.
+        if self.takes_snapshots and self._writes_until_snapshot <= 0:
+            _, changes = self._parts(batch)
+            if len(changes) >= BATCHES_PER_SNAPSHOT:
+                self._snapshots.write(self.read(before=batch), changes[-1])
+                changes = []
+            self._writes_until_snapshot = BATCHES_PER_SNAPSHOT - len(changes)
         super().write(rows, batch)
+        self._writes_until_snapshot -= 1
+
+    def replace(self, rows: DataFrame, batch: int) -> None:
+        """Store a batch that takes the place of all earlier rows, whatever their keys."""
+        super().write(rows.limit(0), batch)
+        self._snapshots.write(rows, batch)
 
     def read(self, before: int | None = None) -> DataFrame:
         snapshot, changes = self._parts(before)

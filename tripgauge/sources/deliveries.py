@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date, datetime
 from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripgauge.functions.times import epoch_seconds, month_start
+from tripgauge.functions.times import epoch_seconds, month_start, utc
+from tripgauge.sources.storage import file_version
+
+# How many rows of a file arrived in each month.
+FILE_ARRIVALS = """file struct<file_path: string, file_size: bigint, file_modification_time: timestamp_ltz>,
+    month date, n_rows bigint"""
 
 
 def each_once(delivered: DataFrame, key: str) -> DataFrame:
@@ -19,11 +24,10 @@ def each_once(delivered: DataFrame, key: str) -> DataFrame:
 
     Adaptive execution sizes partitions by their bytes, which leaves far too few for work as heavy as parsing.
     """
-    distinct = delivered.dropDuplicates([key])
-    if delivered.isStreaming:
-        return distinct
-    n_tasks = max(delivered.sparkSession.sparkContext.defaultParallelism, delivered.rdd.getNumPartitions())
-    return distinct.repartition(n_tasks, F.xxhash64(key))
+    if not delivered.isStreaming:
+        n_tasks = max(delivered.sparkSession.sparkContext.defaultParallelism, delivered.rdd.getNumPartitions())
+        delivered = delivered.repartition(n_tasks, key)
+    return delivered.dropDuplicates([key])
 
 
 def _arrivals(tables: Sequence[DataFrame]) -> DataFrame:
@@ -44,24 +48,44 @@ def equal_spans(tables: Sequence[DataFrame], at_least: int, rows_each: float = m
     return count, F.zeroifnull(F.floor((epoch_seconds(arrival) - first) * count / (last - first + 1))).cast("int")
 
 
-def arrival_months(tables: Sequence[DataFrame]) -> dict[date | None, int]:
-    """The months in which rows arrived, in order, each with the number of rows up to its end.
+def arrivals_by_file(table: DataFrame, files: DataFrame, known: DataFrame) -> DataFrame | None:
+    """Rows of :data:`FILE_ARRIVALS` for a table's present ``files``, or ``None`` if just those are ``known``.
+
+    Only files that are at least as new as an unknown one are read.
+    """
+    modified = F.unix_micros("file.file_modification_time")
+    listed, counted = files.withColumn("listed", F.lit(True)), known.select("file", F.lit(True).alias("counted"))
+    changes = listed.join(counted, "file", "full").where(F.col("listed").isNull() | F.col("counted").isNull())
+    n_changes, since = changes.agg(F.count("*"), F.min(F.when(F.col("listed"), modified))).first()
+    if not n_changes:
+        return None
+    if since is not None:
+        fresh = table.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(since)))
+        months = fresh.select(file_version(), month_start(F.col("received_at")).alias("month"))
+        known = known.where(modified < since).union(months.groupBy("file", "month").count())
+    return files.join(known, "file", "left")
+
+
+def arrival_months(arrivals: DataFrame) -> dict[date | None, int]:
+    """From :func:`arrivals_by_file`: the months in which rows arrived, in order, with the number of rows up to each.
 
     A month is given by its first day. Rows of unknown arrival come first, under ``None``.
     """
-    sizes = dict(_arrivals(tables).groupBy(month_start(F.col("received_at"))).count().collect())
+    sizes = dict(arrivals.dropna(subset="n_rows").groupBy("month").agg(F.sum("n_rows")).collect())
     months = sorted(sizes, key=lambda month: month or date.min)
     return dict(zip(months, accumulate(sizes[month] for month in months)))
 
 
-def arrived_before(month: date | None) -> Column:
-    """Whether a row came in an earlier one of :func:`arrival_months`, as a comparison that Parquet scans can use."""
+def arrived_before(time: datetime) -> Column:
+    """Whether a row came before a time, or at an unknown one."""
     arrival = F.col("received_at")
-    return arrival.isNull() | (arrival < F.lit(month).cast("timestamp_ntz")) if month else F.lit(False)
+    return arrival.isNull() | (arrival < utc(time))
 
 
-def arrived_in(month: date | None) -> Column:
-    """Whether a row came in the given one of :func:`arrival_months`."""
-    if month is None:
-        return F.col("received_at").isNull()
-    return arrived_before((month + timedelta(days=31)).replace(day=1)) & ~arrived_before(month)
+def delivery_of(month: date | None, table: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The rows that came in one of :func:`arrival_months`. Files older or newer than all that hold any aren't read."""
+    modified = F.unix_micros("file.file_modification_time")
+    span = arrivals.where(F.col("month").eqNullSafe(month)).agg(F.min(modified), F.max(modified)).first()
+    first, last = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in span)
+    rows = table.where(F.col("_metadata.file_modification_time").between(first, last))
+    return rows.where(month_start(F.col("received_at")).eqNullSafe(month))

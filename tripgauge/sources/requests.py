@@ -17,6 +17,8 @@ from tripgauge.functions.values import computed_once, plain_decimal
 from tripgauge.sources.deliveries import each_once
 
 REPLY_DECIMALS = 4
+# A payload is built in one task. With this many records it takes about 100 MB.
+MAX_PAYLOAD_RECORDS = 200_000
 
 # The declared fields of a record, each with the reader for the one JSON type it may have.
 RECORD_FIELDS = {
@@ -47,20 +49,25 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
 
 def check_column_requests(requests: DataFrame) -> DataFrame:
-    """Like :func:`check_requests`, for payloads that are one JSON object of equally long arrays."""
+    """Like :func:`check_requests`, for the payloads that are one JSON object with an array in a declared field.
+
+    All declared fields that such an object has must be arrays of one length. Other requests give no row.
+    """
     fields = {name: F.col("json.value")[name] for name in RECORD_FIELDS}
     arrays = {name: F.col(f"all_{name}") for name in RECORD_FIELDS}
     not_an_array = F.lit(-1)
     sizes = [F.when(fields[name].isNotNull(), F.coalesce(F.array_size(arrays[name]), not_an_array)) for name in fields]
     parsed = (
-        requests.withColumn("json", json_text.read_json(F.col("payload"), _RAW_RECORD))
+        requests.where(json_text.first_token(F.col("payload")) == "{")
+        .withColumn("json", computed_once(json_text.read_json(F.col("payload"), _RAW_RECORD)))
         .withColumns({f"all_{name}": field.try_cast("array<variant>") for name, field in fields.items()})
-        .withColumn("sizes", F.array(*sizes))
+        .withColumn("sizes", computed_once(F.array(*sizes)))
+        .where(F.array_max("sizes") >= 0)
     )
     one_length = (F.array_min("sizes") >= 0) & (F.array_min("sizes") == F.array_max("sizes"))
     absent = F.array().cast("array<variant>")
     zipped = F.arrays_zip(*[F.coalesce(array, absent).alias(name) for name, array in arrays.items()])
-    return _check_records(parsed, F.when(one_length, zipped))
+    return _check_records(parsed, F.when(one_length, zipped)).where(~F.col("reason").eqNullSafe("malformed"))
 
 
 def _typed(raw: Column) -> Column:
@@ -95,12 +102,12 @@ def _check_records(parsed: DataFrame, raw_records: Column) -> DataFrame:
     )
 
 
-def request_records(checked: DataFrame) -> DataFrame:
+def request_records(checked: DataFrame, *keep: str) -> DataFrame:
     """One row per record of the accepted requests, with its position in the payload as ``record_no``."""
     return (
-        checked.select("request_id", F.posexplode_outer("records").alias("record_no", "record"))
+        checked.select("request_id", *keep, F.posexplode_outer("records").alias("record_no", "record"))
         .where(F.col("record_no").isNotNull())
-        .select("request_id", "record_no", "record.*")
+        .select("request_id", "record_no", "record.*", *keep)
     )
 
 
@@ -121,7 +128,15 @@ def replies(scored: DataFrame) -> DataFrame:
 
 
 def to_payloads(trips: DataFrame, *groups: str) -> DataFrame:
-    """Pack each group of trip-table rows into one request payload, ordered by start time and trip."""
+    """Pack each group of stored trip-table rows into one request payload, ordered by start time and trip.
+
+    A group that is too large for a task is refused before anything is gathered.
+    """
+    if oversized := trips.groupBy(*groups).count().where(F.col("count") > MAX_PAYLOAD_RECORDS).first():
+        raise ValueError(
+            f"The payload {oversized.asDict()} is too large. Give max_records, at most {MAX_PAYLOAD_RECORDS}, "
+            "to have it cut into parts."
+        )
     text = F.to_json(
         F.struct(*TRIP_TABLE_COLUMNS),
         {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'", "ignoreNullFields": "true"},

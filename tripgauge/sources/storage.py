@@ -5,9 +5,10 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripgauge.settings import SettingsError
 
@@ -24,6 +25,29 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that fit a pattern with wildcards."""
+    file_system, location = _locate(spark, pattern)
+    return [match.getPath().toString() for match in file_system.globStatus(location) or []]
+
+
+def require_shared(spark: SparkSession, path: str) -> None:
+    """Refuse a path that would be another folder on each machine of a cluster. ``file:`` vouches for a shared mount."""
+    is_local_disk = _locate(spark, path)[0].getUri().getScheme() == "file"
+    if is_local_disk and not path.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise SettingsError(f"{path} is a local folder; name one that all executors share, or a mount as file:///...")
+
+
+def file_version() -> Column:
+    """The path, size and time of the file that a row comes from."""
+    return F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
+
+
+def file_versions(spark: SparkSession, path: str) -> DataFrame:
+    """The :func:`file_version` of each file of a table. No file is opened."""
+    return spark.read.format("binaryFile").load(path, recursiveFileLookup=True).select(file_version())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to this folder ran to its end."""
     return exists(spark, f"{path}/_SUCCESS")
@@ -71,10 +95,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_parquet(rows: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
+def write_parquet(
+    rows: DataFrame,
+    path: str,
+    mode: str = "overwrite",
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
+) -> None:
     """Write Parquet so that, whatever the cluster's defaults, all partitions are replaced and the end is marked."""
-    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    rows.write.options(**options).parquet(path, mode, list(partition_by))
+    fixed = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    rows.write.options(**fixed, **(options or {})).parquet(path, mode, list(partition_by))
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

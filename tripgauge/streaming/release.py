@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripgauge.columns import RECORD_KEYS
-from tripgauge.models.registry import ModelStore, highest_version
+from tripgauge.models.registry import ModelError, ModelStore, current_model, highest_version
 from tripgauge.plans import fleet
 from tripgauge.plans.training import fit_and_report
+from tripgauge.sources.tables import small_table
 from tripgauge.streaming.serving import serve
 from tripgauge.workspace import Data, Workspace
 
+RELEASE_TIMES = (datetime(2024, 2, 1), datetime(2024, 3, 1))
+
 
 def train_register_serve(spark: SparkSession, data: Data = None, *, environment: str = "dev") -> DataFrame:
     """Train a model, record its metrics, register it as the next version and serve the request stream with it.
@@ -26,5 +32,41 @@ def train_register_serve(spark: SparkSession, data: Data = None, *, environment:
     registry = ModelStore(spark, workspace.output(f"{folder}/registry"))
     if registry.is_empty():
         model, _ = fit_and_report(workspace, fleet.prepared_splits(workspace), folder)
+        if not model.trees:
+            raise ModelError("There are no rows to train on")
         registry.save(model, asdict(workspace.settings.boosting), earlier)
     return serve(workspace, f"{folder}/served", registry.load()).select(*RECORD_KEYS, "model_version", "prediction")
+
+
+def successive_releases(
+    spark: SparkSession, data: Data = None, *, times: Sequence[datetime] = RELEASE_TIMES, environment: str = "dev"
+) -> DataFrame:
+    """Release a model at each UTC time from the samples received before it, and serve the request stream with them.
+
+    A request gets the version in force when it was received; before any release, the current one of ``saved_models``.
+    A time without train rows is skipped. Releases are added to one registry and never made twice. A further time adds
+    the next version, and since that changes which requests get which, they are then served into a folder of its own.
+    """
+    workspace = Workspace(spark, data, environment)
+    earlier, first_model = workspace.table("saved_models"), fleet.registered_model(workspace)
+    registry = ModelStore(spark, workspace.output("successive_releases/registry"))
+    released = {datetime.fromisoformat(notes["released"]): version for version, notes in registry.notes().items()}
+    for time in sorted(set(times) - set(released)):
+        splits = fleet.prepared_splits(workspace.as_of(time))
+        if not (n_train := splits.split("train").count()):
+            continue
+        if time < max(released, default=time):
+            raise ModelError(f"A release at {time} can't follow that at {max(released)}")
+        model, _ = fit_and_report(workspace, splits, f"successive_releases/{time:%Y%m%dT%H%M%S}")
+        notes = asdict(workspace.settings.boosting) | {"released": time.isoformat(), "n_train": n_train}
+        released[time] = registry.save(model, notes, earlier).version
+
+    version = F.col("model_version")
+    models = {time: current_model(registry.table().where(version == number)) for time, number in released.items()}
+    folder = f"successive_releases/served-{max(released.values(), default=first_model.version)}"
+    sizes = [(number, notes["n_train"]) for number, notes in registry.notes().items()]
+    return (
+        serve(workspace, folder, first_model, models)
+        .join(F.broadcast(small_table(spark, sizes, "model_version bigint, n_train bigint")), "model_version", "left")
+        .select(*RECORD_KEYS, "model_version", "n_train", "prediction")
+    )

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgauge.columns import RECORD_KEYS, TRIP_KEYS
 from tripgauge.functions.times import hour_start
 from tripgauge.models.ensemble import TreeEnsemble
-from tripgauge.models.scoring import with_record_predictions, with_version
+from tripgauge.models.scoring import with_record_predictions
 from tripgauge.plans import fleet
 from tripgauge.sources.requests import check_requests, distinct_requests, rejected_requests, replies, request_records
 from tripgauge.streaming.feed import Feed
@@ -17,16 +20,21 @@ from tripgauge.workspace import Data, Workspace
 
 _SOURCE = "scoring_requests"
 
+Successors = Mapping[datetime, TreeEnsemble] | None
+
+
+def _scored_requests(feed: Feed, model: TreeEnsemble, successors: Successors = None) -> DataFrame:
+    return with_record_predictions(check_requests(distinct_requests(feed.stream(_SOURCE))), model, successors)
 
-def _scored_requests(feed: Feed, model: TreeEnsemble) -> DataFrame:
-    return with_record_predictions(check_requests(distinct_requests(feed.stream(_SOURCE))), model)
 
+def serve(workspace: Workspace, folder: str, model: TreeEnsemble, successors: Successors = None) -> DataFrame:
+    """Score the request stream with a model, appending scores, replies and rejects to tables in an output folder.
 
-def serve(workspace: Workspace, folder: str, model: TreeEnsemble) -> DataFrame:
-    """Score the request stream with a model, appending scores, replies and rejects to tables in an output folder."""
+    Each of the ``successors`` takes over the requests received from its time on.
+    """
 
     def scores(requests: DataFrame) -> DataFrame:
-        records = with_version(request_records(requests), model)
+        records = request_records(requests, "model_version")
         return records.select(*RECORD_KEYS, *TRIP_KEYS, "model_version", "prediction")
 
     def answers(requests: DataFrame) -> DataFrame:
@@ -34,7 +42,7 @@ def serve(workspace: Workspace, folder: str, model: TreeEnsemble) -> DataFrame:
 
     feed = Feed(workspace, folder, _SOURCE)
     outputs = {"scores": scores, "replies": answers, "quarantine": rejected_requests}
-    return append_outputs(feed, _scored_requests(feed, model), outputs)["scores"]
+    return append_outputs(feed, _scored_requests(feed, model, successors), outputs)["scores"]
 
 
 def score_stream(spark: SparkSession, data: Data = None, *, environment: str = "dev") -> DataFrame:

@@ -11,51 +11,63 @@ from pyspark.sql import functions as F
 from tripgauge.columns import TRIP_KEYS, TRIP_TIMES
 from tripgauge.functions.times import SECONDS_PER_HOUR, hour_start, seconds_between, to_instant
 from tripgauge.models.scoring import with_prediction
-from tripgauge.operators.running import monthly_samples, update_summaries
+from tripgauge.operators.running import RunningTrips
 from tripgauge.operators.samples import PAIR_COLUMNS
-from tripgauge.operators.summaries import no_summaries
+from tripgauge.operators.summaries import no_summaries, stack_samples
 from tripgauge.operators.trips import trip_table, with_brake_rates
 from tripgauge.plans import fleet
-from tripgauge.sources.batches import AppendTable, UpsertTable
+from tripgauge.sources.batches import UpsertTable
 from tripgauge.streaming.feed import Feed
 from tripgauge.streaming.sinks import append_outputs, upsert_output
 from tripgauge.workspace import Data, Workspace
 
+# Spark's first watermark is the start of 1970, and drops what lies before. Shifted by this, no time from year 1 does.
+_SHIFT = timedelta(days=2000 * 366)
 
-def pair_or_set_aside(speed: DataFrame, engine: DataFrame, max_delay: timedelta) -> DataFrame:
+
+def pair_or_set_aside(speed: DataFrame, engine: DataFrame, max_delay: timedelta, n_salts: int = 1) -> DataFrame:
     """One stream of the pairs of on-time samples and of all other samples, which have a ``source_name``.
 
     A sample waits for its partner until the watermark passes its own time. That watermark must follow arrivals, or
     one logger with a clock in the future would expire everything. Spark takes the lowest of a query's watermarks, so
     the branches that set samples aside carry one on the arrival time, which holds the others back.
+
+    The speed samples of a moment spread over ``n_salts`` state partitions, in each of which its engine samples wait.
     """
     on_time = F.coalesce(F.col("received_at") <= F.col("datetime") + max_delay, F.lit(False))
     horizon = f"{math.ceil(max_delay.total_seconds()) + 1} seconds"
 
     def watermarked(samples: DataFrame, time: str, name: str) -> DataFrame:
-        return samples.withColumn(name, to_instant(F.col(time))).withWatermark(name, horizon)
+        return samples.withColumn(name, to_instant(F.col(time) + _SHIFT)).withWatermark(name, horizon)
 
     def waiting(samples: DataFrame) -> DataFrame:
         return watermarked(samples.where(on_time).drop("received_at"), "datetime", "moment")
 
     def set_aside(samples: DataFrame, source: str) -> DataFrame:
         # The filter reads the watermarked column, which keeps Spark from applying it before the watermark.
-        in_time = F.unix_micros("arrival") <= F.unix_micros(to_instant(F.col("datetime") + max_delay))
+        in_time = F.unix_micros("arrival") <= F.unix_micros(to_instant(F.col("datetime") + (max_delay + _SHIFT)))
         late = watermarked(samples, "received_at", "arrival").where(~F.coalesce(in_time, F.lit(False)))
         return late.drop("arrival").withColumn("source_name", F.lit(source))
 
-    pairs = waiting(speed).join(waiting(engine).drop("datetime"), [*TRIP_KEYS, "moment"]).select(*PAIR_COLUMNS)
+    # The input partition keeps exact copies apart and, unlike a random number, is the same when a task is retried.
+    salted = speed.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *speed.columns), F.lit(n_salts)))
+    repeated = waiting(engine).drop("datetime").withColumn("salt", F.explode(F.lit(list(range(n_salts)))))
+    pairs = waiting(salted).join(repeated, [*TRIP_KEYS, "moment", "salt"]).select(*PAIR_COLUMNS)
     late = set_aside(speed, "trip").unionByName(set_aside(engine, "drive"), allowMissingColumns=True)
     return pairs.unionByName(late, allowMissingColumns=True)
 
 
-def stream_join_telemetry(spark: SparkSession, data: Data = None, *, max_delay_hours: float = 24.0) -> DataFrame:
+def stream_join_telemetry(
+    spark: SparkSession, data: Data = None, *, max_delay_hours: float = 24.0, n_salts: int = 3
+) -> DataFrame:
     """Pair speed and engine samples as both streams arrive, and set aside those that come too late. Returns the pairs.
 
     The join's state holds only the samples of the allowed delay. Files must arrive in order of ``received_at``.
+    ``n_salts`` spreads the copies of one moment over so many state partitions, at the price of as many copies of each
+    waiting engine sample.
     """
     feed = Feed(Workspace(spark, data), "paired_samples", "trip", "drive")
-    rows = pair_or_set_aside(feed.stream("trip"), feed.stream("drive"), timedelta(hours=max_delay_hours))
+    rows = pair_or_set_aside(feed.stream("trip"), feed.stream("drive"), timedelta(hours=max_delay_hours), n_salts)
     is_pair = F.col("source_name").isNull()
     outputs = {
         "pairs": lambda batch: batch.where(is_pair).select(*PAIR_COLUMNS),
@@ -67,27 +79,21 @@ def stream_join_telemetry(spark: SparkSession, data: Data = None, *, max_delay_h
 def stream_trip_scores(spark: SparkSession, data: Data = None) -> DataFrame:
     """Keep every trip's summary and score current while samples stream in.
 
-    No sample is ever too late to count, so all of them are kept for their partners: in a table, not in stream state.
+    No sample is ever too late to count, so all moments are kept for their partners: in a table, not in stream state.
     """
     workspace = Workspace(spark, data)
     model, counts = fleet.registered_model(workspace), fleet.counts(workspace)
     feed = Feed(workspace, "running_scores", "trip", "drive")
     speed, engine = feed.stream("trip"), feed.stream("drive")
 
-    def score(summaries: DataFrame) -> DataFrame:
-        scored = with_prediction(with_brake_rates(trip_table(summaries, counts, keep=["n_samples"])), model)
+    def score(trips: DataFrame) -> DataFrame:
+        scored = with_prediction(with_brake_rates(trips), model)
         return scored.select(*TRIP_KEYS, "n_samples", *TRIP_TIMES, "avg_velocity", "prediction")
 
-    scores = UpsertTable(spark, feed.path("scores"), score(no_summaries(speed, engine)).schema, TRIP_KEYS)
-    samples = monthly_samples(speed, engine)
-    history = AppendTable(spark, feed.path("samples"), samples.schema, partition_by=["month"])
-
-    def rescore(arrived: DataFrame, batch: int) -> None:
-        history.write(arrived, batch)
-        summaries = update_summaries(history.read_batch(batch), history.read(before=batch), batch, feed.path("totals"))
-        scores.write(score(summaries), batch)
-
-    feed.run(samples, rescore)
+    schema = score(trip_table(no_summaries(speed, engine), counts, keep=["n_samples"])).schema
+    scores = UpsertTable(spark, feed.path("scores"), schema, TRIP_KEYS)
+    running = RunningTrips(feed.path("history"), counts, workspace.state_of("accel"))
+    feed.run(stack_samples(speed, engine), lambda rows, batch: scores.write(score(running.take_in(rows, batch)), batch))
     return scores.read()
 
 

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import copy
 import hashlib
 import os
 import uuid
 from dataclasses import replace
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripgauge.settings import Settings, load_settings
-from tripgauge.sources.storage import scratch_root, write_table
+from tripgauge.sources.deliveries import arrived_before
+from tripgauge.sources.storage import file_versions, require_shared, scratch_root, write_table
 from tripgauge.sources.tables import read_source
 
 Data = Settings | str | os.PathLike | None
 
 
-def _digest(value: object) -> str:
+def digest(value: object) -> str:
+    """A short name for a value, fit for a folder."""
     return hashlib.sha256(repr(value).encode()).hexdigest()[:16]
 
 
@@ -30,6 +35,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, data: Data = None, environment: str = "dev") -> None:
         self.spark = spark
+        self._cutoff: datetime | None = None
         if isinstance(data, Settings):
             self.settings = data
         elif data is None:
@@ -39,7 +45,21 @@ class Workspace:
 
     def table(self, name: str, *columns: str) -> DataFrame:
         """The given columns of a source, by default all declared ones, checked against its schema."""
-        return read_source(self.spark, name, self.settings.source_path(name), columns)
+        if self._cutoff is None or name not in ("trip", "drive"):
+            return read_source(self.spark, name, self.settings.source_path(name), columns)
+        samples = read_source(self.spark, name, self.settings.source_path(name))
+        return samples.where(arrived_before(self._cutoff)).select(*columns or samples.columns)
+
+    def as_of(self, time: datetime) -> Workspace:
+        """The workspace without the samples that arrived at this UTC time or later."""
+        earlier = copy.copy(self)
+        earlier._cutoff, earlier._output_dir = time, self._output_dir
+        return earlier
+
+    def state_of(self, *sources: str) -> str:
+        """A name that changes whenever a file of these sources is added, removed or written anew."""
+        listings = [file_versions(self.spark, self.settings.source_path(name)) for name in sources]
+        return digest([files.agg(F.bit_xor(F.xxhash64("file"))).first()[0] for files in listings])
 
     def output(self, name: str) -> str:
         """The path of a named output."""
@@ -51,7 +71,7 @@ class Workspace:
         If any of the job's ``filters`` is given, the rows get a folder of their own and leave the fleet's alone.
         """
         if any(value is not None for value in filters):
-            name = f"selections/{name}-{_digest(filters)}"
+            name = f"selections/{name}-{digest(filters)}"
         return write_table(rows, self.output(name))
 
     def model_path(self, name: str) -> str:
@@ -61,8 +81,11 @@ class Workspace:
         """
         if self.settings.output_dir:
             return self.output(f"models/{name}")
-        return f"{scratch_root(self.spark)}/models-{_digest(self.settings)}/{name}"
+        return f"{scratch_root(self.spark)}/models-{digest(self.settings)}/{name}"
 
     @cached_property
     def _output_dir(self) -> str:
-        return self.settings.output_dir or f"{scratch_root(self.spark)}/run-{uuid.uuid4().hex}"
+        if not self.settings.output_dir:
+            return f"{scratch_root(self.spark)}/run-{uuid.uuid4().hex}"
+        require_shared(self.spark, self.settings.output_dir)
+        return self.settings.output_dir
