@@ -21,10 +21,10 @@ def share[Model](spark: SparkSession, model: Model) -> Callable[[], Model]:
     return lambda: cloudpickle.loads(pickled.value)
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive runs of rows with about :data:`SLICE_BYTES` of text each. A longer text stays whole."""
+def text_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive runs of rows with about ``n_bytes`` of text each. A longer text stays whole."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    first_rows = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SLICE_BYTES, prepend=-1))
+    first_rows = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // n_bytes, prepend=-1))
     return (slice(start, stop) for start, stop in pairwise([*first_rows.tolist(), len(texts)]))
 
 

@@ -9,44 +9,55 @@ from __future__ import annotations
 import math
 from bisect import bisect_right, insort
 from collections.abc import Iterator, Sequence
-from itertools import batched, chain, pairwise
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripgauge.llm.batches import offsets_of, share, text_slices, utf8
+from tripgauge.llm.batches import lists, offsets_of, text_slices
 from tripgauge.llm.checkpoints import end_phase
 
 ID_TYPE = np.dtype("<u4")
-# A task forgets the words that it has encoded when they are more than this.
-MAX_CACHED_WORDS = 600_000
+# Each distinct word of so much text is encoded once.
+SHARED_TEXT_BYTES = 32 << 20
 
+_WORDS_PER_CALL = 256
+_SEPARATOR = " ^ "
 
-class _Encoder:
-    """Turns texts into packed ids; word by word and each distinct word once, if the tokenizer allows it."""
 
-    def __init__(self, tokenizer: Tokenizer, by_word: bool) -> None:
-        self._tokenizer, self._by_word = tokenizer, by_word
-        self._known: dict[bytes, bytes] = {}
+def _encode_each(tokenizer: Tokenizer, texts: Sequence[str]) -> pa.ListArray:
+    # Given several texts at once, the library would start threads of its own beside Spark's.
+    encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+    return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
 
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        if not self._by_word:
-            encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-            return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-        if len(self._known) > MAX_CACHED_WORDS:
-            self._known.clear()
-        split = [text.split() for text in texts]
-        for words in batched(set(chain.from_iterable(split)).difference(self._known), 512):
-            decoded = [word.decode() for word in words]
-            encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            edges = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-            self._known.update(zip(words, [ids[start:end] for start, end in pairwise(edges.tolist())]))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+
+def _encode_words(tokenizer: Tokenizer, words: Sequence[str]) -> pa.ListArray:
+    """Encoded as one text, words cost far less. That takes a separator whose one id none of them has."""
+    separator, joined = _encode_each(tokenizer, [_SEPARATOR, _SEPARATOR.join(["", *words, ""])])
+    ids = joined.values.to_numpy()
+    places = np.flatnonzero(np.isin(ids, separator.values))
+    if len(separator) != 1 or len(places) != len(words) + 1:
+        return _encode_each(tokenizer, words)
+    return lists(np.delete(ids, places), places - np.arange(len(places)))
+
+
+def _encode(tokenizer: Tokenizer, texts: pa.Array, by_word: bool) -> Iterator[np.ndarray]:
+    """The ids of each text."""
+    if not by_word:
+        for rows in text_slices(texts):
+            yield from (ids.values.to_numpy() for ids in _encode_each(tokenizer, texts[rows].to_pylist()))
+        return
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    split, starts = lists(words.indices, split.offsets), range(0, len(words.dictionary), _WORDS_PER_CALL)
+    parts = (words.dictionary[start : start + _WORDS_PER_CALL].to_pylist() for start in starts)
+    known = pa.concat_arrays([_encode_words(tokenizer, part) for part in parts])
+    yield from (known.take(numbers.values).values.to_numpy() for numbers in split)
 
 
 def cut_into_pieces(
@@ -58,8 +69,8 @@ def cut_into_pieces(
 
     Args:
         tokenizer_file: A file of the ``tokenizers`` library. Executors need not see it.
-        by_word: Says that the tokenizer drops white space and never looks across it, so that tasks can remember the
-            ids of words. That is several times faster.
+        by_word: Says that the tokenizer drops white space and never looks across it, so that a task can encode each
+            distinct word once. That is several times faster.
 
     Returns:
         ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``, as binary
@@ -70,21 +81,24 @@ def cut_into_pieces(
     tokenizer = Tokenizer.from_str(Path(tokenizer_file).read_text(encoding="utf-8"))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    receive = share(documents.sparkSession, tokenizer)
+    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
     end, piece_bytes = np.array(end_id, ID_TYPE).tobytes(), capacity * ID_TYPE.itemsize
 
+    def as_pieces(doc_ids: pa.Array, encodings: Iterator[np.ndarray]) -> pa.RecordBatch:
+        encoded = [ids.astype(ID_TYPE).tobytes() + end for ids in islice(encodings, len(doc_ids))]
+        places = [(row, start) for row, ids in enumerate(encoded) for start in range(0, len(ids), piece_bytes)]
+        return pa.record_batch(
+            {
+                "doc_id": doc_ids.take([row for row, _ in places]),
+                "piece": pa.array([start // piece_bytes for _, start in places], pa.int32()),
+                "ids": [encoded[row][start : start + piece_bytes] for row, start in places],
+            }
+        )
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(receive(), by_word)
-        for texts in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
-            encoded = [ids + end for ids in encoder.encode(utf8(texts["text"]))]
-            places = [(row, start) for row, ids in enumerate(encoded) for start in range(0, len(ids), piece_bytes)]
-            yield pa.record_batch(
-                {
-                    "doc_id": texts["doc_id"].take([row for row, _ in places]),
-                    "piece": pa.array([start // piece_bytes for _, start in places], pa.int32()),
-                    "ids": [encoded[row][start : start + piece_bytes] for row, start in places],
-                }
-            )
+        for texts in (batch[rows] for batch in batches for rows in text_slices(batch["text"], SHARED_TEXT_BYTES)):
+            encodings = _encode(shared.value, texts["text"].fill_null(""), by_word)
+            yield from (as_pieces(texts["doc_id"][rows], encodings) for rows in text_slices(texts["text"]))
 
     schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, piece int, ids binary"
     pieces = documents.select("doc_id", "text").mapInArrow(cut, schema)
