@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from threading import Lock
+
 from pyspark.sql import DataFrame
 
 from tripgauge.sources.storage import materialize
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = Lock()
 
 
 def end_phase(rows: DataFrame) -> DataFrame:
@@ -16,10 +19,20 @@ def end_phase(rows: DataFrame) -> DataFrame:
     all its phases together.
     """
     conf = rows.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        # A DataFrame reads the setting when it is made.
-        return materialize(rows.select("*"))
-    finally:
-        conf.set(_RELEASE_SHUFFLES, before)
+    # A DataFrame reads the setting when it is made, so the session is changed for just that moment.
+    with _SETTING_LOCK:
+        before = conf.get(_RELEASE_SHUFFLES)
+        conf.set(_RELEASE_SHUFFLES, "true")
+        try:
+            releasing = rows.select("*")
+        finally:
+            conf.set(_RELEASE_SHUFFLES, before)
+    return materialize(releasing)
+
+
+def join_with_totals(rows: DataFrame, totals: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate by the same keys, in a way that lets adaptive execution split a hot key.
+
+    It can't while the join rides on the aggregate's own shuffle, so the aggregate gets a phase to itself.
+    """
+    return rows.join(end_phase(totals), keys, how)

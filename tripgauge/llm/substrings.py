@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tripgauge.llm.batches import offsets_of, ranges, text_slices, utf8
-from tripgauge.llm.checkpoints import end_phase
+from tripgauge.llm.checkpoints import end_phase, join_with_totals
 from tripgauge.llm.columns import words
 from tripgauge.llm.fm_index import FMIndex
 
@@ -83,7 +83,7 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_words: int, shard_word
     places = end_phase(texts.mapInArrow(cut, schema))
     anchors = places.groupBy("anchor").agg(F.sum("copies").alias("uses")).where(F.col("uses") > 1)
     is_crowded = F.lit(anchor_words < window) & (F.col("uses") * 2 * window > shard_words)
-    places = end_phase(places.join(anchors.select("anchor", is_crowded.alias("is_crowded")), "anchor"))
+    places = end_phase(join_with_totals(places, anchors.select("anchor", is_crowded.alias("is_crowded")), "anchor"))
 
     passages = end_phase(_distinct_passages(places, texts))
     sizes = dict(passages.groupBy("is_crowded").agg(F.sum("length")).collect())
