@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tripgauge.sources.tables import small_table
 
-ODD_TEXTS = [None, "", " \t\r\n", "12 34 !!", "a\x00b \x0b\x0c c d e \U0001f600 ▁ É", "x" * 30_000]
+ODD_TEXTS = [None, "", " \t\r\n", "12 34 !!", "a\x00b \x0b\x0c c\u00a0d\u2003e \U0001f600 ▁ É", "x" * 30_000]
 
 
 def documents(spark, rows):

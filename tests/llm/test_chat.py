@@ -44,8 +44,9 @@ def test_windows_are_those_of_a_walk_through_the_turns(spark, monkeypatch, budge
     monkeypatch.setattr(chat, "BLOCK_TURNS", 10)
     generator, rows, expected = random.Random(budget), [], []
     for conversation in range(40):
-        roles = ["system"] * (conversation % 2) + generator.choices(["user", "assistant", "tool"], k=conversation // 2 + 1)
-        turns = [(role, "é😀x"[number % 3] * generator.choice([0, 3, 10, 25, 130])) for number, role in enumerate(roles)]
+        roles = generator.choices(["user", "assistant", "tool"], k=conversation // 2 + 1)
+        roles = ["system"] * (conversation % 2) + roles
+        turns = [(role, generator.choice("é😀x") * generator.choice([0, 3, 10, 25, 130])) for role in roles]
         rows += [(conversation, 3 * number - 5, *turn) for number, turn in enumerate(turns)]
         expected += [(conversation, *window) for window in plain_windows(turns, budget, history)]
 

@@ -27,7 +27,7 @@ def labels_of(spark, rows):
         ("id!ot", "idiot*"),
         ("іdіоt", "idiot*"),
         ("ｉｄｉｏｔ", "idiot*"),
-        ("id​iot", "idiot*"),
+        ("id\u200biot", "idiot*"),
         ("l0$3r!!!", "loser"),
         ("1oser", "loser"),
         ("loser$$$", "loser"),
@@ -65,7 +65,8 @@ def test_a_stem_is_learnt_from_its_many_forms(spark):
     texts = [f"they said {word}{ending} to us" for ending in endings for word in ("grumb", "flow", "tree", "hill")]
     rows = documents(spark, [*enumerate(texts), *enumerate(ODD_TEXTS, 200), (None, "grumbs"), (1, texts[1])])
     labels = [*[(number, int("grumb" in text)) for number, text in enumerate(texts)], (200, 0), (201, None), (None, 1)]
-    lexicon = toxicity.train_lexicon(with_clashes(rows, "toxic", "term"), with_clashes(labels_of(spark, labels), "text"))
+    labels = with_clashes(labels_of(spark, labels), "text")
+    lexicon = toxicity.train_lexicon(with_clashes(rows, "toxic", "term"), labels)
     scored = toxicity.with_toxicity(documents(spark, [(1, "such a grumbler"), (0, "they said flower")]), lexicon)
     assert all(round(row.score) == row.doc_id for row in scored.collect())
 

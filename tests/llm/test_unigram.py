@@ -30,9 +30,8 @@ def test_the_trie_finds_every_key_and_nothing_else(keys, noise):
     found = unigram.DoubleArray.of(entries).matches(
         np.frombuffer(text, np.uint8), np.arange(len(text)), np.full(len(text), len(text))
     )
-    assert {match for of_length in found for match in zip(*of_length)} == {
-        (at, at + len(key), number) for key, number in entries.items() for at in range(len(text)) if text.startswith(key, at)
-    }
+    held = {(at, at + len(key), entries[key]) for key in keys for at in range(len(text)) if text.startswith(key, at)}
+    assert {match for of_length in found for match in zip(*of_length)} == held
 
 
 @settings(max_examples=300, deadline=None)
@@ -45,8 +44,8 @@ def test_no_way_to_cut_a_text_scores_higher(scores, texts):
 
     @cache
     def best(rest):
-        options = (scores.get(rest[:n], fallback if n == 1 else -math.inf) + best(rest[n:]) for n in range(1, len(rest) + 1))
-        return max(options, default=0)
+        firsts = {n: scores.get(rest[:n], fallback if n == 1 else -math.inf) for n in range(1, len(rest) + 1)}
+        return max((score + best(rest[n:]) for n, score in firsts.items()), default=0)
 
     encoded = made.encode(pa.array(texts))
     for text, ids in zip(texts, encoded.to_pylist()):
@@ -66,7 +65,7 @@ def test_any_text_survives_a_round_trip(vocabulary, texts):
     assert vocabulary.decode(vocabulary.encode(pa.array(texts, pa.string()))).to_pylist() == texts
 
 
-@pytest.mark.parametrize("texts", [[], [*ODD_TEXTS, "  two  spaces ", "<s></s><0x41>", prose(1, 500_000), "", ""]], ids=len)
+@pytest.mark.parametrize("texts", [[], [*ODD_TEXTS, "  a  b ", "</s><0x41>", prose(1, 500_000), "", ""]], ids=len)
 def test_odd_rows_survive_a_round_trip_through_spark(spark, vocabulary, texts):
     rows = [(number // 2 or None, text) for number, text in enumerate(texts)]
     encoded = unigram.with_ids(with_clashes(documents(spark, rows), "ids"), vocabulary)
@@ -80,6 +79,7 @@ def test_ids_that_no_encoding_gives_are_decoded_too(spark, vocabulary):
 
 def test_the_sentencepiece_library_decodes_the_ids_of_the_job(spark, corpus):
     library = sentencepiece.SentencePieceProcessor(model_file=queries.tokenizer_path(queries.PIECE_MODEL))
-    rows = queries.encode_pieces(spark, corpus).join(queries.corpus_table(spark, corpus, "documents"), "doc_id").collect()
+    texts = queries.corpus_table(spark, corpus, "documents")
+    rows = queries.encode_pieces(spark, corpus).join(texts, "doc_id").collect()
     assert all(row.round_trip and library.decode(row.ids) == row.text for row in rows)
     assert sum(row.n_ids for row in rows) <= 1.02 * sum(map(len, library.encode([row.text for row in rows])))
