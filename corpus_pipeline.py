@@ -6,11 +6,13 @@ return the columns that they were given. With no documents every stage returns n
 
 from __future__ import annotations
 
+import argparse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripgauge import build_session
 from tripgauge.llm import language, packing, simhash, substrings, toxicity
 from tripgauge.llm.queries import WORD_TOKENIZER, corpus_table, tokenizer_path
 from tripgauge.sources.storage import scratch_root, write_table
@@ -78,3 +80,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline under ``spark-submit`` and write one row per sequence."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    given = parser.parse_args()
+    packing.assemble_sequences(run(build_session(), given.corpus)).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
