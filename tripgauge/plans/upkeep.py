@@ -61,26 +61,28 @@ def refresh_trip_table(spark: SparkSession, data: Data = None, *, through: date
     """Bring a stored trip table up to date with each month's delivery of samples, redoing only the trips it touches.
 
     A ledger records each finished delivery with the number of samples up to it. Later runs skip a delivery unless
-    that number has grown, as it does while its month is still open. ``through`` leaves out the months after it.
+    that number has grown, as it does while its month is still open, or the counts have changed. ``through`` leaves out
+    the months after it.
     """
     workspace = Workspace(spark, data)
     speed, engine, counts = workspace.table("trip"), workspace.table("drive"), fleet.counts(workspace)
-    folder = workspace.output("refreshed_trips")
-    running = RunningTrips(folder, counts, workspace.state_of("accel"))
+    folder, counts_state = workspace.output("refreshed_trips"), workspace.state_of("accel")
+    running = RunningTrips(folder, counts, counts_state)
     schema = trip_table(no_summaries(speed, engine), counts).schema.add("last_delivery", "date")
     table = UpsertTable(spark, f"{folder}/trips", schema, TRIP_KEYS, snapshots=False)
-    ledger = AppendTable(spark, f"{folder}/deliveries_done", StructType.fromDDL("month date, n_samples bigint"))
+    entries = StructType.fromDDL("month date, n_samples bigint, counts_state string")
+    ledger = AppendTable(spark, f"{folder}/deliveries_done", entries)
 
-    done = dict(ledger.read().collect())
+    done = ledger.read().collect()
     of_speed, of_engine = _arrivals(workspace, "trip", folder), _arrivals(workspace, "drive", folder)
     for number, (month, n_samples) in enumerate(arrival_months(of_speed.union(of_engine)).items()):
-        if done.get(month) == n_samples or (month and through and month > through):
+        if (month, n_samples, counts_state) in done or (month and through and month > through):
             continue
         samples = stack_samples(delivery_of(month, speed, of_speed), delivery_of(month, engine, of_engine))
         touched = running.take_in(samples, number)
         batch = month.year * 100 + month.month if month else 0
         table.write(touched.withColumn("last_delivery", F.lit(month).cast("date")), batch)
-        ledger.write(small_table(spark, [(month, n_samples)], ledger.schema), batch)
+        ledger.write(small_table(spark, [(month, n_samples, counts_state)], ledger.schema), batch)
     return table.read()
 
 

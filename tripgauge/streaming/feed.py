@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 
@@ -35,10 +36,11 @@ class Feed:
 
     If the settings name inboxes for the sources, the job reads the files that arrive there. Otherwise the stored
     tables are replayed: a copy is passed into an inbox of the job's own, delivery by delivery in order of arrival.
+    Only for a job that ``has_state`` do the deliveries grow in number with the tables.
     """
 
-    def __init__(self, workspace: Workspace, job: str, *sources: str) -> None:
-        self.workspace, self.job, self.sources = workspace, job, sources
+    def __init__(self, workspace: Workspace, job: str, *sources: str, has_state: bool = True) -> None:
+        self.workspace, self.job, self.sources, self.has_state = workspace, job, sources, has_state
         self.is_live = any(name in workspace.settings.inboxes for name in sources)
 
     def path(self, name: str) -> str:
@@ -90,7 +92,8 @@ class Feed:
             )
 
     def _divide(self, tables: Mapping[str, DataFrame], folder: str) -> None:
-        rows_each = REPLAY_ROWS_PER_CORE * self.workspace.spark.sparkContext.defaultParallelism
+        cores = self.workspace.spark.sparkContext.defaultParallelism
+        rows_each = REPLAY_ROWS_PER_CORE * cores if self.has_state else math.inf
         _, delivery = equal_spans(list(tables.values()), MIN_REPLAY_DELIVERIES, rows_each)
         rows = stack_named("source", tables).withColumn("delivery", delivery)
         write_parquet(rows, folder, partition_by=["delivery", "source"])

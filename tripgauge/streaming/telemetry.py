@@ -83,7 +83,7 @@ def stream_trip_scores(spark: SparkSession, data: Data = None) -> DataFrame:
     """
     workspace = Workspace(spark, data)
     model, counts = fleet.registered_model(workspace), fleet.counts(workspace)
-    feed = Feed(workspace, "running_scores", "trip", "drive")
+    feed = Feed(workspace, "running_scores", "trip", "drive", has_state=False)
     speed, engine = feed.stream("trip"), feed.stream("drive")
 
     def score(trips: DataFrame) -> DataFrame:
