@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripgauge.llm.checkpoints import end_phase
+from tripgauge.llm.checkpoints import end_phase, join_with_totals
 
 
 def roots(links: DataFrame) -> DataFrame:
@@ -20,11 +20,12 @@ def roots(links: DataFrame) -> DataFrame:
     while not _are_stars(edges):
         # Large star: whatever hangs on a node moves to that node's least neighbour.
         parents = _least_roots(edges).withColumnRenamed("node", "root")
-        raised = edges.join(parents, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
-        raised = end_phase(raised)
+        raised = join_with_totals(edges, parents, "root", "left")
+        raised = end_phase(raised.select("node", F.coalesce("least", "root").alias("root")).distinct())
         # Small star: a node and all its smaller neighbours move to the least of them.
-        moved = raised.join(_least_roots(raised), "node").select(F.explode(F.array("node", "root")), "least")
-        edges = end_phase(moved.toDF("node", "root").where(F.col("node") != F.col("root")).distinct())
+        moved = join_with_totals(raised, _least_roots(raised), "node")
+        moved = moved.select(F.explode(F.array("node", "root")), "least").toDF("node", "root")
+        edges = end_phase(moved.where(F.col("node") != F.col("root")).distinct())
     return edges
 
 

@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tripgauge.llm.batches import map_texts, utf8
-from tripgauge.llm.checkpoints import end_phase
+from tripgauge.llm.checkpoints import end_phase, join_with_totals
 from tripgauge.llm.columns import let
 from tripgauge.llm.components import local_roots, roots
 
 SEED = 42
-# The shingles of a long text are hashed so many at a time.
+# The shingles of a long text are hashed so many at a time, and so many buckets are searched side by side.
 SHINGLE_BATCH = 65_536
+BUCKET_BATCH = 1024
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -64,9 +65,9 @@ def near_duplicate_groups(
     distinct = end_phase(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     linked = roots(spanning_links(distinct.select("fingerprint"), max_distance, bucket_rows))
     rooted = distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    groups = rooted.join(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
-    return printed.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    rooted = end_phase(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    groups = join_with_totals(rooted, rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
+    return printed.join(end_phase(groups), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, *, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -99,7 +100,9 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, bucket_rows: int)
     buckets = _bounded_buckets(members, max_distance + 1, max(bucket_rows, 2**max_distance))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_link_within_buckets(batch, masks, max_distance) for batch in batches)
+        for batch in batches:
+            for first in range(0, len(batch), BUCKET_BATCH):
+                yield _link_within_buckets(batch[first : first + BUCKET_BATCH], masks, max_distance)
 
     return buckets.mapInArrow(link, "node long, other long")
 
@@ -115,7 +118,8 @@ def _bounded_buckets(members: DataFrame, n_parts: int, bucket_rows: int) -> Data
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
         sizes = members.groupBy(bucket).agg(F.count("*").alias("size"), varying.alias("varying"))
         parts = F.when(F.col("size") > bucket_rows, _deal_bits(F.col("varying"), n_parts))
-        shared = end_phase(members.join(sizes.where(F.col("size") > 1).select(*bucket, parts.alias("parts")), bucket))
+        verdicts = sizes.where(F.col("size") > 1).select(*bucket, parts.alias("parts"))
+        shared = end_phase(join_with_totals(members, verdicts, bucket))
         settled.append(shared.where(F.col("parts").isNull()))
         if not shared.agg(F.count("parts")).first()[0]:
             break
