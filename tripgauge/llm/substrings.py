@@ -87,17 +87,18 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_words: int, shard_word
 
     passages = end_phase(_distinct_passages(places, texts))
     sizes = dict(passages.groupBy("is_crowded").agg(F.sum("length")).collect())
-    shard = F.pmod(F.xxhash64("anchor"), F.lit(max(1, math.ceil(sizes.get(False, 0) / shard_words))))
+    n_shards = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(sizes.get(False, 0) / shard_words))
+    shard = F.pmod(F.xxhash64("anchor"), F.lit(n_shards))
     shards = passages.where(~F.col("is_crowded")).withColumn("shard", shard).groupBy("shard")
     found = shards.applyInArrow(lambda rows: _search(rows, window), "anchor long, digest long, start int, end int")
     passage_key = _key(F.col("anchor"), F.col("digest"))
-    found = found.select(passage_key, "start", "end")
+    found = end_phase(found.select(passage_key, "start", "end"))
     if True in sizes:
         crowded = passages.where("is_crowded").select(passage_key, "text", "copies")
-        found = found.unionByName(_repeated_spans(crowded, window, window, shard_words))
+        found = found.unionByName(end_phase(_repeated_spans(crowded, window, window, shard_words)))
 
     located = places.select(F.col("key").alias("text_key"), F.col("start").alias("offset"), passage_key)
-    return located.join(end_phase(found), "key").select(
+    return located.join(found, "key").select(
         F.col("text_key").alias("key"), *[(F.col("offset") + F.col(name)).alias(name) for name in ("start", "end")]
     )
 
