@@ -65,8 +65,10 @@ def refresh_trip_table(spark: SparkSession, data: Data = None, *, through: date
     the months after it.
     """
     workspace = Workspace(spark, data)
-    speed, engine, counts = workspace.table("trip"), workspace.table("drive"), fleet.counts(workspace)
     folder, counts_state = workspace.output("refreshed_trips"), workspace.state_of("accel")
+    of_speed, of_engine = _arrivals(workspace, "trip", folder), _arrivals(workspace, "drive", folder)
+    # Opened after the counting, the tables hold every file that was counted, even while more keep arriving.
+    speed, engine, counts = workspace.table("trip"), workspace.table("drive"), fleet.counts(workspace)
     running = RunningTrips(folder, counts, counts_state)
     schema = trip_table(no_summaries(speed, engine), counts).schema.add("last_delivery", "date")
     table = UpsertTable(spark, f"{folder}/trips", schema, TRIP_KEYS, snapshots=False)
@@ -74,7 +76,6 @@ def refresh_trip_table(spark: SparkSession, data: Data = None, *, through: date
     ledger = AppendTable(spark, f"{folder}/deliveries_done", entries)
 
     done = ledger.read().collect()
-    of_speed, of_engine = _arrivals(workspace, "trip", folder), _arrivals(workspace, "drive", folder)
     for number, (month, n_samples) in enumerate(arrival_months(of_speed.union(of_engine)).items()):
         if (month, n_samples, counts_state) in done or (month and through and month > through):
             continue
