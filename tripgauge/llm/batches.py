@@ -16,9 +16,15 @@ SLICE_BYTES = 2 << 20
 
 
 def share[Model](spark: SparkSession, model: Model) -> Callable[[], Model]:
-    """Broadcast a model of bounded size together with its code. A task calls the result to get it."""
-    pickled = spark.sparkContext.broadcast(cloudpickle.dumps(model))
-    return lambda: cloudpickle.loads(pickled.value)
+    """Broadcast a model of bounded size with its code. A task calls the result to get its worker's one copy."""
+    parcel = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(model)})
+
+    def receive() -> Model:
+        if "model" not in parcel.value:
+            parcel.value["model"] = cloudpickle.loads(parcel.value["pickled"])
+        return parcel.value["model"]
+
+    return receive
 
 
 def text_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:

@@ -19,45 +19,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripgauge.llm.batches import lists, offsets_of, text_slices
+from tripgauge.llm.batches import lists, offsets_of, share, text_slices
 from tripgauge.llm.checkpoints import end_phase
 
 ID_TYPE = np.dtype("<u4")
-# Each distinct word of so much text is encoded once.
-SHARED_TEXT_BYTES = 32 << 20
+# Words are looked up for so much text at a time.
+SHARED_TEXT_BYTES = 16 << 20
+# A worker remembers the ids of the first so many words that it meets, in about 40 bytes each.
+MAX_KNOWN_WORDS = 1_500_000
 
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 512
 _SEPARATOR = " ^ "
 
 
-def _encode_each(tokenizer: Tokenizer, texts: Sequence[str]) -> pa.ListArray:
-    # Given several texts at once, the library would start threads of its own beside Spark's.
-    encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
-    return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+class _Encoder:
+    """Encodes each text as a whole."""
 
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
 
-def _encode_words(tokenizer: Tokenizer, words: Sequence[str]) -> pa.ListArray:
-    """Encoded as one text, words cost far less. That takes a separator whose one id none of them has."""
-    separator, joined = _encode_each(tokenizer, [_SEPARATOR, _SEPARATOR.join(["", *words, ""])])
-    ids = joined.values.to_numpy()
-    places = np.flatnonzero(np.isin(ids, separator.values))
-    if len(separator) != 1 or len(places) != len(words) + 1:
-        return _encode_each(tokenizer, words)
-    return lists(np.delete(ids, places), places - np.arange(len(places)))
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        return (self._ids_of(text.as_py()) for text in texts)
 
+    def _ids_of(self, text: str) -> np.ndarray:
+        # Given several texts at once, the library would start threads of its own beside Spark's.
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array, by_word: bool) -> Iterator[np.ndarray]:
-    """The ids of each text."""
-    if not by_word:
-        for rows in text_slices(texts):
-            yield from (ids.values.to_numpy() for ids in _encode_each(tokenizer, texts[rows].to_pylist()))
-        return
-    split = pc.ascii_split_whitespace(texts)
-    words = split.flatten().dictionary_encode()
-    split, starts = lists(words.indices, split.offsets), range(0, len(words.dictionary), _WORDS_PER_CALL)
-    parts = (words.dictionary[start : start + _WORDS_PER_CALL].to_pylist() for start in starts)
-    known = pa.concat_arrays([_encode_words(tokenizer, part) for part in parts])
-    yield from (known.take(numbers.values).values.to_numpy() for numbers in split)
+
+class _WordEncoder(_Encoder):
+    """Encodes each distinct word once, and puts texts together from the ids of their words."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__(tokenizer)
+        self._separator_ids = self._ids_of(_SEPARATOR)
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = split.flatten().dictionary_encode()
+        split = lists(words.indices, split.offsets)
+        ids = self._look_up(words.dictionary)
+        return (ids.take(numbers.values).values.to_numpy() for numbers in split)
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        places, numbers = pc.index_in(self._words, words).fill_null(-1).to_numpy(), np.full(len(words), -1)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = words.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._words) + np.arange(len(new))
+        parts = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
+        ids = pa.concat_arrays([self._ids, *map(self._encode_words, parts)])
+        self._words, self._ids = pa.concat_arrays([self._words, new])[:MAX_KNOWN_WORDS], ids[:MAX_KNOWN_WORDS]
+        return ids.take(numbers)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Encoded as one text, words cost far less. That takes a separator whose one id none of them has."""
+        ids = self._ids_of(pc.binary_join(lists(words, [0, len(words)]), _SEPARATOR)[0].as_py() + _SEPARATOR)
+        ends = np.flatnonzero(ids == self._separator_ids[0]) if len(self._separator_ids) == 1 else []
+        if len(ends) != len(words):
+            return pa.array(list(map(self._ids_of, words.to_pylist())), self._ids.type)
+        return lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
 
 def cut_into_pieces(
@@ -81,7 +102,7 @@ def cut_into_pieces(
     tokenizer = Tokenizer.from_str(Path(tokenizer_file).read_text(encoding="utf-8"))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
+    receive = share(documents.sparkSession, _WordEncoder(tokenizer) if by_word else _Encoder(tokenizer))
     end, piece_bytes = np.array(end_id, ID_TYPE).tobytes(), capacity * ID_TYPE.itemsize
 
     def as_pieces(doc_ids: pa.Array, encodings: Iterator[np.ndarray]) -> pa.RecordBatch:
@@ -97,7 +118,7 @@ def cut_into_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in (batch[rows] for batch in batches for rows in text_slices(batch["text"], SHARED_TEXT_BYTES)):
-            encodings = _encode(shared.value, texts["text"].fill_null(""), by_word)
+            encodings = receive().encode(texts["text"].fill_null(""))
             yield from (as_pieces(texts["doc_id"][rows], encodings) for rows in text_slices(texts["text"]))
 
     schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, piece int, ids binary"
