@@ -19,7 +19,7 @@ from tripgauge.llm.checkpoints import end_phase
 from tripgauge.llm.small_world import LANES, SmallWorld
 from tripgauge.llm.vectors import as_matrix, best_per_query, finite_vectors, in_blocks
 
-INDEX_SCHEMA = """shard long, degree int, layer_sizes array<long>, neighbours array<int>, vectors array<double>,
+INDEX_SCHEMA = """shard int, degree int, layer_sizes array<long>, neighbours array<int>, vectors array<double>,
     members array<long>, member_offsets array<long>"""
 
 
@@ -59,8 +59,9 @@ def build_graphs(rows: DataFrame, *, shard_rows: int = 8192, degree: int = 16, b
         )
 
     n_shards = max(1, math.ceil(rows.count() / shard_rows))
-    sharded = _usable(rows).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)))
-    return end_phase(sharded.groupBy("shard").applyInArrow(build, INDEX_SCHEMA))
+    sharded = _usable(rows).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).cast("int"))
+    # Building is heavy for its bytes, so each shard gets a task to itself.
+    return end_phase(sharded.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(build, INDEX_SCHEMA))
 
 
 def nearest_neighbours(graphs: DataFrame, queries: DataFrame, k: int = 10, *, beam: int = 128) -> DataFrame:
