@@ -27,6 +27,16 @@ def share[Model](spark: SparkSession, model: Model) -> Callable[[], Model]:
     return receive
 
 
+def then_release[Batch](results: Iterator[Batch]) -> Iterator[Batch]:
+    """Pass on a task's results, and then give its freed memory back to the system.
+
+    Spark keeps idle workers for each kind of function, and each would hold on to the most that it ever needed.
+    """
+    yield from results
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def text_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of rows with about ``n_bytes`` of text each. A longer text stays whole."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
@@ -38,7 +48,7 @@ def map_texts(text: Column | str, work: Callable[[Iterator[pa.Array]], Iterator[
     """A column that ``work`` computes from the slices of a task's texts, with one value per text."""
 
     def on_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return work(texts[rows] for texts in batches for rows in text_slices(texts))
+        return then_release(work(texts[rows] for texts in batches for rows in text_slices(texts)))
 
     return F.arrow_udf(on_batches, schema)(text)
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripgauge.llm.batches import lists, offsets_of, share, text_slices
+from tripgauge.llm.batches import lists, offsets_of, share, text_slices, then_release
 from tripgauge.llm.checkpoints import end_phase
 
 ID_TYPE = np.dtype("<u4")
@@ -122,7 +122,7 @@ def cut_into_pieces(
             yield from (as_pieces(texts["doc_id"][rows], encodings) for rows in text_slices(texts["text"]))
 
     schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, piece int, ids binary"
-    pieces = documents.select("doc_id", "text").mapInArrow(cut, schema)
+    pieces = documents.select("doc_id", "text").mapInArrow(lambda batches: then_release(cut(batches)), schema)
     return pieces.select(
         "doc_id",
         "piece",

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tripgauge.llm.batches import offsets_of, ranges, text_slices, utf8
+from tripgauge.llm.batches import offsets_of, ranges, text_slices, then_release, utf8
 from tripgauge.llm.checkpoints import end_phase, join_with_totals
 from tripgauge.llm.columns import words
 from tripgauge.llm.fm_index import FMIndex
@@ -57,9 +57,11 @@ def remove_repeats(documents: DataFrame, *, window: int = 35, shard_words: int =
 
     @F.arrow_udf("text string, n_words long, n_removed long, removed array<struct<start: int, end: int>>")
     def clean(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for originals, found in batches:
-            for rows in text_slices(originals):
-                yield pa.array(map(_without, originals[rows].to_pylist(), found[rows].to_pylist()), _CLEANED)
+        return then_release(
+            pa.array(map(_without, originals[rows].to_pylist(), found[rows].to_pylist()), _CLEANED)
+            for originals, found in batches
+            for rows in text_slices(originals)
+        )
 
     joined = documents.select(key, F.struct("*").alias("row")).join(by_text, "key", "left")
     cleaned = joined.select("row", clean("row.text", "spans").alias("cleaned"))
@@ -76,8 +78,8 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_words: int, shard_word
     """``key``, ``start`` and ``end`` of word ranges that cover the repeated windows of ``texts``; they may overlap."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (_passages(batch[rows], window, anchor_words) for rows in text_slices(batch["text"]))
+        slices = (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
+        return then_release(_passages(rows, window, anchor_words) for rows in slices)
 
     schema = "key struct<first: long, second: long>, copies int, start int, length int, anchor long, digest long"
     places = end_phase(texts.mapInArrow(cut, schema))
