@@ -24,7 +24,7 @@ from tripgauge.llm.checkpoints import end_phase
 
 ID_TYPE = np.dtype("<u4")
 # Words are looked up for so much text at a time.
-SHARED_TEXT_BYTES = 16 << 20
+SHARED_TEXT_BYTES = 8 << 20
 # A worker remembers the ids of the first so many words that it meets, in about 40 bytes each.
 MAX_KNOWN_WORDS = 1_500_000
 
