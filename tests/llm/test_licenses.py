@@ -51,6 +51,14 @@ def test_findings_name_their_paragraph_even_at_the_end_of_a_very_long_text(spark
     assert all(0.8 < each.probability <= 1 for each in row.findings)
 
 
+def test_a_notice_that_is_wrapped_in_a_comment_is_one_paragraph(spark, model):
+    lines = ["A tool.", "", "Released", "under the", "MIT", "License.", "", "", "All rights", "reserved."]
+    rows = documents(spark, [(1, "".join(f" * {line}\r\n" for line in lines)), *enumerate(ODD_TEXTS, 2)])
+    scanned = licenses.with_licenses(rows, model, paragraph_end=licenses.BLANK_LINE)
+    found = scanned.select("doc_id", F.inline("findings")).select("doc_id", "paragraph", "family", "is_confirmed")
+    assert tuples(found) == [(1, 1, "MIT", True), (1, 2, "proprietary", True)]
+
+
 def test_odd_rows_are_scanned_in_the_jvm(spark, model):
     rows = [*enumerate(ODD_TEXTS), (None, "plain"), (9, "plain"), (9, "plain")]
     scanned = licenses.with_licenses(with_clashes(documents(spark, rows), "findings", "licenses", "paragraph"), model)

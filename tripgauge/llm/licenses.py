@@ -28,12 +28,15 @@ MIN_SIMILARITY = 0.6
 # A fragment of a long template confirms it only if it shares enough of at least this many word pairs.
 MIN_FRAGMENT_PAIRS = 10
 
+# What may end a paragraph: any line feed, or only a line without words, such as the bare marker of a comment.
+LINE_FEED = "\n"
+BLANK_LINE = r"\n[^\p{L}\p{N}]*\n"
+
 VARIANTS = 12
 DROPPED_WORDS = 0.15
 TEMPERATURES = (0.5, 0.7, 1.0, 1.4, 2.0, 3.0)
 UNKNOWN_SHIFTS = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
 
-_PARAGRAPH_BREAK = "\n"
 _PROSE_SLOTS = 64
 # The examples are few, and every step of the fit starts a task for each of their partitions.
 _EXAMPLE_PARTITIONS = 4
@@ -166,7 +169,7 @@ def train_license_model(
 def _plain_paragraphs(documents: DataFrame, model: LicenseModel, n_documents: int, n_paragraphs: int) -> DataFrame:
     """Examples of the unknown class: drawn paragraphs of the corpus, less those that resemble a template."""
     drawn = documents.where(draw("text") * documents.count() < n_documents)
-    paragraphs = drawn.select(F.explode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph")).distinct()
+    paragraphs = drawn.select(F.explode(F.split("text", LINE_FEED)).alias("paragraph")).distinct()
     described = F.inline(F.array(_described(model, F.col("paragraph"))))
     sample = paragraphs.select(F.xxhash64("paragraph").alias("example"), described)
     sample = end_phase(sample.orderBy("example").limit(n_paragraphs).repartition(_EXAMPLE_PARTITIONS))
@@ -210,13 +213,19 @@ def _calibrated(model: LicenseModel, held_out: DataFrame) -> LicenseModel:
     )
 
 
-def with_licenses(documents: DataFrame, model: LicenseModel, *, min_probability: float = 0.5) -> DataFrame:
-    """Classify each paragraph of the whole ``text``; a line feed ends a paragraph.
+def with_licenses(
+    documents: DataFrame, model: LicenseModel, *, min_probability: float = 0.5, paragraph_end: str = LINE_FEED
+) -> DataFrame:
+    """Classify each paragraph of the whole ``text``, however long it is.
 
     Adds ``findings``, one for each paragraph whose likeliest class is a family with at least ``min_probability``: its
     number ``paragraph`` from 0, ``family``, ``probability``, ``similarity`` to that family's closest template, and
     whether that ``is_confirmed``. ``licenses`` are the distinct confirmed families, sorted. Both are empty for a null
-    or empty text. A tie goes to the unknown class, then to the earlier family. Every row stays, repeated or not.
+    or empty text. A tie goes to the unknown class, then to the earlier family. Every row stays, repeated or not, and
+    an empty table stays empty. Columns of those two names are replaced, and all others pass through.
+
+    Args:
+        paragraph_end: The pattern between paragraphs. :data:`BLANK_LINE` suits source code and other wrapped text.
     """
 
     def finding(number: Column, paragraph: Column, log_odds: Column) -> Column:
@@ -238,7 +247,7 @@ def with_licenses(documents: DataFrame, model: LicenseModel, *, min_probability:
     def classify(paragraph: Column, number: Column) -> Column:
         return let(model.log_odds(paragraph["features"]), partial(finding, number, paragraph))
 
-    paragraphs = F.split(F.coalesce("text", F.lit("")), _PARAGRAPH_BREAK)
+    paragraphs = F.split(F.coalesce("text", F.lit("")), paragraph_end)
     findings = F.array_compact(F.transform(F.transform(paragraphs, lambda text: _described(model, text)), classify))
     confirmed = F.filter("findings", lambda each: each["is_confirmed"])["family"]
     # Coming from a generator, the findings are computed once however often a later filter or column names them.
