@@ -7,7 +7,9 @@ return the columns that they were given. With no documents every stage returns n
 from __future__ import annotations
 
 import argparse
+import logging
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +17,14 @@ from pyspark.sql import functions as F
 from tripgauge import build_session
 from tripgauge.llm import language, packing, simhash, substrings, toxicity
 from tripgauge.llm.queries import WORD_TOKENIZER, corpus_table, tokenizer_path
-from tripgauge.sources.storage import scratch_root, write_table
+from tripgauge.sources.storage import matches, require_shared, scratch_root, write_table
+from tripgauge.workspace import Workspace, digest
 
 MAX_TOXICITY = 0.5
 MIN_LANGUAGE_SCORE = 0.5
 
+log = logging.getLogger(__name__)
+
 
 def _beside_text(docs: DataFrame) -> DataFrame:
     """The rows as one column beside their text, where the columns that an operator adds can't replace theirs."""
@@ -74,11 +79,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared checkpoint folder and read from there."""
-    folder, docs = f"{scratch_root(spark)}/corpus-{uuid.uuid4().hex}", corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+def _run_folder(spark: SparkSession, sf_dir: str, work_dir: str | None) -> str:
+    """Where a run keeps its stages. Within ``work_dir``, runs share a folder only if their inputs are the same."""
+    if work_dir is None:
+        return f"{scratch_root(spark)}/corpus-{uuid.uuid4().hex}"
+    require_shared(spark, work_dir)
+    tables = Workspace(spark, sf_dir).state_of("documents", "labels")
+    tokenizer = Path(tokenizer_path(WORD_TOKENIZER)).read_bytes()
+    return f"{work_dir}/corpus-{digest([tables, tokenizer, MAX_TOXICITY, MIN_LANGUAGE_SCORE])}"
+
+
+def run(spark: SparkSession, sf_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet into a new folder and read from there.
+
+    Args:
+        work_dir: A shared folder for those results. A run on the same input files carries on after the last stage that
+            was finished there. Without it, a run starts afresh in the shared checkpoint folder.
+    """
+    folder, docs, pending = _run_folder(spark, sf_dir, work_dir), corpus_table(spark, sf_dir, "documents"), STAGES
+    for n_done, (name, _) in enumerate(STAGES, start=1):
+        if finished := matches(spark, f"{folder}/{name}/*/_SUCCESS"):
+            docs, pending = spark.read.parquet(finished[0].removesuffix("/_SUCCESS")), STAGES[n_done:]
+    for name, stage in pending:
+        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}/{uuid.uuid4().hex}")
+        if log.isEnabledFor(logging.INFO):
+            log.info("Stage %s gave %d rows", name, docs.count())
     return docs
 
 
@@ -87,8 +112,12 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus", help="the folder that holds documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--work-dir", help="a shared folder for the stages' results, from which a stopped run resumes")
     given = parser.parse_args()
-    packing.assemble_sequences(run(build_session(), given.corpus)).write.parquet(given.output)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
+    packed = run(build_session(), given.corpus, work_dir=given.work_dir)
+    packing.assemble_sequences(packed).write.parquet(given.output)
 
 
 if __name__ == "__main__":

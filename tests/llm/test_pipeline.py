@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import tuples, with_clashes
@@ -59,3 +60,30 @@ def test_each_stage_catches_its_case_and_leaves_clean_documents_alone(spark, tmp
 def test_a_corpus_without_documents_or_labels_passes_through(spark, tmp_path, texts):
     write_corpus(spark, tmp_path, texts, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(texts)
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage_unless_the_input_changed(spark, tmp_path, monkeypatch):
+    called, broken = [], {"second"}
+
+    def dropping(name, doc_id):
+        def stage(spark, docs, sf_dir):
+            called.append(name)
+            text = F.raise_error("Stopped while writing").cast("string") if name in broken else F.col("text")
+            return docs.where(docs.doc_id != doc_id).withColumn("text", text)
+
+        return name, stage
+
+    def run():
+        called.clear()
+        kept = corpus_pipeline.run(spark, str(tmp_path), work_dir=str(tmp_path / "work"))
+        return called, sorted(row.doc_id for row in kept.collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping("first", 0), dropping("second", 1), dropping("third", 2)])
+    docs = write_corpus(spark, tmp_path, [(number, prose(number, 5), "aa") for number in range(4)], [])
+    with pytest.raises(Exception, match="Stopped while writing"):
+        run()
+    broken.clear()
+    assert run() == (["second", "third"], [3])
+    assert run() == ([], [3])
+    docs.where("doc_id = 3").write.parquet(str(tmp_path / "documents.parquet"), "append")
+    assert run() == (["first", "second", "third"], [3, 3])
