@@ -18,7 +18,9 @@ from tests.odd_fleet import constant_model
 from tests.support import assert_matches_sql, assert_rows, paired_trips, rows_of, write_fleet
 from tripgauge import Settings
 from tripgauge.columns import BRAKES_3, BRAKES_10
+from tripgauge.operators.reports import label_shifts
 from tripgauge.plans import audits, features, labels, quality, reports, requests, scoring, scoring_sql, trips
+from tripgauge.sources.tables import small_table
 
 JANUARY, FEBRUARY = datetime(2024, 1, 1, 8), datetime(2024, 2, 5, 8)
 HOUR, SECOND = timedelta(hours=1), timedelta(seconds=1)
@@ -241,3 +243,11 @@ def test_cleaning_changes_values_and_labels_and_may_drop_a_trip(spark, tmp_path)
         ],
     )
     assert spark.read.parquet(f"{settings.output_dir}/clean_trips").count() == 3
+
+
+def test_label_shifts_count_dropped_unlabelled_and_rebanded_rows(spark):
+    rows = [(1, True, 67, 68), (1, True, 67, 68), (1, True, 134, 68), (1, True, 90, 90), (1, False, 200, None)]
+    rows += [(2, True, 5, None), (2, True, None, None)]
+    schema = "vehicle_id long, kept boolean, raw_aggressiveness_score int, clean_aggressiveness_score int"
+    expected = [(1, 5, 1, 0, 2, (1 + 1 - 66 + 0) / 4, 66), (2, 2, 0, 1, 0, None, None)]
+    assert_rows(label_shifts(small_table(spark, rows, schema)), expected)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,27 @@ def split_report(splits: PreparedSplits, model: TreeEnsemble) -> DataFrame:
     return with_prediction(splits.rows, model).groupBy("split").agg(*fit_measures(), baseline)
 
 
+def paired_errors(labelled: DataFrame, label: str, current: TreeEnsemble, previous: TreeEnsemble) -> DataFrame:
+    """One row with two models' RMSE on the same trips, and a ``t_value`` that is positive if ``current`` errs more.
+
+    That is the paired t statistic of the vehicles' mean squared errors. A vehicle's trips resemble each other, so each
+    vehicle counts once, however much it drives. It is null for a single vehicle, and infinite if all differ alike.
+    """
+    scored = with_prediction(with_prediction(labelled, current, "current"), previous, "previous")
+    sides = "current", "previous"
+    squares = [F.sum((F.col(label) - F.col(side)) ** 2).alias(side) for side in sides]
+    vehicles = scored.groupBy("vehicle_id").agg(F.count("*").alias("n_rows"), *squares)
+    excess = (F.col("current") - F.col("previous")) / F.col("n_rows")
+    mean, standard_error = F.avg(excess), F.stddev(excess) / F.sqrt(F.count("*"))
+    certain = F.when(mean != 0, mean * math.inf).otherwise(0.0)
+    return vehicles.agg(
+        F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
+        F.count("*").alias("n_vehicles"),
+        *[F.sqrt(F.sum(side) / F.sum("n_rows")).alias(f"{side}_rmse") for side in sides],
+        F.when(standard_error == 0, certain).otherwise(mean / standard_error).alias("t_value"),
+    )
+
+
 def error_curve(splits: PreparedSplits, model: TreeEnsemble, first: int = 1) -> DataFrame:
     """Train and validation RMSE of a model after each of its boosting rounds, from the ``first`` on."""
     stages = range(first, len(model.trees) + 1)

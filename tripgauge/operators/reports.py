@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripgauge.columns import SCORE, TRIP_KEYS
+from tripgauge.operators.labels import band_of
 from tripgauge.operators.ranking import with_descending_rank
 
 
@@ -91,3 +92,16 @@ def weekly_trends(scored: DataFrame, earlier_weeks: int, min_trips: int, min_ris
     has_risen = F.col("mean_prediction") - F.col("earlier_mean") >= min_rise
     alert = (F.least("n_trips", "n_earlier") >= min_trips) & F.coalesce(has_risen, F.lit(False))
     return trends.withColumn("alert", alert).drop("total")
+
+
+def label_shifts(compared: DataFrame) -> DataFrame:
+    """Per vehicle, how the labels of its trips differ between the ``raw_`` and the ``clean_`` side."""
+    raw, clean = F.col(f"raw_{SCORE}"), F.col(f"clean_{SCORE}")
+    return compared.groupBy("vehicle_id").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(~F.col("kept")).alias("n_dropped"),
+        F.count_if(F.col("kept") & raw.isNotNull() & clean.isNull()).alias("n_label_lost"),
+        F.count_if(band_of(raw) != band_of(clean)).alias("n_band_changed"),
+        F.avg(clean - raw).alias("mean_shift"),
+        F.max(F.abs(clean - raw)).alias("max_abs_shift"),
+    )

@@ -11,6 +11,7 @@ from tripgauge.operators import reports
 from tripgauge.operators.labels import with_label
 from tripgauge.operators.trips import with_brake_rates
 from tripgauge.plans import fleet
+from tripgauge.plans.trips import clean_trip_table
 from tripgauge.workspace import Data, Workspace
 
 
@@ -45,3 +46,12 @@ def vehicle_trend_alerts(
     rest on at least ``min_trips`` trips.
     """
     return reports.weekly_trends(_scored_trips(Workspace(spark, data)), earlier_weeks, min_trips, min_rise)
+
+
+def clean_label_shift(spark: SparkSession, data: Data = None) -> DataFrame:
+    """Show per vehicle how far fault codes and unset clocks distort its labels, before a driver is judged by them.
+
+    The cleaned trip table is built and written. Rows are counted that it drops, leaves without their label, or moves
+    into another third of the label's range. Shifts are cleaned less raw labels, and null if no row has both.
+    """
+    return reports.label_shifts(clean_trip_table(spark, data))

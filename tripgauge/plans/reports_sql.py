@@ -1,6 +1,6 @@
 """What the jobs in :mod:`tripgauge.plans.reports` return, in plain DuckDB SQL. The tests compare the two."""
 
-from tripgauge.plans.labels_sql import LABELLED_TRIPS
+from tripgauge.plans.labels_sql import LABELLED_TRIPS, RAW_AND_CLEAN_TRIPS
 from tripgauge.plans.scoring_sql import RATED_TRIPS, scored
 
 DAILY_REPORT = f"""
@@ -45,3 +45,15 @@ WITH trips AS (
 )
 SELECT *, n_trips >= 3 AND n_earlier >= 3 AND mean_prediction - earlier_mean >= 20 AS alert FROM trends
 """
+
+LABEL_SHIFTS = f"""
+SELECT vehicle_id, count(*) AS n_rows, count(*) FILTER (NOT kept) AS n_dropped,
+       count(earlier) FILTER (kept AND later IS NULL) AS n_label_lost,
+       count(*) FILTER ((earlier - 1) // 67 <> (later - 1) // 67) AS n_band_changed,
+       avg(later - earlier) AS mean_shift, max(abs(later - earlier)) AS max_abs_shift
+FROM (
+    SELECT vehicle_id, kept, raw_aggressiveness_score AS earlier, clean_aggressiveness_score AS later
+    FROM ({RAW_AND_CLEAN_TRIPS})
+)
+GROUP BY vehicle_id
+"""

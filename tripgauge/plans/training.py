@@ -1,4 +1,7 @@
-"""Jobs that train the aggressiveness model or examine the trained one. Without train rows they return no rows."""
+"""Jobs that train the aggressiveness model, examine it and decide which version serves.
+
+Those that train return no rows if there are no train rows.
+"""
 
 from __future__ import annotations
 
@@ -8,10 +11,17 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripgauge.columns import TRIP_KEYS
+from tripgauge.columns import FEATURES, SCORE, TRIP_KEYS
 from tripgauge.models.boosting import fit
 from tripgauge.models.ensemble import TreeEnsemble
-from tripgauge.models.evaluation import error_curve, fit_measures, log_curve, permutation_importance, split_report
+from tripgauge.models.evaluation import (
+    error_curve,
+    fit_measures,
+    log_curve,
+    paired_errors,
+    permutation_importance,
+    split_report,
+)
 from tripgauge.models.registry import ModelError, ModelStore, newest_models
 from tripgauge.models.scoring import with_prediction
 from tripgauge.operators.features import PreparedSplits
@@ -25,6 +35,8 @@ MIN_IMPROVEMENT = 1e-6
 
 _DECISION = """n_test bigint, current_pearson_r double, current_rmse double, candidate_pearson_r double,
     candidate_rmse double, promoted boolean, serving_version bigint"""
+_REVIEW = """current_version bigint, previous_version bigint, n_rows bigint, n_vehicles bigint, current_rmse double,
+    previous_rmse double, t_value double, rolled_back boolean, serving_version bigint"""
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +45,10 @@ def _store(workspace: Workspace) -> ModelStore:
     return ModelStore(workspace.spark, workspace.model_path("aggressiveness"))
 
 
+def _promoted(workspace: Workspace) -> ModelStore:
+    return ModelStore(workspace.spark, workspace.output("promotion/registry"))
+
+
 def _provenance(workspace: Workspace, splits: PreparedSplits) -> dict[str, object]:
     """All that a fit depends on."""
     return asdict(workspace.settings.boosting) | {"train_rows": splits.fingerprint("train")}
@@ -120,7 +136,7 @@ def promote_model(spark: SparkSession, data: Data = None, *, environment: str =
     """
     workspace = Workspace(spark, data, environment)
     splits, earlier = fleet.prepared_splits(workspace), workspace.table("saved_models")
-    registry = ModelStore(spark, workspace.output("promotion/registry"))
+    registry = _promoted(workspace)
     current = next(iter(newest_models(registry.with_inherited(earlier), 1)), None)
     candidate, _ = fit_and_report(workspace, splits, "promotion/candidate")
 
@@ -145,3 +161,33 @@ def promote_model(spark: SparkSession, data: Data = None, *, environment: str =
     outcome = [F.lit(value).cast(field.dataType).alias(field.name) for field, value in zip(decision.schema, verdict)]
     rows = scored.select(*TRIP_KEYS, "split", "label", "current_prediction", "candidate_prediction", *outcome)
     return _if_fitted(rows.drop("n_test", "current_pearson_r", "candidate_pearson_r"), candidate)
+
+
+def release_rollback(
+    spark: SparkSession, data: Data = None, *, min_vehicles: int = 30, min_t: float = 2.0, environment: str = "dev"
+) -> DataFrame:
+    """Put the previous model back in service if the current one has clearly done worse since it was registered.
+
+    Both score the labelled trips that began since then, which neither can have learnt from. If those come from at
+    least ``min_vehicles``, and the current model errs more by at least ``min_t`` standard errors, the previous one is
+    added to the registry of :func:`promote_model` as its next version. No version is ever removed.
+
+    Returns the review, which is also added to ``promotion/reviews``: one row, or none without two versions.
+    """
+    workspace = Workspace(spark, data, environment)
+    registry, earlier = _promoted(workspace), workspace.table("saved_models")
+    versions = registry.with_inherited(earlier)
+    models = newest_models(versions, 2)
+    if len(models) < 2:
+        return small_table(spark, [], _REVIEW)
+    current, previous = models
+    registered_at = versions.agg(F.max_by("registered_at", "model_version").cast("string")).first()[0]
+    labelled = fleet.labelled_trips(workspace, "min_time", *FEATURES).dropna(subset=SCORE)
+    unseen = labelled.where(F.col("min_time") >= F.lit(registered_at).cast("timestamp_ntz"))
+    found = paired_errors(unseen, SCORE, current, previous).first()
+
+    is_worse = found.n_vehicles >= min_vehicles and found.t_value is not None and found.t_value >= min_t
+    serving = registry.save(previous, {"restores": previous.version}, earlier) if is_worse else current
+    review = small_table(spark, [(current.version, previous.version, *found, is_worse, serving.version)], _REVIEW)
+    write_parquet(review.withColumn("reviewed_at", F.now()), workspace.output("promotion/reviews"), "append")
+    return review
