@@ -59,6 +59,19 @@ def test_a_tie_goes_to_the_longer_last_piece_and_unknown_characters_to_bytes():
     assert made.encode(pa.array(["ab", "é"])).to_pylist() == [[256, 258], [256, 0xC3, 0xA9]]
 
 
+@given(st.floats(-9, -1), st.floats(-9, -5), st.floats(-9, -1))
+def test_rounding_errors_decide_no_tie(space, single, double):
+    made = vocabulary_of({"▁": space, "a": single, "aa": double, "▁a": -50.0})
+    assert made.encode(pa.array(["aaaaa"])).to_pylist() == [[256, 257, 258, 258]]
+
+
+def test_text_without_spaces_is_solved_in_stretches_that_no_piece_crosses():
+    assert unigram._stretch_bounds(np.array([0, 0, 1, 2, 3]), np.array([1, 2, 2, 3, 6]), 6).tolist() == [0, 2, 3, 6]
+    made = vocabulary_of({"▁": -1.0, "日": -3.0, "本": -3.0, "日本": -4.0, "本語": -2.0, "。": -1.0})
+    (ids,) = made.encode(pa.array(["日本語。日本。" * 100_000])).to_pylist()
+    assert ids == [256, *[257, 260, 261, 259, 261] * 100_000]
+
+
 @settings(deadline=None)
 @given(st.lists(st.none() | st.text(), min_size=1))
 def test_any_text_survives_a_round_trip(vocabulary, texts):

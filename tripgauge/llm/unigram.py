@@ -25,6 +25,8 @@ SPACE_MARKER = "▁"
 UNKNOWN_TEXT = " ⁇ "
 # A character that falls back to bytes scores this much below the rarest piece.
 FALLBACK_PENALTY = 10.0
+# Scores are rounded to this step, so that their sums are exact and no tie depends on the order of adding.
+SCORE_STEP = 2.0**-24
 
 _NONE = -1
 
@@ -101,6 +103,7 @@ class Vocabulary:
         scores = [score for _, score in pieces.values()]
         self.scores = np.full(len(self._spellings), min(scores, default=0) - FALLBACK_PENALTY)
         self.scores[list(pieces)] = scores
+        self.scores = np.round(self.scores / SCORE_STEP) * SCORE_STEP
 
     @staticmethod
     def load(model_file: str) -> Vocabulary:
@@ -156,13 +159,15 @@ class Vocabulary:
         return tuple(np.concatenate(part, dtype=np.int32) for part in zip(*edges))
 
     def _best_paths(self, words: pa.Array) -> pa.ListArray:
-        """Viterbi over all words side by side. Of equally good paths, that with the longer last piece wins."""
-        sizes = pc.binary_length(words).to_numpy()
-        data, offsets = np.frombuffer(b"".join(words.to_pylist()), np.uint8), offsets_of(sizes)
+        """Viterbi over all stretches side by side. Of equally good paths, that with the longer last piece wins."""
+        data = np.frombuffer(b"".join(words.to_pylist()), np.uint8)
+        offsets = offsets_of(pc.binary_length(words).to_numpy())
         starts, ends, pieces = self._lattice(data, offsets)
-        depths = (starts - np.repeat(offsets[:-1], sizes)[starts]).astype(np.min_scalar_type(sizes.max(initial=0)))
+        bounds = _stretch_bounds(starts, ends, len(data))
+        sizes = np.diff(bounds)
+        depths = (starts - np.repeat(bounds[:-1], sizes)[starts]).astype(np.min_scalar_type(sizes.max(initial=0)))
 
-        # Edges that start equally deep in their words all end at different places, so they are relaxed at once.
+        # Edges that start equally deep in their stretches all end at different places, so they are relaxed at once.
         best, last_edge = np.full(len(data) + 1, -np.inf), np.zeros(len(data) + 1, np.int32)
         by_depth = np.argsort(depths, kind="stable")
         for first, stop in pairwise(np.unique(offsets_of(np.bincount(depths))).tolist()):
@@ -172,7 +177,7 @@ class Vocabulary:
             edges = edges[gains]
             best[ends[edges]], last_edge[ends[edges]] = totals[gains], edges
 
-        is_chosen, places = np.zeros(len(starts), bool), offsets[1:]
+        is_chosen, places = np.zeros(len(starts), bool), bounds[1:]
         while len(places):
             edges = last_edge[places]
             is_chosen[edges], places = True, starts[edges[depths[edges] > 0]]
@@ -183,8 +188,21 @@ class Vocabulary:
         return lists(ids[ids != _NONE], offsets_of(ids != _NONE)[offsets])
 
 
+def _stretch_bounds(starts: np.ndarray, ends: np.ndarray, n_bytes: int) -> np.ndarray:
+    """The places that no edge reaches across. Every path passes them, so the stretches between are solved apart.
+
+    That keeps the steps of a search few in scripts without spaces, where a whole text is one word.
+    """
+    reach = np.zeros(n_bytes + 1, np.int32)
+    np.maximum.at(reach, starts + 1, ends)
+    return np.flatnonzero(np.maximum.accumulate(reach) <= np.arange(n_bytes + 1))
+
+
 def with_ids(documents: DataFrame, vocabulary: Vocabulary, *, verify: bool = False) -> DataFrame:
-    """Add ``ids``, the encoding of the whole ``text``: null for null, and none for an empty text. Every row stays.
+    """Add ``ids``, the encoding of the whole ``text``: null for null, and none for an empty text.
+
+    A text may have any length. Of equally good encodings, that with the longer last piece wins. Every row stays,
+    repeated or not, and an empty table stays empty. A column ``ids`` is replaced, and all others pass through.
 
     With ``verify``, each task also decodes its ids, and ``round_trip`` tells whether that gave the text back.
     """
