@@ -62,7 +62,7 @@ def test_removal_is_that_of_counting_every_window(spark, window, vocabulary, sha
     assert_as_brute_force(spark, rows, window, shard_words=shard_words)
 
 
-def test_copies_and_common_lines_leave_every_shard_small(spark, monkeypatch):
+def test_copies_repeated_rows_and_common_lines_leave_every_shard_small(spark, monkeypatch):
     search = substrings._search
 
     def within_bounds(shard, window):
@@ -73,7 +73,8 @@ def test_copies_and_common_lines_leave_every_shard_small(spark, monkeypatch):
     monkeypatch.setattr(substrings, "_search", within_bounds)
     line, passage, copied = prose("line", 25), prose("passage", 60), prose("copy", 100)
     texts = [f"{prose(n, 40)} {(line, passage)[n % 2]} {prose(n + 1000, 40)}" for n in range(600)] + [copied] * 300
-    assert_as_brute_force(spark, list(enumerate(texts)), 35, shard_words=1500)
+    repeated_row = [(None, prose("row", 100))] * 500
+    assert_as_brute_force(spark, [*enumerate(texts), *repeated_row], 35, shard_words=1500)
 
 
 def test_odd_rows_have_their_defined_results(spark):

@@ -41,9 +41,11 @@ def remove_repeats(documents: DataFrame, *, window: int = 35, shard_words: int =
 
     Words are parted by ASCII white space and compared exactly. All occurrences go, and runs are judged on the input.
     A removed word takes the white space after it along; all else stays as it was. A null text stays null and has no
-    words. Every row stays, whatever its ``doc_id``; a row that comes twice repeats its own text.
+    words. Every row stays, whatever its ``doc_id``; a row that comes twice repeats its own text. Texts of any length
+    are searched whole, one shorter than a window is left alone, and an empty table stays empty.
 
     Adds ``n_words`` (before), ``n_removed`` and ``removed``: ranges of word numbers, from ``start`` to before ``end``.
+    Columns of those names are replaced, and all others pass through.
 
     Args:
         shard_words: About so many words make one index. A task needs some 150 bytes for each.
@@ -112,7 +114,8 @@ def _distinct_passages(places: DataFrame, texts: DataFrame) -> DataFrame:
     )
     wanted = F.struct("anchor", "digest", "is_crowded", "length", "copies", "place.start")
     by_text = distinct.groupBy("place.key").agg(F.collect_list(wanted).alias("wanted"))
-    split = texts.select("key", "text").join(by_text, "key").select(words("text").alias("words"), "wanted")
+    once = texts.select("key", "text").dropDuplicates(["key"])
+    split = once.join(by_text, "key").select(words("text").alias("words"), "wanted")
     text = F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " ")
     return split.select("words", F.inline("wanted")).withColumn("text", text).drop("words", "start")
 
@@ -153,9 +156,8 @@ def _passages(texts: pa.RecordBatch, window: int, anchor_words: int) -> pa.Recor
     )
 
 
-def _search(shard: pa.Table, window: int) -> pa.Table:
+def _search(passages: pa.Table, window: int) -> pa.Table:
     """Index a shard's passages, stream them past the index, and report the ranges that match for a window or more."""
-    passages = shard.group_by(["anchor", "digest", "copies", "text"], use_threads=False).aggregate([])
     split = pc.split_pattern(passages["text"].combine_chunks(), " ")
     symbols = split.flatten().dictionary_encode().indices.to_numpy() + 1
     offsets = offsets_of(split.value_lengths().to_numpy())
