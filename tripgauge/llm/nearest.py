@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tripgauge.llm.batches import offsets_of, one_list, ranges
 from tripgauge.llm.checkpoints import end_phase
+from tripgauge.llm.shards import with_shard
 from tripgauge.llm.small_world import LANES, SmallWorld
 from tripgauge.llm.vectors import as_matrix, best_per_query, finite_vectors, in_blocks
 
@@ -32,6 +33,7 @@ def build_graphs(rows: DataFrame, *, shard_rows: int = 8192, degree: int = 16, b
 
     Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite component, take no part.
     Shorter vectors count as filled up with zeros. Equal vectors of a shard share one node, which lists their ids.
+    Other columns are ignored, and no rows give no graphs.
 
     Args:
         shard_rows: About so many rows make one graph.
@@ -59,7 +61,7 @@ def build_graphs(rows: DataFrame, *, shard_rows: int = 8192, degree: int = 16, b
         )
 
     n_shards = max(1, math.ceil(rows.count() / shard_rows))
-    sharded = _usable(rows).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).cast("int"))
+    sharded = with_shard(_usable(rows), F.xxhash64("vec_id"), n_shards, shard_rows)
     # Building is heavy for its bytes, so each shard gets a task to itself.
     return end_phase(sharded.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(build, INDEX_SCHEMA))
 

@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 
 from tripgauge.llm.batches import lists, offsets_of, share, text_slices, then_release
 from tripgauge.llm.checkpoints import end_phase
+from tripgauge.llm.shards import with_shard
 
 ID_TYPE = np.dtype("<u4")
 # Words are looked up for so much text at a time.
@@ -86,7 +87,8 @@ def cut_into_pieces(
 ) -> DataFrame:
     """Encode each ``text``, add ``end_id``, and cut it into pieces of ``capacity`` ids; the last may be shorter.
 
-    A null or empty text is one piece with just ``end_id``. Every row gives its pieces, whatever its ``doc_id``.
+    A null or empty text is one piece with just ``end_id``. Every row gives its pieces, whatever its ``doc_id`` and
+    however long its text. Other columns are ignored, and no documents give no pieces.
 
     Args:
         tokenizer_file: A file of the ``tokenizers`` library. Executors need not see it.
@@ -191,8 +193,9 @@ def pack(pieces: DataFrame, *, capacity: int = 2048, group_pieces: int = 50_000)
     """Add to each piece a ``sequence_id`` and its ``offset`` there, without gaps from 0 and within ``capacity``.
 
     Pieces need ``doc_id``, ``piece`` and ``length``. Repeated rows each get a place, and ids may be null. A piece whose
-    length is null, below 1 or above the capacity stays, with null for its place. The same pieces give the same
-    sequences however they are partitioned.
+    length is null, below 1 or above the capacity stays, with null for its place. Equal lengths are taken by the hash
+    of ``doc_id`` and ``piece``, so distinct pieces give the same sequences however they are partitioned. Columns of the
+    two new names are replaced, all others pass through, and an empty table stays empty.
 
     Args:
         group_pieces: About so many pieces are packed together. Each group may leave its last sequence part empty.
@@ -210,13 +213,13 @@ def pack(pieces: DataFrame, *, capacity: int = 2048, group_pieces: int = 50_000)
         return pa.table(
             {
                 "row_id": group["row_id"].take(packed),
-                "sequence_id": np.repeat(np.arange(len(bins)) * n_groups + group["group"][0].as_py(), sizes),
+                "sequence_id": np.repeat(np.arange(len(bins)) * n_groups + group["shard"][0].as_py(), sizes),
                 "offset": before - np.repeat(before[offsets_of(sizes)[:-1]], sizes),
             }
         )
 
-    dealt = rows.drop("row").dropna().withColumn("group", F.pmod("order", F.lit(n_groups)))
-    places = dealt.groupBy("group").applyInArrow(place, "row_id long, sequence_id long, offset long")
+    dealt = with_shard(rows.drop("row").dropna(), F.col("order"), n_groups, group_pieces)
+    places = dealt.groupBy("shard").applyInArrow(place, "row_id long, sequence_id long, offset long")
     others = [F.col("row")[name].alias(name) for name in pieces.drop("sequence_id", "offset").columns]
     return rows.join(places, "row_id", "left").select(*others, "sequence_id", "offset")
 
