@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences: filter, remove what is repeated, tokenize and pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus's folder. All but the last
-return the columns that they were given. With no documents every stage returns no rows.
+return the columns that they were given, also extra ones with names that an operator uses. With no documents every stage
+returns no rows. Texts of any length are processed whole. A repeated row goes through the filters as often as it comes,
+until near-dedup keeps it once, and a null id drops no document.
 """
 
 from __future__ import annotations
@@ -49,12 +51,18 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of copies and near copies, and a repeated row once."""
+    """Keep the document with the least id of each group of copies and near copies, and a repeated row once.
+
+    Null ids come last. Null and empty texts are copies of each other.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the runs of 35 words that occur twice, and drop the documents of which that leaves no word."""
+    """Cut out the runs of 35 words that occur twice, and drop the documents of which that leaves no word.
+
+    Null and empty texts stay as they are. ``n_chars`` follows a text that was cut.
+    """
     cleaned = substrings.remove_repeats(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row")))
     is_changed = F.col("n_removed") > 0
     columns = {name: F.col("row")[name] for name in docs.columns} | {"text": F.col("text")}
@@ -65,7 +73,10 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack: one row per piece of a document, with its ids and its place in a sequence of 2,048."""
+    """Tokenize and pack: one row per piece of a document, with its ids and its place in a sequence of 2,048.
+
+    A null or empty text is one piece that holds just the end id.
+    """
     pieces = packing.cut_into_pieces(docs, tokenizer_path(WORD_TOKENIZER), by_word=True)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
 

@@ -52,10 +52,10 @@ def format_conversations(
 ) -> DataFrame:
     """Format turns (``conv_id``, ``turn``, ``role``, ``text``) as windows of at most ``budget`` tokens.
 
-    Turns are ordered by ``turn``, nulls first, then by role and text. A null role or text is empty, a repeated row is
-    a turn of its own, and the rows without ``conv_id`` are one conversation. The system turn is the first turn, if its
-    role is ``system``. No turn is ever cut or dropped: one that doesn't fit gets a window without history whose
-    ``n_tokens`` exceed the budget. No turns give no windows.
+    Turns are ordered by ``turn``, nulls first, then by role and text as escaped. A null role or text is empty, a
+    repeated row is a turn of its own, and the rows without ``conv_id`` are one conversation. The system turn is the
+    first turn, if its role is ``system``. No turn is ever cut or dropped: one that doesn't fit gets a window without
+    history whose ``n_tokens`` exceed the budget. Other columns are ignored, and no turns give no windows.
 
     Args:
         history: The most tokens of earlier turns that a window repeats, besides the system turn.

@@ -134,7 +134,8 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is the language's probability times the share of words that the model knows anything of, so text in an
     unknown script scores 0. Ties go to the first language in alphabetical order. A text that is null or has no
-    letter, and any text under a model without languages, is ``und`` with score 0. Every row stays, repeated or not.
+    letter, and any text under a model without languages, is ``und`` with score 0. Every row stays, repeated or not,
+    however long its text, and an empty table stays empty. Columns of the two names are replaced; others pass through.
     """
     receive = share(documents.sparkSession, model)
 

@@ -98,7 +98,8 @@ def build_pivot_index(
     """Index every row's integer ``embedding`` under its ``vec_id``.
 
     Rows without an id, vectors that are null or hold a null, and vectors longer than 3e9, whose products might not
-    fit 64 bits, take no part. Zero and empty vectors do. Shorter vectors count as filled up with zeros.
+    fit 64 bits, take no part. Zero and empty vectors do. Shorter vectors count as filled up with zeros. Other columns
+    are ignored, and no rows give an index without annuli.
 
     Args:
         n_pivots: The most pivots. They are cluster centres, and affect speed alone.

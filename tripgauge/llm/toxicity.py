@@ -154,7 +154,9 @@ def _probability(log_odds: np.ndarray) -> np.ndarray:
 def with_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add ``score``, the probability that a document is toxic, from its whole ``text`` alone. Nothing is shuffled.
 
-    A null or empty text scores like any other without matches. Every row stays, repeated or not.
+    A null or empty text scores like any other without matches. Every row stays, repeated or not, and an empty table
+    stays empty. Texts may have any length; of equally heavy terms at one word, the first in alphabetical order counts.
+    A column ``score`` is replaced, and all others pass through.
     """
 
     def score(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
