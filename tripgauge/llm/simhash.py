@@ -74,8 +74,8 @@ def near_duplicate_groups(
 def drop_near_duplicates(documents: DataFrame, *, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Keep one row of each group of :func:`near_duplicate_groups`, with all its columns: that with the least id.
 
-    Null ids come last. Of a group's rows with equal ids exactly one stays, and repeated rows collapse before they are
-    shuffled. Columns may have any names, and an empty table stays empty.
+    Null ids come last. Of a group's rows with equal ids exactly one stays. Columns may have any names, and an empty
+    table stays empty.
     """
     identity = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"))
     keyed = documents.select(identity.alias("doc_id"), F.struct("*").alias("row"))
@@ -83,7 +83,7 @@ def drop_near_duplicates(documents: DataFrame, *, shingle_words: int = 3, max_di
         keyed.select("doc_id", "row.text"), shingle_words=shingle_words, max_distance=max_distance
     )
     firsts = end_phase(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id"))
-    return keyed.dropDuplicates(["doc_id"]).join(firsts, "doc_id", "left_semi").select("row.*")
+    return keyed.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("row.*")
 
 
 def chain_masks(max_distance: int) -> np.ndarray:
