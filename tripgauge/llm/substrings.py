@@ -90,6 +90,9 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_words: int, shard_word
     places = end_phase(join_with_totals(places, anchors.select("anchor", is_crowded.alias("is_crowded")), "anchor"))
 
     passages = end_phase(_distinct_passages(places, texts))
+    # A repeated row gives its passages once per repeat. Collapsing them shuffles text, so it is done only then.
+    if passages.groupBy("anchor", "digest").count().where(F.col("count") > 1).count():
+        passages = end_phase(passages.distinct())
     sizes = dict(passages.groupBy("is_crowded").agg(F.sum("length")).collect())
     n_shards = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(sizes.get(False, 0) / shard_words))
     shard = F.pmod(F.xxhash64("anchor"), F.lit(n_shards))
@@ -114,8 +117,7 @@ def _distinct_passages(places: DataFrame, texts: DataFrame) -> DataFrame:
     )
     wanted = F.struct("anchor", "digest", "is_crowded", "length", "copies", "place.start")
     by_text = distinct.groupBy("place.key").agg(F.collect_list(wanted).alias("wanted"))
-    once = texts.select("key", "text").dropDuplicates(["key"])
-    split = once.join(by_text, "key").select(words("text").alias("words"), "wanted")
+    split = texts.select("key", "text").join(by_text, "key").select(words("text").alias("words"), "wanted")
     text = F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " ")
     return split.select("words", F.inline("wanted")).withColumn("text", text).drop("words", "start")
 
