@@ -100,3 +100,27 @@ def test_the_copies_of_one_moment_are_paired_in_several_tasks(spark, tmp_path):
     pairs = stream_join_telemetry(session, Settings(str(tmp_path), inboxes={"trip": "trip", "drive": "drive"}))
     sizes = [size for _, size in rows_of(pairs.selectExpr("input_file_name() AS file").groupBy("file").count())]
     assert sum(sizes) == 3200 and len(sizes) > 1
+
+
+def test_pairing_keeps_only_the_samples_whose_partner_may_still_come(spark, tmp_path):
+    times = [NOON + timedelta(minutes=5 * number) for number in range(20_000)]
+    rows = [{"vehicle_id": 1, "trip_id": f"{time:%j%H}", "datetime": time, "received_at": time} for time in times]
+    settings = Settings(write_fleet(tmp_path, trip=rows, drive=rows), output_dir=str(tmp_path / "out"))
+    assert stream_join_telemetry(spark, settings).count() == len(rows)
+    folders = (tmp_path / "out/paired_samples").iterdir()
+    sizes = {folder.name: sum(file.stat().st_size for file in folder.rglob("*.*")) for folder in folders}
+    assert sizes["checkpoint"] + sizes.get("waiting", 0) < sizes["replay"]
+
+
+def test_a_sample_waits_to_the_end_of_its_delay_and_pairs_once_with_each_partner(spark, tmp_path):
+    def deliver(number, **samples):
+        for name, rows in samples.items():
+            keyed = [{"vehicle_id": 1, "trip_id": "a", "datetime": at, "received_at": came} for at, came in rows]
+            write_source(tmp_path / name / f"{number}.parquet", name, keyed)
+        return rows_of(stream_join_telemetry(spark, settings).select("datetime"))
+
+    settings = Settings(str(tmp_path), inboxes={"trip": "trip", "drive": "drive"}, output_dir=str(tmp_path / "out"))
+    end, future = NOON + timedelta(days=1), datetime(2030, 1, 1)
+    assert deliver(1, trip=[(NOON, NOON), (future, end)], drive=[(NOON, end)]) == [(NOON,)]
+    assert deliver(2, drive=[(NOON, end)]) == [(NOON,)] * 2
+    assert deliver(3, trip=[(NOON, end)], drive=[(future, future)]) == [(NOON,)] * 4 + [(future,)]
