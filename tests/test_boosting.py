@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from tests.support import as_if_large, dicts_of, rows_of
+from tests.support import as_if_large, dicts_of, rows_of, task_metrics
 from tripgauge import Boosting
 from tripgauge.functions.metrics import rmse
 from tripgauge.functions.values import random_order
@@ -148,6 +148,13 @@ def test_a_fit_depends_on_rows_and_seed_alone(train):
     assert boosting.fit(train, FEATURES, replace(settings, seed=1)).trees != model.trees
 
 
+def test_the_driver_gets_trees_rather_than_tallies(spark, train, tmp_path):
+    with task_metrics(spark, tmp_path) as tasks:
+        model = boosting.fit(train, FEATURES, Boosting(rounds=20))
+    assert len(model.trees) == 20
+    assert max(task["Result Size"] for task in tasks) < 50_000
+
+
 def test_trees_draw_their_rows_independently():
     draw = np.random.default_rng(0)
     hashes, multipliers = draw.integers(2**64, size=100_000, dtype=np.uint64), draw.integers(2**63, size=2) * 2 + 1
