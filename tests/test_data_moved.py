@@ -6,7 +6,7 @@ import pytest
 
 from tests.odd_fleet import constant_model
 from tests.support import task_metrics, write_fleet
-from tripgauge.plans import upkeep
+from tripgauge.plans import trips, upkeep
 
 START, N_TRIPS, N_MOMENTS = datetime(2024, 1, 1), 400, 40_000
 
@@ -35,3 +35,11 @@ def rows_shuffled(spark, job, fleet, folder):
 @pytest.mark.parametrize("job", [upkeep.refresh_trip_table])
 def test_the_moments_of_new_trips_are_shuffled_only_to_be_stored(spark, ordinary_fleet, tmp_path, job):
     assert rows_shuffled(spark, job, ordinary_fleet, tmp_path) < 3.2 * N_MOMENTS
+
+
+@pytest.mark.parametrize("job", [trips.derive_event_counts])
+def test_more_samples_make_more_tasks_rather_than_larger_ones(spark, ordinary_fleet, tmp_path, monkeypatch, job):
+    monkeypatch.setattr("tripgauge.operators.partitioning.SAMPLES_PER_TASK", 1_000)
+    with task_metrics(spark, tmp_path) as tasks:
+        assert len(job(spark, ordinary_fleet).collect()) == N_TRIPS
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 4_000
