@@ -37,7 +37,7 @@ def test_the_moments_of_new_trips_are_shuffled_only_to_be_stored(spark, ordinary
     assert rows_shuffled(spark, job, ordinary_fleet, tmp_path) < 3.2 * N_MOMENTS
 
 
-@pytest.mark.parametrize("job", [trips.derive_event_counts])
+@pytest.mark.parametrize("job", [trips.derive_event_counts, trips.time_weighted_speed])
 def test_more_samples_make_more_tasks_rather_than_larger_ones(spark, ordinary_fleet, tmp_path, monkeypatch, job):
     monkeypatch.setattr("tripgauge.operators.partitioning.SAMPLES_PER_TASK", 1_000)
     with task_metrics(spark, tmp_path) as tasks:
