@@ -43,3 +43,8 @@ def test_more_samples_make_more_tasks_rather_than_larger_ones(spark, ordinary_fl
     with task_metrics(spark, tmp_path) as tasks:
         assert len(job(spark, ordinary_fleet).collect()) == N_TRIPS
     assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 4_000
+
+
+@pytest.mark.parametrize("job", [trips.clean_trip_table])
+def test_raw_and_cleaned_samples_are_each_shuffled_once(spark, ordinary_fleet, tmp_path, job):
+    assert rows_shuffled(spark, job, ordinary_fleet, tmp_path) < 4.3 * N_MOMENTS
