@@ -6,7 +6,7 @@ import pytest
 
 from tests.odd_fleet import constant_model
 from tests.support import task_metrics, write_fleet
-from tripgauge.plans import trips, upkeep
+from tripgauge.plans import reports, trips, upkeep
 
 START, N_TRIPS, N_MOMENTS = datetime(2024, 1, 1), 400, 40_000
 
@@ -45,6 +45,6 @@ def test_more_samples_make_more_tasks_rather_than_larger_ones(spark, ordinary_fl
     assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 4_000
 
 
-@pytest.mark.parametrize("job", [trips.clean_trip_table])
+@pytest.mark.parametrize("job", [trips.clean_trip_table, reports.clean_label_shift])
 def test_raw_and_cleaned_samples_are_each_shuffled_once(spark, ordinary_fleet, tmp_path, job):
     assert rows_shuffled(spark, job, ordinary_fleet, tmp_path) < 4.3 * N_MOMENTS
