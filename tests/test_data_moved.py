@@ -7,6 +7,7 @@ import pytest
 from tests.odd_fleet import constant_model
 from tests.support import task_metrics, write_fleet
 from tripgauge.plans import reports, trips, upkeep
+from tripgauge.streaming import telemetry
 
 START, N_TRIPS, N_MOMENTS = datetime(2024, 1, 1), 400, 40_000
 
@@ -32,7 +33,7 @@ def rows_shuffled(spark, job, fleet, folder):
     return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 
 
-@pytest.mark.parametrize("job", [upkeep.refresh_trip_table])
+@pytest.mark.parametrize("job", [upkeep.refresh_trip_table, telemetry.stream_trip_scores])
 def test_the_moments_of_new_trips_are_shuffled_only_to_be_stored(spark, ordinary_fleet, tmp_path, job):
     assert rows_shuffled(spark, job, ordinary_fleet, tmp_path) < 3.2 * N_MOMENTS
 
