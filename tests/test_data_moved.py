@@ -8,6 +8,8 @@ from tests.odd_fleet import constant_model
 from tests.support import task_metrics, write_fleet
 from tripgauge.plans import reports, trips, upkeep
 from tripgauge.streaming import telemetry
+from tripgauge.streaming.feed import Feed
+from tripgauge.workspace import Workspace
 
 START, N_TRIPS, N_MOMENTS = datetime(2024, 1, 1), 400, 40_000
 
@@ -38,6 +40,22 @@ def test_the_moments_of_new_trips_are_shuffled_only_to_be_stored(spark, ordinary
     assert rows_shuffled(spark, job, ordinary_fleet, tmp_path) < 3.2 * N_MOMENTS
 
 
+@pytest.mark.parametrize("samples_per_task", [1_000, 1_000_000])
+def test_moments_are_stored_by_the_tasks_that_form_them(spark, ordinary_fleet, tmp_path, monkeypatch, samples_per_task):
+    monkeypatch.setattr("tripgauge.operators.partitioning.SAMPLES_PER_TASK", samples_per_task)
+    assert rows_shuffled(spark, telemetry.stream_trip_scores, ordinary_fleet, tmp_path) < 2.2 * N_MOMENTS
+
+
+def test_a_replay_copies_its_samples_without_sorting_them(spark, ordinary_fleet, tmp_path):
+    feed = Feed(Workspace(spark, ordinary_fleet), "copy", "trip", "drive", has_state=False)
+    with task_metrics(spark, tmp_path) as tasks:
+        feed.run(feed.stream("trip"), lambda rows, batch: None)
+    writers = [task for task in tasks if task["Output Metrics"]["Records Written"]]
+    assert sum(task["Output Metrics"]["Records Written"] for task in writers) == 2 * N_MOMENTS
+    assert not any(task["Peak Execution Memory"] for task in writers)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
 @pytest.mark.parametrize("job", [trips.derive_event_counts, trips.time_weighted_speed])
 def test_more_samples_make_more_tasks_rather_than_larger_ones(spark, ordinary_fleet, tmp_path, monkeypatch, job):
     monkeypatch.setattr("tripgauge.operators.partitioning.SAMPLES_PER_TASK", 1_000)
