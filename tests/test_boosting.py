@@ -155,6 +155,26 @@ def test_the_driver_gets_trees_rather_than_tallies(spark, train, tmp_path):
     assert max(task["Result Size"] for task in tasks) < 50_000
 
 
+def test_a_pass_over_few_rows_has_few_tasks_report_to_the_driver(spark, train, monkeypatch):
+    n_tasks = []
+
+    def counted(stored, *given):
+        n_tasks.append(stored.rdd.getNumPartitions())
+        return histograms(stored, *given)
+
+    monkeypatch.setattr(boosting, "histograms", counted)
+    boosting.fit(train.crossJoin(spark.range(40)), FEATURES, Boosting(rounds=1))
+    assert set(n_tasks) == {min(2, spark.sparkContext.defaultParallelism)}
+
+
+def test_the_size_of_blocks_changes_no_tree(spark, train, monkeypatch):
+    settings = Boosting(rounds=3, learning_rate=0.1)
+    model, session = boosting.fit(train, FEATURES, settings), spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    monkeypatch.setattr("tripgauge.models.tallies.BLOCK_ROWS", 20)
+    assert boosting.fit(small_table(session, dicts_of(train), train.schema), FEATURES, settings).trees == model.trees
+
+
 def test_trees_draw_their_rows_independently():
     draw = np.random.default_rng(0)
     hashes, multipliers = draw.integers(2**64, size=100_000, dtype=np.uint64), draw.integers(2**63, size=2) * 2 + 1

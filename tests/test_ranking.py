@@ -59,6 +59,28 @@ def test_ties_share_a_rank(rows):
     assert rows_of(ranking.with_descending_rank(rows, "rank", "value")) == rows_of(rows.withColumn("rank", rank))
 
 
+def test_a_repeated_value_takes_up_a_position_for_each_copy(rows):
+    found = ranking.values_at(rows, ["value", "size"], lambda n_rows: range(1, n_rows + 1))
+    assert found == {name: sorted(value for (value,) in rows_of(rows.select(name).dropna())) for name in found}
+
+
+def test_the_driver_gets_no_more_for_quantiles_when_values_repeat_more_often(spark, monkeypatch):
+    frame_type, sizes = type(spark.range(1)), []
+    collect = frame_type.collect
+
+    def counted(frame):
+        sizes.append(len(collected := collect(frame)))
+        return collected
+
+    def rows_collected(n_rows):
+        sizes.clear()
+        assert ranking.exact_cuts(spark.range(n_rows).selectExpr("id % 10 AS value"), ["value"], 2) == {"value": [4]}
+        return sum(sizes)
+
+    monkeypatch.setattr(frame_type, "collect", counted)
+    assert rows_collected(60_000) == rows_collected(10)
+
+
 def test_cuts_below_a_value_tell_the_share_of_smaller_values(rows):
     cuts = ranking.exact_cuts(rows, ["value"], 100)["value"]
     found = rows_of(rows.dropna().select("value", cuts_below(F.col("value"), cuts)))
