@@ -67,3 +67,8 @@ def test_more_samples_make_more_tasks_rather_than_larger_ones(spark, ordinary_fl
 @pytest.mark.parametrize("job", [trips.clean_trip_table, reports.clean_label_shift])
 def test_raw_and_cleaned_samples_are_each_shuffled_once(spark, ordinary_fleet, tmp_path, job):
     assert rows_shuffled(spark, job, ordinary_fleet, tmp_path) < 4.3 * N_MOMENTS
+
+
+@pytest.mark.parametrize("job", [trips.clean_trip_table, reports.clean_label_shift])
+def test_raw_and_cleaned_samples_share_one_shuffle(spark, ordinary_fleet, tmp_path, job):
+    assert rows_shuffled(spark, job, ordinary_fleet, tmp_path) < 2.3 * N_MOMENTS
